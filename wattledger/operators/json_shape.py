@@ -7,6 +7,7 @@ field's types keeps that, and only the counts leave the cluster.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -74,6 +75,17 @@ class JsonShape:
             return DOUBLE
         return KIND_TYPES[kinds.pop()] if len(kinds) == 1 else TEXT
 
+    def column_names(self, taken: Sequence[str] = ()) -> dict[str, str]:
+        """A column name for each top-level field. Of names that differ only in case, the rarer gain a `_`."""
+        used, names = {name.lower() for name in taken}, {}
+        for (field,) in sorted(self.members(), key=self.non_null, reverse=True):
+            name = field
+            while not name or name.lower() in used:
+                name += "_"
+            used.add(name.lower())
+            names[field] = name
+        return dict(sorted(names.items()))
+
     def schema(self, parent: FieldPath = ()) -> StructType:
         return StructType([StructField(path[-1], self.data_type(path)) for path in self.members(parent)])
 
@@ -110,16 +122,16 @@ def typed_fields(records: DataFrame, shape: JsonShape, *carried: str) -> DataFra
         value = F.try_element_at("_members", F.lit(name))
         kinds = [kind for kind in KIND_TYPES if kind in shape.kinds[name,]] or ["string"]
         if len(kinds) == 1:
-            return value.try_cast(KIND_TYPES[kinds[0]]).alias(name)
+            return value.try_cast(KIND_TYPES[kinds[0]])
         found = kind_of(value)
         members = (F.when(found == kind, value.try_cast(KIND_TYPES[kind])).alias(kind) for kind in kinds)
-        return F.when(found.isNotNull(), F.struct(*members)).alias(name)
+        return F.when(found.isNotNull(), F.struct(*members))
 
     opened = records.withColumn("_members", F.col("record").cast(_MEMBERS))
-    return opened.select(*carried, *(column(name) for (name,) in shape.members()))
+    return opened.select(*carried, *(column(field).alias(name) for field, name in shape.column_names(carried).items()))
 
 
-def member_of(rows: DataFrame, name: str, kind: str) -> Column:
+def member_of(rows: DataFrame, name: str | None, kind: str) -> Column:
     """The values of one kind in a column of `typed_fields`; nulls if the field never had that kind."""
     stored = rows.schema[name].dataType if name in rows.columns else None
     if isinstance(stored, StructType) and kind in stored.names:

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.storage import SharedPath
+
+# Compressed files of this size stay under a few hundred megabytes as a hash table.
+MAX_BROADCAST_INPUT_BYTES = 10 << 20
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Column) -> DataFrame:
     """One row per key, holding its greatest tuple of the `order` columns, nulls lowest.
@@ -27,7 +34,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     relies on the partitioning. Neither holds when the dimension was just aggregated by the key, or
     the result is grouped by it next. A second join key, derived from the first, restores both.
     """
-    spread = F.hash(F.col(keys[0]).try_cast(facts.schema[keys[0]].dataType))
+    spread = F.hash(F.col(keys[0]).try_cast(facts.schema[keys[0]].dataType.simpleString()))
     return (
         facts.withColumn("_spread", spread)
         .join(dimension.withColumn("_spread", spread), [*keys, "_spread"], how)
@@ -35,6 +42,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     )
 
 
+def fits_broadcast(dimension: DataFrame, max_bytes: int = MAX_BROADCAST_INPUT_BYTES) -> bool:
+    """Whether a table is read from few enough bytes to broadcast, for tables no larger than their inputs.
+
+    Spark sizes a join as the product of its sides, even one between unique keys, and so would not
+    see that by itself. A session that has turned automatic broadcasts off is respected.
+    """
+    spark, files = dimension.sparkSession, dimension.inputFiles()
+    if not files or spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    sizes = (SharedPath(spark, unquote(path)).size() for path in files)
+    return all(total <= max_bytes for total in accumulate(sizes))
+
+
 def salted_lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, by: Column, salts: int
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What each hub owes: its monthly bill, its ledger and its most expensive appliances.
+"""What each hub owes: its monthly bill and its most expensive appliances.
 
 All functions take the rows of `price_by_month`, computed or stored.
 """
@@ -8,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import DAY, month_text, period_of
+from wattledger.functions.clock import month_text
 from wattledger.functions.money import cost_units, to_dollars, units_to_cents
-from wattledger.operators.ordered import running_totals
 from wattledger.plans.pricing.monthly import priced_history
 
 # The tariff types that have a column on the bill.
@@ -43,22 +42,6 @@ def bill_by_month(priced: DataFrame) -> DataFrame:
     return bills.withColumn("month", month_text(F.col("month")))
 
 
-def ledger(priced: DataFrame) -> DataFrame:
-    """Each hub's rows numbered by true time, device and sensor, with the running total of their costs.
-
-    Ordering by the instant keeps the hour that repeats in autumn in its true order.
-    """
-    entries = running_totals(
-        priced.select("loc_id", "epoch", "local_ts", "sensor_id", "device", "cost"),
-        keys=["loc_id"],
-        chunk=period_of(F.col("epoch"), DAY),
-        order=["epoch", F.asc_nulls_last("device"), "sensor_id"],
-        amounts={"position": F.lit(1), "units": cost_units(F.col("cost"))},
-    )
-    running = units_to_cents(F.col("units")).alias("running_cents")
-    return entries.select("loc_id", "position", "epoch", "local_ts", "sensor_id", "device", "cost", running)
-
-
 def costliest_devices(priced: DataFrame, count: int = 3) -> DataFrame:
     """Per hub and month, the `count` devices that cost most, with their share of the whole bill."""
     bill = Window.partitionBy("loc_id", "month")
@@ -84,11 +67,6 @@ def monthly_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     return bill_by_month(priced_history(spark, data_dir))
 
 
-def cost_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each hub's costs in order, with a running total."""
-    return ledger(priced_history(spark, data_dir))
-
-
 def top_devices_per_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each hub's three most expensive appliances in each month."""
     return costliest_devices(priced_history(spark, data_dir))

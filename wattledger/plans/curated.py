@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import day_of, hour_start, is_plausible, is_zone, local_seconds
+from wattledger.functions.clock import day_of, hour_of, hour_start, is_plausible, is_zone, local_seconds
 from wattledger.functions.geo import is_position
 from wattledger.functions.sensors import counted_kwh, counted_values, has_counted_value
 from wattledger.operators.keyed import latest, lookup
 from wattledger.operators.timeseries import by_sensor
 from wattledger.schemas import SENSORS
 
+# The instant comes first because grouping sorts by it, and numbers sort faster than text.
+READING_KEY = ("ts", "loc_id")
 TARIFF_KEY = ("state", "year", "month", "hour")
 
 
@@ -36,7 +38,7 @@ def delivered_in_time(readings: DataFrame) -> DataFrame:
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """One flat reading per hub and plausible instant: the one delivered last."""
-    return latest(timed_readings(readings), ["loc_id", "ts"], ["landed_at", *SENSORS]).drop("landed_at")
+    return latest(timed_readings(readings), READING_KEY, ["landed_at", *SENSORS]).drop("landed_at")
 
 
 def reading_energy(flat: DataFrame) -> DataFrame:
@@ -89,6 +91,16 @@ def at_home(readings: DataFrame, hubs: DataFrame) -> DataFrame:
     return lookup(readings, hubs, ["loc_id"]).withColumn("local", local_seconds(F.col("ts"), F.col("tz")))
 
 
+def local_tariff_key() -> dict[str, Column]:
+    """The `year`, `month` and `hour` of the time `local`, as join keys.
+
+    They are declared non-null, or Spark would derive a filter from each and convert the zone again.
+    """
+    day = day_of(F.col("local"))
+    parts = {"year": F.year(day), "month": F.month(day), "hour": hour_of(F.col("local"))}
+    return {name: F.coalesce(part, F.lit(-1)) for name, part in parts.items()}
+
+
 def current_mappings(mappings: DataFrame) -> DataFrame:
     """What each sensor measures now: `(loc_id, sensor_id, since, device, location, watts)`."""
     known = mappings.where(F.col("loc_id").isNotNull() & F.col("id").isin(*SENSORS))

@@ -11,7 +11,7 @@ from wattledger.operators.fields import FieldMapping, ValueCounts, map_fields, w
 from wattledger.operators.json_shape import JsonShape, member_of, typed_fields
 from wattledger.plans.curated import flat_readings
 from wattledger.schemas import DOUBLE, INT, LONG, SENSORS, TEXT, TableSpec, columns
-from wattledger.session import exact_names, small_frame
+from wattledger.session import small_frame
 from wattledger.sinks.tables import Lake, ParquetTable
 from wattledger.sources.inputs import Inputs
 from wattledger.sources.raw import json_objects
@@ -50,11 +50,6 @@ def store_filled_fields(lake: Lake, name: str, rows: DataFrame) -> ValueCounts:
     return counts
 
 
-def _typed_mapping_lines(inputs: Inputs, *carried: str) -> DataFrame:
-    records = json_objects(inputs.table("mapping_lines"))
-    return typed_fields(records, JsonShape.of(records, nested=False), *carried)
-
-
 def unpivot_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the readings into a long table with a row per sensor."""
     return long_readings(Inputs(spark, data_dir).readings)
@@ -67,28 +62,29 @@ def apply_mapping(spark: SparkSession, data_dir: str, fields: Sequence[FieldMapp
 
 def resolve_choice(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the raw mappings with each mixed-type field as a struct, and show the two known to vary."""
-    with exact_names(spark):
-        typed = _typed_mapping_lines(Inputs(spark, data_dir), "file_path", "line_no")
-        stored = store(lake or Lake.scratch(spark), "mappings_resolved", typed).read()
-        members = (
-            member_of(stored, name, kind).alias(f"{name}_{kind}")
-            for name in ("watts", "last_modified")
-            for kind in ("long", "double", "string")
-        )
-        return stored.select("file_path", "line_no", *members)
+    records, origin = json_objects(Inputs(spark, data_dir).table("mapping_lines")), ("file_path", "line_no")
+    shape = JsonShape.of(records, nested=False)
+    stored = store(lake or Lake.scratch(spark), "mappings_resolved", typed_fields(records, shape, *origin)).read()
+    names = shape.column_names(origin)
+    members = (
+        member_of(stored, names.get(field), kind).alias(f"{field}_{kind}")
+        for field in ("watts", "last_modified")
+        for kind in ("long", "double", "string")
+    )
+    return stored.select(*origin, *members)
 
 
 def drop_null_fields(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the raw mappings and the readings without their empty fields, and report every field."""
     inputs, lake = Inputs(spark, data_dir), lake or Lake.scratch(spark)
-    with exact_names(spark):
-        mappings = store_filled_fields(lake, "mappings_filled", _typed_mapping_lines(inputs))
+    records = json_objects(inputs.table("mapping_lines"))
+    shape = JsonShape.of(records, nested=False)
+    mappings = store_filled_fields(lake, "mappings_filled", typed_fields(records, shape))
     readings = store_filled_fields(lake, "readings_filled", inputs.readings)
 
-    fields = [("mappings", mappings, path) for path in mappings.non_null if len(path) == 1]
-    fields += [("readings", readings, path) for path in readings.non_null if path != ("data",)]
+    fields = [("mappings", field, mappings, (name,)) for field, name in shape.column_names().items()]
+    fields += [("readings", ".".join(path), readings, path) for path in readings.non_null if path != ("data",)]
     report = [
-        (source, ".".join(path), counts.rows, counts.non_null[path], counts.is_kept(path))
-        for source, counts, path in fields
+        (source, field, counts.rows, counts.non_null[path], counts.is_kept(path)) for source, field, counts, path in fields
     ]
     return small_frame(spark, report, _FIELD_REPORT)

@@ -44,6 +44,7 @@ def count_records(spark: SparkSession, table: str) -> DataFrame:
     """`(partition_name, records)` for every partition that the catalog has for a raw table.
 
     Unreadable lines count, and headers and blank lines do not. Of XML, only well-formed files count.
+    Spark's JSON source takes a line that is a list of objects as one record per object.
     """
     spec, folder = describe_table(spark, table)
     if spec.format == "xml":

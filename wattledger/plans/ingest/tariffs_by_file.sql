@@ -11,9 +11,9 @@ split AS (
             FOR tag IN ['from', 'to', 'type', 'rate', 'year', 'month', 'state']] AS f
     FROM elements
 )
-SELECT file_path, f[1] AS from_time, f[2] AS to_time, f[3] AS type,
+SELECT f[1] AS from_time, f[2] AS to_time, f[3] AS type,
        CASE WHEN regexp_full_match(f[4], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN f[4]::DOUBLE END AS rate,
        CASE WHEN regexp_full_match(f[5], '[+-]?\d+') THEN try_cast(f[5] AS INTEGER) END AS year,
        CASE WHEN regexp_full_match(f[6], '[+-]?\d+') THEN try_cast(f[6] AS INTEGER) END AS month,
-       f[7] AS state
+       f[7] AS state, file_path
 FROM split

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import clock_text, day_of, hour_of, is_plausible, is_zone, local_seconds
+from wattledger.functions.clock import clock_text, day_of, is_plausible, is_zone, local_seconds
 from wattledger.functions.money import cost_of
-from wattledger.operators.keyed import lookup
+from wattledger.operators.keyed import fits_broadcast, lookup
 from wattledger.operators.timeseries import by_sensor
 from wattledger.plans import curated
 from wattledger.schemas import DATE, DOUBLE, LONG, TEXT, TableSpec, columns
@@ -37,22 +37,22 @@ PRICED_VALUES = TableSpec(
 def hub_profiles(locations: DataFrame, mappings: DataFrame) -> DataFrame:
     """One row per hub with a zoned home, with the devices and rooms of its sensors."""
     sensors = curated.hub_sensors(mappings, "device", "location")
-    return curated.zoned_homes(locations).join(sensors, "loc_id", "left")
+    hubs = curated.zoned_homes(locations).join(sensors, "loc_id", "left")
+    return F.broadcast(hubs) if fits_broadcast(hubs) else hubs
 
 
-def price_values(flat: DataFrame, hubs: DataFrame, tariffs: DataFrame, by_day: bool = False) -> DataFrame:
-    """Price the counted values of flat readings, given `hub_profiles` and `latest_tariffs`.
+def match_tariffs(flat: DataFrame, hubs: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Flat readings with their `hub_profiles` row, their `local` time and that time's `latest_tariffs` row."""
+    located = curated.at_home(flat, hubs).withColumns(curated.local_tariff_key())
+    return lookup(located, tariffs, curated.TARIFF_KEY).withColumn("local_day", day_of(F.col("local")))
 
-    Time zone and tariff are resolved once per reading, before it fans out into ten values. With
-    `by_day` the readings are also grouped by local day at that point, for a partitioned write.
+
+def price_values(matched: DataFrame, by_day: bool = False) -> DataFrame:
+    """One priced row per counted value of the matched readings. An unmapped sensor has a null device.
+
+    With `by_day` the rows come grouped by local day, for a partitioned write. The shuffle for that
+    happens before readings fan out into values.
     """
-    day = F.col("local_day")
-    located = (
-        curated.at_home(flat, hubs)
-        .withColumn("local_day", day_of(F.col("local")))
-        .withColumns({"year": F.year(day), "month": F.month(day), "hour": hour_of(F.col("local"))})
-    )
-    matched = lookup(located, tariffs, curated.TARIFF_KEY)
     if by_day:
         matched = matched.hint("rebalance", "local_day")
     values = by_sensor(matched.withColumn("local_ts", clock_text(F.col("local")))).where(F.col("kwh").isNotNull())
@@ -68,12 +68,9 @@ def price_values(flat: DataFrame, hubs: DataFrame, tariffs: DataFrame, by_day: b
 
 
 def price_by_month(data: MeterData, by_day: bool = False) -> DataFrame:
-    """Price the latest readings with the latest locations, mappings and tariffs.
-
-    An unmapped sensor is priced too, with a null device.
-    """
-    hubs = hub_profiles(data.locations, data.mappings)
-    return price_values(curated.latest_readings(data.readings), hubs, curated.latest_tariffs(data.rates), by_day)
+    """Price each counted value of the latest readings once, with the latest locations, mappings and tariffs."""
+    hubs, tariffs = hub_profiles(data.locations, data.mappings), curated.latest_tariffs(data.rates)
+    return price_values(match_tariffs(curated.latest_readings(data.readings), hubs, tariffs), by_day)
 
 
 def add_local_time(readings: DataFrame, locations: DataFrame) -> DataFrame:

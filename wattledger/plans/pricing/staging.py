@@ -9,20 +9,21 @@ the difference.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import clock_text, hour_of, is_zone
+from wattledger.functions.clock import clock_text, is_zone
 from wattledger.functions.money import cost_of
-from wattledger.functions.sensors import sensor_slot
+from wattledger.functions.sensors import sensor_name, sensor_slot
 from wattledger.operators.keyed import lookup
-from wattledger.plans.curated import at_home, hourly_rates, timed_readings
-from wattledger.schemas import COSTS, SENSORS, STAGED_COSTS
+from wattledger.plans.curated import at_home, hourly_rates, local_tariff_key, timed_readings
+from wattledger.schemas import COSTS, DATE, LONG, SENSORS, STAGED_COSTS, TEXT, TableSpec, columns
+from wattledger.session import computed_once
 from wattledger.sinks.tables import Lake, ParquetTable
-from wattledger.sources.inputs import MeterData
+from wattledger.sources.inputs import Inputs, MeterData
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,12 @@ log = logging.getLogger(__name__)
 DEFAULT_FROM = date(2019, 12, 21)
 DEFAULT_TO = date(2019, 12, 22)
 
+SKIPPED = TableSpec(
+    "skipped_sensors",
+    columns(loc_id=TEXT, sensor_id=TEXT, mappings=LONG, date_from=DATE, date_to=DATE),
+    comment="Sensors that a pricing run left out because they are mapped more than once",
+)
+
 
 def mapped_sensors(mappings: DataFrame) -> DataFrame:
     """Per hub and sensor: the number of mapping rows, and the `mapping` itself where there is one."""
@@ -44,7 +51,7 @@ def skipped_sensors(mappings: DataFrame) -> DataFrame:
     return mapped_sensors(mappings).where("mappings > 1").select("loc_id", "sensor_id", "mappings")
 
 
-def billed_devices(mappings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
+def billed_devices(mappings: DataFrame) -> DataFrame:
     """`(loc_id, state, devices)`: the `(slot, device, location)` entries to bill for each reading.
 
     A sensor that is mapped once is billed under every mapping of its hub that has its description.
@@ -53,9 +60,8 @@ def billed_devices(mappings: DataFrame, sensors: Sequence[str] = SENSORS) -> Dat
     """
     single = (
         mapped_sensors(mappings)
-        .where((F.col("mappings") == 1) & F.col("sensor_id").isin(*sensors))
+        .where("mappings = 1 AND mapping.description IS NOT NULL")
         .select("loc_id", "sensor_id", "mapping.*")
-        .where(F.col("description").isNotNull())
     )
     entry = F.struct(sensor_slot(F.col("sensor_id")).alias("slot"), F.col("description").alias("device"), "location")
     own = single.groupBy("loc_id", "state").agg(F.collect_list(entry).alias("devices"))
@@ -67,16 +73,16 @@ def billed_devices(mappings: DataFrame, sensors: Sequence[str] = SENSORS) -> Dat
     return own.unionByName(namesakes)
 
 
-def match_readings(data: MeterData, sensors: Sequence[str] = SENSORS) -> DataFrame:
+def match_readings(data: MeterData) -> DataFrame:
     """Whole readings, once per matching location, set of devices and tariff.
 
     The readings say in `first_year` and `last_year` which years' tariffs apply to them. They are
     joined once, to a table that already combines each hub's locations and devices.
     """
     places = data.locations.where(is_zone("tz")).select(F.col("hash").alias("loc_id"), "state", "tz")
-    hubs = lookup(places, billed_devices(data.mappings, sensors), ["loc_id", "state"])
+    hubs = lookup(places, billed_devices(data.mappings), ["loc_id", "state"])
     tariffs = hourly_rates(data.rates).select("state", "hour", "year", "type", "rate")
-    located = at_home(timed_readings(data.readings), hubs).withColumn("hour", hour_of(F.col("local")))
+    located = at_home(timed_readings(data.readings), hubs).withColumn("hour", local_tariff_key()["hour"])
     return lookup(located, tariffs, ["state", "hour"]).where("year BETWEEN first_year AND last_year")
 
 
@@ -93,50 +99,47 @@ def cost_rows(matched: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _match_range(data: MeterData, date_from: date, date_to: date, sensors: Sequence[str]) -> DataFrame:
-    data = data.filed_between(date_from, date_to)
-    readings = data.readings.withColumns({"first_year": F.lit(date_from.year), "last_year": F.lit(date_to.year)})
-    return match_readings(MeterData(readings, data.locations, data.mappings, data.rates), sensors)
+def match_range(data: MeterData, date_from: date, date_to: date) -> DataFrame:
+    """`match_readings` for a range of day folders, at the tariffs of the years that the range touches."""
+    years = {"first_year": F.lit(date_from.year), "last_year": F.lit(date_to.year)}
+    return match_readings(replace(data, readings=data.filed_between(date_from, date_to).readings.withColumns(years)))
 
 
-def price_range(data: MeterData, date_from: date, date_to: date, sensors: Sequence[str] = SENSORS) -> DataFrame:
+def price_range(data: MeterData, date_from: date, date_to: date) -> DataFrame:
     """The cost rows for the readings filed from `date_from` to `date_to` inclusive.
 
     `ts` is local time. Null values are kept, with a null cost. A reading without a location, a zone,
     a mapping or a tariff gives no row; `audit_unpriced_readings` counts those.
     """
-    return cost_rows(_match_range(data, date_from, date_to, sensors))
+    return cost_rows(match_range(data, date_from, date_to))
 
 
-def price_range_by_hub(
-    data: MeterData, date_from: date, date_to: date, sensors: Sequence[str] = SENSORS
-) -> DataFrame:
+def price_range_by_hub(data: MeterData, date_from: date, date_to: date) -> DataFrame:
     """The rows of `price_range`, grouped by hub and in true time order, ready to be written.
 
     The shuffle comes before readings fan out into devices, and it splits a hub that is too large.
     """
-    matched = _match_range(data, date_from, date_to, sensors).hint("rebalance", "loc_id")
+    matched = match_range(data, date_from, date_to).hint("rebalance", "loc_id")
     return cost_rows(matched, "epoch").sortWithinPartitions("loc_id", "epoch", "device").drop("epoch")
 
 
 def stage_costs(
-    data: MeterData,
-    staging: ParquetTable,
-    date_from: date,
-    date_to: date,
-    loc_id: str | None = None,
-    key: str | None = None,
-) -> DataFrame:
-    """Price a range for one hub or all, append the rows to `staging`, and return the skipped sensors.
+    data: MeterData, lake: Lake, date_from: date, date_to: date, loc_id: str | None = None, key: str | None = None
+) -> ParquetTable:
+    """Price a range for one hub or all, and append the rows to the lake's staging table.
 
-    Running again appends the same rows again, unless the run has a `key` that was used before.
+    Running again appends the same rows again, unless the run has a `key` that was used before. The
+    sensors it has to skip are logged and appended to the table `skipped_sensors`.
     """
     data = data.for_hub(loc_id)
+    skipped = skipped_sensors(data.mappings).withColumns({"date_from": F.lit(date_from), "date_to": F.lit(date_to)})
+    with computed_once(skipped):
+        if count := skipped.count():
+            log.warning("%d sensors are mapped more than once and are not priced; see %s", count, SKIPPED.name)
+        lake.table(SKIPPED).append(skipped, key)
+    staging = lake.table(STAGED_COSTS)
     staging.append(price_range_by_hub(data, date_from, date_to), key, rebalance=False)
-    skipped = skipped_sensors(data.mappings)
-    if count := skipped.count():
-        log.warning("%d sensors are mapped more than once and were not priced; see skipped_sensors", count)
-    return skipped
+    return staging
 
 
 def default_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +156,24 @@ def price_usage(
     lake: Lake | None = None,
 ) -> DataFrame:
     """Price a range of days into the lake's staging table, and return that table."""
-    staging = (lake or Lake.scratch(spark)).table(STAGED_COSTS)
-    stage_costs(MeterData.load(spark, data_dir), staging, date_from, date_to, loc_id)
-    return staging.read()
+    return stage_costs(MeterData.load(spark, data_dir), lake or Lake.scratch(spark), date_from, date_to, loc_id).read()
+
+
+def list_billed_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show under which devices, rooms and states a run would bill each sensor, once per time it would."""
+    entries = billed_devices(Inputs(spark, data_dir).mappings).select("loc_id", "state", F.inline("devices"))
+    return entries.select("loc_id", sensor_name(F.col("slot")).alias("sensor_id"), "device", "location", "state")
+
+
+def list_skipped_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the sensors that a run would leave out, with their numbers of mappings."""
+    return skipped_sensors(Inputs(spark, data_dir).mappings)
+
+
+def list_matched_tariffs(
+    spark: SparkSession, data_dir: str, date_from: date = DEFAULT_FROM, date_to: date = DEFAULT_TO
+) -> DataFrame:
+    """Show which tariffs a run would apply, and to how many sensor values each."""
+    matched = match_range(MeterData.load(spark, data_dir), date_from, date_to)
+    tariff = ["state", "year", "hour", "type", F.col("rate").alias("cents_per_kwh")]
+    return matched.groupBy(*tariff).agg(F.sum(F.size("devices")).alias("cost_rows"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators.keyed import latest, lookup
-from wattledger.plans.curated import flat_readings
+from wattledger.plans.curated import READING_KEY, flat_readings
 from wattledger.schemas import (
     DATE,
     LOCATIONS,
@@ -27,8 +27,6 @@ from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources.inputs import Inputs
 from wattledger.sources.raw import parse_csv_lines, parse_json_lines
 
-READING_KEY = ("loc_id", "ts")
-
 CURRENT_READINGS = TableSpec(
     "current_readings", columns(*columns(loc_id=TEXT, ts=LONG), *SENSOR_VALUES, dt=DATE, landed_at=LONG), ("dt",)
 )

@@ -31,7 +31,10 @@ def columns(*base: StructField, **types: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What the catalog records about a table, apart from where its files are."""
+    """What the catalog records about a table, apart from where its files are.
+
+    Spark files null and empty text under one folder name. `keys_never_null` says that it means empty.
+    """
 
     name: str
     schema: StructType
@@ -39,6 +42,7 @@ class TableSpec:
     format: str = "parquet"
     comment: str = ""
     options: Mapping[str, str] = field(default_factory=dict)
+    keys_never_null: bool = False
 
     @property
     def file_schema(self) -> StructType:
@@ -118,5 +122,5 @@ MAPPINGS_TABLE = TableSpec("mappings_parquet", MAPPINGS, ("state",), comment="Se
 LOCATIONS_TABLE = TableSpec("locations_parquet", LOCATIONS, ("state",), comment="Hub addresses")
 RATES_TABLE = TableSpec("rates_parquet", RATES, ("state",), comment="Hourly tariffs")
 
-STAGED_COSTS = TableSpec("staged_costs", COSTS, ("loc_id",), comment="Priced readings, appended per run")
-FINAL_COSTS = TableSpec("costs", COSTS, ("loc_id",), comment="Priced readings, compacted")
+STAGED_COSTS = TableSpec("staged_costs", COSTS, ("loc_id",), comment="Costs, appended per run", keys_never_null=True)
+FINAL_COSTS = TableSpec("costs", COSTS, ("loc_id",), comment="Costs, compacted", keys_never_null=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from dataclasses import dataclass
 
@@ -17,6 +18,11 @@ from wattledger.storage import SharedPath
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Exactly a table's columns, in its types. A missing column is an error."""
+    return rows.select(*map(quoted, spec.schema.names)).to(spec.schema)
+
+
 def write_parquet(
     rows: DataFrame, folder: SharedPath, partition_by: tuple[str, ...] = (), rebalance: bool = True
 ) -> None:
@@ -27,7 +33,9 @@ def write_parquet(
     """
     if rebalance and partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(str(folder), compression="snappy")
+    # Under an attempt number of its own, a job cannot commit the files that a crashed one left behind.
+    writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.partitionBy(*partition_by).parquet(str(folder), compression="snappy")
 
 
 def listing_in_bulk(spark: SparkSession):
@@ -37,7 +45,7 @@ def listing_in_bulk(spark: SparkSession):
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A Parquet folder with a declared schema, known to the catalog if it has a `database`."""
+    """A Parquet folder with a declared schema and one writer, known to the catalog if it has a `database`."""
 
     spec: TableSpec
     folder: SharedPath
@@ -59,7 +67,7 @@ class ParquetTable:
             return small_frame(self.spark, [], self.spec.schema)
         with listing_in_bulk(self.spark):
             rows = self.spark.read.schema(self.spec.schema).parquet(str(self.folder))
-        return self._declared(rows)
+        return self._with_empty_keys(rows).select(*map(quoted, self.spec.schema.names))
 
     def files(self) -> DataFrame:
         """One row per data file, with its partition columns and its `bytes`. No file is opened."""
@@ -67,7 +75,7 @@ class ParquetTable:
         schema = ", ".join(filter(None, [listing, self.spec.folder_schema.toDDL()]))
         with listing_in_bulk(self.spark):
             files = self.spark.read.format("binaryFile").schema(schema).load(str(self.folder))
-        return files.select(*self.spec.partition_by, F.col("length").alias("bytes"))
+        return self._with_empty_keys(files).select(*self.spec.partition_by, F.col("length").alias("bytes"))
 
     def register(self) -> None:
         """Declare the table, if it has a database, and bring its partitions up to date."""
@@ -101,17 +109,21 @@ class ParquetTable:
         With a `key` the append happens exactly once: a repeat computes nothing, only finishes what
         a stop left undone, and returns False.
         """
-        delivery = self.folder / "_appends" / (key or uuid.uuid4().hex)
-        is_new = delivery.publish(lambda attempt: self._write(rows, attempt, rebalance))
-        delivery.merge_into(self.folder)
+        is_new = True
+        if key is None:
+            self._write(rows, self.folder, rebalance)
+        else:
+            delivery = self.folder / "_appends" / key
+            is_new = delivery.publish(lambda attempt: self._write(rows, attempt, rebalance))
+            delivery.merge_into(self.folder)
         self.register()
         return is_new
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*map(quoted, self.spec.schema.names))
+    def _with_empty_keys(self, rows: DataFrame) -> DataFrame:
+        return rows.fillna("", list(self.spec.partition_by)) if self.spec.keys_never_null else rows
 
     def _write(self, rows: DataFrame, folder: SharedPath, rebalance: bool) -> None:
-        write_parquet(rows.to(self.spec.schema), folder, self.spec.partition_by, rebalance)
+        write_parquet(conform(rows, self.spec), folder, self.spec.partition_by, rebalance)
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattledger.schemas import LONG, TableSpec, columns
 from wattledger.session import materialize, scratch_folder, small_frame
-from wattledger.sinks.tables import listing_in_bulk, write_parquet
+from wattledger.sinks.tables import conform, listing_in_bulk, write_parquet
 from wattledger.storage import SharedPath
 
 _PARTITION_LIST = "_partitions.json"
@@ -72,7 +72,7 @@ class VersionedTable:
         places = {label: place for label, place in self._places().items() if label not in emptied}
 
         def write(attempt: SharedPath) -> None:
-            write_parquet(rows.to(self.spec.schema), attempt, self.spec.partition_by, rebalance)
+            write_parquet(conform(rows, self.spec), attempt, self.spec.partition_by, rebalance)
             for entry in attempt.entries():
                 places[unquote(entry.partition("=")[2])] = f"version={version}/{entry}"
             (attempt / _PARTITION_LIST).write_text(json.dumps(places, sort_keys=True))

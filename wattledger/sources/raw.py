@@ -86,6 +86,8 @@ def _text_fields_are_text(value: Column, kind: DataType) -> list[Column]:
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Drop blank lines, and add to the others the fields of `schema` and the flag `readable`.
 
+    Only unreadable lines keep their text in `line`.
+
     A line is readable if it is one JSON object whose declared fields are absent, null or of their
     type. Quoted numbers are text, names are case-sensitive and undeclared fields are ignored.
     """
@@ -94,7 +96,13 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     record = F.col("record")
     readable = reduce(operator.and_, _text_fields_are_text(record, schema), F.col("is_whole"))
     fields = {field.name: record[field.name].try_cast(field.dataType) for field in schema}
-    return parsed.withColumns({**fields, "readable": readable}).drop("record", "is_whole")
+    checked = parsed.withColumns({**fields, "readable": readable}).drop("record", "is_whole")
+    return checked.withColumn("line", F.when(~F.col("readable"), F.col("line")))
+
+
+def read_json(folder: SharedPath, spec: TableSpec, stream: bool = False) -> DataFrame:
+    """The lines of a JSON table, as `parse_json_lines` gives them."""
+    return parse_json_lines(read_lines(folder, spec.folder_schema, stream), spec.file_schema)
 
 
 def json_objects(lines: DataFrame) -> DataFrame:

@@ -6,37 +6,53 @@ Only names and sizes pass through here; rows are always read and written by Spar
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
 
 
+class _FileSystem:
+    """The JVM handles for one file system, looked up once and shared by all paths on it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark._jvm
+        self.path = getattr(jvm, "org.apache.hadoop.fs.Path")
+        self.paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self.as_sequence = getattr(jvm, "scala.collection.mutable.ArraySeq").make
+        self.handle = self.path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 class SharedPath:
     """A file or folder that every executor can reach."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: object, files: _FileSystem | None = None):
         self.spark = spark
         self._text = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = files or _FileSystem(spark, self._text)
+        self._fs = self._files.handle
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, child: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self._text}/{child}")
+        return SharedPath(self.spark, f"{self._text}/{child}", self._files)
 
-    @property
-    def parent(self) -> SharedPath:
-        return SharedPath(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+    @cached_property
+    def _path(self):
+        return self._files.path(self._text)
 
-    @property
+    @cached_property
     def uri(self) -> str:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self.spark, self.uri.rpartition("/")[0], self._files)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -44,12 +60,14 @@ class SharedPath:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def entries(self, hidden: bool = False) -> list[str]:
-        """Names directly inside this folder; by default only those that Spark reads as data."""
+    def entries(self) -> list[str]:
+        """The names directly inside this folder, except those that Spark takes as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
+        # The paths cross from the JVM as one string, not in one call each.
+        listing = self._files.as_sequence(self._files.paths_of(self._fs.listStatus(self._path))).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -61,7 +79,7 @@ class SharedPath:
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
-            return bytes(self.spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+            return bytes(getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").toByteArray(stream)).decode()
         finally:
             stream.close()
 
@@ -74,7 +92,7 @@ class SharedPath:
 
     def new_subfolder(self, prefix: str) -> OwnFolder:
         """Make a folder with a fresh name inside this one."""
-        folder = OwnFolder(self.spark, f"{self._text}/{prefix}-{uuid.uuid4().hex}")
+        folder = OwnFolder(self.spark, f"{self._text}/{prefix}-{uuid.uuid4().hex}", self._files)
         folder.make_folder()
         return folder
 
@@ -82,7 +100,7 @@ class SharedPath:
         """Whether `publish` has finished this folder."""
         return (self / _COMPLETE).exists()
 
-    def publish(self, write: Callable[[SharedPath], object]) -> bool:
+    def publish(self, write: Callable[[OwnFolder], object]) -> bool:
         """Fill this folder exactly once, and say whether this call was the one that did it.
 
         `write` fills a hidden sibling, which is then renamed. A stop at any earlier point leaves
@@ -107,19 +125,13 @@ class SharedPath:
         return True
 
     def merge_into(self, target: SharedPath) -> None:
-        """Move this folder's data to the same places under `target`. Safe to repeat after a stop."""
-        target.make_folder()
-        for source, destination in self._missing_from(target):
-            source.move_to(destination)
-
-    def _missing_from(self, target: SharedPath) -> Iterator[tuple[SharedPath, SharedPath]]:
+        """Move this folder's data to the same partitions under `target`. Safe to repeat after a stop."""
         present = set(target.entries())
         for name in self.entries():
-            source, destination = self / name, target / name
             if name not in present:
-                yield source, destination
-            elif self._fs.getFileStatus(source._path).isDirectory():
-                yield from source._missing_from(destination)
+                (self / name).move_to(target / name)
+            elif "=" in name:
+                (self / name).merge_into(target / name)
 
 
 class OwnFolder(SharedPath):

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from wattledger.functions.clock import HOUR, hour_start
 from wattledger.functions.money import CENTS, sum_cents
 from wattledger.functions.sensors import counted_kwh
-from wattledger.operators.keyed import salted_lookup
+from wattledger.operators.keyed import fits_broadcast, salted_lookup
 from wattledger.operators.timeseries import merge_spans
 from wattledger.plans.curated import homes, latest_tariffs, timed_readings
-from wattledger.plans.pricing.monthly import PRICED_VALUES, hub_profiles, price_values
+from wattledger.plans.pricing.monthly import PRICED_VALUES, hub_profiles, match_tariffs, price_values
 from wattledger.schemas import DATE, DOUBLE, INT, LONG, TEXT, TableSpec, columns
 from wattledger.session import materialize, scratch_folder
 from wattledger.sinks.versioned import bucket_of
@@ -28,7 +28,6 @@ SESSIONS = TableSpec(
     "sessions", columns(loc_id=TEXT, start_ts=LONG, end_ts=LONG, readings=LONG, kwh=DOUBLE, bucket=INT), ("bucket",)
 )
 
-_MAX_BROADCAST_BYTES = 10 << 20
 _SALTS = 16
 
 
@@ -54,9 +53,9 @@ class LivePricing(StreamJob):
         self.daily = self.versioned(DAILY_COSTS)
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        readings = timed_readings(batch)
-        self.priced.append(price_values(readings, self.hubs, self.tariffs, by_day=True), self.key(number), rebalance=False)
-        additions = price_values(readings, self.hubs, self.tariffs).groupBy("loc_id", "local_day")
+        matched = match_tariffs(timed_readings(batch), self.hubs, self.tariffs)
+        self.priced.append(price_values(matched, by_day=True), self.key(number), rebalance=False)
+        additions = price_values(matched).groupBy("loc_id", "local_day")
         additions = additions.agg(
             F.count("*").alias("value_count"), F.sum("kwh").alias("kwh"), sum_cents(F.col("cost")).alias("cost_cents")
         )
@@ -74,14 +73,12 @@ class LivePricing(StreamJob):
 class HourlyEnergy(RunningAggregate):
     """Readings and energy per home state and UTC hour. Hubs without a home share a null state."""
 
-    def __init__(self, folder: SharedPath, locations: DataFrame, max_broadcast_bytes: int = _MAX_BROADCAST_BYTES):
+    def __init__(self, folder: SharedPath, locations: DataFrame):
         super().__init__(folder, HOURLY_ENERGY, ["state", "hour_start"])
-        snapshot = scratch_folder(self.spark, "homes")
-        self.states = materialize(homes(locations).drop("tz"), snapshot)
-        self.fits_in_memory = snapshot.size() <= max_broadcast_bytes
+        self.states = materialize(homes(locations).drop("tz"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        if self.fits_in_memory:
+        if fits_broadcast(self.states):
             located = _energy(stream).join(F.broadcast(self.states), "loc_id", "left")
         else:
             located = salted_lookup(_energy(stream), self.states, ["loc_id"], "left", F.col("ts"), _SALTS)
