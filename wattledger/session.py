@@ -6,7 +6,8 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
@@ -27,7 +28,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+# Per session and setting: its original value, then the value of each open `session_settings` block.
+_OVERRIDES: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
+_OVERRIDES_LOCK = threading.Lock()
 
 
 def get_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
@@ -38,19 +41,35 @@ def get_session(master: str | None = None, settings: Mapping[str, object] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a `with` block."""
-    with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, str(value))
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    """Apply SQL settings for the length of a `with` block.
+
+    Blocks on different threads may overlap. A setting is restored when the last of them ends.
+    """
+    with ExitStack() as overrides:
+        for key, value in settings.items():
+            overrides.enter_context(_override(spark, key, str(value)))
+        yield
+
+
+@contextmanager
+def _override(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _OVERRIDES_LOCK:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        active = _OVERRIDES.setdefault(spark, {})
+        values = active.setdefault(key, [before])
+        values.append(value)
+    try:
+        yield
+    finally:
+        with _OVERRIDES_LOCK:
+            del values[max(place for place, other in enumerate(values) if other == value)]
+            if len(values) == 1:
+                del active[key]
+            if values[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[-1])
 
 
 def exact_names(spark: SparkSession):
