@@ -16,7 +16,8 @@ from wattledger.schemas import SENSORS
 HUBS = ["0012345678901234", "00000000000000a1", "00000000000000A1", "00000000000000a1 ", "it's/a=hub%20", ""]
 HUBS += [f"{number:016x}" for number in range(0xB0, 0xB8)]
 
-_ZONES = [PACIFIC, PACIFIC, "America/New_York", "Asia/Kathmandu", "Pacific/Kiritimati", "EST", "PST", "+02:00", "", None]
+_ZONES = [PACIFIC, PACIFIC, "America/New_York", "Asia/Kathmandu", "Pacific/Kiritimati"]
+_ZONES += ["EST", "PST", "+02:00", "", None]
 _DEVICES = ["Clothes Washer", "Clothes Washer", "clothes washer", "Kettle", " Kettle", "\uff21", "\U0001f525", "", None]
 _VALUES = [None, 0.0, -0.0, 0.00005, 0.019, 0.02, 0.25, 0.25, 1.5, 7.0, 100.0, 100.5, -0.3, 6553.5]
 _GAPS = [1, 59, 60, 300, 900, 900, 3600, 3600, 5400, 5401, 7200, 7201, 25_200, 28_800]
@@ -40,7 +41,8 @@ def _readings(draw: random.Random) -> list[dict]:
 
 
 def _locations(draw: random.Random) -> list[dict]:
-    places = [(-122.0, 45.0), (-122.0, 45.0), (-122.0005, 45.0), (-122.004, 45.001), (0.0, 0.0), (0.0, 51.0), (-0.0, 51.0)]
+    places = [(-122.0, 45.0), (-122.0, 45.0), (-122.0005, 45.0), (-122.004, 45.001)]
+    places += [(0.0, 0.0), (0.0, 51.0), (-0.0, 51.0)]
     places += [(180.0, 10.0), (-179.9995, 10.0), (10.0, 90.0), (-170.0, 89.9995), (45.0, -122.0), (None, 45.0)]
     found = []
     for hub in [*HUBS, *HUBS[::2], None, *(f"quiet{number}" for number in range(60))]:
@@ -111,7 +113,8 @@ def _usage_lines(readings: list[dict]) -> list[dict]:
     texts += ['{"loc_id":"new","ts":1576944000,"data":{"s_01":1,"s_02":2e-1,"s_11":0.5,"extra":{"on":true}},"fw":"3"}']
     texts += ['{"loc_id":5}', '{"ts":"1"}', '{"ts":1.0}', '{"ts":9223372036854775808}', '{"data":[]}', '{"data":""}']
     texts += ['{"data":{"s_01":"NaN"}}', '{"data":{"s_01":true}}', '{"TS":"other"}', '{"never":null}', "{}", " {} "]
-    texts += ['{"fw":"9","ts":15', '{"fw":"9"} and more', '{"fw":"9"}{"fw":"9"}', "{'ts':1}", "null", "7", "", "  ", "no"]
+    texts += ['{"fw":"9","ts":15', '{"fw":"9"} and more', '{"fw":"9"}{"fw":"9"}']
+    texts += ["{'ts':1}", "null", "7", "", "  ", "no"]
     texts += ["[1,2]", '[{"ts":1}]']
     first = lines(texts, "dt=2019-12-21/a.json", dt=date(2019, 12, 21), landed_at=MORNING)
     late = lines(texts[:20], "dt=2019-12-22/b.json", dt=date(2019, 12, 22), landed_at=_NEW_YEAR)
@@ -130,7 +133,8 @@ def _location_lines() -> list[dict]:
 def _mapping_lines(mappings: list[dict]) -> list[dict]:
     texts = [json.dumps({name: value for name, value in row.items() if name != "state"}) for row in mappings]
     texts += ['{"watts":"7"}', '{"watts":1.0}', '{"watts":1e2}', '{"watts":2147483648}', '{"watts":true}', '{"id":1}']
-    texts += ['{"watts":9223372036854775808}', '{"last_modified":"2019-06-26"}', '{"serial":null,"a.b c":0,"ID":"","Watts":3}']
+    texts += ['{"watts":9223372036854775808}', '{"last_modified":"2019-06-26"}']
+    texts += ['{"serial":null,"a.b c":0,"ID":"","Watts":3}']
     return lines([*texts, '{"watts":5', ""], "state=or/a.json", state="or")
 
 
@@ -143,7 +147,8 @@ def _rate_files() -> list[dict]:
     bodies = {"a.xml": f"<root>{whole}</root>", "b +%.xml": f"<root>\n{odd}\n</root>\n", "cut.xml": f"<root>{whole}"}
     bodies |= {"empty.xml": "<root></root>", "junk.xml": f"<root>{whole}</root>junk", "text.xml": "no"}
     landings = [1, 1_590_000_000] * 3
-    return [{"file_path": name, "body": bodies[name], "landed_at": at} for name, at in zip(bodies, landings, strict=True)]
+    files = zip(bodies, landings, strict=True)
+    return [{"file_path": name, "body": bodies[name], "landed_at": at} for name, at in files]
 
 
 def write_hostile_inputs(folder: Path, seed: int = 1) -> str:

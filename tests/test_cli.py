@@ -1,10 +1,25 @@
 from __future__ import annotations
 
 import json
+import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import HUB, MORNING, PACIFIC, mapping, write_files
+from tests.builders import (
+    HUB,
+    MORNING,
+    PACIFIC,
+    arrow_table,
+    data_files,
+    location,
+    mapping,
+    reading,
+    rows,
+    tariffs,
+    write_files,
+    write_inputs,
+)
 from wattledger.cli import main
 from wattledger.jobs import JOBS
 
@@ -42,6 +57,38 @@ def test_raw_files_are_converted_priced_published_and_reported(run, tmp_path):
     assert "Kettle" not in run("sql", *lake, "SELECT device FROM costs WHERE loc_id = :hub", "--bind", "hub=' OR ''='")
 
 
+def test_refreshed_tables_can_be_compacted(run, spark, tmp_path):
+    raw, lake = tmp_path / "raw", ("--lake", tmp_path / "lake", "--database", "refreshed")
+    write_files(raw, {"mappings/state=or/a.json": "{}", "locations/state=or/a.csv": "", "rates/a.xml": "<root/>"})
+    for number in range(2):
+        write_files(raw, {f"usage/dt=2019-12-21/{number}.json": json.dumps({"ts": number})})
+        assert re.search(rf"usage_parquet\| *{number + 1}\|", run("refresh", *lake, "--raw", raw))
+    run("compact", *lake, "usage_parquet", "usage_compact")
+    assert [len(data_files(tmp_path / "lake" / name)) for name in ("usage_parquet", "usage_compact")] == [2, 1]
+    assert rows(spark.table("refreshed.usage_compact"), "ts") == [(0,), (1,)]
+
+
+def test_billing_rows_are_backfilled_and_repriced(run, tmp_path):
+    lake = ("--lake", tmp_path / "lake", "--database", "billing")
+    home = {"hub_readings": [reading(MORNING, 2.0)], "hub_locations": [location()]}
+    first = write_inputs(tmp_path / "first", **home, electricity_rates=tariffs(10.0))
+    corrected = write_inputs(tmp_path / "corrected", **home, electricity_rates=tariffs(12.5))
+    run("backfill", *lake, "--data", first, "2019-12-21", "2019-12-21")
+    assert "20.0000|  25.0000" in run("reprice", *lake, "--data", corrected)
+    assert "25.0" in run("sql", *lake, "SELECT cost FROM priced_values")
+
+
+def test_a_stream_in_a_lake_resumes_where_it_stopped(run, spark, tmp_path):
+    data, lake = tmp_path / "data", ("--lake", tmp_path / "lake", "--database", "streamed")
+    for number in range(2):
+        (data / "hub_readings.parquet").mkdir(parents=True, exist_ok=True)
+        delivery = arrow_table("hub_readings", [reading(MORNING + number, 1.0)])
+        pq.write_table(delivery, data / "hub_readings.parquet" / f"{number}.parquet")
+        run("job", "stream_hub_sessions", *lake, "--data", data, "--output", tmp_path / f"run{number}")
+    assert rows(spark.read.parquet(str(tmp_path / "run1"))) == [(HUB, MORNING, MORNING + 1, 2, 2.0)]
+    assert (tmp_path / "lake/hub_sessions/checkpoint/commits/1").exists()
+
+
 def test_a_job_writes_its_whole_result(run, spark, tmp_path, small_dir):
     run("job", "reporting_gaps", "--data", small_dir, "--output", tmp_path / "gaps")
     assert spark.read.parquet(str(tmp_path / "gaps")).count() == JOBS["reporting_gaps"](spark, small_dir).count()

@@ -31,14 +31,18 @@ def test_active_hubs_are_exact_while_they_are_few(spark, data_dir):
     for day, hub in records("SELECT dt, loc_id FROM hub_readings WHERE loc_id IS NOT NULL", data_dir):
         hubs[day].add(hub)
     week = {day: set().union(*(hubs.get(day - timedelta(back), ()) for back in range(7))) for day in hubs}
-    assert set(rows(estimates.approx_active_hubs(spark, data_dir))) == {(day, len(hubs[day]), len(week[day])) for day in hubs}
+    expected = {(day, len(hubs[day]), len(week[day])) for day in hubs}
+    assert set(rows(estimates.approx_active_hubs(spark, data_dir))) == expected
 
 
 def test_active_hubs_are_close_when_they_are_many_and_ignore_repeats(spark):
     day, hub = (F.col("id") / 100_000).cast("int"), F.col("id") % 100_000
-    readings = spark.range(300_000).select(F.date_add(F.lit(date(2020, 1, 1)), day).alias("dt"), (hub + day * 50_000).cast("string").alias("loc_id"))
+    readings = spark.range(300_000).select(
+        F.date_add(F.lit(date(2020, 1, 1)), day).alias("dt"), (hub + day * 50_000).cast("string").alias("loc_id")
+    )
     found = rows(estimates.active_hubs(readings))
-    assert [counts for _, *counts in found] == [pytest.approx([100_000, week], rel=0.03) for week in (100_000, 150_000, 200_000)]
+    expected = [pytest.approx([100_000, week], rel=0.03) for week in (100_000, 150_000, 200_000)]
+    assert [counts for _, *counts in found] == expected
     assert rows(estimates.active_hubs(readings.union(readings).repartition(5))) == found
 
 
@@ -78,7 +82,8 @@ def test_heavy_hubs_are_found_among_far_more_hubs_than_a_sketch_holds(spark):
 
 def test_the_panel_takes_a_tenth_of_each_state(spark, data_dir):
     sql = """-- uses: ranked_readings, homes
-        SELECT loc_id, state, coalesce(sum(counted_kwh), 0) FROM ranked_readings JOIN homes USING (loc_id) GROUP BY ALL"""
+        SELECT loc_id, state, coalesce(sum(counted_kwh), 0)
+        FROM ranked_readings JOIN homes USING (loc_id) GROUP BY ALL"""
     population = {hub: (state, kwh) for hub, state, kwh in records(sql, data_dir)}
     sizes = Counter(state for state, _ in population.values())
     panel = estimates.sample_hub_panel(spark, data_dir).collect()

@@ -13,9 +13,12 @@ from tests.builders import data_files, frame, lines, rows, write_files
 from wattledger.operators.json_shape import JsonShape, typed_fields
 from wattledger.plans.ingest.conversion import convert_table, quarantine_of
 from wattledger.plans.ingest.discovery import add_new_columns, infer_json_table, infer_parquet_table, refresh_partitions
-from wattledger.plans.ingest.registration import count_records, declare_raw_tables
+from wattledger.plans.ingest.refresh import RawFileLoader, load_new_files
+from wattledger.plans.ingest.registration import RAW_TABLES, count_records, declare_raw_tables
 from wattledger.plans.ingest.tariffs import TariffLoader, convert_tariffs, load_new_tariffs
+from wattledger.plans.pricing.publishing import convert_all, converted_data
 from wattledger.schemas import RAW_LOCATIONS, RAW_RATES, RAW_USAGE
+from wattledger.sinks.tables import Lake
 from wattledger.sources.catalog import describe_table, list_partitions
 from wattledger.sources.landing import land_csv_lines, land_documents
 from wattledger.sources.raw import json_objects, read_csv, read_xml
@@ -43,7 +46,8 @@ def test_every_line_is_converted_set_aside_or_blank(spark, lake, folder, tmp_pat
     lake.declare(RAW_USAGE, folder)
     table = convert_table(lake, "usage")
     day = date(2019, 12, 21)
-    assert rows(table.read(), "loc_id", "ts", "data.s_01", "dt") == [("0012", 1, 1.0, day), *[(None, None, None, day)] * 3]
+    expected = [("0012", 1, 1.0, day), *[(None, None, None, day)] * 3]
+    assert rows(table.read(), "loc_id", "ts", "data.s_01", "dt") == expected
     quarantined = lake.table(quarantine_of(table.spec)).read()
     assert sorted(row.line for row in quarantined.collect()) == sorted(bad)
     assert quarantined.first().file_path.endswith("dt=2019-12-21/a.json")
@@ -69,10 +73,12 @@ def test_documents_never_land_outside_or_on_top_of_others(spark, folder, tmp_pat
 
 def test_only_well_formed_xml_gives_rows(folder, tmp_path):
     row = "<row><rate>1</rate></row>"
-    whole = {"plain": f"<root>{row}</root>", "marked": f"\ufeff<?xml version='1.0'?><!-- x --><r a='1'>{row}</r >\n<!-- y -->"}
+    whole = {"plain": f"<root>{row}</root>"}
+    whole |= {"marked": f"\ufeff<?xml version='1.0'?><!-- x --><r a='1'>{row}</r >\n<!-- y -->"}
     whole |= {"bare": "<root/>", "sub/deep": "<root><row/><row><rate><![CDATA[2]]></rate></row></root>"}
     broken = {"cut": f"<root>{row}", "twice": whole["plain"] * 2, "junk": whole["plain"] + "x", "text": "hello"}
-    broken |= {"crossed": f"<root>{row}<row><to></rate></row></root>", "entity": "<root><row><to>a & b</to></row></root>"}
+    broken |= {"crossed": f"<root>{row}<row><to></rate></row></root>"}
+    broken |= {"entity": "<root><row><to>a & b</to></row></root>"}
     write_files(tmp_path, whole | broken)
     found = {row.file_path: row for row in read_xml(folder, RAW_RATES).collect()}
     assert {name for name, row in found.items() if row.well_formed} == set(whole)
@@ -146,7 +152,8 @@ def test_new_columns_are_added_and_older_rows_read_them_as_null(spark, lake, fol
 
 
 def test_a_json_table_is_inferred_to_any_depth(spark, lake, folder, tmp_path):
-    texts = ['{"n":1,"x":1,"deep":{"a":{"b":{"c":{"d":true}}}},"odd":{"in":1}}', '{"n":2,"x":1.5,"odd":3,"nil":null}', "cut {"]
+    texts = ['{"n":1,"x":1,"deep":{"a":{"b":{"c":{"d":true}}}},"odd":{"in":1}}']
+    texts += ['{"n":2,"x":1.5,"odd":3,"nil":null}', "cut {"]
     write_files(tmp_path, {"dt=2019-12-21/a.json": "\n".join(texts)})
     assert rows(infer_json_table(lake, "found", folder), "column_name", "is_partition", "data_type", "non_null") == [
         ("deep.a.b.c.d", False, "boolean", 1),
@@ -178,3 +185,42 @@ def test_mixed_fields_become_structs_and_lose_nothing(spark):
         (4, None, None, (None, None, None, "[1]")),
         (5, None, True, None),
     ]
+
+
+def deliver(raw, number: int) -> None:
+    """One more file in each raw folder, each under a new partition. The second delivery has faults."""
+    fault, state = ("", "or") if number == 1 else ("\ncut {", "wa")
+    files = {
+        f"usage/dt=2019-12-2{number}/{number}.json": f'{{"ts":{number}}}{fault}',
+        f"mappings/state={state}/{number}.json": f'{{"watts":{number}}}{fault}',
+        f"locations/state={state}/{number}.csv": f"lon,lat\n{number},0",
+        f"rates/{number}.xml": tariff_file(number, state=state),
+    }
+    write_files(raw, files | ({"rates/cut.xml": "<root><row>"} if fault else {}))
+
+
+def test_a_refresh_loads_each_new_file_once_even_after_a_stop(spark, lake, folder, tmp_path, monkeypatch):
+    folders = {raw.name: folder / raw.name for raw in RAW_TABLES}
+    for raw in folders.values():
+        raw.make_folder()
+    assert rows(load_new_files(lake, folders), "row_count", "set_aside") == [(0, 0)] * 4
+    deliver(tmp_path, 1)
+    assert rows(load_new_files(lake, folders), "row_count", "set_aside") == [(1, 0)] * 4
+
+    def commit_and_stop(self, batch, number, commit=RawFileLoader.commit):
+        commit(self, batch, number)
+        raise RuntimeError("stopped before the checkpoint")
+
+    deliver(tmp_path, 2)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before the checkpoint"):
+        patch.setattr(RawFileLoader, "commit", commit_and_stop)
+        load_new_files(lake, folders)
+    sizes = [("locations_parquet", 2, 0), ("mappings_parquet", 2, 1), ("rates_parquet", 2, 1), ("usage_parquet", 2, 1)]
+    assert rows(load_new_files(lake, folders)) == rows(load_new_files(lake, folders)) == sizes
+
+    converted = Lake.scratch(spark)
+    refreshed, at_once = converted_data(lake), convert_all(converted, folders)
+    for name in ("readings", "locations", "mappings", "rates"):
+        assert rows(getattr(refreshed, name)) == rows(getattr(at_once, name))
+    with pytest.raises(FileExistsError, match="converted in one go"):
+        load_new_files(converted, folders)

@@ -91,7 +91,8 @@ def test_appliances_of_unseen_hubs_are_recognised(spark, data_dir, medium_dir):
 
 @pytest.mark.parametrize(("labels", "predicted"), [([], None), ([" KETTLE"], "kettle")])
 def test_recognition_with_no_choice_of_label(spark, labels, predicted):
-    readings = [reading(1_576_944_000 + 900 * step, 0.1, loc_id=hub) for hub in ("test0", "train") for step in range(24)]
+    instants = [1_576_944_000 + 900 * step for step in range(24)]
+    readings = [reading(ts, 0.1, loc_id=hub) for hub in ("test0", "train") for ts in instants]
     mappings = frame(spark, "sensor_mappings", [mapping(description=label, loc_id="train") for label in labels])
     found = recognition.classify(frame(spark, "hub_readings", readings), mappings)
     assert rows(found.where("loc_id = 'test0'")) == [("test0", "s_01", None, predicted)]
@@ -114,7 +115,8 @@ def test_planted_faults_are_found_and_healthy_appliances_left_alone(spark):
     readings, mappings = [], []
     for hub in map(str, range(8)):
         appliances = (("Fridge", 200), ("Kettle", 1500), ("Lamp", 60))
-        mappings += [mapping(sensor, name, loc_id=hub, watts=watts) for sensor, (name, watts) in zip(SENSORS, appliances, strict=False)]
+        for sensor, (name, watts) in zip(SENSORS, appliances, strict=False):
+            mappings.append(mapping(sensor, name, loc_id=hub, watts=watts))
         for hour in range(10 * 24):
             fridge, kettle = draw.uniform(0.08, 0.12), draw.uniform(0.2, 0.3) if hour % 24 in (7, 18) else 0.003
             match hub, hour // 24:

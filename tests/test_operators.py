@@ -47,13 +47,15 @@ def metres_between(first, second) -> float:
 
 
 def test_latest_takes_one_whole_row_with_nulls_lowest(spark):
-    table = small_frame(spark, [("a", 1, "z"), ("a", 2, None), ("a", None, "zz"), ("b", None, None)], columns(k=TEXT, at=INT, v=TEXT))
+    versions = [("a", 1, "z"), ("a", 2, None), ("a", None, "zz"), ("b", None, None)]
+    table = small_frame(spark, versions, columns(k=TEXT, at=INT, v=TEXT))
     assert rows(latest(table, ["k"], ["at", "v"], n=F.count("*"))) == [("a", 2, None, 3), ("b", None, None, 1)]
 
 
 def test_lookup_splits_a_hot_key_even_between_two_aggregations(spark):
     facts = spark.range(0, 60_000, numPartitions=8).select(
-        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v")
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("k"),
+        F.sha2(F.col("id").cast("string"), 256).alias("v"),
     )
     dimension = spark.range(1000).groupBy((F.col("id") % 500).alias("k")).agg(F.max("id").alias("top"))
     small_limits = {
@@ -89,7 +91,8 @@ def test_running_totals_carry_across_chunks(spark):
     data = [(key, at, draw.randint(-5, 9)) for key in ("hot", "cold", None) for at in range(300 if key == "hot" else 7)]
     table = small_frame(spark, draw.sample(data, len(data)), columns(k=TEXT, at=INT, v=LONG))
     chunk = F.floor(F.col("at") / 16)
-    sums = {row[:2]: row[2] for row in rows(running_totals(table, ["k"], chunk, ["at"], {"t": F.col("v")}), "k", "at", "t")}
+    totalled = running_totals(table, ["k"], chunk, ["at"], {"t": F.col("v")})
+    sums = {row[:2]: row[2] for row in rows(totalled, "k", "at", "t")}
     peaks = running_totals(table, ["k"], chunk, ["at"], {"t": F.col("v")}, F.max, exclusive=True)
     peaks = {row[:2]: row[2] for row in rows(peaks, "k", "at", "t")}
     for key in ("hot", "cold", None):
@@ -108,7 +111,8 @@ def test_order_statistics_are_exact(spark):
     }
     data = [(key, value) for key, values in groups.items() for value in values] + [("pair", None), ("none", None)]
     table = small_frame(spark, data, columns(k=TEXT, v=DOUBLE))
-    ranked = {row.k: row for row in values_at(table, ["k"], "v", {"p10": nearest_rank(10), "top": nearest_rank(100)}).collect()}
+    positions = {"p10": nearest_rank(10), "top": nearest_rank(100)}
+    ranked = {row.k: row for row in values_at(table, ["k"], "v", positions).collect()}
     blended = {row.k: row for row in quantiles(table, ["k"], "v", {"median": 0.5, "p90": 0.9}).collect()}
     assert set(ranked) == set(blended) == set(groups)
     for key, values in groups.items():
@@ -123,8 +127,10 @@ def test_intervals_see_across_midnight(spark):
 
 
 def test_as_of_gives_each_column_its_last_change(spark):
-    readings = small_frame(spark, [("hub", ts) for ts in (5, 10, 500_000, 900_000)] + [("other", 10)], columns(loc_id=TEXT, ts=LONG))
-    changes = [("hub", -90_000, "a0", None), ("hub", 10, None, "b1"), ("hub", 200_000, "a2", None), ("hub", 500_001, "a3", None)]
+    instants = [("hub", ts) for ts in (5, 10, 500_000, 900_000)] + [("other", 10)]
+    readings = small_frame(spark, instants, columns(loc_id=TEXT, ts=LONG))
+    changes = [("hub", -90_000, "a0", None), ("hub", 10, None, "b1")]
+    changes += [("hub", 200_000, "a2", None), ("hub", 500_001, "a3", None)]
     found = as_of(readings, small_frame(spark, changes, columns(loc_id=TEXT, ts=LONG, a=TEXT, b=TEXT)))
     assert set(rows(found)) == {
         ("hub", 5, "a0", None),
@@ -178,11 +184,13 @@ def awkward_points() -> dict[str, tuple[float, float]]:
 
     places = [(20.0, 0.1)] * 60 + disc(20.0, 0.1, 0.0004, 8) + disc(20.0, 0.1, 700, 5)
     for step, apart in enumerate((99.9, 100.4)):
-        places += disc(30.0 + step, 0.0, 12, 120) + disc(30.0 + step + (apart + 24) * 0.6 / degree, (apart + 24) * 0.8 / degree, 12, 120)
+        places += disc(30.0 + step, 0.0, 12, 120)
+        places += disc(30.0 + step + (apart + 24) * 0.6 / degree, (apart + 24) * 0.8 / degree, 12, 120)
     places += [(40 + draw.uniform(0, 0.04), 50 + draw.uniform(0, 0.02)) for _ in range(150)]
     places += [(draw.uniform(-180, 180), 90 - draw.uniform(0, 0.003)) for _ in range(25)]
     places += [(179.9996, 10.0), (-179.9997, 10.0), (-179.992, 10.0), (5.0, 5.0)]
-    return {f"hub{number:04d}": place for number, place in zip(draw.sample(range(5000), len(places)), places, strict=True)}
+    numbers = draw.sample(range(5000), len(places))
+    return {f"hub{number:04d}": place for number, place in zip(numbers, places, strict=True)}
 
 
 @pytest.fixture(scope="module")
@@ -191,7 +199,8 @@ def distances(awkward_points) -> dict[tuple[str, str], float]:
 
 
 def point_frame(spark, points):
-    return small_frame(spark, [(hub, *place) for hub, place in points.items()], columns(loc_id=TEXT, lon=DOUBLE, lat=DOUBLE))
+    placed = [(hub, *place) for hub, place in points.items()]
+    return small_frame(spark, placed, columns(loc_id=TEXT, lon=DOUBLE, lat=DOUBLE))
 
 
 def test_nearest_neighbours_agree_with_brute_force(spark, awkward_points, distances):
@@ -200,20 +209,26 @@ def test_nearest_neighbours_agree_with_brute_force(spark, awkward_points, distan
         if metres <= 1000:
             within_reach[a].append((math.floor(metres * 1000 + 0.5), b))
             within_reach[b].append((math.floor(metres * 1000 + 0.5), a))
-    expected = {(hub, n, other) for hub, near in within_reach.items() for n, (_, other) in enumerate(sorted(near)[:3], 1)}
+    expected = {
+        (hub, n, other) for hub, near in within_reach.items() for n, (_, other) in enumerate(sorted(near)[:3], 1)
+    }
     found = nearest_neighbours(point_frame(spark, awkward_points), 3, 1000.0)
     assert rows(found, "loc_id", "position", "neighbour_id") == sorted(expected)
 
 
 def test_chained_groups_agree_with_brute_force(spark, awkward_points, distances):
     expected = least_of_each_group(awkward_points, [pair for pair, metres in distances.items() if metres <= 100])
-    blocks = [{expected[hub] for hub, (lon, _) in awkward_points.items() if round(lon) == at and _ < 1} for at in (30, 31)]
+    blocks = [
+        {expected[hub] for hub, (lon, lat) in awkward_points.items() if round(lon) == at and lat < 1} for at in (30, 31)
+    ]
     assert [len(groups) for groups in blocks] == [1, 2]
     assert rows(chained_groups(point_frame(spark, awkward_points), 100.0)) == sorted(expected.items())
 
 
 def test_field_mappings_reach_into_structs_and_never_fail(spark):
-    table = spark.sql("SELECT named_struct('n', n) AS inner, big FROM VALUES (' 12 ', 1L), ('12A', 3000000000L) AS t(n, big)")
+    table = spark.sql(
+        "SELECT named_struct('n', n) AS inner, big FROM VALUES (' 12 ', 1L), ('12A', 3000000000L) AS t(n, big)"
+    )
     mapped = map_fields(table, [FieldMapping("big", "small", INT), FieldMapping("inner.n", "number", INT)])
     assert (mapped.columns, rows(mapped)) == (["small", "number"], [(1, 12), (None, None)])
 

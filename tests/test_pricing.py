@@ -11,7 +11,21 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import DAY, HUB, MORNING, PACIFIC, data_files, frame, location, mapping, meter_data, reading, rows, tariffs, write_files
+from tests.builders import (
+    DAY,
+    HUB,
+    MORNING,
+    PACIFIC,
+    data_files,
+    frame,
+    location,
+    mapping,
+    meter_data,
+    reading,
+    rows,
+    tariffs,
+    write_files,
+)
 from tests.compare import assert_same_rows, run_sql
 from wattledger.crosscheck import statement
 from wattledger.plans.pricing import publishing, reports
@@ -127,7 +141,8 @@ def test_devices_are_ranked_by_text_and_by_amount(spark):
 
 def test_postcodes_are_listed_from_the_largest(spark):
     codes = [97202, 97203, 97203, 97201, 972011234, 6901, None]
-    places = frame(spark, "hub_locations", [location(postcode=code) for code in codes] + [location(postcode=10_001, state="ny")])
+    elsewhere = location(postcode=10_001, state="ny")
+    places = frame(spark, "hub_locations", [*(location(postcode=code) for code in codes), elsewhere])
     assert [tuple(row) for row in reports.hubs_by_postcode(places, ["or"]).collect()] == [
         (97203, "OR", 2, 1),
         (97201, "OR", 1, 2),

@@ -136,7 +136,8 @@ def test_a_failed_or_replayed_version_changes_nothing(spark, folder):
 def fragmented(spark) -> ParquetTable:
     """One large file, one folder of many tiny files, and one of identical rows."""
     table = Lake.scratch(spark).table(SPEC)
-    table.append(spark.range(0, 100_000, numPartitions=1).select(F.xxhash64("id").alias("n"), F.lit("large").alias("key")))
+    in_one_task = spark.range(0, 100_000, numPartitions=1)
+    table.append(in_one_task.select(F.xxhash64("id").alias("n"), F.lit("large").alias("key")))
     tiny = spark.range(0, 150, numPartitions=1).select(F.col("id").alias("n"), F.lit("tiny").alias("key"))
     tiny.write.mode("append").option("maxRecordsPerFile", 1).partitionBy("key").parquet(str(table.folder))
     table.append(spark.range(5_000).select(F.lit(7).alias("n"), F.lit(None).cast("string").alias("key")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
@@ -24,6 +25,7 @@ from wattledger.streaming.loading import CurrentMappings, DistinctReadings, Usag
 from wattledger.streaming.totals import HourlyEnergy, HubSessions, LivePricing, SlidingLoad
 
 DELIVERIES = 3
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ CASES = {
     "stream_dedupe_readings": Case(DistinctReadings),
     "stream_current_mappings": Case(CurrentMappings, tables=("sensor_mappings",)),
     "stream_price_usage": Case(LivePricing, ("hub_locations", "sensor_mappings", "electricity_rates")),
-    "stream_hourly_energy": Case(HourlyEnergy, ("hub_locations",), settings={"spark.sql.autoBroadcastJoinThreshold": -1}),
+    "stream_hourly_energy": Case(HourlyEnergy, ("hub_locations",), settings=NO_BROADCASTS),
     "stream_sliding_load": Case(SlidingLoad),
     "stream_hub_sessions": Case(HubSessions),
     "stream_budget_alerts": Case(BudgetAlerts, in_arrival_order=True),
@@ -104,7 +106,8 @@ def feed(job: StreamJob, number: int, *readings: dict) -> list[tuple]:
 def test_an_alert_waits_for_the_rest_of_its_delivery_and_then_never_changes(folder):
     job, alert = BudgetAlerts(folder), (HUB, date(2019, 12, 21), 5, 33.0)
     assert feed(job, 0, reading(MORNING, 20.0, landed_at=4), reading(MORNING + 1, 11.0, landed_at=5)) == []
-    assert feed(job, 1, reading(MORNING + 2, 2.0, landed_at=5), reading(MORNING, 1.0, loc_id="other", landed_at=6)) == [alert]
+    next_delivery = reading(MORNING, 1.0, loc_id="other", landed_at=6)
+    assert feed(job, 1, reading(MORNING + 2, 2.0, landed_at=5), next_delivery) == [alert]
     assert feed(job, 2, reading(MORNING + 3, 50.0, landed_at=7)) == [alert]
     job.flush()
     assert rows(job.result()) == [alert]
@@ -124,19 +127,32 @@ def test_a_late_reading_joins_two_sessions(folder):
 
 
 def test_raw_files_are_ingested_while_the_stream_keeps_running(folder, tmp_path):
-    write_files(tmp_path / "raw", {"dt=2019-12-21/a.json": '{"ts":1}\ncut {'})
+    (tmp_path / "raw/dt=2019-12-21").mkdir(parents=True)
     job = UsageIngest(folder / "job")
     query = job.start(read_lines(folder / "raw", RAW_USAGE.folder_schema, stream=True), every="100 milliseconds")
     try:
         query.processAllAvailable()
-        write_files(tmp_path, {"late.json": '{"ts":2,"loc_id":"x"}'})
-        (tmp_path / "late.json").rename(tmp_path / "raw/dt=2019-12-21/late.json")
-        query.processAllAvailable()
+        for name, text in {"first.json": '{"ts":1}\ncut {', "late.json": '{"ts":2,"loc_id":"x"}'}.items():
+            write_files(tmp_path, {name: text})
+            (tmp_path / name).rename(tmp_path / "raw/dt=2019-12-21" / name)
+            query.processAllAvailable()
     finally:
         query.stop()
     assert rows(job.result()) == [(date(2019, 12, 21), 2, 1, 1, 2)]
 
 
+def test_a_late_file_is_loaded_however_long_ago_it_was_written(folder, tmp_path):
+    def load() -> list[tuple]:
+        lines = read_lines(folder / "raw", RAW_USAGE.folder_schema, stream=True)
+        return rows(UsageIngest(folder / "job").catch_up(lines), "loaded")
+
+    write_files(tmp_path / "raw", {"dt=2019-12-21/prompt.json": "{}"})
+    assert load() == [(1,)]
+    write_files(tmp_path / "raw", {"dt=2019-12-21/late.json": "{}"})
+    os.utime(tmp_path / "raw/dt=2019-12-21/late.json", (MORNING, MORNING))
+    assert load() == [(2,)]
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, folder, tmp_path):
     for number in range(3):
         deliver(tmp_path / "inbox", "hub_readings", arrow_table("hub_readings", [reading(MORNING, 6.0)]), number)

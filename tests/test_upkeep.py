@@ -27,7 +27,9 @@ def test_a_hub_that_changes_state_is_stored_once_and_other_states_are_not_rewrit
 
     table = VersionedTable(CURRENT_LOCATIONS, folder)
     table.replace(homes(location("mover", state="or"), location("stayer", state="ny", landed_at=5)))
-    incoming = homes(location("mover", state="ca", landed_at=2), location("stayer", landed_at=5), location("new", state="ca"))
+    incoming = homes(
+        location("mover", state="ca", landed_at=2), location("stayer", landed_at=5), location("new", state="ca")
+    )
     assert rows(merge_newer(table, incoming, ["hash"])) == [("mover", "updated"), ("new", "inserted")]
     assert rows(table.read(), "hash", "state") == [("mover", "ca"), ("new", "ca"), ("stayer", "ny")]
     assert [path.parent.name for path in data_files(folder / "version=1")] == ["state=ca"]
@@ -46,7 +48,8 @@ def test_a_backfill_replaces_only_its_days_and_can_empty_one(spark, folder):
 
 
 def test_repricing_rewrites_only_days_with_a_corrected_tariff(spark, folder):
-    data = meter_data(spark, [reading(MORNING, 1.0), reading(MORNING + 3600, 2.0), reading(MORNING + A_DAY + 3600, 4.0)])
+    readings = [reading(MORNING, 1.0), reading(MORNING + 3600, 2.0), reading(MORNING + A_DAY + 3600, 4.0)]
+    data = meter_data(spark, readings)
     table = VersionedTable(PRICED_VALUES, folder)
     store_prices(table, data)
     corrected = replace(data, rates=frame(spark, "electricity_rates", tariffs() + tariffs(7.5, [8], landed_at=2)))
@@ -74,6 +77,7 @@ def test_clean_and_rejected_readings_are_together_the_input(spark, lake, hostile
 def test_a_refresh_replaces_all_extracts_and_each_has_the_same_total(spark, folder):
     table = VersionedTable(DASHBOARD, folder)
     for kwh in (1.0, 2.0):
-        refresh_extracts(price_by_month(meter_data(spark, [reading(MORNING, kwh, kwh), reading(MORNING + A_DAY, kwh)])), table)
+        data = meter_data(spark, [reading(MORNING, kwh, kwh), reading(MORNING + A_DAY, kwh)])
+        refresh_extracts(price_by_month(data), table)
     totals = table.read().groupBy("extract").agg(F.sum("cost_cents"))
     assert rows(totals) == [(name, Decimal(60)) for name in sorted(EXTRACTS)]

@@ -14,22 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger import schemas
 from wattledger.jobs import JOBS
 from wattledger.plans.ingest.conversion import CONVERTED, quarantine_of
+from wattledger.plans.ingest.refresh import load_new_files
 from wattledger.plans.ingest.registration import RAW_TABLES
 from wattledger.plans.ingest.tariffs import MALFORMED_FILES
 from wattledger.plans.pricing import publishing, reports, staging
+from wattledger.plans.pricing.monthly import PRICED_VALUES
+from wattledger.plans.upkeep import corrections
 from wattledger.session import get_session
+from wattledger.sinks.compaction import DEFAULT_FILE_BYTES, MIB, compact
 from wattledger.sinks.tables import Lake
+from wattledger.sinks.versioned import VersionedTable
+from wattledger.sources.inputs import Inputs, MeterData
 from wattledger.storage import SharedPath
 
-_LAKE_TABLES = (
-    *CONVERTED.values(),
-    *map(quarantine_of, CONVERTED.values()),
-    schemas.RATES_TABLE,
-    MALFORMED_FILES,
-    staging.SKIPPED,
-    schemas.STAGED_COSTS,
-    schemas.FINAL_COSTS,
-)
+_LAKE_TABLES = {
+    spec.name: spec
+    for spec in (
+        *CONVERTED.values(),
+        *map(quarantine_of, CONVERTED.values()),
+        schemas.RATES_TABLE,
+        MALFORMED_FILES,
+        staging.SKIPPED,
+        schemas.STAGED_COSTS,
+        schemas.FINAL_COSTS,
+    )
+}
 
 
 def _raw_folders(lake: Lake, root: str) -> dict[str, SharedPath]:
@@ -50,6 +59,10 @@ def _convert(lake: Lake, args: argparse.Namespace) -> None:
     publishing.convert_all(lake, _raw_folders(lake, args.raw))
 
 
+def _refresh(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    return load_new_files(lake, _raw_folders(lake, args.raw))
+
+
 def _price(lake: Lake, args: argparse.Namespace) -> None:
     _stored(lake, schemas.USAGE_TABLE, "convert")
     staging.stage_costs(publishing.converted_data(lake), lake, args.date_from, args.date_to, args.hub)
@@ -57,7 +70,8 @@ def _price(lake: Lake, args: argparse.Namespace) -> None:
 
 def _publish(lake: Lake, args: argparse.Namespace) -> None:
     _stored(lake, schemas.STAGED_COSTS, "price")
-    if not publishing.publish(lake.table(schemas.STAGED_COSTS), lake.table(replace(schemas.FINAL_COSTS, name=args.name))):
+    final = lake.table(replace(schemas.FINAL_COSTS, name=args.name))
+    if not publishing.publish(lake.table(schemas.STAGED_COSTS), final):
         print(f"table {args.name} exists and was left as it is")
 
 
@@ -65,6 +79,25 @@ def _build(lake: Lake, args: argparse.Namespace) -> None:
     publishing.build_cost_table(lake, _raw_folders(lake, args.raw), args.date_from, args.date_to, args.hub)
 
 
+def _compact(lake: Lake, args: argparse.Namespace) -> None:
+    spec = _LAKE_TABLES[args.table]
+    _stored(lake, spec, "refresh")
+    if not compact(lake.table(spec), lake.table(replace(spec, name=args.name)), args.file_mib * MIB):
+        print(f"table {args.name} exists and was left as it is")
+
+
+def _priced_values(lake: Lake) -> VersionedTable:
+    return VersionedTable(PRICED_VALUES, lake.root / PRICED_VALUES.name)
+
+
+def _backfill(lake: Lake, args: argparse.Namespace) -> None:
+    corrections.backfill(_priced_values(lake), MeterData.load(lake.spark, args.data), args.first_day, args.last_day)
+
+
+def _reprice(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    return corrections.reprice(_priced_values(lake), Inputs(lake.spark, args.data).rates)
+
+
 def _preview(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return _stored(lake, schemas.FINAL_COSTS, "publish").limit(args.rows)
 
@@ -83,9 +116,10 @@ def _postcodes(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    for table in map(lake.table, _LAKE_TABLES):
+    for table in map(lake.table, _LAKE_TABLES.values()):
         if table.folder.exists():
             table.register()
+    _priced_values(lake).read().createOrReplaceTempView(PRICED_VALUES.name)
     lake.spark.catalog.setCurrentDatabase(lake.database)
     return lake.spark.sql(args.statement, args=dict(pair.split("=", 1) for pair in args.bind))
 
@@ -114,9 +148,13 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     convert = command("convert", _convert, "convert raw JSON, CSV and XML files to Parquet tables")
+    refresh = command("refresh", _refresh, "instead of convert: load the raw files that no run has seen", shows=True)
     price = command("price", _price, "price a range of days and append it to the staging table")
     publish = command("publish", _publish, "rewrite the staging table as the compact final table")
     build = command("build", _build, "convert, price and publish, resuming where an earlier run stopped")
+    merge = command("compact", _compact, "copy a partitioned table into files near a target size")
+    backfill = command("backfill", _backfill, "price some local days for billing, replacing what is stored for them")
+    reprice = command("reprice", _reprice, "apply corrected tariffs to the stored billing rows", shows=True)
     command("preview", _preview, "show some rows of the final table", shows=True)
     cost = command("device-cost", _device_cost, "dollars per device on one local day", shows=True)
     usage = command("device-usage", _device_usage, "one device's costs over a local time range", shows=True)
@@ -125,13 +163,20 @@ def build_parser() -> argparse.ArgumentParser:
     job = command("job", _run_job, "run a job on a folder of input tables", lake=False, shows=True)
     commands.add_parser("jobs", help="list the jobs")
 
-    for sub in (convert, build):
+    for sub in (convert, refresh, build):
         sub.add_argument("--raw", required=True, help="folder with the subfolders usage, mappings, locations and rates")
     for sub in (price, build):
         sub.add_argument("date_from", type=date.fromisoformat, help="first day folder to price, yyyy-mm-dd")
         sub.add_argument("date_to", type=date.fromisoformat, help="last day folder to price")
     for sub in (price, build, cost, usage):
         sub.add_argument("--hub", help="only this hub (default: all)")
+    for sub in (backfill, reprice, job):
+        sub.add_argument("--data", required=True, help="folder of input tables")
+    backfill.add_argument("first_day", type=date.fromisoformat)
+    backfill.add_argument("last_day", type=date.fromisoformat)
+    merge.add_argument("table", choices=[name for name, spec in _LAKE_TABLES.items() if spec.partition_by])
+    merge.add_argument("name", help="name of the compacted table")
+    merge.add_argument("--file-mib", type=int, default=DEFAULT_FILE_BYTES // MIB, help="default: %(default)s")
     publish.add_argument("--name", default=schemas.FINAL_COSTS.name, help="name of the final table")
     cost.add_argument("day", type=date.fromisoformat)
     usage.add_argument("device")
@@ -141,7 +186,6 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--bind", action="append", default=[], metavar="NAME=VALUE", help="the value of a :NAME marker")
     job.add_argument("name", choices=JOBS, metavar="name", help="see `wattledger jobs`")
-    job.add_argument("--data", required=True, help="folder of input tables")
     return parser
 
 

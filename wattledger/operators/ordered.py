@@ -19,8 +19,11 @@ _BANDS_PER_E_FOLD = 64
 
 
 def magnitude_band(value: Column) -> Column:
-    """An order-preserving chunk number for any finite value; a band is about 1.6% wide."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value) * 1e6) * _BANDS_PER_E_FOLD)
+    """An order-preserving chunk number for any finite value; a band is about 1.6% wide.
+
+    It is declared non-null. A join on it then adds no filter, and both sides can share one shuffle.
+    """
+    return F.coalesce(F.floor(F.signum(value) * F.log1p(F.abs(value) * 1e6) * _BANDS_PER_E_FOLD), F.lit(0))
 
 
 def running_totals(

@@ -134,6 +134,7 @@ def _touching_cells(members: DataFrame, reach: float) -> DataFrame:
     could_touch = F.sqrt(gaps[0] * gaps[0] + gaps[1] * gaps[1] + gaps[2] * gaps[2]) <= reach
     touches = (chord_between(a["sample"], b["sample"]) <= reach).alias("touches")
     cells = [a["cell"].alias("first"), b["cell"].alias("second")]
+    parents = [a["patch"].alias("a_parent"), b["patch"].alias("b_parent")]
 
     def side(patches: DataFrame, name: str) -> DataFrame:
         return patches.select(F.col("parent").alias(f"{name}_parent"), F.struct("*").alias(name))
@@ -146,8 +147,7 @@ def _touching_cells(members: DataFrame, reach: float) -> DataFrame:
 
     found = []
     while True:
-        judged = pairs.where(could_touch).select(*cells, touches, a["patch"].alias("a_parent"), b["patch"].alias("b_parent"))
-        judged = materialize(judged)
+        judged = materialize(pairs.where(could_touch).select(*cells, touches, *parents))
         found.append(judged.where("touches").select("first", "second"))
         in_doubt = judged.where("NOT touches").join(found[-1], ["first", "second"], "left_anti")
         if in_doubt.isEmpty():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,62 +10,62 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.clock import DAY, clock_text, period_of
 from wattledger.functions.money import cost_of, cost_units, units_to_cents
-from wattledger.functions.sensors import is_counted, sensor_name
+from wattledger.functions.sensors import counted_values, sensor_name
+from wattledger.operators.keyed import lookup
 from wattledger.operators.ordered import running_totals
-from wattledger.plans.curated import latest_readings, latest_tariffs
+from wattledger.plans.curated import latest_readings, latest_tariffs, sensor_detail
 from wattledger.plans.pricing.monthly import hub_profiles, match_tariffs
 from wattledger.schemas import SENSORS
 from wattledger.sources.inputs import MeterData
 
+_SLOTS = range(len(SENSORS))
+_COSTS = [f"cost_{line}" for line in _SLOTS]
+
 
 def _lines() -> Column:
     """A hub's ten sensors in ledger order: by device with nulls last, then by sensor."""
 
-    def line(sensor: Column, slot: Column) -> Column:
-        device = F.try_element_at("device_by_sensor", sensor)
+    def line(slot: Column) -> Column:
+        device = sensor_detail("device", slot)
         return F.struct(device.isNull().alias("is_unmapped"), device.alias("device"), slot.alias("slot"))
 
-    return F.sort_array(F.transform(F.lit(list(SENSORS)), line))
-
+    return F.sort_array(F.transform(F.lit(list(_SLOTS)), line))
 
-def _priced_readings(data: MeterData) -> DataFrame:
-    """Per reading, as arrays in ledger order: its `costs`, and the `rows` and `units` up to each line."""
-    hubs = hub_profiles(data.locations, data.mappings).select("loc_id", "state", "tz", _lines().alias("lines"))
-    matched = match_tariffs(latest_readings(data.readings), hubs, latest_tariffs(data.rates))
 
-    def cost(line: Column) -> Column:
-        kwh = F.get("values", line["slot"])
-        return F.when(is_counted(kwh), cost_of(kwh, F.col("rate")))
+def _with_costs(readings: DataFrame, slots: Iterable[Column | int]) -> DataFrame:
+    """Add the `_COSTS` columns: what a reading's `values` cost, taken in the order of `slots`."""
+    costs = (cost_of(F.get("values", slot), F.col("rate")) for slot in slots)
+    return readings.withColumns(dict(zip(_COSTS, costs, strict=True)))
 
-    def running(amount) -> Column:
-        return F.array(*accumulate(amount(F.col("costs")[index]) for index in range(len(SENSORS))))
 
-    priced = matched.withColumn("values", F.array(*SENSORS)).withColumn("costs", F.transform("lines", cost))
-    return priced.select(
-        "loc_id",
-        F.col("ts").alias("epoch"),
-        "local",
-        "lines",
-        "costs",
-        running(lambda cost: cost.isNotNull().cast("int")).alias("rows"),
-        running(lambda cost: F.coalesce(cost_units(cost), F.lit(0))).alias("units"),
-    )
+def _subtotals() -> tuple[list[Column], list[Column]]:
+    """The number of priced values, and their cost in units, up to each of the `_COSTS` columns."""
+    costs = [F.col(name) for name in _COSTS]
+    rows = accumulate(cost.isNotNull().cast("int") for cost in costs)
+    return list(rows), list(accumulate(F.coalesce(cost_units(cost), F.lit(0)) for cost in costs))
 
 
 def ledger(data: MeterData) -> DataFrame:
     """The rows of `price_by_month`, numbered per hub by instant, device and sensor, with a running total.
 
     Ordering by the instant keeps the hour that repeats in autumn in its true order. The totals run
-    over whole readings, which shuffles and sorts a tenth of the rows.
+    over whole readings, which shuffles and sorts a tenth of the rows; devices are joined afterwards.
     """
-    amounts = {f"{name}_before": F.element_at(name, -1) for name in ("rows", "units")}
-    day = period_of(F.col("epoch"), DAY)
-    readings = running_totals(_priced_readings(data), ["loc_id"], day, ["epoch"], amounts, exclusive=True)
+    hubs = hub_profiles(data.locations, data.mappings)
+    readings = match_tariffs(latest_readings(data.readings), hubs, latest_tariffs(data.rates))
+    readings = readings.select("loc_id", F.col("ts").alias("epoch"), "local", "rate", counted_values().alias("values"))
+
+    rows, units = _subtotals()
+    before = {"rows_before": F.col("rows"), "units_before": F.col("units")}
+    readings = _with_costs(readings, _SLOTS).withColumns({"rows": rows[-1], "units": units[-1]}).drop(*_COSTS)
+    readings = running_totals(readings, ["loc_id"], period_of(F.col("epoch"), DAY), ["epoch"], before, exclusive=True)
+    readings = lookup(readings.fillna(0, list(before)), hubs.select("loc_id", _lines().alias("lines")), ["loc_id"])
+
     line = F.get("lines", "index")
     return (
-        readings.fillna(0, list(amounts))
-        .withColumn("local_ts", clock_text(F.col("local")))
-        .select("*", F.posexplode("costs").alias("index", "cost"))
+        _with_costs(readings, (F.get("lines", index)["slot"] for index in _SLOTS))
+        .withColumns({"local_ts": clock_text(F.col("local")), "rows": F.array(*rows), "units": F.array(*units)})
+        .select("*", F.posexplode(F.array(*_COSTS)).alias("index", "cost"))
         .where(F.col("cost").isNotNull())
         .select(
             "loc_id",

@@ -58,15 +58,16 @@ def hourly_energy(readings: DataFrame) -> DataFrame:
     return energy.groupBy("loc_id", hour_start(F.col("ts")).alias("hour_start")).agg(F.sum("kwh").alias("kwh"))
 
 
-def daily_sensor_energy(readings: DataFrame) -> DataFrame:
-    """`(loc_id, utc_day, sensor_id, kwh)` from the latest readings, where a value counted.
+def daily_sensor_energy(readings: DataFrame, *extras: Column) -> DataFrame:
+    """`(loc_id, utc_day, kwh, sensor_id)` from the latest readings, where a value counted.
 
-    The ten sensors are summed side by side, and only the sums become rows of their own.
+    The ten sensors are summed side by side, and only the sums become rows of their own. `extras` are
+    further aggregates over the hub's readings of that day.
     """
     values = counted_values()
-    sums = F.array(*(F.sum(values[slot]) for slot in range(len(SENSORS))))
-    days = latest_readings(readings).groupBy("loc_id", day_of(F.col("ts")).alias("utc_day")).agg(sums.alias("sums"))
-    return by_sensor(days, F.col("sums")).where(F.col("kwh").isNotNull()).select("loc_id", "utc_day", "sensor_id", "kwh")
+    sums = F.array(*(F.sum(values[slot]) for slot in range(len(SENSORS)))).alias("sums")
+    days = latest_readings(readings).groupBy("loc_id", day_of(F.col("ts")).alias("utc_day")).agg(sums, *extras)
+    return by_sensor(days, F.col("sums")).where(F.col("kwh").isNotNull()).drop("sums", "slot")
 
 
 def homes(locations: DataFrame, *details: str) -> DataFrame:
@@ -112,25 +113,26 @@ def with_device(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     """Put each sensor's current `device`, null if unmapped, after the rows' `loc_id` and `sensor_id`."""
     key = ["loc_id", "sensor_id"]
     devices = current_mappings(mappings).select(*key, "device")
-    return lookup(rows, devices, key, "left").select(*key, "device", *(name for name in rows.columns if name not in key))
+    others = (name for name in rows.columns if name not in key)
+    return lookup(rows, devices, key, "left").select(*key, "device", *others)
 
 
 def hub_sensors(mappings: DataFrame, *details: str) -> DataFrame:
-    """One row per hub, with each of the `details` of its current mappings as a map by sensor id.
+    """One row per hub, with each of the `details` of its current mappings as an array of ten slots.
 
-    A map has at most ten entries. Joining this to whole readings shuffles a tenth of the rows that a
-    join per sensor value would.
+    Joining this to whole readings shuffles a tenth of the rows that a join per sensor value would.
     """
-    entries = F.collect_list(F.struct("sensor_id", *details))
-    by_hub = current_mappings(mappings).groupBy("loc_id").agg(entries.alias("_sensors"))
-    sensors = F.col("_sensors")
-    maps = (F.map_from_arrays(sensors["sensor_id"], sensors[name]).alias(f"{name}_by_sensor") for name in details)
-    return by_hub.select("loc_id", *maps)
 
+    def by_slot(name: str) -> Column:
+        slots = (f"max(CASE sensor_id WHEN '{sensor}' THEN `{name}` END)" for sensor in SENSORS)
+        return F.expr(f"array({', '.join(slots)})").alias(f"{name}_by_slot")
 
-def sensor_detail(name: str) -> Column:
-    """A detail from `hub_sensors` for the row's `sensor_id`; null if the sensor is unmapped."""
-    return F.try_element_at(f"{name}_by_sensor", "sensor_id")
+    return current_mappings(mappings).groupBy("loc_id").agg(*map(by_slot, details))
+
+
+def sensor_detail(name: str, slot: Column | str = "slot") -> Column:
+    """A detail from `hub_sensors` for the sensor in a slot; null if that is unmapped."""
+    return F.get(f"{name}_by_slot", slot)
 
 
 def hourly_rates(rates: DataFrame) -> DataFrame:

@@ -54,20 +54,20 @@ def rank_among_peers(readings: DataFrame, locations: DataFrame) -> DataFrame:
     addresses = homes(locations, "postcode").where(F.col("postcode").isNotNull()).drop("tz")
     hubs = materialize(means.join(addresses, "loc_id"))
 
-    # Each hub stands twice in its postcode's descending order: as a peer, and a little higher up as
-    # a probe. The peers before the probe are those that clearly use more.
+    # Each distinct value stands twice in its postcode's descending order: with its peers, and a little
+    # higher up as a probe without any. The peers before the probe are those that clearly use more.
     kwh = F.col("daily_kwh")
-    peers = hubs.withColumns({"level": kwh, "is_peer": F.lit(1)})
-    probes = hubs.withColumns({"level": kwh + _SAME_KWH, "is_peer": F.lit(0)})
+    values = hubs.groupBy(*area, kwh).agg(F.count("*").alias("peers"))
+    probes = values.withColumns({"peers": F.lit(0), "level": kwh + _SAME_KWH})
     counted = running_totals(
-        peers.union(probes),
+        values.withColumn("level", kwh).union(probes),
         keys=area,
         chunk=-magnitude_band(F.col("level")),
-        order=[F.desc("level"), "is_peer"],
-        amounts={"above": F.col("is_peer")},
+        order=[F.desc("level"), "peers"],
+        amounts={"above": F.col("peers")},
     )
     medians = quantiles(hubs, area, "daily_kwh", {"peer_median": 0.5}).withColumnRenamed("n", "peer_count")
-    return lookup(counted.where("is_peer = 0"), medians, area).select(
+    return lookup(hubs, lookup(counted.where("peers = 0"), medians, area), [*area, "daily_kwh"]).select(
         "loc_id", *area, "daily_kwh", "peer_count", "peer_median", (F.col("above") + 1).alias("usage_rank")
     )
 

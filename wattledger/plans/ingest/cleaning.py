@@ -85,6 +85,7 @@ def drop_null_fields(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     fields = [("mappings", field, mappings, (name,)) for field, name in shape.column_names().items()]
     fields += [("readings", ".".join(path), readings, path) for path in readings.non_null if path != ("data",)]
     report = [
-        (source, field, counts.rows, counts.non_null[path], counts.is_kept(path)) for source, field, counts, path in fields
+        (source, field, counts.rows, counts.non_null[path], counts.is_kept(path))
+        for source, field, counts, path in fields
     ]
     return small_frame(spark, report, _FIELD_REPORT)

@@ -32,4 +32,10 @@ def fit_blend(examples: DataFrame, features: Sequence[str], target: str) -> Colu
     sums = examples.agg(*(F.sum(left * right) for left in inputs for right in [*inputs, error])).first()
     moments = np.array([value or 0.0 for value in sums]).reshape(len(inputs), -1)
     weights = np.linalg.lstsq(moments[:, :-1], moments[:, -1], rcond=1e-10)[0]
-    return reduce(operator.add, (float(weight) * column for weight, column in zip(weights, inputs, strict=True)), inputs[0])
+    corrections = (float(weight) * column for weight, column in zip(weights, inputs, strict=True))
+    return reduce(operator.add, corrections, inputs[0])
+
+
+def rated_watts() -> Column:
+    """A mapping's `watts`; null where it is zero or negative, which stands for unknown."""
+    return F.when(F.col("watts") > 0, F.col("watts"))

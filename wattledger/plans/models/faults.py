@@ -6,7 +6,7 @@ Medians and percentiles are used throughout, so that the faults do not shape the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import DAY, HOUR, day_of, period_of
@@ -15,7 +15,7 @@ from wattledger.operators.keyed import lookup
 from wattledger.operators.timeseries import by_sensor, with_intervals
 from wattledger.plans.curated import current_mappings, latest_readings
 from wattledger.plans.energy.appliances import LONGEST_INTERVAL, SHORTEST_INTERVAL
-from wattledger.plans.models.common import appliance_kind
+from wattledger.plans.models.common import appliance_kind, rated_watts
 from wattledger.session import materialize
 from wattledger.sources.inputs import Inputs
 
@@ -67,14 +67,15 @@ def _with_norms(days: DataFrame) -> DataFrame:
     )
     history = Window.partitionBy("loc_id", "sensor_id", "is_mapped")
     is_full, is_used = F.col("seconds") >= _FULL_DAY, F.col("peak_watts") >= ACTIVE_WATTS
+    kind_peak = F.col("kind_peak_load") * F.col("rated_watts")
 
-    def own(value, where, fraction: float):
+    def own(value: Column, where: Column, fraction: float) -> Column:
         found = F.percentile(F.when(where, value), fraction).over(history)
         return F.when(F.count_if(where).over(history) >= _MIN_DAYS, found)
 
     return lookup(days, kinds, ["kind"], "left").withColumns(
         {
-            "normal_peak": F.greatest(own(F.col("peak_watts"), is_used, 0.75), F.col("kind_peak_load") * F.col("rated_watts")),
+            "normal_peak": F.greatest(own(F.col("peak_watts"), is_used, 0.75), kind_peak),
             "normal_mean": own(F.col("mean_watts"), is_full, 0.5),
             "quiet_mean": own(F.col("mean_watts"), is_full, 0.25),
             "frozen_share": F.least(
@@ -95,18 +96,19 @@ def find_faults(readings: DataFrame, mappings: DataFrame) -> DataFrame:
     days = lookup(_sensor_days(readings), current_mappings(mappings), ["loc_id", "sensor_id"], "left")
     is_mapped = F.coalesce(F.unix_date("utc_day").cast("bigint") * DAY >= F.col("since"), F.col("device").isNotNull())
     days = days.withColumns({"is_mapped": is_mapped, "device": F.when(is_mapped, F.col("device"))}).withColumns(
-        {"kind": appliance_kind(F.col("device")), "rated_watts": F.when(F.col("watts") > 0, F.col("watts"))}
+        {"kind": appliance_kind(F.col("device")), "rated_watts": rated_watts()}
     )
 
     mean, peak, normal_mean, normal_peak = map(F.col, ("mean_watts", "peak_watts", "normal_mean", "normal_peak"))
+    is_stuck = (F.col("frozen_blocks") > 0) & (F.col("frozen_share") < 0.5)
     runs_steadily = (normal_mean >= ACTIVE_WATTS) & (F.col("quiet_mean") >= 0.8 * normal_mean)
     has_stopped = runs_steadily & (F.col("seconds") >= _FULL_DAY) & (mean < STOPPED_FACTOR * normal_mean)
 
-    def finding(fault: str, observed, normal):
+    def finding(fault: str, observed: Column, normal: Column) -> Column:
         return F.struct(F.lit(fault).alias("fault"), observed.alias("observed_watts"), normal.alias("normal_watts"))
 
     found = (
-        F.when((F.col("frozen_blocks") > 0) & (F.col("frozen_share") < 0.5), finding("stuck", F.col("frozen_watts"), normal_mean))
+        F.when(is_stuck, finding("stuck", F.col("frozen_watts"), normal_mean))
         .when((peak >= ACTIVE_WATTS) & (peak > OVERDRAW_FACTOR * normal_peak), finding("overdraw", peak, normal_peak))
         .when(has_stopped, finding("stopped", mean, normal_mean))
     )

@@ -67,13 +67,12 @@ def _with_features(values: DataFrame) -> DataFrame:
     seen = F.when(F.col("is_practice"), F.col("kwh"))
     seen_kwh, seen_count = F.coalesce(seen, F.lit(0.0)), seen.isNotNull().cast("int")
     usual, mean = F.col("usual"), F.col("mean")
-    before, after = (F.coalesce(own(side), own(other), usual) for side, other in (("before", "after"), ("after", "before")))
+    before, after = F.coalesce(own("before"), own("after"), usual), F.coalesce(own("after"), own("before"), usual)
+    hour_kwh, hour_count = own("hour_sums") - seen_kwh, own("hour_counts") - seen_count
     return (
         values.where(own("counts") > seen_count)
         .withColumn("mean", (own("sums") - seen_kwh) / (own("counts") - seen_count))
-        .withColumn(
-            "usual", (own("hour_sums") - seen_kwh + _PRIOR_VALUES * mean) / (own("hour_counts") - seen_count + _PRIOR_VALUES)
-        )
+        .withColumn("usual", (hour_kwh + _PRIOR_VALUES * mean) / (hour_count + _PRIOR_VALUES))
         .withColumns({"lower_step": F.least(before, after) - usual, "upper_step": F.greatest(before, after) - usual})
         .withColumns({f"{step}_near": F.col(step) * F.col("nearness") for step in ("lower_step", "upper_step")})
     )

@@ -10,19 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import DAY, HOUR, day_of, hour_of, is_weekend, period_of
-from wattledger.functions.sensors import counted_values, sensor_name
+from wattledger.functions.sensors import sensor_name
 from wattledger.operators.keyed import lookup
 from wattledger.operators.timeseries import by_sensor
-from wattledger.plans.curated import current_mappings, latest_readings, timed_readings
-from wattledger.plans.models.common import appliance_kind, is_test_hub
-from wattledger.schemas import SENSORS
+from wattledger.plans.curated import current_mappings, daily_sensor_energy, timed_readings
+from wattledger.plans.models.common import appliance_kind, is_test_hub, rated_watts
 from wattledger.session import materialize
 from wattledger.sources.inputs import Inputs
 
 MIN_VALUES = 24
 
-# Descriptions are free text. The forest learns the commonest, as the rest have too few examples.
-_LEARNED_KINDS = 32
+# The most classes that Spark's forest takes. Descriptions are free text, so it learns the commonest;
+# every sensor still gets a prediction.
+_LEARNED_KINDS = 100
 _SMALLEST_KWH = 1e-5
 # A kind of appliance with fewer training days than this is treated as unknown.
 _MIN_DAYS_PER_KIND = 20
@@ -91,15 +91,11 @@ def classify(readings: DataFrame, mappings: DataFrame, seed: int = 0) -> DataFra
 
 def _sensor_days(readings: DataFrame, mappings: DataFrame) -> DataFrame:
     """Each sensor's energy per UTC day, with its kind, rated power and the `hours` its hub reported in."""
-    values, ts = counted_values(), F.col("ts")
-    sums = F.array(*(F.sum(values[slot]) for slot in range(len(SENSORS))))
-    hours = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour_of(ts))))
-    days = latest_readings(readings).groupBy("loc_id", day_of(ts).alias("utc_day")).agg(sums.alias("sums"), hours.alias("hours"))
+    hours = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour_of(F.col("ts"))))).alias("hours")
     appliances = current_mappings(mappings).select(
-        "loc_id", "sensor_id", appliance_kind(F.col("device")).alias("kind"), F.when(F.col("watts") > 0, F.col("watts")).alias("watts")
+        "loc_id", "sensor_id", appliance_kind(F.col("device")).alias("kind"), rated_watts().alias("watts")
     )
-    sensors = by_sensor(days, F.col("sums")).where(F.col("kwh").isNotNull()).drop("sums", "slot")
-    return lookup(sensors, appliances, ["loc_id", "sensor_id"], "left")
+    return lookup(daily_sensor_energy(readings, hours), appliances, ["loc_id", "sensor_id"], "left")
 
 
 def disaggregate(readings: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -118,9 +114,8 @@ def disaggregate(readings: DataFrame, mappings: DataFrame) -> DataFrame:
 
     size = F.col("hours") * F.coalesce(F.col("watts") / F.col("usual_watts"), F.lit(1.0))
     tests = lookup(days.where(is_test_hub()), kinds.where(F.col("days") >= _MIN_DAYS_PER_KIND), ["kind"], "left")
-    tests = tests.withColumns(
-        {"mean": F.coalesce("mean", F.lit(any_mean)) * size, "variance": F.coalesce("variance", F.lit(any_variance)) * size * size}
-    )
+    mean, variance = F.coalesce("mean", F.lit(any_mean)), F.coalesce("variance", F.lit(any_variance))
+    tests = tests.withColumns({"mean": mean * size, "variance": variance * size * size})
 
     def for_day(value: Column | str) -> Column:
         return F.sum(value).over(Window.partitionBy("loc_id", "utc_day"))

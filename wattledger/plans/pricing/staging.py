@@ -21,7 +21,7 @@ from wattledger.functions.sensors import sensor_name, sensor_slot
 from wattledger.operators.keyed import lookup
 from wattledger.plans.curated import at_home, hourly_rates, local_tariff_key, timed_readings
 from wattledger.schemas import COSTS, DATE, LONG, SENSORS, STAGED_COSTS, TEXT, TableSpec, columns
-from wattledger.session import computed_once
+from wattledger.session import computed_once, session_settings
 from wattledger.sinks.tables import Lake, ParquetTable
 from wattledger.sources.inputs import Inputs, MeterData
 
@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 DEFAULT_FROM = date(2019, 12, 21)
 DEFAULT_TO = date(2019, 12, 22)
 
+# Each shuffled reading becomes about ten rows to sort and write, so a task takes an eighth of the usual bytes.
+_FAN_OUT_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 SKIPPED = TableSpec(
     "skipped_sensors",
     columns(loc_id=TEXT, sensor_id=TEXT, mappings=LONG, date_from=DATE, date_to=DATE),
@@ -138,7 +141,8 @@ def stage_costs(
             log.warning("%d sensors are mapped more than once and are not priced; see %s", count, SKIPPED.name)
         lake.table(SKIPPED).append(skipped, key)
     staging = lake.table(STAGED_COSTS)
-    staging.append(price_range_by_hub(data, date_from, date_to), key, rebalance=False)
+    with session_settings(data.readings.sparkSession, _FAN_OUT_TASKS):
+        staging.append(price_range_by_hub(data, date_from, date_to), key, rebalance=False)
     return staging
 
 

@@ -56,7 +56,8 @@ def mapping_problems(mappings: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy("loc_id", "id", "description", "state")
         .agg(F.count("*").alias("rows"))
     )
-    twice = rows.groupBy("loc_id", "id").agg(F.sum("rows").alias("rows")).where(sensor.isNotNull() & (F.col("rows") > 1))
+    twice = rows.groupBy("loc_id", "id").agg(F.sum("rows").alias("rows"))
+    twice = twice.where(sensor.isNotNull() & (F.col("rows") > 1))
     shared = rows.groupBy("loc_id", "description").agg((F.min(sensor) != F.max(sensor)).alias("shared")).where("shared")
     places = locations.select(F.col("hash").alias("loc_id"), "state").distinct()
     hubs = places.select("loc_id", F.lit(True).alias("located")).distinct()

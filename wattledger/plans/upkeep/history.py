@@ -28,8 +28,8 @@ def _chunk_links(marked: DataFrame) -> DataFrame:
     sensor = Window.partitionBy(*_SENSOR)
     earlier = sensor.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     later = sensor.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    opens = F.col("opens")
-    return days.withColumn("opens", ~F.col("first.mapping").eqNullSafe(F.lag("last").over(sensor.orderBy("day")))).select(
+    opens, left_before = F.col("opens"), F.lag("last").over(sensor.orderBy("day"))
+    return days.withColumn("opens", ~F.col("first.mapping").eqNullSafe(left_before)).select(
         *_SENSOR,
         "day",
         "opens",

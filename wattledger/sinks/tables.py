@@ -17,6 +17,9 @@ from wattledger.storage import SharedPath
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Opening a file in every folder costs more than the rows' bytes suggest, so a small write still uses all cores.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Exactly a table's columns, in its types. A missing column is an error."""
@@ -35,7 +38,8 @@ def write_parquet(
         rows = rows.hint("rebalance", *partition_by)
     # Under an attempt number of its own, a job cannot commit the files that a crashed one left behind.
     writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-    writer.partitionBy(*partition_by).parquet(str(folder), compression="snappy")
+    with session_settings(rows.sparkSession, _SMALL_TASKS if partition_by else {}):
+        writer.partitionBy(*partition_by).parquet(str(folder), compression="snappy")
 
 
 def listing_in_bulk(spark: SparkSession):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattledger import schemas
 from wattledger.schemas import DATE, LONG, TEXT, columns
+from wattledger.sources.raw import file_reader
 
 _LINES = columns(file_path=TEXT, line_no=LONG, line=TEXT)
 
@@ -42,7 +43,7 @@ class Inputs:
         A backlog is cut into batches of about `max_batch_bytes`, between arbitrary files. Leave it
         unset for jobs that need rows in order of arrival.
         """
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        reader = file_reader(self.spark, INPUT_SCHEMAS[name], stream=True)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # The file source takes a folder or a pattern, and a table may be a single file.

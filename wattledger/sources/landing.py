@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.sources.inputs import Inputs
@@ -60,18 +60,18 @@ def land_documents(files: DataFrame, folder: SharedPath) -> None:
         unnamed.remove()
 
 
-def land(inputs: Inputs, table: str, root: SharedPath) -> SharedPath:
-    """Lay out the deliveries for one raw table in `root/table`, and return that folder."""
+def land(inputs: Inputs, table: str, root: SharedPath, where: Column | str = "true") -> SharedPath:
+    """Add the deliveries for one raw table, or those `where` selects, to `root/table`, and return that folder."""
     folder = root / table
     match table:
         case "usage":
-            land_json_lines(inputs.table("usage_lines"), "dt", folder)
+            land_json_lines(inputs.table("usage_lines").where(where), "dt", folder)
         case "mappings":
-            land_json_lines(inputs.table("mapping_lines"), "state", folder)
+            land_json_lines(inputs.table("mapping_lines").where(where), "state", folder)
         case "locations":
-            land_csv_lines(inputs.table("location_lines"), "state", folder)
+            land_csv_lines(inputs.table("location_lines").where(where), "state", folder)
         case "rates":
-            land_documents(inputs.table("rate_files"), folder)
+            land_documents(inputs.table("rate_files").where(where), folder)
         case _:
             raise ValueError(f"there is no raw table {table!r}")
     return folder

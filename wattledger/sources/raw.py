@@ -10,14 +10,18 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType, VariantType
 
 from wattledger.functions.parsing import is_blank, strict_cast, unescape_path
 from wattledger.schemas import CSV_DIALECT, TEXT, TableSpec, columns
+from wattledger.session import small_frame
 from wattledger.storage import SharedPath
 
+_FOR_EVER = "36500d"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,23 +33,30 @@ _XML_PADDING = r"(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
 _ONE_XML_ELEMENT = rf"(?s)\A{_XML_PADDING}<([^\s/>]+)(?>[^>]*/>|.*?</\1\s*>){_XML_PADDING}\z"
 
 
-def _text_reader(spark: SparkSession, schema: StructType, stream: bool):
-    return (spark.readStream if stream else spark.read).format("text").schema(schema)
+def file_reader(spark: SparkSession, schema: StructType, stream: bool) -> DataFrameReader | DataStreamReader:
+    """A reader with a declared schema. A stream takes every new file, however old.
+
+    By default it would silently skip a late file that was last modified a week before the newest one.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", _FOR_EVER) if stream else spark.read.schema(schema)
 
 
 def read_lines(folder: SharedPath, folder_schema: StructType, stream: bool = False) -> DataFrame:
     """The lines of the files under `folder`: `file_path`, `line` and the folder columns."""
-    reader = _text_reader(folder.spark, columns(*columns(value=TEXT), *folder_schema), stream)
-    return reader.load(str(folder)).select(
+    if not stream and folder.exists() and not folder.has_files():
+        # With no file to show it the partitions, Spark would look for the folder columns inside the text.
+        return small_frame(folder.spark, [], columns(*columns(file_path=TEXT, line=TEXT), *folder_schema))
+    reader = file_reader(folder.spark, columns(*columns(value=TEXT), *folder_schema), stream)
+    return reader.text(str(folder)).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"), *folder_schema.names
     )
 
 
 def read_documents(folder: SharedPath, stream: bool = False) -> DataFrame:
     """The files under `folder`, each whole in one row: `file_path`, relative to the folder, and `body`."""
-    reader = _text_reader(folder.spark, columns(value=TEXT), stream)
+    reader = file_reader(folder.spark, columns(value=TEXT), stream)
     relative = F.substr(unescape_path(F.col("_metadata.file_path")), F.lit(len(folder.uri) + 2))
-    files = reader.options(wholetext=True, recursiveFileLookup=True).load(str(folder))
+    files = reader.text(str(folder), wholetext=True, recursiveFileLookup=True)
     return files.select(relative.alias("file_path"), F.col("value").alias("body"))
 
 
@@ -119,10 +130,10 @@ def _typed(text: Column, kind: DataType) -> Column:
     return strict_cast(F.when(text != "", text), kind)
 
 
-def read_csv(folder: SharedPath, spec: TableSpec) -> DataFrame:
+def read_csv(folder: SharedPath, spec: TableSpec, stream: bool = False) -> DataFrame:
     """The rows of a CSV table. Fields go by position; empty, missing and ill-typed ones are null."""
     as_text = columns(*_as_text(spec.file_schema), *spec.folder_schema)
-    rows = folder.spark.read.schema(as_text).options(**spec.options).csv(str(folder))
+    rows = file_reader(folder.spark, as_text, stream).options(**spec.options).csv(str(folder))
     return rows.withColumns({field.name: _typed(rows[field.name], field.dataType) for field in spec.file_schema})
 
 

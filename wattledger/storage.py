@@ -69,6 +69,10 @@ class SharedPath:
         names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has_files(self) -> bool:
+        """Whether this folder, or any of its `key=value` partitions, holds more than further partitions."""
+        return any("=" not in name or (self / name).has_files() for name in self.entries())
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -16,11 +16,12 @@ from wattledger.operators.ordered import running_totals
 from wattledger.plans.curated import delivered_in_time, timed_readings
 from wattledger.plans.pricing.requests import with_typed_dates
 from wattledger.schemas import DATE, DOUBLE, INT, LONG, TEXT, TableSpec, columns
-from wattledger.session import computed_once, scratch_folder
+from wattledger.session import computed_once
+from wattledger.sinks.tables import Lake
 from wattledger.sinks.versioned import bucket_of
 from wattledger.sources.inputs import Inputs
 from wattledger.storage import SharedPath
-from wattledger.streaming.job import BUCKETS, MAX_BATCH_BYTES, StreamJob
+from wattledger.streaming.job import BUCKETS, MAX_BATCH_BYTES, StreamJob, job_folder
 
 ALERTS = TableSpec("alerts", columns(loc_id=TEXT, utc_day=DATE, alert_at=LONG, kwh_at_alert=DOUBLE))
 _DAY_TOTALS = TableSpec(
@@ -127,8 +128,9 @@ class LateReadings(StreamJob):
         )
 
         behind = F.when(F.col("mark") - ts > self.tolerance, F.col("mark") - ts)
+        is_late = behind.isNotNull().cast("int")
         marked = lookup(readings, marks.drop("ts"), ["loc_id", "landed_at"]).withColumns(
-            {"readings": F.lit(1), "late_readings": behind.isNotNull().cast("int"), "max_behind": behind, "newest_ts": ts}
+            {"readings": F.lit(1), "late_readings": is_late, "max_behind": behind, "newest_ts": ts}
         )
         return (
             stored.unionByName(marked.drop("ts"))
@@ -195,21 +197,23 @@ def _per_request(matches: DataFrame) -> DataFrame:
     )
 
 
-def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_budget_alerts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Alert once per hub and day when the energy received for that day reaches a budget."""
-    job = BudgetAlerts(scratch_folder(spark, "stream"))
+    job = BudgetAlerts(job_folder(spark, lake, "budget_alerts"))
     job.catch_up(Inputs(spark, data_dir).stream("hub_readings"))
     job.flush()
     return job.result()
 
 
-def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_readings(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Detect readings that arrive well behind newer ones from the same hub."""
-    return LateReadings(scratch_folder(spark, "stream")).catch_up(Inputs(spark, data_dir).stream("hub_readings"))
+    job = LateReadings(job_folder(spark, lake, "late_readings"))
+    return job.catch_up(Inputs(spark, data_dir).stream("hub_readings"))
 
 
-def stream_stale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stale_requests(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Find the pricing requests that later readings have made stale."""
     inputs = Inputs(spark, data_dir)
     requests, readings = (inputs.stream(name, MAX_BATCH_BYTES) for name in ("pricing_requests", "hub_readings"))
-    return StaleRequests(scratch_folder(spark, "stream")).catch_up(StaleRequests.interleave(requests, readings))
+    job = StaleRequests(job_folder(spark, lake, "stale_requests"))
+    return job.catch_up(job.interleave(requests, readings))

@@ -9,14 +9,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.operators.keyed import latest
 from wattledger.schemas import LONG, TableSpec, columns
-from wattledger.session import session_settings
-from wattledger.sinks.tables import ParquetTable
+from wattledger.session import scratch_folder, session_settings
+from wattledger.sinks.tables import Lake, ParquetTable
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.storage import SharedPath
 
@@ -102,6 +102,11 @@ class RunningAggregate(StreamJob):
         return latest(self.changes.read(), self.keys, ["batch", *self.values]).drop("batch")
 
 
+def job_folder(spark: SparkSession, lake: Lake | None, name: str) -> SharedPath:
+    """Where a job keeps its checkpoint and tables: in the lake, so that the next run resumes, or in scratch space."""
+    return scratch_folder(spark, name) if lake is None else lake.root / name
+
+
 def append_stateful(table: ParquetTable, batch: DataFrame, key: str) -> None:
     """Append a stateful batch once.
 

@@ -9,12 +9,13 @@ from wattledger.operators.keyed import latest
 from wattledger.plans.curated import flat_readings
 from wattledger.plans.ingest.conversion import quarantine_of
 from wattledger.schemas import DATE, INT, LONG, MAPPINGS, SENSOR_VALUES, TEXT, USAGE_TABLE, TableSpec, columns
-from wattledger.session import computed_once, scratch_folder
+from wattledger.session import computed_once
+from wattledger.sinks.tables import Lake
 from wattledger.sinks.versioned import bucket_of
 from wattledger.sources.inputs import Inputs
 from wattledger.sources.raw import parse_json_lines
 from wattledger.storage import SharedPath
-from wattledger.streaming.job import BUCKETS, MAX_BATCH_BYTES, StreamJob, append_stateful
+from wattledger.streaming.job import BUCKETS, MAX_BATCH_BYTES, StreamJob, append_stateful, job_folder
 
 DISTINCT_READINGS = TableSpec("distinct_readings", columns(*columns(loc_id=TEXT, ts=LONG), *SENSOR_VALUES))
 CURRENT_MAPPINGS = TableSpec("current_mappings", columns(*MAPPINGS, bucket=INT), ("bucket",))
@@ -104,19 +105,19 @@ class CurrentMappings(StreamJob):
         return self.mappings.read().drop("bucket")
 
 
-def stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_usage_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load the raw usage lines as a stream, exactly once, and count what was loaded and set aside."""
     lines = Inputs(spark, data_dir).stream("usage_lines", MAX_BATCH_BYTES)
-    return UsageIngest(scratch_folder(spark, "stream")).catch_up(lines)
+    return UsageIngest(job_folder(spark, lake, "usage_ingest")).catch_up(lines)
 
 
-def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_readings(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Pass each distinct reading on once, dropping repeats and keeping corrections."""
     readings = Inputs(spark, data_dir).stream("hub_readings", MAX_BATCH_BYTES)
-    return DistinctReadings(scratch_folder(spark, "stream")).catch_up(readings)
+    return DistinctReadings(job_folder(spark, lake, "dedupe_readings")).catch_up(readings)
 
 
-def stream_current_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_mappings(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep a table of each sensor's current appliance from the stream of mapping changes."""
     mappings = Inputs(spark, data_dir).stream("sensor_mappings", MAX_BATCH_BYTES)
-    return CurrentMappings(scratch_folder(spark, "stream")).catch_up(mappings)
+    return CurrentMappings(job_folder(spark, lake, "current_mappings")).catch_up(mappings)

@@ -13,11 +13,12 @@ from wattledger.operators.timeseries import merge_spans
 from wattledger.plans.curated import homes, latest_tariffs, timed_readings
 from wattledger.plans.pricing.monthly import PRICED_VALUES, hub_profiles, match_tariffs, price_values
 from wattledger.schemas import DATE, DOUBLE, INT, LONG, TEXT, TableSpec, columns
-from wattledger.session import materialize, scratch_folder
+from wattledger.session import materialize
+from wattledger.sinks.tables import Lake
 from wattledger.sinks.versioned import bucket_of
 from wattledger.sources.inputs import Inputs
 from wattledger.storage import SharedPath
-from wattledger.streaming.job import BUCKETS, MAX_BATCH_BYTES, RunningAggregate, StreamJob
+from wattledger.streaming.job import BUCKETS, MAX_BATCH_BYTES, RunningAggregate, StreamJob, job_folder
 
 DAILY_COSTS = TableSpec(
     "daily_costs", columns(loc_id=TEXT, local_day=DATE, value_count=LONG, kwh=DOUBLE, cost_cents=CENTS), ("local_day",)
@@ -133,24 +134,24 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).stream("hub_readings", MAX_BATCH_BYTES)
 
 
-def stream_price_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_usage(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Price readings as they arrive, and give each hub's cost per local day."""
     inputs = Inputs(spark, data_dir)
-    job = LivePricing(scratch_folder(spark, "stream"), inputs.locations, inputs.mappings, inputs.rates)
+    job = LivePricing(job_folder(spark, lake, "price_usage"), inputs.locations, inputs.mappings, inputs.rates)
     return job.catch_up(_readings(spark, data_dir))
 
 
-def stream_hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_energy(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep hourly energy totals per state as readings arrive."""
-    job = HourlyEnergy(scratch_folder(spark, "stream"), Inputs(spark, data_dir).locations)
+    job = HourlyEnergy(job_folder(spark, lake, "hourly_energy"), Inputs(spark, data_dir).locations)
     return job.catch_up(_readings(spark, data_dir))
 
 
-def stream_sliding_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Flag hubs whose energy over any sliding three hours is high."""
-    return SlidingLoad(scratch_folder(spark, "stream")).catch_up(_readings(spark, data_dir))
+    return SlidingLoad(job_folder(spark, lake, "sliding_load")).catch_up(_readings(spark, data_dir))
 
 
-def stream_hub_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hub_sessions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Track each hub's periods of unbroken reporting as readings arrive."""
-    return HubSessions(scratch_folder(spark, "stream")).catch_up(_readings(spark, data_dir))
+    return HubSessions(job_folder(spark, lake, "hub_sessions")).catch_up(_readings(spark, data_dir))
