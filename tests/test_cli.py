@@ -34,18 +34,20 @@ def run(spark, capsys):
     spark.catalog.setCurrentDatabase("default")
 
 
-def test_raw_files_are_converted_priced_published_and_reported(run, tmp_path):
+def test_raw_files_are_converted_priced_published_and_reported(run, spark, tmp_path):
     files = {
         "usage/dt=2019-12-21/a.json": json.dumps({"loc_id": HUB, "ts": MORNING, "data": {"s_01": 50}}),
         "mappings/state=or/a.json": json.dumps(mapping()),
         "locations/state=or/a.csv": f"header\n,,,,,,,,97201,,{HUB},{PACIFIC}",
         "rates/a.xml": "<root><row><state>or</state><year>2019</year><to>08:59:59</to><rate>3</rate></row></root>",
     }
-    write_files(tmp_path / "raw", files)
+    write_files(tmp_path / "raw", files | {"rates/cut.xml": "<root>"})
     lake = ("--lake", tmp_path / "lake", "--database", "by_hand")
     with pytest.raises(SystemExit, match="run `convert` first"):
         run("price", *lake, "2019-12-21", "2019-12-21")
     run("convert", *lake, "--raw", tmp_path / "raw")
+    with pytest.raises(SystemExit, match="converted in one go"):
+        run("refresh", *lake, "--raw", tmp_path / "raw")
     run("price", *lake, "2019-12-21", "2019-12-21", "--hub", HUB)
     run("publish", *lake)
     assert "was left as it is" in run("publish", *lake)
@@ -53,6 +55,8 @@ def test_raw_files_are_converted_priced_published_and_reported(run, tmp_path):
     assert "$1.50" in run("device-cost", *lake, "2019-12-21")
     assert "150.0" in run("device-usage", *lake, "Kettle", "2019-12-21T08:00", "2019-12-21T09:00")
     assert "97201" in run("postcodes", *lake, "OR")
+    spark.sql("DROP TABLE by_hand.rates_parquet_malformed")
+    assert "cut.xml" in run("sql", *lake, "SELECT * FROM rates_parquet_malformed")
     assert "Kettle" in run("sql", *lake, "SELECT device FROM costs WHERE loc_id = :hub", "--bind", f"hub={HUB}")
     assert "Kettle" not in run("sql", *lake, "SELECT device FROM costs WHERE loc_id = :hub", "--bind", "hub=' OR ''='")
 

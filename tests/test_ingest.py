@@ -93,7 +93,7 @@ def test_tariffs_get_one_file_per_state_without_empty_columns(spark, lake, folde
     with caplog.at_level(logging.WARNING):
         table = convert_tariffs(spark, lake.database, "rates", tmp_path / "out")
     assert "1 tariff files are not well-formed" in caplog.text
-    assert rows(spark.table(f"{lake.database}.rates_malformed")) == [("cut.xml",)]
+    assert rows(spark.table(f"{lake.database}.rates_parquet_malformed")) == [("cut.xml",)]
 
     written = data_files(table.folder)
     assert [path.parent.name for path in written] == ["state=ca", "state=or"]

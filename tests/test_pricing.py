@@ -119,12 +119,13 @@ def test_the_repeated_hour_is_staged_twice_and_in_true_order(spark, lake):
     assert stored["kwh"] == [1.0, 2.0, 3.0]
 
 
-def test_runs_append_for_one_hub_or_all_and_report_skipped_sensors(spark, lake):
+def test_runs_append_for_one_hub_or_all_and_report_skipped_sensors(spark, lake, caplog):
     hubs = ["0012345678901234", "it's"]
     mappings = [mapping(loc_id=hub) for hub in hubs] + [mapping("s_02", "Twice", loc_id="it's")] * 2
     data = meter_data(spark, [reading(MORNING, 1.0, loc_id=hub) for hub in hubs], map(location, hubs), mappings)
     stage_costs(data, lake, DAY, DAY)
     staging = stage_costs(data, lake, DAY, DAY, loc_id=hubs[0])
+    assert caplog.text.count("1 sensors are mapped more than once") == 1
     assert rows(spark.table(staging.name), "loc_id") == [("it's",), (hubs[0],), (hubs[0],)]
     assert rows(lake.table(SKIPPED).read()) == [("it's", "s_02", 2, DAY, DAY)]
 
@@ -137,6 +138,8 @@ def test_devices_are_ranked_by_text_and_by_amount(spark):
         ("Car", "$10.20", 2, 1),
         ("Broken", None, 3, 3),
     ]
+    by_amount = reports.device_costs(costs, DAY, by_amount=True).collect()
+    assert [row.device for row in by_amount] == ["Car", "Dryer", "Broken"]
 
 
 def test_postcodes_are_listed_from_the_largest(spark):

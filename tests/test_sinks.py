@@ -7,6 +7,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import data_files, rows, write_files
@@ -80,6 +81,21 @@ def test_a_failed_append_adds_nothing(spark, lake, key):
     assert rows(spark.table(table.name)) == [(-1, "a"), (-2, "a")]
 
 
+def test_a_task_that_is_lost_while_writing_adds_its_rows_once(spark, lake, tmp_path):
+    def lost_once(batches):
+        yield from batches
+        context = TaskContext.get()
+        if context.attemptNumber() == 0:
+            (tmp_path / str(context.partitionId())).touch()
+            raise RuntimeError("lost after its rows were passed on")
+
+    table = lake.table(replace(SPEC, partition_by=()))
+    numbers = spark.range(0, 30_000, numPartitions=2).select(F.col("id").alias("n"), F.lit("a").alias("key"))
+    table.append(numbers.mapInArrow(lost_once, SPEC.schema), "run")
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["0", "1"]
+    assert_same_rows(table.read(), numbers)
+
+
 def test_an_append_ignores_what_a_crashed_job_left_behind(spark, folder, tmp_path):
     write_files(tmp_path, {"things/_temporary/0/task_1_m_000000/key=a/part-0.parquet": "left by a crash"})
     table = ParquetTable(SPEC, folder / "things")

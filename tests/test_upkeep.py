@@ -14,9 +14,11 @@ from wattledger.plans.billing.summaries import DASHBOARD, EXTRACTS, refresh_extr
 from wattledger.plans.pricing.monthly import PRICED_VALUES, price_by_month
 from wattledger.plans.quality.readings import CLEAN_READINGS, REJECTED_READINGS, split_readings
 from wattledger.plans.upkeep.corrections import backfill, reprice, store_prices
+from wattledger.plans.upkeep.layout import compact_readings
 from wattledger.plans.upkeep.merges import CURRENT_LOCATIONS, merge_newer, winning_locations
+from wattledger.schemas import TableSpec
 from wattledger.sinks.versioned import VersionedTable
-from wattledger.sources.inputs import MeterData
+from wattledger.sources.inputs import INPUT_SCHEMAS, MeterData
 
 A_DAY = 86_400
 
@@ -81,3 +83,14 @@ def test_a_refresh_replaces_all_extracts_and_each_has_the_same_total(spark, fold
         refresh_extracts(price_by_month(data), table)
     totals = table.read().groupBy("extract").agg(F.sum("cost_cents"))
     assert rows(totals) == [(name, Decimal(60)) for name in sorted(EXTRACTS)]
+
+
+def test_compacted_readings_keep_their_rows_in_one_file_per_small_day(spark, lake):
+    spec = TableSpec("arrived", INPUT_SCHEMAS["hub_readings"], ("dt",))
+    arrived, compacted = lake.table(spec), lake.table(replace(spec, name="compacted"))
+    for days_late in range(3):
+        delivery = [reading(MORNING, landed_at=MORNING + days_late * A_DAY), reading(MORNING + A_DAY, loc_id=None)]
+        arrived.append(frame(spark, "hub_readings", delivery))
+    days = compact_readings(arrived, compacted).drop("bytes_after")
+    assert rows(days) == [(DAY, 3, 1, 3, 1), (DAY + timedelta(days=1), 3, 0, 1, 1)]
+    assert rows(compacted.read()) == rows(arrived.read())

@@ -103,7 +103,7 @@ def _preview(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 
 def _device_cost(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    return reports.device_costs(_stored(lake, schemas.STAGED_COSTS, "price"), args.day, args.hub)
+    return reports.device_costs(_stored(lake, schemas.STAGED_COSTS, "price"), args.day, args.hub, args.by_amount)
 
 
 def _device_usage(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -179,6 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
     merge.add_argument("--file-mib", type=int, default=DEFAULT_FILE_BYTES // MIB, help="default: %(default)s")
     publish.add_argument("--name", default=schemas.FINAL_COSTS.name, help="name of the final table")
     cost.add_argument("day", type=date.fromisoformat)
+    cost.add_argument("--by-amount", action="store_true", help="order by the amount instead of its text")
     usage.add_argument("device")
     usage.add_argument("start", type=datetime.fromisoformat)
     usage.add_argument("end", type=datetime.fromisoformat)
@@ -198,7 +199,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = get_session()
-    result = args.run(spark if args.command == "job" else Lake.open(spark, args.database, args.lake), args)
+    try:
+        result = args.run(spark if args.command == "job" else Lake.open(spark, args.database, args.lake), args)
+    except FileExistsError as refusal:
+        raise SystemExit(str(refusal)) from refusal
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

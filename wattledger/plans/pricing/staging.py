@@ -21,7 +21,7 @@ from wattledger.functions.sensors import sensor_name, sensor_slot
 from wattledger.operators.keyed import lookup
 from wattledger.plans.curated import at_home, hourly_rates, local_tariff_key, timed_readings
 from wattledger.schemas import COSTS, DATE, LONG, SENSORS, STAGED_COSTS, TEXT, TableSpec, columns
-from wattledger.session import computed_once, session_settings
+from wattledger.session import materialize, session_settings
 from wattledger.sinks.tables import Lake, ParquetTable
 from wattledger.sources.inputs import Inputs, MeterData
 
@@ -136,10 +136,9 @@ def stage_costs(
     """
     data = data.for_hub(loc_id)
     skipped = skipped_sensors(data.mappings).withColumns({"date_from": F.lit(date_from), "date_to": F.lit(date_to)})
-    with computed_once(skipped):
-        if count := skipped.count():
-            log.warning("%d sensors are mapped more than once and are not priced; see %s", count, SKIPPED.name)
-        lake.table(SKIPPED).append(skipped, key)
+    skipped = materialize(skipped)
+    if lake.table(SKIPPED).append(skipped, key) and (count := skipped.count()):
+        log.warning("%d sensors are mapped more than once and are not priced; see %s", count, SKIPPED.name)
     staging = lake.table(STAGED_COSTS)
     with session_settings(data.readings.sparkSession, _FAN_OUT_TASKS):
         staging.append(price_range_by_hub(data, date_from, date_to), key, rebalance=False)

@@ -6,7 +6,7 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -72,11 +72,16 @@ def _override(spark: SparkSession, key: str, value: str) -> Iterator[None]:
                 spark.conf.set(key, values[-1])
 
 
-def exact_names(spark: SparkSession):
+def exact_names(spark: SparkSession) -> AbstractContextManager:
     """A context in which column names are case-sensitive, as the names in JSON are."""
     return session_settings(spark, {"spark.sql.caseSensitive": "true"})
 
 
+def writing_many_files(spark: SparkSession) -> AbstractContextManager:
+    """A context in which even a small write uses all cores: opening files costs more than their bytes suggest."""
+    return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"})
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Run independent steps as concurrent Spark jobs. Waits for all, then raises the first error."""
     with ThreadPoolExecutor() as pool:

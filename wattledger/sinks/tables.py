@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 import uuid
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,12 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.parsing import quoted
 from wattledger.schemas import TableSpec
-from wattledger.session import scratch_folder, session_settings, small_frame
+from wattledger.session import scratch_folder, session_settings, small_frame, writing_many_files
 from wattledger.sources import catalog
 from wattledger.storage import SharedPath
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# Opening a file in every folder costs more than the rows' bytes suggest, so a small write still uses all cores.
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Exactly a table's columns, in its types. A missing column is an error."""
@@ -38,11 +36,11 @@ def write_parquet(
         rows = rows.hint("rebalance", *partition_by)
     # Under an attempt number of its own, a job cannot commit the files that a crashed one left behind.
     writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-    with session_settings(rows.sparkSession, _SMALL_TASKS if partition_by else {}):
+    with writing_many_files(rows.sparkSession) if partition_by else nullcontext():
         writer.partitionBy(*partition_by).parquet(str(folder), compression="snappy")
 
 
-def listing_in_bulk(spark: SparkSession):
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
     """A context in which partition folders are listed by one task per core, not one per folder."""
     return session_settings(spark, {_LISTING_TASKS: max(spark.sparkContext.defaultParallelism, 8)})
 

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.session import writing_many_files
 from wattledger.sources.inputs import Inputs
 from wattledger.storage import SharedPath
 
@@ -34,7 +35,8 @@ def land_csv_lines(lines: DataFrame, key: str, folder: SharedPath) -> None:
         F.concat_ws("\n", F.coalesce(header, F.lit("header")), records).alias("body")
     )
     writer = pieces.select(key, "body").write.mode("append").option("maxRecordsPerFile", 1)
-    writer.partitionBy(key).text(str(folder))
+    with writing_many_files(lines.sparkSession):
+        writer.partitionBy(key).text(str(folder))
 
 
 def land_documents(files: DataFrame, folder: SharedPath) -> None:
