@@ -28,6 +28,7 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows, run_sql
 from wattledger.crosscheck import statement
+from wattledger.plans.billing.proration import prorated_against_billed
 from wattledger.plans.pricing import publishing, reports
 from wattledger.plans.pricing.monthly import price_by_month
 from wattledger.plans.pricing.requests import CLAIMS, OUTCOMES, REQUESTED_COSTS, serve_requests
@@ -104,6 +105,15 @@ def test_a_run_bills_once_per_tariff_month_and_a_bill_only_for_its_own(spark):
     assert rows(price_by_month(data), "cost") == [(10.0,)]
 
 
+def test_proration_prices_energy_at_the_hours_in_which_it_was_used(spark):
+    # The peak starts at 13:00. The hour before it is billed as peak, and half of the last interval lies after it.
+    times = [MORNING + minutes * 60 for minutes in (4 * 60, 5 * 60, 11 * 60 + 30, 12 * 60 + 30)]
+    data = meter_data(spark, [reading(ts, 1.5, 0.5) for ts in times], rates=BANDS)
+    ((_, month, *amounts),) = rows(prorated_against_billed(data))
+    assert month == "2019-12"
+    assert amounts == pytest.approx([4.0, 3.0, 2 * 12.623 + 2 * 7.232, 2 * 7.232 + 12.623 + 7.232])
+
+
 def test_sensors_with_one_description_are_billed_in_each_others_rooms(spark):
     mappings = [mapping("s_01", "Lamp", location="Hall"), mapping("s_02", "Lamp", location="Loft")]
     found = priced(meter_data(spark, [reading(MORNING, 1.0, None)], mappings=mappings), "location", "kwh", "cost")

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattledger.functions.clock import HOUR
 from wattledger.schemas import SENSORS
 
 # No household appliance uses more between two readings; hubs send larger numbers as error codes.
 MAX_KWH = 100.0
 
+# Only if a reading follows the previous one by this many seconds is its energy taken to be from that interval.
+SHORTEST_INTERVAL = 60
+LONGEST_INTERVAL = 2 * HOUR
+
 _COUNTED = [f"CASE WHEN {sensor} BETWEEN 0 AND {MAX_KWH} THEN {sensor} END" for sensor in SENSORS]
 
 

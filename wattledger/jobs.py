@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wattledger.plans.billing import bills, comparisons, ledger, summaries
+from wattledger.plans.billing import bills, comparisons, ledger, proration, summaries
 from wattledger.plans.energy import appliances, demand, trends
 from wattledger.plans.fleet import estimates, geography
 from wattledger.plans.ingest import cleaning, conversion, discovery, registration, scans, tariffs
@@ -50,6 +50,7 @@ _ENTRY_POINTS = (
     ledger.cost_ledger,
     comparisons.load_shift_savings,
     comparisons.flat_rate_comparison,
+    proration.prorated_bills,
     summaries.cost_rollup,
     summaries.dashboard_extracts,
     merges.dedupe_readings,

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import HOUR
-from wattledger.functions.sensors import MAX_KWH, sensor_name, watts
+from wattledger.functions.sensors import LONGEST_INTERVAL, MAX_KWH, SHORTEST_INTERVAL, sensor_name, watts
 from wattledger.operators.clipping import clip_outliers
 from wattledger.operators.keyed import lookup
 from wattledger.operators.ordered import nearest_rank, values_at
@@ -25,10 +24,6 @@ from wattledger.sources.inputs import Inputs
 ON_FROM_KWH = 0.02
 MAX_GAP_IN_RUN = 5_400
 
-# Power is only meaningful over intervals of this many seconds.
-SHORTEST_INTERVAL = 60
-LONGEST_INTERVAL = 2 * HOUR
-
 OVERLOAD_FACTOR = 1.25
 _OVERLOAD_MARGIN_WATTS = 1e-6
 _KWH_PER_WATT_YEAR = 8.76

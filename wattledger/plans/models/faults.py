@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import DAY, HOUR, day_of, period_of
-from wattledger.functions.sensors import sensor_name, watts
+from wattledger.functions.sensors import LONGEST_INTERVAL, SHORTEST_INTERVAL, sensor_name, watts
 from wattledger.operators.keyed import lookup
 from wattledger.operators.timeseries import by_sensor, with_intervals
 from wattledger.plans.curated import current_mappings, latest_readings
-from wattledger.plans.energy.appliances import LONGEST_INTERVAL, SHORTEST_INTERVAL
 from wattledger.plans.models.common import appliance_kind, rated_watts
 from wattledger.session import materialize
 from wattledger.sources.inputs import Inputs
