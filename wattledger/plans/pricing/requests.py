@@ -53,8 +53,8 @@ def price_requests(checked: DataFrame, data: MeterData) -> DataFrame:
     an equi-join, and an absurdly long range costs nothing.
     """
     wanted = checked.where("status = 'done' AND date_from <= date_to")
-    first, last = (wanted.agg(bound).scalar() for bound in (F.min("date_from"), F.max("date_to")))
-    readings = data.readings.where(F.col("dt").between(first, last))
+    first, last = wanted.agg(F.min("date_from").cast("string"), F.max("date_to").cast("string")).first()
+    readings = data.readings.where(F.col("dt").between(F.lit(first).cast(DATE), F.lit(last).cast(DATE)))
     days = (
         lookup(wanted, readings.select("loc_id", "dt").distinct(), ["loc_id"])
         .where("dt BETWEEN date_from AND date_to")

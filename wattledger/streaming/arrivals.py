@@ -6,7 +6,7 @@ reduce each batch to one row per delivery with ordinary aggregations, and keep t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import DAY, HOUR, WEEK, day_of, period_of
@@ -168,14 +168,22 @@ class StaleRequests(StreamJob):
             self.deliveries.append(rows.where(~is_request), key)
 
         requests, deliveries, is_new = self.requests.read(), self.deliveries.read(), F.col("batch") == number
-        pairs = _match(requests.where(is_new), deliveries)
-        pairs = pairs.union(_match(requests.where(~is_new), deliveries.where(is_new)))
+        new_requests, new_deliveries = requests.where(is_new), deliveries.where(is_new)
+        later = deliveries.where(_within_a_week("landed_at", new_requests, "requested_at"))
+        earlier = requests.where(~is_new & _within_a_week("requested_at", new_deliveries, "landed_at"))
+        pairs = _match(new_requests, later).union(_match(earlier, new_deliveries))
         self.matches.append(_per_request(pairs), key)
 
     def result(self) -> DataFrame:
         return _per_request(self.matches.read())
 
 
+def _within_a_week(time: str, others: DataFrame, other_time: str) -> Column:
+    """Whether a time is within a week of the span of `others`. The files of older history are then skipped."""
+    first, last = others.agg(F.min(other_time) - WEEK, F.max(other_time) + WEEK).first()
+    return F.col(time).between(first, last)
+
+
 def _match(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Pair requests with the deliveries that make them stale, by an equi-join on hub and day of landing."""
     asked, landed = F.col("requested_at"), F.col("landed_at")
