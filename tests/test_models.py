@@ -46,6 +46,12 @@ def test_every_distinct_shape_gets_a_cluster_while_there_are_enough(spark, shape
     assert rows(segments.segment(hubs).select("cluster").distinct()) == [(number,) for number in range(shapes)]
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    hubs = spark.range(300).select("id", F.array(F.rand(1), F.rand(2)).alias("shares"))
+    with pytest.raises(RuntimeError, match="none of 2 starts"):
+        segments.segment(hubs, max_starts=2, max_iterations=2)
+
+
 def test_the_forecast_beats_each_hubs_mean(spark, medium_dir):
     found = forecast.forecast_hub_load(spark, medium_dir).toArrow()
     assert_same_rows(found.drop_columns("forecast_kwh"), run_sql(statement("held_out_hours"), medium_dir))
@@ -98,6 +104,27 @@ def test_recognition_with_no_choice_of_label(spark, labels, predicted):
     assert rows(found.where("loc_id = 'test0'")) == [("test0", "s_01", None, predicted)]
 
 
+def test_every_label_is_learnt_however_many_and_however_rare(spark):
+    # 150 made-up kinds, each with its own power and time of day. The later ones have fewer examples.
+    def sensors(hub: str, power: int) -> tuple[list[dict], list[dict]]:
+        def kwh(hour: int, slot: int) -> float:
+            return 0.01 * 1.5**power * ((hour - 2 * slot) % 24 < 3)
+
+        found = [
+            reading(1_575_158_400 + 3600 * hour, *(kwh(hour, slot) for slot in range(10)), loc_id=hub)
+            for hour in range(24)
+        ]
+        return found, [mapping(sensor, f"kind {power} {sensor}", loc_id=hub) for sensor in SENSORS]
+
+    hubs = [sensors(f"{power}-{end}", power) for power in range(15) for end in "0456789abc"[: 10 if power < 11 else 5]]
+    readings, mappings = ([row for hub in hubs for row in hub[part]] for part in (0, 1))
+    found = recognition.classify(
+        frame(spark, "hub_readings", readings), frame(spark, "sensor_mappings", mappings)
+    ).collect()
+    right = {row.label for row in found if row.predicted == row.label}
+    assert len(found) == 150 and len(right) >= 140 and "kind 14 s_10" in right
+
+
 def test_disaggregation_adds_up_and_beats_an_even_split(spark, data_dir, medium_dir):
     found = recognition.disaggregate_load(spark, data_dir).toArrow()
     assert_same_rows(found.drop_columns("estimated_kwh"), run_sql(statement("held_out_sensor_days"), data_dir))
@@ -135,6 +162,17 @@ def test_planted_faults_are_found_and_healthy_appliances_left_alone(spark):
     ]
 
 
+def test_a_sensor_with_too_little_history_is_shown_as_not_judged(spark):
+    readings = frame(
+        spark, "hub_readings", [reading(1_575_158_400 + hour * 3600, 0.1 + hour / 1e3) for hour in range(48)]
+    )
+    mappings = frame(spark, "sensor_mappings", [mapping()])
+    assert rows(faults.find_faults(readings, mappings), "utc_day", "fault") == [(date(2019, 12, 2), "not_judged")]
+    assert faults.find_faults(readings, mappings, min_days=2).isEmpty()
+
+
 def test_faults_are_rare_in_an_ordinary_fleet(spark, medium_dir):
     sensor_days = run_sql("SELECT 10 * count(DISTINCT (loc_id, dt)) FROM hub_readings", medium_dir)[0][0].as_py()
-    assert 0 < faults.detect_appliance_faults(spark, medium_dir).count() < 0.03 * sensor_days
+    assert 0 < faults.detect_appliance_faults(spark, medium_dir).where(
+        "fault != 'not_judged'"
+    ).count() < 0.03 * sensor_days

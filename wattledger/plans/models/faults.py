@@ -22,11 +22,11 @@ from wattledger.sources.inputs import Inputs
 ACTIVE_WATTS = 25.0
 OVERDRAW_FACTOR = 1.3
 STOPPED_FACTOR = 0.1
+MIN_DAYS = 4
+MIN_DAYS_PER_KIND = 30
 
 _BLOCK = 6 * HOUR
 _MIN_VALUES_PER_BLOCK = 4
-_MIN_DAYS = 4
-_MIN_DAYS_PER_KIND = 30
 _FULL_DAY = 18 * HOUR
 
 
@@ -57,11 +57,11 @@ def _sensor_days(readings: DataFrame) -> DataFrame:
     )
 
 
-def _with_norms(days: DataFrame) -> DataFrame:
+def _with_norms(days: DataFrame, min_days: int, min_days_per_kind: int) -> DataFrame:
     """Add what is normal. Days from before a sensor's present mapping are only compared with each other."""
     peak_load = F.col("peak_watts") / F.col("rated_watts")
     kinds = days.groupBy("kind").agg(
-        F.when(F.count(peak_load) >= _MIN_DAYS_PER_KIND, F.percentile_approx(peak_load, 0.95)).alias("kind_peak_load"),
+        F.when(F.count(peak_load) >= min_days_per_kind, F.percentile_approx(peak_load, 0.95)).alias("kind_peak_load"),
         F.try_divide(F.sum("frozen_blocks"), F.sum("active_blocks")).alias("kind_frozen_share"),
     )
     history = Window.partitionBy("loc_id", "sensor_id", "is_mapped")
@@ -70,7 +70,7 @@ def _with_norms(days: DataFrame) -> DataFrame:
 
     def own(value: Column, where: Column, fraction: float) -> Column:
         found = F.percentile(F.when(where, value), fraction).over(history)
-        return F.when(F.count_if(where).over(history) >= _MIN_DAYS, found)
+        return F.when(F.count_if(where).over(history) >= min_days, found)
 
     return lookup(days, kinds, ["kind"], "left").withColumns(
         {
@@ -85,12 +85,16 @@ def _with_norms(days: DataFrame) -> DataFrame:
     )
 
 
-def find_faults(readings: DataFrame, mappings: DataFrame) -> DataFrame:
+def find_faults(
+    readings: DataFrame, mappings: DataFrame, min_days: int = MIN_DAYS, min_days_per_kind: int = MIN_DAYS_PER_KIND
+) -> DataFrame:
     """One row per sensor and UTC day with a `fault`, with the observed and the normal power in watts.
 
     - 'stuck': six hours of one and the same value above standby, where that is not its habit.
     - 'overdraw': a peak well above both its own usual peaks and those of its kind at its rating.
     - 'stopped': a whole day near zero, for an appliance that otherwise runs steadily every day.
+    - 'not_judged': the last day of a sensor for which nothing is known to be normal, lest it look healthy.
+      That takes `min_days` of its own, or `min_days_per_kind` among appliances of its kind.
     """
     days = lookup(_sensor_days(readings), current_mappings(mappings), ["loc_id", "sensor_id"], "left")
     is_mapped = F.coalesce(F.unix_date("utc_day").cast("bigint") * DAY >= F.col("since"), F.col("device").isNotNull())
@@ -102,6 +106,7 @@ def find_faults(readings: DataFrame, mappings: DataFrame) -> DataFrame:
     is_stuck = (F.col("frozen_blocks") > 0) & (F.col("frozen_share") < 0.5)
     runs_steadily = (normal_mean >= ACTIVE_WATTS) & (F.col("quiet_mean") >= 0.8 * normal_mean)
     has_stopped = runs_steadily & (F.col("seconds") >= _FULL_DAY) & (mean < STOPPED_FACTOR * normal_mean)
+    is_last_day = F.col("utc_day") == F.max("utc_day").over(Window.partitionBy("loc_id", "sensor_id", "is_mapped"))
 
     def finding(fault: str, observed: Column, normal: Column) -> Column:
         return F.struct(F.lit(fault).alias("fault"), observed.alias("observed_watts"), normal.alias("normal_watts"))
@@ -110,9 +115,10 @@ def find_faults(readings: DataFrame, mappings: DataFrame) -> DataFrame:
         F.when(is_stuck, finding("stuck", F.col("frozen_watts"), normal_mean))
         .when((peak >= ACTIVE_WATTS) & (peak > OVERDRAW_FACTOR * normal_peak), finding("overdraw", peak, normal_peak))
         .when(has_stopped, finding("stopped", mean, normal_mean))
+        .when(is_last_day & normal_mean.isNull() & normal_peak.isNull(), finding("not_judged", mean, normal_mean))
     )
-    judged = _with_norms(materialize(days)).withColumn("found", found).where(F.col("found").isNotNull())
-    return judged.select("loc_id", "sensor_id", "utc_day", "device", "found.*")
+    judged = _with_norms(materialize(days), min_days, min_days_per_kind).withColumn("found", found)
+    return judged.where(F.col("found").isNotNull()).select("loc_id", "sensor_id", "utc_day", "device", "found.*")
 
 
 def detect_appliance_faults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +19,9 @@ from wattledger.session import materialize
 from wattledger.sources.inputs import Inputs
 
 MIN_VALUES = 24
+MIN_DAYS_PER_KIND = 20
 
-# The most classes that Spark's forest takes. Descriptions are free text, so it learns the commonest;
-# every sensor still gets a prediction.
-_LEARNED_KINDS = 100
 _SMALLEST_KWH = 1e-5
-# A kind of appliance with fewer training days than this is treated as unknown.
-_MIN_DAYS_PER_KIND = 20
 
 
 def sensor_signatures(readings: DataFrame) -> DataFrame:
@@ -67,26 +63,30 @@ def sensor_signatures(readings: DataFrame) -> DataFrame:
 
 
 def classify(readings: DataFrame, mappings: DataFrame, seed: int = 0) -> DataFrame:
-    """Predict the kind of appliance on every sensor that is unlabelled or belongs to a test hub."""
+    """Predict the kind of appliance on every sensor that is unlabelled or belongs to a test hub.
+
+    Every label is learnt, however rare. The more there are, the deeper and finer the trees.
+    """
     key = ["loc_id", "sensor_id"]
     signatures = sensor_signatures(readings)
     labels = current_mappings(mappings).select(*key, appliance_kind(F.col("device")).alias("label"))
     sensors = materialize(signatures.join(labels, key, "left"))
     is_example = F.col("label").isNotNull() & ~is_test_hub()
 
-    commonest = sensors.where(is_example).groupBy("label").count().orderBy(F.desc("count"), "label")
-    kinds = [row.label for row in commonest.limit(_LEARNED_KINDS).collect()]
+    kinds = [row.label for row in sensors.where(is_example).select("label").distinct().limit(2).collect()]
     if len(kinds) < 2:
         only = F.lit(kinds[0] if kinds else None).cast("string")
         return sensors.where(~is_example).select(*key, "label", only.alias("predicted"))
 
     features = [name for name in signatures.columns if name not in key]
     sensors = VectorAssembler(inputCols=features, outputCol="features").transform(sensors)
-    examples = sensors.where(is_example & F.col("label").isin(kinds))
-    examples = examples.withColumn("kind", F.array_position(F.lit(kinds), F.col("label")) - 1)
-    forest = RandomForestClassifier(labelCol="kind", numTrees=12, maxDepth=9, maxBins=48, seed=seed).fit(examples)
-    predicted = F.get(F.lit(kinds), F.col("prediction").cast("int")).alias("predicted")
-    return forest.transform(sensors.where(~is_example)).select(*key, "label", predicted)
+    numbering = StringIndexer(inputCol="label", outputCol="kind").fit(sensors.where(is_example))
+    bits = math.ceil(math.log2(len(numbering.labels)))
+    forest = RandomForestClassifier(
+        labelCol="kind", numTrees=12, impurity="entropy", maxDepth=min(bits + 4, 30), maxBins=10 * bits, seed=seed
+    ).fit(numbering.transform(sensors.where(is_example)))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=numbering.labels)
+    return naming.transform(forest.transform(sensors.where(~is_example))).select(*key, "label", "predicted")
 
 
 def _sensor_days(readings: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -98,12 +98,13 @@ def _sensor_days(readings: DataFrame, mappings: DataFrame) -> DataFrame:
     return lookup(daily_sensor_energy(readings, hours), appliances, ["loc_id", "sensor_id"], "left")
 
 
-def disaggregate(readings: DataFrame, mappings: DataFrame) -> DataFrame:
+def disaggregate(readings: DataFrame, mappings: DataFrame, min_days_per_kind: int = MIN_DAYS_PER_KIND) -> DataFrame:
     """Split each test hub's daily total among its sensors, beside the truth and an even split.
 
     Training hubs give the mean and variance of each kind's energy. A sensor starts from its kind's
     mean, scaled by its rated power, and takes a share of the day's surplus or shortfall in proportion
-    to its variance: a big day is put down to the car charger and not to the freezer.
+    to its variance: a big day is put down to the car charger and not to the freezer. A kind with
+    fewer than `min_days_per_kind` training days gets the mean and variance of all appliances.
     """
     days = materialize(_sensor_days(readings, mappings))
     hourly = F.col("kwh") / F.col("hours")
@@ -113,7 +114,7 @@ def disaggregate(readings: DataFrame, mappings: DataFrame) -> DataFrame:
     any_mean, any_variance = (value or 1.0 for value in training.agg(*moments).first())
 
     size = F.col("hours") * F.coalesce(F.col("watts") / F.col("usual_watts"), F.lit(1.0))
-    tests = lookup(days.where(is_test_hub()), kinds.where(F.col("days") >= _MIN_DAYS_PER_KIND), ["kind"], "left")
+    tests = lookup(days.where(is_test_hub()), kinds.where(F.col("days") >= min_days_per_kind), ["kind"], "left")
     mean, variance = F.coalesce("mean", F.lit(any_mean)), F.coalesce("variance", F.lit(any_variance))
     tests = tests.withColumns({"mean": mean * size, "variance": variance * size * size})
 

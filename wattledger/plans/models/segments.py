@@ -12,8 +12,8 @@ from wattledger.plans.curated import at_home, reading_energy, timed_readings, zo
 from wattledger.session import materialize
 from wattledger.sources.inputs import Inputs
 
-_MAX_STARTS = 20
-_MAX_ITERATIONS = 500
+MAX_STARTS = 20
+MAX_ITERATIONS = 1_000
 
 
 def load_shapes(readings: DataFrame, locations: DataFrame) -> DataFrame:
@@ -34,19 +34,26 @@ def load_shapes(readings: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def segment(shapes: DataFrame, clusters: int = 5) -> DataFrame:
-    """Add `cluster`, by k-means run until no hub moves. A start that leaves a cluster empty is redone."""
+def segment(
+    shapes: DataFrame, clusters: int = 5, max_starts: int = MAX_STARTS, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Add `cluster`, by k-means run until no hub moves.
+
+    A start that leaves a cluster empty or does not settle is redone with new seeds. If all of
+    `max_starts` do, `RuntimeError` is raised.
+    """
     shapes = materialize(shapes)
     possible = shapes.select("shares").distinct().limit(clusters).count()
     if possible < 2:
         return shapes.withColumn("cluster", F.lit(0))
     points = shapes.withColumn("features", array_to_vector(F.col("shares")))
-    kmeans = KMeans(predictionCol="cluster", k=possible, maxIter=_MAX_ITERATIONS, tol=0.0)
-    for seed in range(_MAX_STARTS):
+    kmeans = KMeans(predictionCol="cluster", k=possible, maxIter=max_iterations, tol=0.0)
+    for seed in range(max_starts):
         model = kmeans.setSeed(seed).fit(points)
-        if all(model.summary.clusterSizes) and len(model.clusterCenters()) == possible:
-            break
-    return model.transform(points).drop("features")
+        is_full = all(model.summary.clusterSizes) and len(model.clusterCenters()) == possible
+        if is_full and model.summary.numIter < max_iterations:
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"none of {max_starts} starts settled on {possible} clusters in {max_iterations} iterations")
 
 
 def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
