@@ -158,12 +158,11 @@ def test_components_of_a_long_chain_a_star_and_small_groups(spark, edges_per_tas
     assert rows(found) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_values_per_task", [10_000, 100])
-def test_clipping_in_one_task_and_across_tasks_agree_with_brute_force(spark, max_values_per_task):
+def test_clipping_agrees_with_brute_force(spark):
     draw = random.Random(4)
     groups = {"tail": [draw.gauss(0, 1) for _ in range(400)] + [-9.0, 30.0, 900.0], "flat": [2.5] * 200, "one": [1.0]}
     table = small_frame(spark, [(key, v) for key, values in groups.items() for v in values], columns(k=TEXT, v=DOUBLE))
-    found = {row.k: tuple(row)[1:] for row in clip_outliers(table, "k", "v", 3.0, max_values_per_task).collect()}
+    found = {row.k: tuple(row)[1:] for row in clip_outliers(table, "k", "v", 3.0).collect()}
     for key, values in groups.items():
         kept, passes = values, 0
         while len(left := [v for v in kept if abs(v - np.mean(kept)) <= 3 * np.std(kept) + 1e-6]) < len(kept):

@@ -2,42 +2,36 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators import kernels
 from wattledger.operators.keyed import lookup
-from wattledger.schemas import DOUBLE, INT, LONG, columns
 from wattledger.session import materialize
 
 _MARGIN = 1e-6
 
 
-def clip_outliers(
-    rows: DataFrame, key: str, value: str, deviations: float = 3.0, max_values_per_task: int = 1_000_000
-) -> DataFrame:
+def clip_outliers(rows: DataFrame, key: str, value: str, deviations: float = 3.0) -> DataFrame:
     """Per key, drop all values over `deviations` standard deviations from the mean, until none is.
 
     Gives the key, the number of `values` at first and of those `kept`, the `rounds` that dropped any,
     and the `mean`, `low` and `high` of the kept ones. Keys and values must not be null.
 
-    A group of up to `max_values_per_task` is finished in one go by one task. Larger groups stay
-    spread over the cluster and take one aggregation per round.
+    What is kept is always a range. So the values stay spread over the cluster, however large a group,
+    and a round is one aggregation of them against one row per unsettled group.
     """
     values = materialize(rows.select(F.col(key).alias("key"), F.col(value).alias("value")))
-    stats = _describe(values).withColumns({"values": F.col("kept"), "rounds": F.lit(0)})
-    large = materialize(stats.where(F.col("values") > max_values_per_task))
+    stats = materialize(_describe(values).withColumns({"values": F.col("kept"), "rounds": F.lit(0)}))
 
-    summary = columns(
-        key=values.schema["key"].dataType, values=LONG, kept=LONG, rounds=INT, mean=DOUBLE, low=DOUBLE, high=DOUBLE
-    )
-    small = lookup(values, large, ["key"], "left_anti").groupBy("key")
-    results = [small.applyInArrow(lambda group: kernels.clip_group(group, deviations, _MARGIN), summary)]
-    if not large.isEmpty():
-        results.append(_clip_in_rounds(values, large, deviations))
-    return reduce(DataFrame.union, (part.select(*summary.names) for part in results)).withColumnRenamed("key", key)
+    def is_normal(name: str) -> Column:
+        return F.abs(F.col(name) - F.col("mean")) <= deviations * F.col("deviation") + _MARGIN
+
+    is_settled = is_normal("low") & is_normal("high")
+    while not (unsettled := stats.where(~is_settled)).isEmpty():
+        kept = lookup(values, unsettled, ["key"]).where(F.col("value").between(F.col("low"), F.col("high")))
+        kept = kept.where(is_normal("value")).withColumn("rounds", F.col("rounds") + 1)
+        stats = materialize(stats.where(is_settled).unionByName(_describe(kept, "values", "rounds")))
+    return stats.select(F.col("key").alias(key), "values", "kept", "rounds", "mean", "low", "high")
 
 
 def _describe(values: DataFrame, *carried: str) -> DataFrame:
@@ -48,17 +42,3 @@ def _describe(values: DataFrame, *carried: str) -> DataFrame:
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-
-
-def _clip_in_rounds(values: DataFrame, stats: DataFrame, deviations: float) -> DataFrame:
-    """What is kept is always a range, so a round only needs the values and one row per group."""
-
-    def is_normal(name: str):
-        return F.abs(F.col(name) - F.col("mean")) <= deviations * F.col("deviation") + _MARGIN
-
-    is_settled = is_normal("low") & is_normal("high")
-    while not (unsettled := stats.where(~is_settled)).isEmpty():
-        kept = lookup(values, unsettled, ["key"]).where(F.col("value").between(F.col("low"), F.col("high")))
-        kept = kept.where(is_normal("value")).withColumn("rounds", F.col("rounds") + 1)
-        stats = materialize(stats.where(is_settled).unionByName(_describe(kept, "values", "rounds")))
-    return stats

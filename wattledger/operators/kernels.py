@@ -1,4 +1,4 @@
-"""The two small NumPy steps that run inside tasks, each on a slice of checked size.
+"""The small NumPy step that runs inside tasks, on a slice of checked size.
 
 The module is sent to the workers by value, so they do not need this package installed.
 """
@@ -31,22 +31,3 @@ def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             least = least[least]
     linked = least != np.arange(len(names))
     yield pa.RecordBatch.from_arrays([names[linked], names[least[linked]]], schema=edges.schema)
-
-
-def clip_group(group: pa.Table, deviations: float, margin: float) -> pa.Table:
-    """Remove a group's outlying `value`s until none is left, and describe the rest."""
-    values = group["value"].to_numpy()
-    rounds = 0
-    while not (normal := np.abs(values - values.mean()) <= deviations * values.std() + margin).all():
-        values, rounds = values[normal], rounds + 1
-    return pa.table(
-        {
-            "key": group["key"].slice(0, 1),
-            "values": [group.num_rows],
-            "kept": [len(values)],
-            "rounds": pa.array([rounds], pa.int32()),
-            "mean": [values.mean()],
-            "low": [values.min()],
-            "high": [values.max()],
-        }
-    )
