@@ -14,9 +14,11 @@ from tests.builders import data_files, rows, write_files
 from tests.compare import assert_same_rows
 from wattledger.schemas import LONG, TEXT, TableSpec, columns
 from wattledger.session import CHECKPOINT_DIR, materialize, scratch_folder, session_settings, small_frame
+from wattledger.sinks.changelog import ChangeLog
 from wattledger.sinks.compaction import compact, merged_files
-from wattledger.sinks.tables import Lake, ParquetTable
+from wattledger.sinks.tables import Lake, ParquetTable, create_split
 from wattledger.sinks.versioned import VersionedTable
+from wattledger.sources import catalog
 from wattledger.storage import SharedPath
 
 SPEC = TableSpec("things", columns(n=LONG, key=TEXT), ("key",), comment="It's a test")
@@ -128,6 +130,75 @@ def test_a_keyed_append_that_stops_halfway_is_finished_by_its_repeat(spark, lake
     assert rows(table.read()) == [(0, "a"), (1, "a"), (2, "b"), (3, "c")]
 
 
+@pytest.mark.parametrize("step", ["commit", "catalog"])
+def test_an_append_that_fails_after_writing_is_taken_back(spark, lake, monkeypatch, step):
+    table, batch = lake.table(SPEC), things(spark, (1, "a"), (2, "b"), (3, "c"))
+    table.append(things(spark, (0, "a")))
+    move = SharedPath.move_to
+
+    def fail(*arguments):
+        if step == "catalog" or str(arguments[1]) == f"{table.folder}/key=c":
+            raise OSError("made to fail")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(*((catalog, "add_partitions") if step == "catalog" else (SharedPath, "move_to")), fail)
+        table.append(batch)
+    assert rows(table.read()) == rows(spark.table(table.name)) == [(0, "a")]
+    table.append(batch)
+    assert rows(spark.table(table.name)) == [(0, "a"), (1, "a"), (2, "b"), (3, "c")]
+
+
+def test_appending_and_reading_one_partition_looks_at_no_other(spark, lake):
+    table = lake.table(SPEC)
+    table.append(things(spark, (0, "a")))
+    # Any listing of the whole table would trip over this folder, or register it.
+    write_files(Path(table.folder.uri.removeprefix("file:")), {"key=stray/other=1/junk.parquet": "not Parquet"})
+    table.append(things(spark, (1, "0'1/%"), (2, None)))
+    assert catalog.list_partitions(spark, table.name) == ["key=0%271%2F%25", "key=__HIVE_DEFAULT_PARTITION__", "key=a"]
+    assert rows(spark.table(table.name)) == [(0, "a"), (1, "0'1/%"), (2, None)]
+    assert (rows(table.read("0'1/%")), rows(table.read("absent"))) == ([(1, "0'1/%")], [])
+
+
+def test_two_tables_are_split_from_one_pass(spark, lake):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    numbers = things(spark, (1, "a"), (2, "a"), (3, "b")).mapInArrow(counted, SPEC.schema)
+    odd, even = lake.table(SPEC), lake.table(replace(SPEC, name="even"))
+    for _ in range(2):
+        create_split(numbers, F.col("n") % 2 == 1, odd, even)
+    assert (rows(spark.table(odd.name)), rows(spark.table(even.name))) == ([(1, "a"), (3, "b")], [(2, "a")])
+    assert seen.value == 3
+
+
+@pytest.mark.parametrize("partition_by", [("key",), ()])
+def test_a_versioned_table_is_read_by_name_and_clears_only_its_own_old_files(spark, lake, partition_by):
+    def opened() -> VersionedTable:
+        return VersionedTable(replace(SPEC, partition_by=partition_by), lake.root / "things", lake.database)
+
+    opened().replace(things(spark, (1, "a"), (2, "b:c"), (3, None)))
+    table = opened()
+    assert rows(spark.table(table.name)) == [(1, "a"), (2, "b:c"), (3, None)]
+    for number in (4, 5):
+        table.replace(things(spark, (number, "a")), ["b:c", None])
+        assert rows(spark.table(table.name)) == rows(table.read()) == [(number, "a")]
+    assert {Path(left).parent.name for left in table.clear_superseded()} == {"version=0"}
+    assert {path.parent.parent.name for path in data_files(table.folder)} == {"version=0", "version=2"}
+
+
+def test_a_change_log_appends_and_folds_in_tiers(spark, folder):
+    log = ChangeLog(SPEC, folder, lambda changes: changes.groupBy("key").agg(F.sum("n").alias("n")), fold_every=2)
+    for batch in (0, 1, 2, 3, 3, 4):
+        log.add(things(spark, (1, "a"), (batch, "b")), batch)
+    assert rows(log.read()) == [(10, "b"), (5, "a")]
+    assert sorted(log.table.partitions_of(log.table.read())) == [3, 4]
+
+
 def test_versions_replace_and_empty_partitions_without_touching_others(spark, folder):
     table = VersionedTable(SPEC, folder)
     table.replace(things(spark, (1, "a"), (2, "b"), (3, "c:d"), (4, None)))
@@ -170,6 +241,14 @@ def test_compaction_merges_small_files_and_splits_large_ones(fragmented, lake):
     assert max(path.stat().st_size for path in files) <= 2 * size
 
 
+def test_a_size_that_cannot_be_met_publishes_nothing(spark, lake):
+    source, target = lake.table(SPEC), lake.table(replace(SPEC, name="tiny"))
+    source.append(things(spark, (1, "a")))
+    with pytest.raises(ValueError, match="do not fit"):
+        compact(source, target, 100)
+    assert not target.attach() and not target.folder.exists()
+
+
 def test_merging_never_makes_more_files(fragmented, lake):
     target = lake.table(replace(SPEC, name="merged"))
     target.create(merged_files(fragmented, target_bytes=32_768), rebalance=False)
@@ -178,11 +257,20 @@ def test_merging_never_makes_more_files(fragmented, lake):
     assert after <= before and after["key=tiny"] < 5
 
 
-def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):
-    root = scratch_folder(spark, "probe").parent.uri
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    assert root == SharedPath(spark, configured).uri
-    assert all(root.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_DIR, str(tmp_path))
+    assert scratch_folder(session, "probe").parent.uri == SharedPath(spark, tmp_path).uri
+    assert all(str(tmp_path) in path for path in materialize(session.range(3)).inputFiles())
+
+
+def test_without_a_checkpoint_folder_scratch_space_is_in_the_warehouse(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.unset(CHECKPOINT_DIR)
+    monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda context: None)
+    assert scratch_folder(session, "probe").parent.parent.uri == spark.conf.get("spark.sql.warehouse.dir")
 
 
 def test_settings_are_restored_after_an_error(spark):

@@ -34,6 +34,7 @@ class TableSpec:
     """What the catalog records about a table, apart from where its files are.
 
     Spark files null and empty text under one folder name. `keys_never_null` says that it means empty.
+    Files are written in the order of `sorted_by`, so that a filter on those columns skips most of each.
     """
 
     name: str
@@ -43,6 +44,7 @@ class TableSpec:
     comment: str = ""
     options: Mapping[str, str] = field(default_factory=dict)
     keys_never_null: bool = False
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def file_schema(self) -> StructType:

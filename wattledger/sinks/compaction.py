@@ -16,7 +16,7 @@ MIB = 1 << 20
 DEFAULT_FILE_BYTES = 128 * MIB
 
 _ROWS_KEPT_TOGETHER = 128
-_MAX_PASSES = 4
+_MAX_PASSES = 8
 
 
 def _folder_key(table: ParquetTable) -> Column:
@@ -59,6 +59,7 @@ def compact(source: ParquetTable, target: ParquetTable, target_bytes: int = DEFA
     Many small files compress worse than a few large ones, so the sizes of the source are only a first
     guess. Folders that miss the target by more than a factor of two are written again. The source
     is only read, and the target appears whole or not at all. Returns whether it was written.
+    A target that cannot be met, such as one below the size of a single row, raises `ValueError`.
     """
     if target.attach():
         return False
@@ -66,14 +67,14 @@ def compact(source: ParquetTable, target: ParquetTable, target_bytes: int = DEFA
     misses = (F.col("files") > 1 + 2 * F.col("bytes") / target_bytes) | (F.col("largest") > 2 * target_bytes)
 
     def write(attempt: SharedPath) -> None:
-        sizes = _sizes(source)
+        plan = materialize(_sizes(source).withColumn("pieces", pieces))
         for _ in range(_MAX_PASSES):
-            plan = materialize(sizes.withColumn("pieces", pieces))
-            if plan.isEmpty():
-                return
             writer = _in_pieces(source, plan).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*source.spec.partition_by).parquet(str(attempt), compression="snappy")
-            sizes = _sizes(ParquetTable(source.spec, attempt)).where(misses)
+            plan = materialize(_sizes(ParquetTable(source.spec, attempt)).where(misses).withColumn("pieces", pieces))
+            if plan.isEmpty():
+                return
+        raise ValueError(f"{plan.count()} folders of {source.folder} do not fit files of about {target_bytes} bytes")
 
     target.folder.publish(write if source.folder.entries() else SharedPath.make_folder)
     target.register()

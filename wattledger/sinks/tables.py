@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import secrets
 import uuid
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.parsing import quoted
 from wattledger.schemas import TableSpec
 from wattledger.session import scratch_folder, session_settings, small_frame, writing_many_files
 from wattledger.sources import catalog
-from wattledger.storage import SharedPath
+from wattledger.storage import SharedPath, for_each
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -25,7 +26,11 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def write_parquet(
-    rows: DataFrame, folder: SharedPath, partition_by: tuple[str, ...] = (), rebalance: bool = True
+    rows: DataFrame,
+    folder: SharedPath,
+    partition_by: tuple[str, ...] = (),
+    rebalance: bool = True,
+    sorted_by: tuple[str, ...] = (),
 ) -> None:
     """Add rows to a folder as Snappy Parquet.
 
@@ -34,6 +39,8 @@ def write_parquet(
     """
     if rebalance and partition_by:
         rows = rows.hint("rebalance", *partition_by)
+    if sorted_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sorted_by)
     # Under an attempt number of its own, a job cannot commit the files that a crashed one left behind.
     writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     with writing_many_files(rows.sparkSession) if partition_by else nullcontext():
@@ -63,12 +70,16 @@ class ParquetTable:
             raise ValueError(f"{self.folder} is not a catalog table")
         return catalog.table_name(self.database, self.spec.name)
 
-    def read(self) -> DataFrame:
-        """The rows as of now. The declared schema keeps an all-digit hub id in a folder name as text."""
-        if not self.folder.exists():
+    def read(self, partition: str | None = None) -> DataFrame:
+        """The rows as of now; given a value of the first partition column, only its folder is listed and read.
+
+        The declared schema keeps an all-digit hub id in a folder name as text.
+        """
+        folder = self.folder if partition is None else self.folder / self._folder_name(partition)
+        if not folder.exists():
             return small_frame(self.spark, [], self.spec.schema)
         with listing_in_bulk(self.spark):
-            rows = self.spark.read.schema(self.spec.schema).parquet(str(self.folder))
+            rows = self.spark.read.schema(self.spec.schema).option("basePath", str(self.folder)).parquet(str(folder))
         return self._with_empty_keys(rows).select(*map(quoted, self.spec.schema.names))
 
     def files(self) -> DataFrame:
@@ -86,7 +97,7 @@ class ParquetTable:
 
     def attach(self) -> bool:
         """Whether the table exists. One that an earlier session finished is registered again."""
-        if self.database is not None and self.spark.catalog.tableExists(self.name):
+        if self._is_registered():
             return True
         if not self.folder.is_published():
             return False
@@ -106,26 +117,73 @@ class ParquetTable:
         return True
 
     def append(self, rows: DataFrame, key: str | None = None, rebalance: bool = True) -> bool:
-        """Add rows, matched to the table's columns by name. A failed job adds nothing.
+        """Add rows, matched to the table's columns by name. After an error at any step, none are added.
+
+        With a `key` the append happens exactly once, even if the process is killed: a repeat computes
+        nothing, only finishes what was left undone, and returns False.
+        """
+        with self.appending(rows, key, rebalance) as is_new:
+            return is_new
+
+    @contextmanager
+    def appending(self, rows: DataFrame, key: str | None = None, rebalance: bool = True) -> Iterator[bool]:
+        """An `append` that is taken back if the `with` block fails, so that several tables can change together.
 
-        With a `key` the append happens exactly once: a repeat computes nothing, only finishes what
-        a stop left undone, and returns False.
+        The rows are staged beside the table and then moved in. Only the partitions they fall in are touched.
         """
-        is_new = True
+        delivery, moves = self.folder / "_appends" / (key or uuid.uuid4().hex), []
+        staged = delivery.publish(lambda attempt: self._write(rows, attempt, rebalance))
+        try:
+            touched = delivery.entries()
+            delivery.merge_into(self.folder, moves)
+            if staged and len(self.spec.partition_by) == 1 and self._is_registered():
+                catalog.add_partitions(self.spark, self.name, touched)
+            else:
+                self.register()
+            yield staged is not None
+        except Exception:
+            for_each(lambda move: move[1].move_to(move[0]), moves)
+            if staged:
+                staged.remove()
+            if self._is_registered():
+                self.spark.catalog.refreshTable(self.name)
+            raise
         if key is None:
-            self._write(rows, self.folder, rebalance)
-        else:
-            delivery = self.folder / "_appends" / key
-            is_new = delivery.publish(lambda attempt: self._write(rows, attempt, rebalance))
-            delivery.merge_into(self.folder)
-        self.register()
-        return is_new
+            staged.remove()
+
+    def _is_registered(self) -> bool:
+        return self.database is not None and self.spark.catalog.tableExists(self.name)
+
+    def _folder_name(self, partition: str) -> str:
+        names = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return names.getPartitionPathString(self.spec.partition_by[0], partition)
 
     def _with_empty_keys(self, rows: DataFrame) -> DataFrame:
         return rows.fillna("", list(self.spec.partition_by)) if self.spec.keys_never_null else rows
 
     def _write(self, rows: DataFrame, folder: SharedPath, rebalance: bool) -> None:
-        write_parquet(conform(rows, self.spec), folder, self.spec.partition_by, rebalance)
+        write_parquet(conform(rows, self.spec), folder, self.spec.partition_by, rebalance, self.spec.sorted_by)
+
+
+def create_split(rows: DataFrame, is_accepted: Column, accepted: ParquetTable, rejected: ParquetTable) -> None:
+    """Create two equally partitioned tables from one pass over `rows`, each unless it exists.
+
+    The rows are written once, under a folder per verdict, and those two become the tables. Nothing is
+    cached, at the price of an empty column in the files for each that only the other table has.
+    `rejected` is published first, so that a finished `accepted` table always has it.
+    """
+    if accepted.attach():
+        return
+    names = dict.fromkeys([*accepted.spec.schema.names, *rejected.spec.schema.names])
+    both = accepted.folder.parent.new_subfolder("_split")
+    try:
+        judged = rows.select(*map(quoted, names), is_accepted.alias("accepted_row"))
+        write_parquet(judged, both, ("accepted_row", *accepted.spec.partition_by))
+        for table, verdict in ((rejected, "false"), (accepted, "true")):
+            table.folder.publish((both / f"accepted_row={verdict}").merge_into)
+            table.register()
+    finally:
+        both.remove()
 
 
 @dataclass(frozen=True)

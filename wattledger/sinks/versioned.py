@@ -2,15 +2,15 @@
 
 Overwriting partitions in place deletes the old files before the new ones are all there, and cannot
 empty a partition. Here each change writes its partitions into a new `version=N` folder, with a list
-of where every partition now lives. A stop leaves the previous version in force, readers are never
-disturbed, and no file is deleted; `superseded` names the folders that a retention job may clear.
+of where every partition now lives. A stop leaves the previous version in force, and readers are never
+disturbed. Read such a table with `read` or by its name in the catalog; its bare folder holds every version.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -19,22 +19,30 @@ from pyspark.sql import functions as F
 from wattledger.schemas import LONG, TableSpec, columns
 from wattledger.session import materialize, scratch_folder, small_frame
 from wattledger.sinks.tables import conform, listing_in_bulk, write_parquet
-from wattledger.storage import SharedPath
+from wattledger.sources import catalog
+from wattledger.storage import OwnFolder, SharedPath
 
 _PARTITION_LIST = "_partitions.json"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The folder that holds all rows of a table without a partition column.
+_WHOLE = "all"
 
 
 def _label(value: object) -> str:
-    return _NULL_PARTITION if value is None or value == "" else str(value)
+    return catalog.NULL_PARTITION if value is None or value == "" else str(value)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one partition column of few values, such as a day or a state, and one writer."""
+    """A table with one writer and at most one partition column, of few values such as days or states."""
 
     spec: TableSpec
     folder: SharedPath
+    database: str | None = None
+    _written: dict[str, OwnFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    @property
+    def name(self) -> str:
+        return catalog.table_name(self.database, self.spec.name)
 
     @property
     def version(self) -> int:
@@ -43,11 +51,16 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The distinct values that `rows` have in the partition column."""
-        return [row[0] for row in rows.select(*self.spec.partition_by).distinct().collect()]
+        partition = self.spec.partition_by or [F.lit(_WHOLE)]
+        return [row[0] for row in rows.select(*partition).distinct().collect()]
+
+    def written_in(self, version: int) -> list[str]:
+        """The values, as text, of the partitions that a version gave new rows."""
+        return [label for label, place in self._places(version).items() if place.startswith(f"version={version}/")]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows in force, of all partitions or of the given ones. Later changes do not show."""
-        spark, places = self.folder.spark, self._places()
+        spark, places = self.folder.spark, self._places(self.version)
         labels = places if partitions is None else set(map(_label, partitions))
         paths = [f"{self.folder}/{places[label]}" for label in labels if label in places]
         if not paths:
@@ -67,17 +80,39 @@ class VersionedTable:
         current = self.version
         version = current + 1 if version is None else version
         if version <= current:
+            self.register()
             return
-        emptied = set(map(_label, partitions))
-        places = {label: place for label, place in self._places().items() if label not in emptied}
+        emptied, before = set(map(_label, partitions)), self._places(current)
+        places = {label: place for label, place in before.items() if label not in emptied}
 
         def write(attempt: SharedPath) -> None:
-            write_parquet(conform(rows, self.spec), attempt, self.spec.partition_by, rebalance)
+            target = attempt if self.spec.partition_by else attempt / _WHOLE
+            write_parquet(conform(rows, self.spec), target, self.spec.partition_by, rebalance, self.spec.sorted_by)
             for entry in attempt.entries():
-                places[unquote(entry.partition("=")[2])] = f"version={version}/{entry}"
+                places[unquote(entry.rpartition("=")[2])] = f"version={version}/{entry}"
             (attempt / _PARTITION_LIST).write_text(json.dumps(places, sort_keys=True))
 
-        (self.folder / f"version={version}").publish(write)
+        self._written[f"version={version}"] = (self.folder / f"version={version}").publish(write)
+        self.register()
+
+    def register(self) -> None:
+        """If the table has a database, make its name there show the version in force.
+
+        The table's properties say which version the catalog has, so only what changed since is told to it.
+        """
+        spark, version = self.folder.spark, self.version
+        if self.database is None:
+            return
+        catalog.declare_table(spark, self.database, self.spec, self.folder / "_empty", discover=False)
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        before, now = (set(self._places(number).values()) for number in (int(properties.get("version", -1)), version))
+        folders = {place.partition("/")[2]: None for place in before - now}
+        folders |= {place.partition("/")[2]: self.folder / place for place in now - before}
+        if self.spec.partition_by:
+            catalog.relocate_partitions(spark, self.name, folders)
+        elif folders:
+            catalog.relocate_table(spark, self.name, folders[_WHOLE])
+        spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('version' = '{version}')")
 
     def update(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None
@@ -93,19 +128,33 @@ class VersionedTable:
         finally:
             scratch.remove()
 
-    def superseded(self) -> list[str]:
-        """The partition folders that the version in force no longer uses."""
-        in_use = set(self._places().values())
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The partition folders that none of the last `keep` versions uses."""
+        versions = sorted(int(name.partition("=")[2]) for name in self.folder.entries())
+        in_use = {place for version in versions[-keep:] for place in self._places(version).values()}
         written = (f"{name}/{entry}" for name in self.folder.entries() for entry in (self.folder / name).entries())
         return [f"{self.folder}/{place}" for place in written if place not in in_use]
 
-    def _places(self) -> dict[str, str]:
-        version = self.version
+    def clear_superseded(self, keep: int = 1) -> list[str]:
+        """Remove those `superseded` folders that this very object wrote, and return the others.
+
+        The library never deletes what an earlier run left; clearing those is up to the table's owner.
+        """
+        left = []
+        for path in self.superseded(keep):
+            version, entry = path.split("/")[-2:]
+            if own := self._written.get(version):
+                (own / entry).remove()
+            else:
+                left.append(path)
+        return left
+
+    def _places(self, version: int) -> dict[str, str]:
         if version < 0:
             return {}
         return json.loads((self.folder / f"version={version}" / _PARTITION_LIST).read_text())
 
 
 def bucket_of(key: str, buckets: int) -> Column:
-    """A partition value for tables without a natural one, so that a change rewrites only a share."""
+    """A number to sort a table by, so that a few keys can be found without reading the others."""
     return F.pmod(F.hash(key), F.lit(buckets))

@@ -7,18 +7,23 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from wattledger.functions.parsing import quoted
 from wattledger.schemas import TableSpec
-from wattledger.storage import SharedPath
+from wattledger.storage import SharedPath, for_each
 
 log = logging.getLogger(__name__)
 
 FORMAT_PROPERTY = "classification"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_PARTITIONS_PER_STATEMENT = 1_000
 
 
 @dataclass(frozen=True)
@@ -43,8 +48,10 @@ def create_database(spark: SparkSession, database: str, folder: SharedPath) -> N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(folder.uri)}")
 
 
-def declare_table(spark: SparkSession, database: str, spec: TableSpec, folder: SharedPath) -> str:
-    """Make a folder queryable by name, with all its partitions, and return that name.
+def declare_table(
+    spark: SparkSession, database: str, spec: TableSpec, folder: SharedPath, discover: bool = True
+) -> str:
+    """Make a folder queryable by name, with all its partitions if `discover`, and return that name.
 
     A table that is already declared keeps its definition and only gains new partitions.
     """
@@ -59,7 +66,7 @@ def declare_table(spark: SparkSession, database: str, spec: TableSpec, folder: S
     clauses.append(f"TBLPROPERTIES ({_literal(FORMAT_PROPERTY)} = {_literal(spec.format)})")
     folder.make_folder()
     spark.sql(" ".join(clauses))
-    if spec.partition_by:
+    if spec.partition_by and discover:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return name
@@ -84,11 +91,47 @@ def list_partitions(spark: SparkSession, name: str) -> list[str]:
     return sorted(row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect())
 
 
+def _partition_clause(partition: str) -> str:
+    key, _, value = map(unquote, partition.partition("="))
+    return f"PARTITION ({quoted(key)} = {'NULL' if value == NULL_PARTITION else _literal(value)})"
+
+
+def add_partitions(spark: SparkSession, name: str, partitions: Sequence[str]) -> None:
+    """Add those of the given `key=value` folders that a table lacks, without looking at any other."""
+    for first in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
+        clauses = map(_partition_clause, partitions[first : first + _PARTITIONS_PER_STATEMENT])
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+    spark.catalog.refreshTable(name)
+
+
+def relocate_table(spark: SparkSession, name: str, folder: SharedPath) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder.uri)}")
+    spark.catalog.refreshTable(name)
+
+
+def relocate_partitions(spark: SparkSession, name: str, folders: Mapping[str, SharedPath | None]) -> None:
+    """Point partitions at other folders, adding them if need be. None takes one out of the catalog."""
+    known = set(list_partitions(spark, name))
+    added = []
+    for partition, folder in folders.items():
+        clause = _partition_clause(partition)
+        if folder is None:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clause}")
+        elif partition in known:
+            spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION {_literal(folder.uri)}")
+        else:
+            added.append(f"{clause} LOCATION {_literal(folder.uri)}")
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+    spark.catalog.refreshTable(name)
+
+
 def sync_partitions(spark: SparkSession, name: str) -> PartitionChanges:
     """Add a table's new folders to the catalog. Partitions whose folder is gone are logged and kept."""
     _, folder = describe_table(spark, name)
     known = list_partitions(spark, name)
-    vanished = [partition for partition in known if not (folder / partition).exists()]
+    present = for_each(lambda partition: (folder / partition).exists(), known)
+    vanished = [partition for partition, exists in zip(known, present, strict=True) if not exists]
     for partition in vanished:
         log.warning("%s: the folder of partition %s is gone; its entry is kept", name, partition)
     spark.catalog.recoverPartitions(name)
@@ -100,16 +143,8 @@ def sync_partitions(spark: SparkSession, name: str) -> PartitionChanges:
 def widen_table(spark: SparkSession, database: str, table: str, file_schema: StructType) -> None:
     """Give a table a schema that adds fields to its present one. All partitions take it on."""
     name = table_name(database, table)
-    spec, folder = describe_table(spark, name)
-    declared = spec.file_schema.fields
-    if file_schema.fields[: len(declared)] == declared:
-        if added := file_schema.fields[len(declared) :]:
-            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
-        return
-
-    # File tables cannot be altered inside a struct, so a wider twin is declared and swapped in.
-    schema = StructType([*file_schema, *spec.folder_schema])
-    twin = replace(spec, name=f"{table}_widened", schema=schema)
-    twin_name = declare_table(spark, database, twin, folder)
-    spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"ALTER TABLE {twin_name} RENAME TO {name}")
+    # SQL can add no column inside a struct or to an XML table. The catalog can, in one step, so the name never lapses.
+    state = spark._jsparkSession.sessionState()
+    schema = spark._jsparkSession.parseDataType(file_schema.json())
+    state.catalog().alterTableDataSchema(state.sqlParser().parseTableIdentifier(name), schema)
+    spark.catalog.refreshTable(name)

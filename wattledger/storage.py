@@ -6,12 +6,14 @@ Only names and sizes pass through here; rows are always read and written by Spar
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
+_CALLS_AT_ONCE = 8
 
 
 class _FileSystem:
@@ -104,15 +106,15 @@ class SharedPath:
         """Whether `publish` has finished this folder."""
         return (self / _COMPLETE).exists()
 
-    def publish(self, write: Callable[[OwnFolder], object]) -> bool:
-        """Fill this folder exactly once, and say whether this call was the one that did it.
+    def publish(self, write: Callable[[OwnFolder], object]) -> OwnFolder | None:
+        """Fill this folder exactly once. The call that does so gets it back as its own, and any other None.
 
         `write` fills a hidden sibling, which is then renamed. A stop at any earlier point leaves
         nothing at this path, so the caller can simply run again. Files of unknown origin are never
         replaced.
         """
         if self.is_published():
-            return False
+            return None
         if self.entries():
             raise FileExistsError(f"{self} already holds files that this library did not publish")
         attempt = self.parent.new_subfolder("_attempt")
@@ -126,23 +128,42 @@ class SharedPath:
                 attempt.move_to(self)
         finally:
             attempt.remove()
-        return True
-
-    def merge_into(self, target: SharedPath) -> None:
-        """Move this folder's data to the same partitions under `target`. Safe to repeat after a stop."""
-        present = set(target.entries())
-        for name in self.entries():
-            if name not in present:
-                (self / name).move_to(target / name)
+        return OwnFolder(self.spark, self._text, self._files)
+
+    def merge_into(self, target: SharedPath, moves: list[tuple[SharedPath, SharedPath]] | None = None) -> None:
+        """Move this folder's data to the same partitions under `target`. Safe to repeat after a stop.
+
+        Nothing under `target` is listed. Each move that was made is noted in `moves`.
+        """
+
+        def merge(source: SharedPath, place: SharedPath, name: str) -> None:
+            entry, goal = source / name, place / name
+            if not goal.exists():
+                entry.move_to(goal)
+                if moves is not None:
+                    moves.append((entry, goal))
             elif "=" in name:
-                (self / name).merge_into(target / name)
+                for inner in entry.entries():
+                    merge(entry, goal, inner)
+
+        for_each(lambda name: merge(self, target, name), self.entries())
 
 
 class OwnFolder(SharedPath):
     """A folder that this run has made. No other kind of path can be removed."""
 
+    def __truediv__(self, child: str) -> OwnFolder:
+        return OwnFolder(self.spark, f"{self._text}/{child}", self._files)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+def for_each(call: Callable, items: Iterable) -> list:
+    """The results of a file-system call per item, made several at a time. All end before an error is raised."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        futures = [pool.submit(call, item) for item in items]
+    return [future.result() for future in futures]
