@@ -9,15 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import data_files, frame, lines, rows, write_files
+from tests.builders import data_files, frame, lines, rows, write_files, write_inputs
+from wattledger.operators import json_shape
 from wattledger.operators.json_shape import JsonShape, typed_fields
 from wattledger.plans.ingest.conversion import convert_table, quarantine_of
-from wattledger.plans.ingest.discovery import add_new_columns, infer_json_table, infer_parquet_table, refresh_partitions
+from wattledger.plans.ingest.discovery import add_new_columns, crawl_parquet, infer_json_table, refresh_partitions
+from wattledger.plans.ingest.evolution import convert_with_new_columns, widen_raw_table
 from wattledger.plans.ingest.refresh import RawFileLoader, load_new_files
 from wattledger.plans.ingest.registration import RAW_TABLES, count_records, declare_raw_tables
 from wattledger.plans.ingest.tariffs import TariffLoader, convert_tariffs, load_new_tariffs
 from wattledger.plans.pricing.publishing import convert_all, converted_data
-from wattledger.schemas import RAW_LOCATIONS, RAW_RATES, RAW_USAGE
+from wattledger.schemas import RAW_LOCATIONS, RAW_MAPPINGS, RAW_RATES, RAW_USAGE
+from wattledger.session import session_settings
 from wattledger.sinks.tables import Lake
 from wattledger.sources.catalog import describe_table, list_partitions
 from wattledger.sources.landing import land_csv_lines, land_documents
@@ -42,6 +45,7 @@ def test_declaring_records_the_definition_and_can_be_repeated(spark, lake, folde
 def test_every_line_is_converted_set_aside_or_blank(spark, lake, folder, tmp_path):
     good = ['{"loc_id":"0012","ts":1,"data":{"s_01":1}}', ' {"data":null, "other":[1]} ', "{}", "{}"]
     bad = ['{"loc_id":12}', '{"ts":"1"}', '{"ts":1} {"ts":2}', '{"ts":1},{"ts":2}', '{"ts":1}]}', '{"ts":', "[]", "\t"]
+    bad += ['{"loc_id":"a","ts":1}],"x":[1', '{"loc_id":"a","ts":1}],"reached_end":true}', '{},{}],"items":[{}', "null"]
     write_files(tmp_path, {"dt=2019-12-21/a.json": "\r\n".join([*good, "", "  ", *bad])})
     lake.declare(RAW_USAGE, folder)
     table = convert_table(lake, "usage")
@@ -56,6 +60,25 @@ def test_every_line_is_converted_set_aside_or_blank(spark, lake, folder, tmp_pat
     assert convert_table(lake, "usage").read().count() == len(good)
 
 
+def test_only_the_first_line_of_a_csv_file_is_its_header_however_the_file_is_split(spark, lake, folder, tmp_path):
+    long = "\n".join(["lon,lat", *(f"{number},0" for number in range(100, 400))])
+    write_files(
+        tmp_path, {"state=or/blank.csv": "\n1,0\n2,0\n", "state=or/tab.csv": "3,0\n\t\n  \n", "state=wa/long.csv": long}
+    )
+    name = lake.declare(RAW_LOCATIONS, folder)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        assert rows(count_records(spark, name)) == [("state=or", 3), ("state=wa", 300)]
+        converted = convert_table(lake, "locations").read()
+    assert rows(converted, "lon") == [
+        (lon,) for lon in sorted([None, 1.0, 2.0, *map(float, range(100, 400))], key=repr)
+    ]
+
+
+def test_every_json_line_counts_as_one_record(spark, lake, folder, tmp_path):
+    write_files(tmp_path, {"dt=2019-12-21/a.json": "[{},{},{}]\n[]\n\t\n  \n\n{}"})
+    assert rows(count_records(spark, lake.declare(RAW_USAGE, folder))) == [("dt=2019-12-21", 4)]
+
+
 def test_a_long_csv_file_lands_in_pieces_that_each_have_a_header(spark, folder, tmp_path):
     delivered = lines(["lon,lat", *(f"{number},0" for number in range(25_000))], state="or")
     land_csv_lines(frame(spark, "location_lines", delivered), "state", folder)
@@ -79,11 +102,15 @@ def test_only_well_formed_xml_gives_rows(folder, tmp_path):
     broken = {"cut": f"<root>{row}", "twice": whole["plain"] * 2, "junk": whole["plain"] + "x", "text": "hello"}
     broken |= {"crossed": f"<root>{row}<row><to></rate></row></root>"}
     broken |= {"entity": "<root><row><to>a & b</to></row></root>"}
+    whole |= {"comment": f"<root><!-- </root> -->{row}</root>", "nested": f"<root><root>x</root>{row}</root>"}
+    whole |= {"quoted": f"<!DOCTYPE root [<!ELEMENT root ANY>]><root><note><![CDATA[</root>]]></note>{row}</root>"}
+    broken |= {"before": "x" + whole["plain"], "after": whole["plain"] + "<more/>", "open": whole["plain"] + "<!--"}
     write_files(tmp_path, whole | broken)
     found = {row.file_path: row for row in read_xml(folder, RAW_RATES).collect()}
     assert {name for name, row in found.items() if row.well_formed} == set(whole)
     assert all(found[name].rows is None for name in broken)
     assert [tariff.rate for tariff in found["sub/deep"].rows] == [None, 2.0]
+    assert all([tariff.rate for tariff in found[name].rows] == [1.0] for name in ("comment", "nested", "quoted"))
 
 
 def test_tariffs_get_one_file_per_state_without_empty_columns(spark, lake, folder, tmp_path, caplog):
@@ -167,10 +194,64 @@ def test_a_json_table_is_inferred_to_any_depth(spark, lake, folder, tmp_path):
     assert rows(table, "n", "deep.a.b.c.d", "odd") == [(1, True, '{"in":1}'), (2, None, "3")]
 
 
-def test_a_parquet_table_is_inferred_from_all_its_files(spark, lake, folder):
-    spark.range(1).write.parquet(f"{folder}/state=or")
-    spark.range(1, 2).withColumn("note", F.lit("new")).write.parquet(f"{folder}/state=ca")
-    assert rows(spark.table(infer_parquet_table(lake, "found", folder))) == [(0, None, "or"), (1, "new", "ca")]
+def test_parquet_tables_are_inferred_from_all_their_files_and_widened_by_later_ones(spark, lake, folder):
+    spark.range(1).select("id", F.struct(F.lit(1).alias("a")).alias("data")).write.parquet(f"{folder}/found/hub=007")
+    spark.range(1, 2).withColumn("note", F.lit("new")).write.parquet(f"{folder}/found/hub=12")
+    (folder / "bare").make_folder()
+    assert crawl_parquet(lake, folder) == {"found": [("id",), ("data", "a"), ("note",), ("hub",)]}
+    assert rows(spark.table(f"{lake.database}.found")) == [(0, (1,), None, "007"), (1, None, "new", "12")]
+
+    spark.range(2, 3).select(F.struct(F.lit(5).alias("b")).alias("data"), "id").write.parquet(f"{folder}/found/hub=0")
+    assert crawl_parquet(lake, folder) == {"found": [("data", "b")]}
+    assert rows(spark.table(f"{lake.database}.found"), "id", "data.b") == [(0, None), (1, None), (2, 5)]
+    assert crawl_parquet(lake, folder) == {}
+
+
+def test_new_fields_of_all_formats_are_carried_through_conversion(spark, tmp_path):
+    usage = [
+        '{"ts":1,"fw":"a","rssi":-1,"data":{"s_11":2},"TS":true,"line":{"x":1},"nil":null}',
+        '{"ts":"bad","only":1}',
+    ]
+    usage += ['{"ts":2,"fw":7,"rssi":-2.5,"data":{"s_01":1,"s_11":2}}']
+    data_dir = write_inputs(
+        tmp_path,
+        usage_lines=lines(usage, dt=date(2019, 12, 21)) + lines(["{}"], "older", dt=date(2019, 12, 20)),
+        mapping_lines=lines(['{"watts":5}'], state="or"),
+        location_lines=lines(["header" + ",h" * 20, '1,2,,"a,b,c",,,,,,,,,,extra,', "3"], state="or"),
+        rate_files=[
+            {"file_path": "a.xml", "body": "<r><row><note> n </note><void/></row><row><rate>1</rate></row></r>"},
+            {"file_path": "cut.xml", "body": "<r><row><lost>1</lost></row>"},
+        ],
+    )
+    found = rows(convert_with_new_columns(spark, data_dir))
+    assert [row for row in found if row[1] != "dt=2019-12-20"] == [
+        ("locations", "state=or", "col14", "string", 2, 1, 1, None),
+        ("rates", "", "note", "string", 2, 1, 1, None),
+        ("usage", "dt=2019-12-21", "TS", "boolean", 2, 1, 1, None),
+        ("usage", "dt=2019-12-21", "data.s_11", "bigint", 2, 2, 1, 4.0),
+        ("usage", "dt=2019-12-21", "fw", "string", 2, 2, 2, None),
+        ("usage", "dt=2019-12-21", "line", "string", 2, 1, 1, None),
+        ("usage", "dt=2019-12-21", "rssi", "double", 2, 2, 2, -3.5),
+    ]
+    assert [row[4:] for row in found if row[1] == "dt=2019-12-20"] == [(1, 0, 0, None)] * 5
+
+
+def test_a_widened_table_converts_as_before_plus_its_new_columns(spark, lake, folder, tmp_path):
+    write_files(tmp_path, {"state=or/a.json": '{"watts":1,"circuit":[1]}\n{"watts":2,"circuit":3}\n{"watts":"x"}'})
+    name = lake.declare(RAW_MAPPINGS, folder)
+    for _ in range(2):
+        widen_raw_table(lake, RAW_MAPPINGS)
+        table = convert_table(lake, "mappings")
+        assert spark.table(name).columns == [*RAW_MAPPINGS.file_schema.names, "circuit", "state"]
+        assert rows(spark.table(table.name), "watts", "circuit") == [(1, "[1]"), (2, "3")]
+        assert rows(spark.table(f"{lake.database}.mappings_parquet_quarantine"), "line") == [('{"watts":"x"}',)]
+
+
+def test_keys_that_are_data_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(json_shape, "MAX_FIELDS", 5)
+    records = json_objects(frame(spark, "mapping_lines", lines(f'{{"id{number}":1}}' for number in range(9))))
+    with pytest.raises(ValueError, match="over 5 different fields"):
+        JsonShape.of(records)
 
 
 def test_mixed_fields_become_structs_and_lose_nothing(spark):

@@ -20,6 +20,9 @@ from wattledger.schemas import DOUBLE, LONG, TEXT
 # The kinds of JSON value other than null. Objects and arrays are kept as their JSON text.
 KIND_TYPES = {"long": LONG, "double": DOUBLE, "string": TEXT, "boolean": BooleanType(), "object": TEXT, "array": TEXT}
 
+# More pairs of field and kind than this mean that names are data, such as ids, and not a schema.
+MAX_FIELDS = 10_000
+
 _MEMBERS = "map<string,variant>"
 
 
@@ -108,7 +111,10 @@ def _count_kinds(records: DataFrame, depth: int) -> list:
         )
     opens = F.array(*(F.count_if(F.col("first_from") <= level) for level in range(depth)))
     by_kind = values.groupBy("path", kind_of(F.col("value")).alias("kind"))
-    return by_kind.agg(F.count("*").alias("values"), opens.alias("opens")).collect()
+    found = by_kind.agg(F.count("*").alias("values"), opens.alias("opens")).limit(MAX_FIELDS + 1).collect()
+    if len(found) > MAX_FIELDS:
+        raise ValueError(f"the objects have over {MAX_FIELDS} different fields; read them as a map instead")
+    return found
 
 
 def typed_fields(records: DataFrame, shape: JsonShape, *carried: str) -> DataFrame:

@@ -18,11 +18,16 @@ from wattledger.plans.ingest.tariffs import MALFORMED_FILES, tariff_rows
 from wattledger.schemas import RATES_TABLE, TableSpec
 from wattledger.session import computed_once, run_together
 from wattledger.sinks.tables import Lake
-from wattledger.sources.raw import read_csv, read_json, read_xml
+from wattledger.sources.raw import parse_csv_records, read_json, read_lines, read_xml, without_headers
 from wattledger.storage import SharedPath
 from wattledger.streaming.job import StreamJob
 
-_READERS = {"json": read_json, "csv": read_csv, "xml": read_xml}
+
+def _arrivals(folder: SharedPath, raw: TableSpec) -> DataFrame:
+    """The stream of a raw folder. CSV stays text, since a header is known by its place within a batch."""
+    if raw.format == "csv":
+        return read_lines(folder, raw.folder_schema, stream=True)
+    return (read_xml if raw.format == "xml" else read_json)(folder, raw, stream=True)
 
 
 class RawFileLoader(StreamJob):
@@ -39,7 +44,7 @@ class RawFileLoader(StreamJob):
     def commit(self, batch: DataFrame, number: int) -> None:
         key = self.key(number)
         if self.format == "csv":
-            self.target.append(batch, key)
+            self.target.append(parse_csv_records(without_headers(batch), self.target.spec.file_schema), key)
             return
         with computed_once(batch) as parsed:
             is_good = F.col("well_formed" if self.format == "xml" else "readable")
@@ -62,8 +67,5 @@ def load_new_files(lake: Lake, raw_folders: Mapping[str, SharedPath]) -> DataFra
 
     A file is known by its path, so every delivery needs a new name. After a stop, run again.
     """
-    loads = (
-        partial(RawFileLoader(lake, raw).catch_up, _READERS[raw.format](raw_folders[raw.name], raw, stream=True))
-        for raw in RAW_TABLES
-    )
-    return reduce(DataFrame.union, run_together(lake.spark, list(loads)))
+    loads = [partial(RawFileLoader(lake, raw).catch_up, _arrivals(raw_folders[raw.name], raw)) for raw in RAW_TABLES]
+    return reduce(DataFrame.union, run_together(lake.spark, loads))

@@ -8,14 +8,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.parsing import unescape_path
+from wattledger.functions.parsing import is_blank, unescape_path
 from wattledger.schemas import RAW_LOCATIONS, RAW_MAPPINGS, RAW_RATES, RAW_USAGE
 from wattledger.session import run_together, scratch_folder
 from wattledger.sinks.tables import Lake
 from wattledger.sources.catalog import describe_table
 from wattledger.sources.inputs import Inputs
 from wattledger.sources.landing import land
-from wattledger.sources.raw import read_xml
+from wattledger.sources.raw import read_lines, read_xml, without_headers
 from wattledger.storage import SharedPath
 
 RAW_TABLES = (RAW_USAGE, RAW_MAPPINGS, RAW_LOCATIONS, RAW_RATES)
@@ -43,8 +43,8 @@ def lake_with_raw_table(spark: SparkSession, data_dir: str, table: str) -> Lake:
 def count_records(spark: SparkSession, table: str) -> DataFrame:
     """`(partition_name, records)` for every partition that the catalog has for a raw table.
 
-    Unreadable lines count, and headers and blank lines do not. Of XML, only well-formed files count.
-    Spark's JSON source takes a line that is a list of objects as one record per object.
+    Every line counts once, whatever it holds, except headers and blank lines. Of XML, the rows of
+    well-formed files count.
     """
     spec, folder = describe_table(spark, table)
     if spec.format == "xml":
@@ -53,7 +53,9 @@ def count_records(spark: SparkSession, table: str) -> DataFrame:
 
     (key,) = spec.partition_by
     name = F.concat(F.lit(f"{key}="), F.col(key).cast("string")).alias("partition_name")
-    counts = spark.table(table).groupBy(key).agg(F.count("*").alias("records")).select(name, "records")
+    lines = read_lines(folder, spec.folder_schema)
+    records = (without_headers(lines) if spec.format == "csv" else lines).where(~is_blank(F.col("line")))
+    counts = records.groupBy(key).agg(F.count("*").alias("records")).select(name, "records")
     registered = spark.sql(f"SHOW PARTITIONS {table}").select(unescape_path(F.col("partition")).alias("partition_name"))
     return registered.join(counts, "partition_name", "left").fillna({"records": 0})
 

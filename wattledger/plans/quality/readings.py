@@ -12,8 +12,7 @@ from wattledger.operators.ordered import nearest_rank, values_at
 from wattledger.operators.timeseries import by_sensor
 from wattledger.plans.curated import at_home, flat_readings, timed_readings, zoned_homes
 from wattledger.schemas import SENSORS, TEXT, TableSpec, columns
-from wattledger.session import computed_once
-from wattledger.sinks.tables import Lake
+from wattledger.sinks.tables import Lake, create_split
 from wattledger.sources.inputs import INPUT_SCHEMAS, Inputs
 
 CLEAN_READINGS = TableSpec("clean_readings", INPUT_SCHEMAS["hub_readings"], ("dt",), comment="Readings fit for use")
@@ -41,9 +40,7 @@ def with_verdict(readings: DataFrame, locations: DataFrame) -> DataFrame:
 def split_readings(readings: DataFrame, locations: DataFrame, lake: Lake) -> DataFrame:
     """Store each reading in the clean table or the quarantine, and count both per day and verdict."""
     clean, rejected = lake.table(CLEAN_READINGS), lake.table(REJECTED_READINGS)
-    with computed_once(with_verdict(readings, locations)) as judged:
-        rejected.create(judged.where("verdict != 'ok'"))
-        clean.create(judged.where("verdict = 'ok'"))
+    create_split(with_verdict(readings, locations), F.col("verdict") == "ok", clean, rejected)
     stored = clean.read().withColumn("verdict", F.lit("ok")).unionByName(rejected.read())
     return stored.groupBy("dt", "verdict").agg(
         F.count("*").alias("row_count"), F.count_distinct("loc_id").alias("hub_count")

@@ -25,11 +25,11 @@ def land_json_lines(lines: DataFrame, key: str, folder: SharedPath) -> None:
 def land_csv_lines(lines: DataFrame, key: str, folder: SharedPath) -> None:
     """Add the CSV files in `lines` to `folder`, under `key=value` subfolders.
 
-    A long file is cut into several, so that no task has to hold it whole. Every piece starts with a
-    header line: line 1 where the piece has it and it is not blank, otherwise a stand-in.
+    A long file is cut into several, so that no task has to hold it whole. Line 1 is written as it is,
+    and a piece that does not have it gets a stand-in.
     """
     line_no, line = F.col("line_no"), F.col("line")
-    header = F.max(F.when((line_no == 1) & line.rlike(r"[^\x00-\x20]"), line))
+    header = F.max(F.when(line_no == 1, line))
     records = F.sort_array(F.collect_list(F.when(line_no != 1, F.struct(line_no, line))))["line"]
     pieces = lines.groupBy(key, "file_path", F.floor(line_no / _LINES_PER_CSV_FILE)).agg(
         F.concat_ws("\n", F.coalesce(header, F.lit("header")), records).alias("body")

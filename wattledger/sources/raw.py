@@ -8,14 +8,24 @@ what was unreadable, so these readers check each line or document, using built-i
 from __future__ import annotations
 
 import operator
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType, VariantType
-
-from wattledger.functions.parsing import is_blank, strict_cast, unescape_path
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from wattledger.functions.parsing import is_blank, quoted, strict_cast, unescape_path
 from wattledger.schemas import CSV_DIALECT, TEXT, TableSpec, columns
 from wattledger.session import small_frame
 from wattledger.storage import SharedPath
@@ -28,9 +38,10 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "failure",
 }
 
-# The XML parser stops at the end of the first element, so what surrounds it is checked separately.
-_XML_PADDING = r"(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
-_ONE_XML_ELEMENT = rf"(?s)\A{_XML_PADDING}<([^\s/>]+)(?>[^>]*/>|.*?</\1\s*>){_XML_PADDING}\z"
+# The parsers stop at the end of the first value. So a delivery is parsed inside a wrapper with this
+# name, which no delivery can know and so none can close or imitate.
+_WRAPPER = f"w{secrets.token_hex(8)}"
+_XML_PROLOG = r"(?s)\A\uFEFF?(?:\s|<\?.*?\?>|<!--.*?-->)*+(?:<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)?"
 
 
 def file_reader(spark: SparkSession, schema: StructType, stream: bool) -> DataFrameReader | DataStreamReader:
@@ -42,16 +53,30 @@ def file_reader(spark: SparkSession, schema: StructType, stream: bool) -> DataFr
 
 
 def read_lines(folder: SharedPath, folder_schema: StructType, stream: bool = False) -> DataFrame:
-    """The lines of the files under `folder`: `file_path`, `line` and the folder columns."""
+    """The lines of the files under `folder`: `file_path`, `line` and the folder columns.
+
+    `from_start` says whether a line is in the block of its file that a task reads from the beginning.
+    """
     if not stream and folder.exists() and not folder.has_files():
         # With no file to show it the partitions, Spark would look for the folder columns inside the text.
-        return small_frame(folder.spark, [], columns(*columns(file_path=TEXT, line=TEXT), *folder_schema))
+        own = columns(file_path=TEXT, line=TEXT, from_start=BooleanType())
+        return small_frame(folder.spark, [], columns(*own, *folder_schema))
     reader = file_reader(folder.spark, columns(*columns(value=TEXT), *folder_schema), stream)
     return reader.text(str(folder)).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"), *folder_schema.names
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("value").alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("from_start"),
+        *folder_schema.names,
     )
 
 
+def without_headers(lines: DataFrame) -> DataFrame:
+    """The rows of `read_lines` but for each file's first, even a blank one; Spark's `header` skips to the next."""
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    headers = placed.where("from_start").groupBy("file_path").agg(F.min("_place").alias("_place"))
+    return placed.join(headers.select("_place"), "_place", "left_anti").drop("_place")
+
+
 def read_documents(folder: SharedPath, stream: bool = False) -> DataFrame:
     """The files under `folder`, each whole in one row: `file_path`, relative to the folder, and `body`."""
     reader = file_reader(folder.spark, columns(value=TEXT), stream)
@@ -68,14 +93,18 @@ def _once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 def _parse_whole_lines(lines: DataFrame, kind: DataType) -> DataFrame:
     """Add `record`, the line's JSON value, and `is_whole`: it is of that kind and nothing follows it.
 
-    The parser would overlook trailing text. So the line is parsed as the only item of a list, inside
-    an object whose last member is reached only if the line ends where its own value does.
+    The parser would overlook trailing text. So the line is parsed as the first item of a list, whose
+    second is an end mark only if the line ends where its own value does.
     """
-    wrapped = F.concat(F.lit('{"items":['), F.col("line"), F.lit('],"reached_end":true}'))
-    outer = columns(items=ArrayType(kind), reached_end=BooleanType(), failure=TEXT)
-    record = F.get("_json.items", 0)
-    is_intact = F.col("_json.reached_end").isNotNull() & F.col("_json.failure").isNull()
-    is_whole = record.isNotNull() & (F.array_size("_json.items") == 1) & is_intact
+    wrapped = F.concat(F.lit(f'{{"{_WRAPPER}":['), F.col("line"), F.lit(f',{{"{_WRAPPER}":true}}]}}'))
+    items = F.col("_json")[_WRAPPER]
+    record, mark = F.get(items, 0), F.get(items, 1)
+    if isinstance(kind, StructType):
+        kind, mark = columns(*kind, **{_WRAPPER: BooleanType()}), mark[_WRAPPER]
+    else:
+        mark = F.try_variant_get(mark, f"$.{_WRAPPER}", "boolean")
+    outer = columns(**{_WRAPPER: ArrayType(kind), "failure": TEXT})
+    is_whole = record.isNotNull() & mark.isNotNull() & F.col("_json.failure").isNull()
     parsed = _once(lines, "_json", F.from_json(wrapped, outer, _STRICT_JSON))
     return parsed.withColumns({"record": record, "is_whole": is_whole}).drop("_json")
 
@@ -94,10 +123,13 @@ def _text_fields_are_text(value: Column, kind: DataType) -> list[Column]:
     return []
 
 
-def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Drop blank lines, and add to the others the fields of `schema` and the flag `readable`.
+def _member(container: Column, field: StructField) -> Column:
+    members = container.try_cast("map<string,variant>")
+    return F.try_element_at(members, F.lit(field.name)).try_cast(field.dataType)
 
-    Only unreadable lines keep their text in `line`.
+
+def check_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Drop blank lines, and add to the others the fields of `schema` and the flag `readable`.
 
     A line is readable if it is one JSON object whose declared fields are absent, null or of their
     type. Quoted numbers are text, names are case-sensitive and undeclared fields are ignored.
@@ -107,8 +139,12 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     record = F.col("record")
     readable = reduce(operator.and_, _text_fields_are_text(record, schema), F.col("is_whole"))
     fields = {field.name: record[field.name].try_cast(field.dataType) for field in schema}
-    checked = parsed.withColumns({**fields, "readable": readable}).drop("record", "is_whole")
-    return checked.withColumn("line", F.when(~F.col("readable"), F.col("line")))
+    return parsed.withColumns({**fields, "readable": readable}).drop("record", "is_whole")
+
+
+def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """`check_json_lines`, with the text in `line` kept only where it is unreadable."""
+    return check_json_lines(lines, schema).withColumn("line", F.when(~F.col("readable"), F.col("line")))
 
 
 def read_json(folder: SharedPath, spec: TableSpec, stream: bool = False) -> DataFrame:
@@ -116,6 +152,32 @@ def read_json(folder: SharedPath, spec: TableSpec, stream: bool = False) -> Data
     return parse_json_lines(read_lines(folder, spec.folder_schema, stream), spec.file_schema)
 
 
+def read_widened_json(folder: SharedPath, spec: TableSpec, widened: StructType) -> DataFrame:
+    """A JSON table that has gained columns since `spec`, as `(readable, file_path, line, row)`.
+
+    The added columns never make a line unreadable. In a text column, any other value becomes its JSON
+    text. The fields are kept apart in the struct `row`, since deliveries can give them any name.
+    """
+    checked = check_json_lines(read_lines(folder, spec.folder_schema), spec.file_schema)
+    whole, unreadable = F.col("_whole"), ~F.col("readable")
+
+    def filled(field: StructField) -> Column:
+        if field.name not in spec.schema.names:
+            return _member(whole, field)
+        value, declared = F.col(field.name), spec.schema[field.name].dataType
+        for added in field.dataType.fields[len(declared) :] if isinstance(declared, StructType) else ():
+            container = _member(whole, StructField(field.name, VariantType()))
+            value = value.withField(quoted(added.name), _member(container, added))
+        return value
+
+    return _once(checked, "_whole", F.try_parse_json("line")).select(
+        "readable",
+        "file_path",
+        F.when(unreadable, F.col("line")).alias("line"),
+        F.struct(*(filled(field).alias(field.name) for field in widened)).alias("row"),
+    )
+
+
 def json_objects(lines: DataFrame) -> DataFrame:
     """The lines that are exactly one JSON object, with that object as the variant column `record`."""
     candidates = lines.where(F.col("line").rlike(r"\A\s*\{"))
@@ -130,19 +192,44 @@ def _typed(text: Column, kind: DataType) -> Column:
     return strict_cast(F.when(text != "", text), kind)
 
 
-def read_csv(folder: SharedPath, spec: TableSpec, stream: bool = False) -> DataFrame:
-    """The rows of a CSV table. Fields go by position; empty, missing and ill-typed ones are null."""
-    as_text = columns(*_as_text(spec.file_schema), *spec.folder_schema)
-    rows = file_reader(folder.spark, as_text, stream).options(**spec.options).csv(str(folder))
-    return rows.withColumns({field.name: _typed(rows[field.name], field.dataType) for field in spec.file_schema})
+def parse_csv_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """Drop blank lines, and add the fields of `schema` by position. Empty, missing and ill-typed ones are null."""
+    split = F.from_csv("line", _as_text(schema).toDDL(), CSV_DIALECT)
+    parsed = _once(records.where(~is_blank(F.col("line"))), "_csv", split)
+    fields = {field.name: _typed(F.col("_csv")[field.name], field.dataType) for field in schema}
+    return parsed.withColumns(fields).drop("_csv")
+
+
+def read_csv(folder: SharedPath, spec: TableSpec) -> DataFrame:
+    """The rows of a CSV table: one for every line but the blank ones and the first of each file."""
+    records = without_headers(read_lines(folder, spec.folder_schema))
+    return parse_csv_records(records, spec.file_schema).select(*spec.schema.names)
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Drop headers (`line_no` 1) and blank lines, and add the fields of `schema` as `read_csv` does."""
-    records = lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line")))
-    parsed = _once(records, "_csv", F.from_csv("line", _as_text(schema).toDDL(), CSV_DIALECT))
-    fields = {field.name: _typed(F.col("_csv")[field.name], field.dataType) for field in schema}
-    return parsed.withColumns(fields).drop("_csv")
+    """`parse_csv_records` for numbered lines, of which `line_no` 1 is a header."""
+    return parse_csv_records(lines.where(F.col("line_no") != 1), schema)
+
+
+def _is_one_element(body: Column) -> Column:
+    """Whether the parser finds one element and no stray text in a document, once that is inside the wrapper."""
+    wrapped = F.concat(F.lit(f"<{_WRAPPER}>"), F.regexp_replace(body, _XML_PROLOG, ""), F.lit(f"</{_WRAPPER}>"))
+    inside = columns(xs_any=ArrayType(TEXT), _VALUE=TEXT, failure=TEXT)
+
+    def is_alone(found: Column) -> Column:
+        return F.array_size(found["xs_any"]).eqNullSafe(1) & found["_VALUE"].isNull() & found["failure"].isNull()
+
+    return F.exists(F.array(F.from_xml(wrapped, inside, {"columnNameOfCorruptRecord": "failure"})), is_alone)
+
+
+def unknown_xml_children(documents: DataFrame, schema: StructType, row_tag: str) -> DataFrame:
+    """The distinct `name`s of the elements that rows of well-formed documents have beyond those of `schema`."""
+    outer = columns(**{row_tag: ArrayType(MapType(TEXT, TEXT))})
+    options = {"excludeAttribute": "true", "valueTag": _WRAPPER}
+    rows = F.from_xml(F.regexp_replace("body", r"\A\uFEFF", ""), outer, options)[row_tag]
+    found = documents.where(_is_one_element(F.col("body"))).select(F.explode(rows).alias("row"))
+    names = found.select(F.explode(F.map_keys("row")).alias("name"))
+    return names.where(~F.col("name").isin(_WRAPPER, *schema.names)).distinct()
 
 
 def parse_xml_documents(documents: DataFrame, schema: StructType, row_tag: str) -> DataFrame:
@@ -154,7 +241,7 @@ def parse_xml_documents(documents: DataFrame, schema: StructType, row_tag: str)
     outer = columns(**{row_tag: ArrayType(_as_text(schema)), "failure": TEXT})
     body = F.regexp_replace("body", r"\A\uFEFF", "")
     parsed = _once(documents, "_xml", F.from_xml(body, outer, {"columnNameOfCorruptRecord": "failure"}))
-    well_formed = F.col("_xml.failure").isNull() & body.rlike(_ONE_XML_ELEMENT)
+    well_formed = F.col("_xml.failure").isNull() & _is_one_element(body)
 
     def typed_row(row: Column) -> Column:
         return F.struct(*(_typed(row[field.name], field.dataType).alias(field.name) for field in schema))
