@@ -25,17 +25,19 @@ from tests.builders import (
     rows,
     tariffs,
     write_files,
+    write_inputs,
 )
 from tests.compare import assert_same_rows, run_sql
 from wattledger.crosscheck import statement
 from wattledger.plans.billing.proration import prorated_against_billed
 from wattledger.plans.pricing import publishing, reports
 from wattledger.plans.pricing.monthly import price_by_month
-from wattledger.plans.pricing.requests import CLAIMS, OUTCOMES, REQUESTED_COSTS, serve_requests
+from wattledger.plans.pricing.requests import CLAIMS, OUTCOMES, requests_to_reports, serve_requests
 from wattledger.plans.pricing.staging import DEFAULT_FROM, DEFAULT_TO, SKIPPED, price_range, stage_costs
 from wattledger.schemas import FINAL_COSTS, STAGED_COSTS, USAGE_TABLE
 from wattledger.sinks.tables import Lake, ParquetTable
 from wattledger.sources.inputs import MeterData
+from wattledger.storage import SharedPath
 
 BANDS = [
     *tariffs(4.209, [*range(7), 22, 23], type="off-peak"),
@@ -49,14 +51,14 @@ def priced(data: MeterData, *names: str, day: date = DAY) -> list[tuple]:
 
 
 def stop_before_writing(monkeypatch, table_name: str) -> None:
-    write = ParquetTable._write
+    publish = SharedPath.publish
 
-    def write_or_stop(table, *args):
-        if table.spec.name == table_name:
+    def publish_or_stop(folder, write):
+        if table_name in str(folder).split("/"):
             raise KeyboardInterrupt
-        write(table, *args)
+        return publish(folder, write)
 
-    monkeypatch.setattr(ParquetTable, "_write", write_or_stop)
+    monkeypatch.setattr(SharedPath, "publish", publish_or_stop)
 
 
 @pytest.fixture
@@ -188,14 +190,62 @@ def test_requests_are_served_once_whatever_step_a_stop_interrupts(spark, lake, o
         call = {"loc_id": HUB, "date_from": "2019-12-21", "date_to": "2019-12-21"}
         return frame(spark, "pricing_requests", [call | {"request_id": number} for number in range(count)])
 
-    for count, spec in enumerate((CLAIMS, REQUESTED_COSTS, OUTCOMES), start=1):
+    for count, spec in enumerate((CLAIMS, STAGED_COSTS, OUTCOMES), start=1):
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
             stop_before_writing(patch, spec.name)
             serve_requests(requests(count), one_morning, lake)
     outcomes = rows(serve_requests(requests(3), one_morning, lake))
     assert outcomes == [(number, "done", 5, Decimal("4.9969")) for number in range(3)]
     assert rows(serve_requests(requests(3), one_morning, lake)) == outcomes
-    assert rows(lake.table(REQUESTED_COSTS).read().groupBy("request_id").count()) == [(0, 5), (1, 5), (2, 5)]
+    assert rows(lake.table(STAGED_COSTS).read()) == sorted(priced(one_morning) * 3, key=repr)
+
+
+def test_served_requests_reach_the_final_table_and_the_report_also_after_stops(spark, folder, tmp_path, monkeypatch):
+    call = {"loc_id": HUB, "date_from": "2019-12-21", "date_to": "2019-12-22"}
+    data_dir = write_inputs(
+        tmp_path / "data",
+        pricing_requests=[call | {"request_id": 1}, call | {"request_id": 2}, call | {"request_id": 3, "date_to": "x"}],
+        hub_readings=[reading(MORNING, 1.0, 2.525), reading(MORNING + 86_400, None, 0.1)],
+        hub_locations=[location()],
+        sensor_mappings=[mapping(), mapping("s_02", "Oven")],
+        electricity_rates=tariffs(),
+    )
+
+    def run():
+        return requests_to_reports(spark, data_dir, replace(Lake.scratch(spark), root=folder / "lake"))
+
+    for spec in (OUTCOMES, FINAL_COSTS):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            stop_before_writing(patch, spec.name)
+            run()
+    assert rows(run()) == [
+        (HUB, DAY, "Kettle", 2, Decimal(20), "$0.20", 2),
+        (HUB, DAY, "Oven", 2, Decimal("50.5"), "$0.51", 1),
+        (HUB, date(2019, 12, 22), "Kettle", 2, None, None, 2),
+        (HUB, date(2019, 12, 22), "Oven", 2, Decimal(2), "$0.02", 1),
+    ]
+
+
+@pytest.mark.parametrize("fault", [OSError, KeyboardInterrupt])
+def test_a_run_that_fails_or_is_killed_at_its_last_step_doubles_nothing(spark, lake, monkeypatch, fault):
+    data = meter_data(spark, [reading(MORNING, 1.0)], mappings=[mapping(), *[mapping("s_02", "Twice")] * 2])
+    register = ParquetTable.register
+
+    def fail_for_staging(table):
+        if table.spec is STAGED_COSTS:
+            raise fault
+        register(table)
+
+    def sizes() -> list[int]:
+        return [lake.table(spec).read().count() for spec in (STAGED_COSTS, SKIPPED)]
+
+    with monkeypatch.context() as patch, pytest.raises(fault):
+        patch.setattr(ParquetTable, "register", fail_for_staging)
+        stage_costs(data, lake, DAY, DAY)
+    assert fault is KeyboardInterrupt or sizes() == [0, 0]
+    for runs in (1, 2):
+        stage_costs(data, lake, DAY, DAY)
+        assert sizes() == [runs, runs]
 
 
 def test_a_build_that_is_stopped_at_each_stage_ends_with_the_same_rows(spark, folder, tmp_path, monkeypatch):

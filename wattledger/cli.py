@@ -17,7 +17,7 @@ from wattledger.plans.ingest.conversion import CONVERTED, quarantine_of
 from wattledger.plans.ingest.refresh import load_new_files
 from wattledger.plans.ingest.registration import RAW_TABLES
 from wattledger.plans.ingest.tariffs import MALFORMED_FILES
-from wattledger.plans.pricing import publishing, reports, staging
+from wattledger.plans.pricing import publishing, reports, requests, staging
 from wattledger.plans.pricing.monthly import PRICED_VALUES
 from wattledger.plans.upkeep import corrections
 from wattledger.session import get_session
@@ -35,6 +35,7 @@ _LAKE_TABLES = {
         schemas.RATES_TABLE,
         MALFORMED_FILES,
         staging.SKIPPED,
+        requests.OUTCOMES,
         schemas.STAGED_COSTS,
         schemas.FINAL_COSTS,
     )
@@ -48,11 +49,11 @@ def _raw_folders(lake: Lake, root: str) -> dict[str, SharedPath]:
     return folders
 
 
-def _stored(lake: Lake, spec: schemas.TableSpec, made_by: str) -> DataFrame:
+def _stored(lake: Lake, spec: schemas.TableSpec, made_by: str, hub: str | None = None) -> DataFrame:
     table = lake.table(spec)
     if not table.folder.exists():
         raise SystemExit(f"{lake.root} has no table {spec.name}; run `{made_by}` first")
-    return table.read()
+    return table.read(hub)
 
 
 def _convert(lake: Lake, args: argparse.Namespace) -> None:
@@ -87,7 +88,7 @@ def _compact(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _priced_values(lake: Lake) -> VersionedTable:
-    return VersionedTable(PRICED_VALUES, lake.root / PRICED_VALUES.name)
+    return VersionedTable(PRICED_VALUES, lake.root / PRICED_VALUES.name, lake.database)
 
 
 def _backfill(lake: Lake, args: argparse.Namespace) -> None:
@@ -103,11 +104,12 @@ def _preview(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 
 def _device_cost(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    return reports.device_costs(_stored(lake, schemas.STAGED_COSTS, "price"), args.day, args.hub, args.by_amount)
+    costs = _stored(lake, schemas.STAGED_COSTS, "price", args.hub)
+    return reports.device_costs(costs, args.day, args.hub, args.by_amount)
 
 
 def _device_usage(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    costs = _stored(lake, schemas.STAGED_COSTS, "price")
+    costs = _stored(lake, schemas.STAGED_COSTS, "price", args.hub)
     return reports.device_usage(costs, args.device, args.start, args.end, args.hub)
 
 
@@ -119,7 +121,8 @@ def _sql(lake: Lake, args: argparse.Namespace) -> DataFrame:
     for table in map(lake.table, _LAKE_TABLES.values()):
         if table.folder.exists():
             table.register()
-    _priced_values(lake).read().createOrReplaceTempView(PRICED_VALUES.name)
+    if _priced_values(lake).version >= 0:
+        _priced_values(lake).register()
     lake.spark.catalog.setCurrentDatabase(lake.database)
     return lake.spark.sql(args.statement, args=dict(pair.split("=", 1) for pair in args.bind))
 

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from wattledger.functions.money import CENTS, or_zero, sum_cents
 from wattledger.functions.parsing import strict_cast
 from wattledger.operators.keyed import lookup
-from wattledger.plans.pricing.staging import cost_rows, match_readings
-from wattledger.schemas import COSTS, DATE, INT, LONG, TEXT, TableSpec, columns
-from wattledger.sinks.tables import Lake
+from wattledger.plans.pricing.publishing import publish
+from wattledger.plans.pricing.reports import daily_device_costs, local_day
+from wattledger.plans.pricing.staging import cost_rows, costs_by_hub, fanning_out, match_readings
+from wattledger.schemas import DATE, FINAL_COSTS, INT, LONG, STAGED_COSTS, TEXT, TableSpec, columns
+from wattledger.sinks.tables import Lake, write_parquet
 from wattledger.sources.inputs import Inputs, MeterData
+from wattledger.storage import SharedPath
 
 CLAIMS = TableSpec(
     "request_claims",
@@ -21,12 +24,6 @@ CLAIMS = TableSpec(
     ("batch",),
     comment="Which batch serves which request",
 )
-REQUESTED_COSTS = TableSpec(
-    "requested_costs",
-    columns(*COSTS, request_id=LONG, batch=INT),
-    ("batch",),
-    comment="Staged cost rows, with the request that asked for them",
-)
 OUTCOMES = TableSpec(
     "request_outcomes",
     columns(request_id=LONG, status=TEXT, rows_added=LONG, cost_cents=CENTS, batch=INT),
@@ -46,8 +43,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return with_typed_dates(requests).withColumn("status", F.when(valid, "done").otherwise("rejected"))
 
 
-def price_requests(checked: DataFrame, data: MeterData) -> DataFrame:
-    """The cost rows of each valid request's hub and range, with its `request_id`.
+def match_requests(checked: DataFrame, data: MeterData) -> DataFrame:
+    """`match_readings` for each valid request's hub and range, with its `request_id`.
 
     Requests are first resolved to the days on which their hub reported. That turns the range into
     an equi-join, and an absurdly long range costs nothing.
@@ -62,8 +59,13 @@ def price_requests(checked: DataFrame, data: MeterData) -> DataFrame:
             "loc_id", "dt", "request_id", F.year("date_from").alias("first_year"), F.year("date_to").alias("last_year")
         )
     )
-    matched = match_readings(replace(data, readings=lookup(readings, days, ["loc_id", "dt"])))
-    return cost_rows(matched.hint("rebalance", "loc_id"), "request_id")
+    return match_readings(replace(data, readings=lookup(readings, days, ["loc_id", "dt"])))
+
+
+def _recorded(matched: DataFrame, folder: SharedPath) -> DataFrame:
+    """`matched` as it was when first stored in `folder`, however the inputs have changed since."""
+    folder.publish(lambda attempt: write_parquet(matched, attempt))
+    return folder.spark.read.schema(matched.schema).parquet(str(folder))
 
 
 def _outcomes(claimed: DataFrame, staged: DataFrame) -> DataFrame:
@@ -76,19 +78,21 @@ def _outcomes(claimed: DataFrame, staged: DataFrame) -> DataFrame:
 def serve_requests(requests: DataFrame, data: MeterData, lake: Lake) -> DataFrame:
     """Serve every request that has no outcome yet, and return all outcomes.
 
-    A batch first records which requests it takes, then stages their rows, then records outcomes.
-    Each step happens once per batch number, so after a stop the same batch is finished with the same
-    requests, and those that came in meanwhile go into the next.
+    A batch records which requests it takes and the readings that they match, appends the costs of
+    those to the lake's staging table, and records the outcomes. Each step happens once per batch
+    number, so after a stop the same batch is finished, and what came in meanwhile goes into the next.
     """
-    claims, staging, outcomes = (lake.table(spec) for spec in (CLAIMS, REQUESTED_COSTS, OUTCOMES))
+    claims, staging, outcomes = (lake.table(spec) for spec in (CLAIMS, STAGED_COSTS, OUTCOMES))
     requests = requests.where(F.col("request_id").isNotNull())
     while not (waiting := requests.join(outcomes.read(), "request_id", "left_anti")).isEmpty():
         batch = len(outcomes.folder.entries())
         key, number, in_batch = f"batch-{batch}", F.lit(batch), F.col("batch") == batch
         claims.append(check_requests(waiting).withColumn("batch", number), key, rebalance=False)
         claimed = claims.read().where(in_batch)
-        staging.append(price_requests(claimed, data).withColumn("batch", number), key, rebalance=False)
-        outcomes.append(_outcomes(claimed, staging.read().where(in_batch)), key)
+        matched = _recorded(match_requests(claimed, data), claims.folder / "_matched" / key)
+        with fanning_out(lake.spark):
+            staging.append(costs_by_hub(matched), key, rebalance=False)
+        outcomes.append(_outcomes(claimed, cost_rows(matched, "request_id")), key)
     return outcomes.read().drop("batch")
 
 
@@ -96,3 +100,20 @@ def serve_pricing_requests(spark: SparkSession, data_dir: str, lake: Lake | None
     """Serve the folder's pricing requests, and report each one's outcome."""
     requests = Inputs(spark, data_dir).table("pricing_requests")
     return serve_requests(requests, MeterData.load(spark, data_dir), lake or Lake.scratch(spark))
+
+
+def requests_to_reports(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Serve the pricing requests, publish the final table, and report each hub's daily cost per device.
+
+    The counts and cents come from the final table and the dollars from staging, so the two can be
+    reconciled. Every stage is recorded in the lake, and a run that was stopped resumes.
+    """
+    lake = lake or Lake.scratch(spark)
+    serve_pricing_requests(spark, data_dir, lake)
+    staging, final = lake.table(STAGED_COSTS), lake.table(FINAL_COSTS)
+    staging.register()
+    publish(staging, final)
+    published = final.read().groupBy("loc_id", local_day(), "device")
+    published = published.agg(F.count("*").alias("row_count"), sum_cents(F.col("cost")).alias("cost_cents"))
+    report = daily_device_costs(staging.read()).drop("text_position")
+    return published.join(report, ["loc_id", "local_day", "device"], "left")

@@ -8,7 +8,9 @@ the difference.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from datetime import date
 
@@ -117,13 +119,28 @@ def price_range(data: MeterData, date_from: date, date_to: date) -> DataFrame:
     return cost_rows(match_range(data, date_from, date_to))
 
 
-def price_range_by_hub(data: MeterData, date_from: date, date_to: date) -> DataFrame:
-    """The rows of `price_range`, grouped by hub and in true time order, ready to be written.
+def costs_by_hub(matched: DataFrame) -> DataFrame:
+    """The `cost_rows`, grouped by hub and in true time order, ready to be written.
 
     The shuffle comes before readings fan out into devices, and it splits a hub that is too large.
     """
-    matched = match_range(data, date_from, date_to).hint("rebalance", "loc_id")
-    return cost_rows(matched, "epoch").sortWithinPartitions("loc_id", "epoch", "device").drop("epoch")
+    rows = cost_rows(matched.hint("rebalance", "loc_id"), "epoch")
+    return rows.sortWithinPartitions("loc_id", "epoch", "device").drop("epoch")
+
+
+def price_range_by_hub(data: MeterData, date_from: date, date_to: date) -> DataFrame:
+    """The rows of `price_range`, as `costs_by_hub` arranges them."""
+    return costs_by_hub(match_range(data, date_from, date_to))
+
+
+def fanning_out(spark: SparkSession) -> AbstractContextManager:
+    """A context in which to write `costs_by_hub`."""
+    return session_settings(spark, _FAN_OUT_TASKS)
+
+
+def run_name(date_from: date, date_to: date, loc_id: str | None) -> str:
+    """A run's arguments as a name that is safe in a path."""
+    return f"{date_from}_{date_to}_{'all' if loc_id is None else hashlib.sha256(loc_id.encode()).hexdigest()}"
 
 
 def stage_costs(
@@ -131,17 +148,25 @@ def stage_costs(
 ) -> ParquetTable:
     """Price a range for one hub or all, and append the rows to the lake's staging table.
 
-    Running again appends the same rows again, unless the run has a `key` that was used before. The
-    sensors it has to skip are logged and appended to the table `skipped_sensors`.
+    The sensors it has to skip are logged and appended to the table `skipped_sensors`. After an error
+    neither table has changed, and a run that was killed is finished by the next with its arguments.
+    Once a run has finished, another appends the same rows again, unless both have the same `key`.
     """
-    data = data.for_hub(loc_id)
+    data, staging, name = data.for_hub(loc_id), lake.table(STAGED_COSTS), run_name(date_from, date_to, loc_id)
+    finished = staging.folder / "_runs" / name
+    number = len(finished.entries())
+    run_key = key or f"{name}-{number}"
     skipped = skipped_sensors(data.mappings).withColumns({"date_from": F.lit(date_from), "date_to": F.lit(date_to)})
     skipped = materialize(skipped)
-    if lake.table(SKIPPED).append(skipped, key) and (count := skipped.count()):
-        log.warning("%d sensors are mapped more than once and are not priced; see %s", count, SKIPPED.name)
-    staging = lake.table(STAGED_COSTS)
-    with session_settings(data.readings.sparkSession, _FAN_OUT_TASKS):
-        staging.append(price_range_by_hub(data, date_from, date_to), key, rebalance=False)
+    with (
+        lake.table(SKIPPED).appending(skipped, run_key) as is_new,
+        fanning_out(lake.spark),
+        staging.appending(price_range_by_hub(data, date_from, date_to), run_key, rebalance=False),
+    ):
+        if is_new and (count := skipped.count()):
+            log.warning("%d sensors are mapped more than once and are not priced; see %s", count, SKIPPED.name)
+        if key is None:
+            (finished / str(number)).write_text("")
     return staging
 
 
