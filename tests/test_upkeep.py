@@ -6,16 +6,27 @@ from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, HUB, MORNING, data_files, frame, location, meter_data, reading, rows, tariffs
 from tests.compare import assert_same_rows
+from wattledger.operators.timeseries import near_instants
 from wattledger.plans.billing.summaries import DASHBOARD, EXTRACTS, refresh_extracts
 from wattledger.plans.pricing.monthly import PRICED_VALUES, price_by_month
 from wattledger.plans.quality.readings import CLEAN_READINGS, REJECTED_READINGS, split_readings
 from wattledger.plans.upkeep.corrections import backfill, reprice, store_prices
 from wattledger.plans.upkeep.layout import compact_readings
-from wattledger.plans.upkeep.merges import CURRENT_LOCATIONS, merge_newer, winning_locations
+from wattledger.plans.upkeep.merges import (
+    CURRENT_LOCATIONS,
+    CURRENT_READINGS,
+    merge_newer,
+    merge_readings,
+    winning_locations,
+    winning_readings,
+)
+from wattledger.plans.upkeep.retention import ARCHIVE, READINGS, erase_hubs, expire_readings, history
 from wattledger.schemas import TableSpec
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources.inputs import INPUT_SCHEMAS, MeterData
@@ -38,6 +49,76 @@ def test_a_hub_that_changes_state_is_stored_once_and_other_states_are_not_rewrit
     assert merge_newer(table, incoming, ["hash"]).isEmpty() and table.version == 1
 
 
+def test_a_delivery_is_compared_only_with_stored_readings_near_its_instants(spark, folder):
+    def readings(*found: dict):
+        return winning_readings(frame(spark, "hub_readings", found))
+
+    table = VersionedTable(CURRENT_READINGS, folder)
+    table.replace(
+        readings(*(reading(MORNING + day * A_DAY) for day in range(9)), reading(MORNING + 1, dt=date(2020, 1, 1)))
+    )
+    incoming = readings(reading(MORNING + 1, landed_at=2 * MORNING), reading(7), reading(MORNING * 1000))
+    compared = table.read().where(near_instants(incoming))
+    assert rows(compared, "ts") == [(MORNING + 1,)]
+    assert "PushedFilters: [Or(" in compared._jdf.queryExecution().executedPlan().toString()
+    assert rows(merge_readings(table, incoming), "action") == [("inserted",), ("inserted",), ("updated",)]
+    assert table.read().count() == 12
+
+
+def test_repricing_reads_only_the_months_with_a_changed_tariff(spark, folder):
+    rates = tariffs() + tariffs(month=11)
+    table = VersionedTable(PRICED_VALUES, folder)
+    store_prices(table, meter_data(spark, [reading(MORNING, 1.0), reading(MORNING - 30 * A_DAY, 1.0)], rates=rates))
+    november, _ = data_files(folder)
+    november.write_text("unreadable on purpose")
+    corrected = frame(spark, "electricity_rates", rates + tariffs(12.0, landed_at=2))
+    assert rows(reprice(table, corrected), "month", "adjustment_cents") == [("2019-12", Decimal(2))]
+    for path in data_files(folder):
+        path.write_text("unreadable on purpose")
+    assert reprice(table, corrected).isEmpty()
+
+
+def test_expiry_keeps_the_history_and_can_be_stopped_halfway(spark, lake, monkeypatch):
+    readings, archive = (VersionedTable(spec, lake.root / spec.name, lake.database) for spec in (READINGS, ARCHIVE))
+    found = [reading(MORNING - A_DAY, 1.0), reading(MORNING - A_DAY + 1, 2.0), reading(MORNING, 4.0)]
+    readings.replace(frame(spark, "hub_readings", [*found, found[0]]))
+    totals = [(HUB, DAY - timedelta(days=1), "s_01", 2, 3.0, 2.0), (HUB, DAY, "s_01", 1, 4.0, 4.0)]
+    replace_rows = VersionedTable.replace
+
+    def stop_before_removing(table, *arguments):
+        if table is readings:
+            raise KeyboardInterrupt
+        replace_rows(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(VersionedTable, "replace", stop_before_removing)
+        expire_readings(readings, archive, DAY)
+    assert rows(history(readings, archive).drop("archived")) == totals
+    for _ in range(2):
+        expire_readings(readings, archive, DAY)
+        assert rows(history(readings, archive)) == [(*totals[0], True), (*totals[1], False)]
+    assert rows(spark.sql(f"SHOW PARTITIONS {readings.name}")) == [("dt=2019-12-21",)]
+    assert [path.parent.name for path in data_files(readings.folder)] == ["dt=2019-12-21"]
+    assert spark.table(archive.name).count() == 1
+
+
+def test_erasure_leaves_no_row_of_a_hub_in_any_file(spark, lake):
+    table = VersionedTable(READINGS, lake.root / READINGS.name, lake.database)
+    found = [
+        reading(loc_id=hub) for hub in ("gone", " GONE ", "stays", "", None)
+    ] + [reading(MORNING + A_DAY, loc_id="gone")]
+    table.replace(frame(spark, "hub_readings", found))
+    hubs = spark.createDataFrame([("Gone",), (None,), ("",)], "hub string")
+    report = rows(erase_hubs({"loc_id": [table]}, hubs))
+    assert report == [("readings", "dt=2019-12-21", 2, 1, 3, 1), ("readings", "dt=2019-12-22", 1, 1, 0, 0)]
+    assert {
+        hub for path in data_files(table.folder) for hub in pq.read_table(path)["loc_id"].to_pylist()
+    } == {"stays", "", None}
+    assert rows(erase_hubs({"loc_id": [table]}, hubs)) == [
+        ("readings", "dt=2019-12-21", 0, 0, 3, 1)
+    ] and table.version == 1
+
+
 def test_a_backfill_replaces_only_its_days_and_can_empty_one(spark, folder):
     first = [reading(MORNING + day * A_DAY, 1.0) for day in (-1, 0, 1, 2)]
     late = [reading(MORNING + day * A_DAY + 60, 2.0, dt=date(2020, 1, 5)) for day in (-1, 0, 2)]

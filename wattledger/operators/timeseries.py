@@ -6,12 +6,15 @@ however many the hub sent, so windows run over days and never over a hub's whole
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import DAY, period_of
+from wattledger.functions.clock import DAY, END_OF_PLAUSIBLE, FIRST_PLAUSIBLE, period_of
 from wattledger.functions.sensors import counted_values, sensor_name
 
 
@@ -103,3 +106,19 @@ def merge_spans(spans: DataFrame, max_gap: int, sums: Sequence[str] = ()) -> Dat
         .agg(*totals)
         .drop("_span")
     )
+
+
+def near_instants(rows: DataFrame, max_ranges: int = 32) -> Column:
+    """A filter on `ts` that every instant of `rows` passes, made of a few ranges that Parquet can skip by.
+
+    One range from least to greatest would cover everything as soon as one clock is wrong. So the
+    instants are summarised per day, the implausible ones per side, and only the widest gaps are kept.
+    """
+    ts = F.col("ts")
+    clamped = F.least(F.greatest(ts, F.lit(FIRST_PLAUSIBLE - 1)), F.lit(END_OF_PLAUSIBLE))
+    days = rows.where(ts.isNotNull()).groupBy(period_of(clamped, DAY)).agg(F.min(ts), F.max(ts))
+    spans = sorted((first, last) for _, first, last in days.collect())
+    widest = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])[: max_ranges - 1]
+    cuts = [0, *sorted(widest), len(spans)] if spans else []
+    ranges = (ts.between(spans[first][0], spans[stop - 1][1]) for first, stop in pairwise(cuts))
+    return reduce(operator.or_, ranges, F.lit(False))

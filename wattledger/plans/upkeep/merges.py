@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators.keyed import latest, lookup
+from wattledger.operators.timeseries import near_instants
 from wattledger.plans.curated import READING_KEY, flat_readings
 from wattledger.schemas import (
     DATE,
@@ -28,7 +29,10 @@ from wattledger.sources.inputs import Inputs
 from wattledger.sources.raw import parse_csv_lines, parse_json_lines
 
 CURRENT_READINGS = TableSpec(
-    "current_readings", columns(*columns(loc_id=TEXT, ts=LONG), *SENSOR_VALUES, dt=DATE, landed_at=LONG), ("dt",)
+    "current_readings",
+    columns(*columns(loc_id=TEXT, ts=LONG), *SENSOR_VALUES, dt=DATE, landed_at=LONG),
+    ("dt",),
+    sorted_by=("ts",),
 )
 CURRENT_LOCATIONS = TableSpec(
     "current_locations",
@@ -62,15 +66,19 @@ def count_copies(readings: DataFrame) -> DataFrame:
     return winners.select(*CURRENT_READINGS.schema.names, "copies", "versions")
 
 
-def merge_newer(table: VersionedTable, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_newer(
+    table: VersionedTable, incoming: DataFrame, keys: Sequence[str], may_match: Column | str = "true"
+) -> DataFrame:
     """Merge rows with unique keys into a table, and return the `action` taken for each changed key.
 
     A row is 'inserted' if its key is new, and 'updated' if it landed later than the stored one, which
     may be in another partition. Only partitions that gain or lose a row are rewritten. Merging the
-    same rows again, also after a stop, changes nothing more.
+    same rows again, also after a stop, changes nothing more. Only stored rows that pass `may_match` are
+    compared, so it must let through every key that `incoming` has.
     """
     (partition,) = table.spec.partition_by
-    stored = table.read().select(*keys, F.col("landed_at").alias("_landed"), F.col(partition).alias("_was_in"))
+    stored = table.read().where(may_match)
+    stored = stored.select(*keys, F.col("landed_at").alias("_landed"), F.col(partition).alias("_was_in"))
     is_new = F.col("_landed").isNull()
     changes = materialize(
         incoming.join(stored, list(keys), "left")
@@ -85,13 +93,21 @@ def merge_newer(table: VersionedTable, incoming: DataFrame, keys: Sequence[str])
     return changes.select(*keys, "action")
 
 
-def _merge_into_lake(
-    lake: Lake, spec: TableSpec, history: DataFrame, incoming: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    table = VersionedTable(spec, lake.root / spec.name)
+def merge_readings(table: VersionedTable, incoming: DataFrame) -> DataFrame:
+    """`merge_newer` for readings. Stored ones are looked up by instant, since any may be filed under another day."""
+    incoming = materialize(incoming)
+    return merge_newer(table, incoming, READING_KEY, near_instants(incoming))
+
+
+def _stored(lake: Lake, spec: TableSpec, history: DataFrame) -> VersionedTable:
+    table = VersionedTable(spec, lake.root / spec.name, lake.database)
     table.replace(history, version=0)
-    actions = merge_newer(table, incoming, keys)
-    return lookup(table.read(), actions, keys, "left").fillna({"action": "kept"}).select(*spec.schema.names, "action")
+    return table
+
+
+def _with_actions(table: VersionedTable, actions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    merged = lookup(table.read(), actions, keys, "left").fillna({"action": "kept"})
+    return merged.select(*table.spec.schema.names, "action")
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,13 +119,13 @@ def upsert_readings(spark: SparkSession, data_dir: str, lake: Lake | None = None
     """Merge the raw usage lines into the stored readings, which start out as the loaded ones."""
     inputs = Inputs(spark, data_dir)
     incoming = parse_json_lines(inputs.table("usage_lines"), RAW_USAGE.file_schema).where("readable")
-    history, incoming = winning_readings(inputs.readings), winning_readings(incoming)
-    return _merge_into_lake(lake or Lake.scratch(spark), CURRENT_READINGS, history, incoming, READING_KEY)
+    table = _stored(lake or Lake.scratch(spark), CURRENT_READINGS, winning_readings(inputs.readings))
+    return _with_actions(table, merge_readings(table, winning_readings(incoming)), READING_KEY)
 
 
 def upsert_locations(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge the raw location lines into the stored homes, which start out as the loaded ones."""
     inputs = Inputs(spark, data_dir)
     incoming = parse_csv_lines(inputs.table("location_lines"), RAW_LOCATIONS.file_schema)
-    history, incoming = winning_locations(inputs.locations), winning_locations(incoming)
-    return _merge_into_lake(lake or Lake.scratch(spark), CURRENT_LOCATIONS, history, incoming, ["hash"])
+    table = _stored(lake or Lake.scratch(spark), CURRENT_LOCATIONS, winning_locations(inputs.locations))
+    return _with_actions(table, merge_newer(table, winning_locations(incoming), ["hash"]), ["hash"])
