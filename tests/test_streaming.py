@@ -12,14 +12,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import HUB, MORNING, arrow_table, frame, reading, rows, write_files
+from tests.builders import HUB, MORNING, arrow_table, data_files, frame, mapping, reading, rows, write_files
 from tests.compare import assert_same_rows, run_sql
 from wattledger.crosscheck import statement
 from wattledger.schemas import RAW_USAGE
 from wattledger.session import session_settings
 from wattledger.sources.inputs import Inputs
 from wattledger.sources.raw import read_lines
-from wattledger.streaming.arrivals import BudgetAlerts, LateReadings, StaleRequests
+from wattledger.streaming.arrivals import BudgetAlerts, LateReadings, StaleRequests, stream_budget_alerts
 from wattledger.streaming.job import StreamJob
 from wattledger.streaming.loading import CurrentMappings, DistinctReadings, UsageIngest
 from wattledger.streaming.totals import HourlyEnergy, HubSessions, LivePricing, SlidingLoad
@@ -113,6 +113,45 @@ def test_an_alert_waits_for_the_rest_of_its_delivery_and_then_never_changes(fold
     assert rows(job.result()) == [alert]
 
 
+def test_a_delivery_that_two_runs_share_gives_one_alert_with_all_of_it(spark, lake, tmp_path):
+    for number, kwh in enumerate((31.0, 5.0)):
+        deliver(tmp_path, "hub_readings", arrow_table("hub_readings", [reading(MORNING, kwh, landed_at=5)]), number)
+        assert rows(stream_budget_alerts(spark, str(tmp_path), lake)) == []
+    assert rows(stream_budget_alerts(spark, str(tmp_path), lake, finished=True)) == [(HUB, date(2019, 12, 21), 5, 36.0)]
+
+
+@pytest.mark.parametrize("make", [BudgetAlerts, LateReadings])
+def test_a_batch_that_goes_back_in_time_is_refused(folder, make):
+    job = make(folder)
+    feed(job, 0, reading(landed_at=MORNING + 9))
+    feed(job, 1)
+    with pytest.raises(ValueError, match="landed at"):
+        feed(job, 2, reading(landed_at=MORNING + 8), reading(landed_at=MORNING + 10))
+
+
+@pytest.mark.parametrize("make", [BudgetAlerts, HubSessions, CurrentMappings])
+def test_a_small_batch_neither_reads_nor_rewrites_old_state(spark, folder, make):
+    def batch(day: int):
+        if make is CurrentMappings:
+            return frame(spark, "sensor_mappings", [mapping(last_modified=day)])
+        return frame(spark, "hub_readings", [reading(MORNING + day * 86_400, 1.0)])
+
+    job = make(folder)
+    job.commit(batch(0), 0)
+    old = [path for path in data_files(folder) if "version=0" in path.parts]
+    for path in old:
+        path.write_text("unreadable on purpose")
+    job.commit(batch(1), 1)
+    assert old and all(path.read_text() == "unreadable on purpose" for path in old)
+
+
+def test_a_reading_is_passed_on_once_whenever_its_copies_come(folder):
+    job = DistinctReadings(folder)
+    for number, values in enumerate([(1.0, 1.0), (1.0, None), (None, 2.0)]):
+        job.commit(job.transform(frame(job.spark, "hub_readings", [reading(MORNING, kwh) for kwh in values])), number)
+    assert rows(job.result(), "s_01") == [(1.0,), (2.0,), (None,)]
+
+
 def test_readings_of_one_delivery_are_not_late_against_each_other(folder):
     job, landed = LateReadings(folder), MORNING + 100_000
     feed(job, 0, reading(MORNING, landed_at=landed - 1), reading(MORNING + 50_000, landed_at=landed))

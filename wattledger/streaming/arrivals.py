@@ -6,6 +6,10 @@ reduce each batch to one row per delivery with ordinary aggregations, and keep t
 
 from __future__ import annotations
 
+import json
+from abc import ABC
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,20 +20,19 @@ from wattledger.operators.ordered import running_totals
 from wattledger.plans.curated import delivered_in_time, timed_readings
 from wattledger.plans.pricing.requests import with_typed_dates
 from wattledger.schemas import DATE, DOUBLE, INT, LONG, TEXT, TableSpec, columns
-from wattledger.session import computed_once
+from wattledger.session import computed_once, materialize, scratch_folder
 from wattledger.sinks.tables import Lake
 from wattledger.sinks.versioned import bucket_of
 from wattledger.sources.inputs import Inputs
 from wattledger.storage import SharedPath
-from wattledger.streaming.job import BUCKETS, MAX_BATCH_BYTES, StreamJob, job_folder
+from wattledger.streaming.job import MAX_BATCH_BYTES, StreamJob, job_folder
 
 ALERTS = TableSpec("alerts", columns(loc_id=TEXT, utc_day=DATE, alert_at=LONG, kwh_at_alert=DOUBLE))
-_DAY_TOTALS = TableSpec(
-    "day_totals", columns(*ALERTS.schema, landed_at=LONG, kwh=DOUBLE, month=DATE), partition_by=("month",)
-)
+_DAY_TOTALS = TableSpec("day_totals", columns(*ALERTS.schema, landed_at=LONG, kwh=DOUBLE), ("utc_day",))
 
 _LATENESS = columns(loc_id=TEXT, readings=LONG, late_readings=LONG, max_behind=LONG, newest_ts=LONG)
-_HUB_MARKS = TableSpec("hub_marks", columns(*_LATENESS, landed_at=LONG, mark=LONG, bucket=INT), ("bucket",))
+_HUB_MARKS = TableSpec("hub_marks", columns(*_LATENESS, landed_at=LONG, mark=LONG, bucket=INT), sorted_by=("bucket",))
+_HUB_BUCKETS = 4_096
 
 _REQUESTS = TableSpec(
     "requests", columns(request_id=LONG, loc_id=TEXT, date_from=DATE, date_to=DATE, requested_at=LONG, batch=LONG)
@@ -40,11 +43,33 @@ _MATCHES = TableSpec(
 )
 
 
-class BudgetAlerts(StreamJob):
+class InArrivalOrder(StreamJob, ABC):
+    """A job whose batches must come in `landed_at` order, though they may cut a delivery in two.
+
+    Spark takes files in the order in which they were modified, which need not be that order. Each
+    batch therefore leaves a note of how far it came, and one that goes back in time is refused.
+    """
+
+    def note_of(self, number: int) -> dict:
+        return json.loads((self.folder / "notes" / str(number) / "note").read_text()) if number >= 0 else {}
+
+    def leave_note(self, number: int, **note: object) -> None:
+        (self.folder / "notes" / str(number)).publish(lambda attempt: (attempt / "note").write_text(json.dumps(note)))
+
+    def newest_arrival(self, rows: DataFrame, number: int) -> int | None:
+        """The greatest `landed_at` up to this batch. Raises `ValueError` if the batch is out of order."""
+        reached = self.note_of(number - 1).get("newest")
+        first, last = rows.agg(F.min("landed_at"), F.max("landed_at")).first()
+        if first is not None and reached is not None and first < reached:
+            raise ValueError(f"batch {number} has rows that landed at {first}, after rows that landed at {reached}")
+        return reached if last is None else last
+
+
+class BudgetAlerts(InArrivalOrder):
     """Appends one alert per hub and UTC day, at the delivery with which the day's energy reaches a budget.
 
-    Batches must come in `landed_at` order, but may cut a delivery in two. An alert is therefore held
-    until a later delivery shows that its own is complete, or until `flush` is called.
+    An alert is held until a later delivery shows that its own is complete, or until `flush` is called.
+    A batch reads only the days that it has readings for and those on which an alert is being held.
     """
 
     def __init__(self, folder: SharedPath, budget_kwh: float = 30.0):
@@ -54,25 +79,25 @@ class BudgetAlerts(StreamJob):
         self.alerts = self.table(ALERTS)
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        day = day_of(F.col("ts"))
-        deliveries = timed_readings(batch).groupBy(
-            "loc_id", day.alias("utc_day"), F.trunc(day, "month").alias("month"), "landed_at"
-        )
+        newest = self.newest_arrival(batch, number)
+        deliveries = timed_readings(batch).groupBy("loc_id", day_of(F.col("ts")).alias("utc_day"), "landed_at")
         self.totals.update(deliveries.agg(F.sum(counted_kwh()).alias("kwh")), self._advance, number)
-        totals = self.totals.read()
-        newest = totals.agg(F.max("landed_at")).scalar()
-        self._release(totals.where(F.col("alert_at") < newest), self.key(number))
+        days = [*self.totals.written_in(number), *self.note_of(number - 1).get("held_days", [])]
+        self._release(days, F.col("alert_at") < newest, self.key(number))
+        held = self.totals.partitions_of(self.totals.read(days).where(F.col("alert_at") == newest))
+        self.leave_note(number, newest=newest, held_days=list(map(str, held)))
 
     def flush(self) -> None:
         """Declare the last delivery complete, and append the alerts that were waiting for that."""
-        self._release(self.totals.read().where(F.col("alert_at").isNotNull()), f"flush-{self.totals.version}")
+        last = self.totals.version
+        self._release(self.note_of(last).get("held_days", []), F.col("alert_at").isNotNull(), f"flush-{last}")
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
     def _advance(self, stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         """A stored total stands in for all of its day's earlier deliveries, as if it came with the last."""
-        keys, landed_at = ["month", "loc_id", "utc_day"], F.col("landed_at")
+        keys, landed_at = ["loc_id", "utc_day"], F.col("landed_at")
         settled = F.when(F.col("alert_at") < landed_at, F.struct("alert_at", "kwh_at_alert"))
         steps = (
             stored.unionByName(deliveries, allowMissingColumns=True)
@@ -93,31 +118,39 @@ class BudgetAlerts(StreamJob):
         )
         return days.select("*", "alert.*")
 
-    def _release(self, due: DataFrame, key: str) -> None:
-        self.alerts.append(due.join(self.alerts.read(), ["loc_id", "utc_day"], "left_anti"), key)
+    def _release(self, days: list[str], is_due: Column, key: str) -> None:
+        given = self.alerts.read().where(F.col("utc_day").isin([date.fromisoformat(day) for day in days]))
+        self.alerts.append(self.totals.read(days).where(is_due).join(given, ["loc_id", "utc_day"], "left_anti"), key)
 
 
-class LateReadings(StreamJob):
+class LateReadings(InArrivalOrder):
     """Counts, per hub, the readings that are far older than the newest one of an earlier delivery.
 
-    Batches must come in `landed_at` order. The state remembers a hub's newest instant both with and
-    without its last delivery, so that a batch may end in the middle of one.
+    The state remembers a hub's newest instant both with and without its last delivery, so that a batch
+    may end in the middle of one. A batch reads the buckets of its own hubs, and appends a row for each hub.
     """
 
-    def __init__(self, folder: SharedPath, tolerance: int = 6 * HOUR, buckets: int = BUCKETS):
+    def __init__(self, folder: SharedPath, tolerance: int = 6 * HOUR):
         super().__init__(folder)
-        self.tolerance, self.buckets = tolerance, buckets
-        self.hubs = self.versioned(_HUB_MARKS)
+        self.tolerance = tolerance
+        self.hubs = self.change_log(_HUB_MARKS, _per_hub)
 
     def commit(self, batch: DataFrame, number: int) -> None:
+        newest, scratch = self.newest_arrival(batch, number), scratch_folder(self.spark, "batch")
         readings = timed_readings(delivered_in_time(batch))
-        readings = readings.select("loc_id", "ts", "landed_at", bucket_of("loc_id", self.buckets).alias("bucket"))
-        self.hubs.update(readings, self._advance, number)
+        readings = readings.select("loc_id", "ts", "landed_at", bucket_of("loc_id", _HUB_BUCKETS).alias("bucket"))
+        try:
+            readings = materialize(readings, scratch)
+            buckets = [row.bucket for row in readings.select("bucket").distinct().collect()]
+            self.hubs.add(self._judge(self.hubs.read(F.col("bucket").isin(buckets)), readings), number)
+        finally:
+            scratch.remove()
+        self.leave_note(number, newest=newest)
 
     def result(self) -> DataFrame:
         return self.hubs.read().select(*_LATENESS.names)
 
-    def _advance(self, stored: DataFrame, readings: DataFrame) -> DataFrame:
+    def _judge(self, stored: DataFrame, readings: DataFrame) -> DataFrame:
         landed_at, ts = F.col("landed_at"), F.col("ts")
         known = readings.select("loc_id", "landed_at", "ts")
         known = known.union(stored.select("loc_id", landed_at, "newest_ts"))
@@ -129,17 +162,16 @@ class LateReadings(StreamJob):
 
         behind = F.when(F.col("mark") - ts > self.tolerance, F.col("mark") - ts)
         is_late = behind.isNotNull().cast("int")
-        marked = lookup(readings, marks.drop("ts"), ["loc_id", "landed_at"]).withColumns(
+        return lookup(readings, marks.drop("ts"), ["loc_id", "landed_at"]).withColumns(
             {"readings": F.lit(1), "late_readings": is_late, "max_behind": behind, "newest_ts": ts}
         )
-        return (
-            stored.unionByName(marked.drop("ts"))
-            .groupBy("bucket", "loc_id")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("readings", "late_readings")),
-                *(F.max(name).alias(name) for name in ("max_behind", "newest_ts", "landed_at", "mark")),
-            )
-        )
+
+
+def _per_hub(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("bucket", "loc_id").agg(
+        *(F.sum(name).alias(name) for name in ("readings", "late_readings")),
+        *(F.max(name).alias(name) for name in ("max_behind", "newest_ts", "landed_at", "mark")),
+    )
 
 
 class StaleRequests(StreamJob):
@@ -205,11 +237,18 @@ def _per_request(matches: DataFrame) -> DataFrame:
     )
 
 
-def stream_budget_alerts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Alert once per hub and day when the energy received for that day reaches a budget."""
+def stream_budget_alerts(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, finished: bool = False
+) -> DataFrame:
+    """Alert once per hub and day when the energy received for that day reaches a budget.
+
+    A run in a lake can be resumed, and more of its last delivery may still come. So it holds that
+    delivery's alerts until the next, unless the caller says that the input is `finished`.
+    """
     job = BudgetAlerts(job_folder(spark, lake, "budget_alerts"))
     job.catch_up(Inputs(spark, data_dir).stream("hub_readings"))
-    job.flush()
+    if finished or lake is None:
+        job.flush()
     return job.result()
 
 

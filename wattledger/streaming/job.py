@@ -7,7 +7,7 @@ grows with the data, and lives on disk: in RocksDB, or in the job's own tables.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.operators.keyed import latest
 from wattledger.schemas import LONG, TableSpec, columns
 from wattledger.session import scratch_folder, session_settings
+from wattledger.sinks.changelog import ChangeLog
 from wattledger.sinks.tables import Lake, ParquetTable
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.storage import SharedPath
@@ -23,9 +24,6 @@ from wattledger.storage import SharedPath
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 MAX_BATCH_BYTES = 64 << 30
 
-# Tables kept per hub are split this many ways, and a batch rewrites only the buckets it touches.
-BUCKETS = 16
-
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -78,6 +76,9 @@ class StreamJob(ABC):
     def versioned(self, spec: TableSpec) -> VersionedTable:
         return VersionedTable(spec, self.folder / spec.name)
 
+    def change_log(self, spec: TableSpec, fold: Callable[[DataFrame], DataFrame]) -> ChangeLog:
+        return ChangeLog(spec, self.folder / spec.name, fold)
+
     @staticmethod
     def key(number: int) -> str:
         """The key under which a batch is appended once."""

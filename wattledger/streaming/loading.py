@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators.keyed import latest
+from wattledger.operators.timeseries import near_instants
 from wattledger.plans.curated import flat_readings
 from wattledger.plans.ingest.conversion import quarantine_of
-from wattledger.schemas import DATE, INT, LONG, MAPPINGS, SENSOR_VALUES, TEXT, USAGE_TABLE, TableSpec, columns
+from wattledger.schemas import DATE, LONG, MAPPINGS, SENSOR_VALUES, TEXT, USAGE_TABLE, TableSpec, columns
 from wattledger.session import computed_once
 from wattledger.sinks.tables import Lake
-from wattledger.sinks.versioned import bucket_of
 from wattledger.sources.inputs import Inputs
 from wattledger.sources.raw import parse_json_lines
 from wattledger.storage import SharedPath
-from wattledger.streaming.job import BUCKETS, MAX_BATCH_BYTES, StreamJob, append_stateful, job_folder
+from wattledger.streaming.job import MAX_BATCH_BYTES, StreamJob, job_folder
 
-DISTINCT_READINGS = TableSpec("distinct_readings", columns(*columns(loc_id=TEXT, ts=LONG), *SENSOR_VALUES))
-CURRENT_MAPPINGS = TableSpec("current_mappings", columns(*MAPPINGS, bucket=INT), ("bucket",))
+DISTINCT_READINGS = TableSpec(
+    "distinct_readings", columns(*columns(loc_id=TEXT, ts=LONG), *SENSOR_VALUES), sorted_by=("ts",)
+)
+CURRENT_MAPPINGS = TableSpec("current_mappings", MAPPINGS)
 _DAYS_SEEN = TableSpec("days_seen", columns(dt=DATE))
 
 
@@ -56,27 +58,21 @@ class UsageIngest(StreamJob):
 class DistinctReadings(StreamJob):
     """Appends each distinct reading once, however late a repeat comes. A correction is a new reading.
 
-    `dropDuplicates` would send every copy of a reading to one task. An aggregation collapses copies
-    before the shuffle; a reading is new if all its sightings carry the time of the present batch.
+    The output is its own state: a batch's copies collapse before any shuffle, and what is left is
+    looked up among the stored readings of the same days.
     """
 
-    output_mode = "update"
-
     def __init__(self, folder: SharedPath):
         super().__init__(folder)
         self.readings = self.table(DISTINCT_READINGS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            flat_readings(stream)
-            .where(F.col("loc_id").isNotNull() & F.col("ts").isNotNull())
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*DISTINCT_READINGS.schema.names)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
+        keyed = flat_readings(stream).where(F.col("loc_id").isNotNull() & F.col("ts").isNotNull())
+        return keyed.select(*DISTINCT_READINGS.schema.names)
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        append_stateful(self.readings, batch.where("is_new"), self.key(number))
+        stored = self.readings.read().where(near_instants(batch))
+        self.readings.append(batch.distinct().subtract(stored), self.key(number))
 
     def result(self) -> DataFrame:
         return self.readings.read()
@@ -85,24 +81,19 @@ class DistinctReadings(StreamJob):
 class CurrentMappings(StreamJob):
     """Keeps each sensor's newest mapping in a table, in whatever order the versions arrive."""
 
-    def __init__(self, folder: SharedPath, buckets: int = BUCKETS):
+    def __init__(self, folder: SharedPath):
         super().__init__(folder)
-        self.buckets = buckets
-        self.mappings = self.versioned(CURRENT_MAPPINGS)
+        order = ["last_modified", "description", "location", "watts", "state"]
+        self.mappings = self.change_log(CURRENT_MAPPINGS, lambda rows: latest(rows, ["loc_id", "id"], order))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        keyed = stream.where(F.col("loc_id").isNotNull() & F.col("id").isNotNull())
-        return keyed.withColumn("bucket", bucket_of("loc_id", self.buckets))
+        return stream.where(F.col("loc_id").isNotNull() & F.col("id").isNotNull())
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        def newest(rows: DataFrame) -> DataFrame:
-            order = ["last_modified", "description", "location", "watts", "state"]
-            return latest(rows, ["bucket", "loc_id", "id"], order)
-
-        self.mappings.update(newest(batch), lambda stored, new: newest(stored.unionByName(new)), number)
+        self.mappings.add(batch, number)
 
     def result(self) -> DataFrame:
-        return self.mappings.read().drop("bucket")
+        return self.mappings.read()
 
 
 def stream_usage_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

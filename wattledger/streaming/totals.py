@@ -12,22 +12,19 @@ from wattledger.operators.keyed import fits_broadcast, salted_lookup
 from wattledger.operators.timeseries import merge_spans
 from wattledger.plans.curated import homes, latest_tariffs, timed_readings
 from wattledger.plans.pricing.monthly import PRICED_VALUES, hub_profiles, match_tariffs, price_values
-from wattledger.schemas import DATE, DOUBLE, INT, LONG, TEXT, TableSpec, columns
+from wattledger.schemas import DATE, DOUBLE, LONG, TEXT, TableSpec, columns
 from wattledger.session import materialize
 from wattledger.sinks.tables import Lake
-from wattledger.sinks.versioned import bucket_of
 from wattledger.sources.inputs import Inputs
 from wattledger.storage import SharedPath
-from wattledger.streaming.job import BUCKETS, MAX_BATCH_BYTES, RunningAggregate, StreamJob, job_folder
+from wattledger.streaming.job import MAX_BATCH_BYTES, RunningAggregate, StreamJob, job_folder
 
 DAILY_COSTS = TableSpec(
     "daily_costs", columns(loc_id=TEXT, local_day=DATE, value_count=LONG, kwh=DOUBLE, cost_cents=CENTS), ("local_day",)
 )
 HOURLY_ENERGY = TableSpec("hourly_energy", columns(state=TEXT, hour_start=LONG, readings=LONG, kwh=DOUBLE))
 HIGH_LOAD = TableSpec("high_load", columns(loc_id=TEXT, window_start=LONG, readings=LONG, kwh=DOUBLE))
-SESSIONS = TableSpec(
-    "sessions", columns(loc_id=TEXT, start_ts=LONG, end_ts=LONG, readings=LONG, kwh=DOUBLE, bucket=INT), ("bucket",)
-)
+SESSIONS = TableSpec("sessions", columns(loc_id=TEXT, start_ts=LONG, end_ts=LONG, readings=LONG, kwh=DOUBLE))
 
 _SALTS = 16
 
@@ -82,7 +79,8 @@ class HourlyEnergy(RunningAggregate):
         if fits_broadcast(self.states):
             located = _energy(stream).join(F.broadcast(self.states), "loc_id", "left")
         else:
-            located = salted_lookup(_energy(stream), self.states, ["loc_id"], "left", F.col("ts"), _SALTS)
+            # Resends of one instant are alike in every column, so only a draw by lot can spread them.
+            located = salted_lookup(_energy(stream), self.states, ["loc_id"], "left", F.rand(0), _SALTS)
         return located.groupBy("state", hour_start(F.col("ts")).alias("hour_start")).agg(*_energy_totals())
 
 
@@ -110,24 +108,19 @@ class HubSessions(StreamJob):
     """Each hub's periods of unbroken reporting. A late reading can join two of them into one.
 
     Spark's session windows only emit a session once a watermark has closed it, and would then drop
-    late readings. Here each batch is reduced to its own sessions and merged with the stored ones.
+    late readings. Here each batch appends its own sessions, which are joined with older ones on reading.
     """
 
-    def __init__(self, folder: SharedPath, max_gap: int = 2 * HOUR, buckets: int = BUCKETS):
+    def __init__(self, folder: SharedPath, max_gap: int = 2 * HOUR):
         super().__init__(folder)
-        self.max_gap, self.buckets = max_gap, buckets
-        self.sessions = self.versioned(SESSIONS)
+        self.sessions = self.change_log(SESSIONS, lambda spans: merge_spans(spans, max_gap, sums=["readings", "kwh"]))
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        def merged(spans: DataFrame) -> DataFrame:
-            sessions = merge_spans(spans, self.max_gap, sums=["readings", "kwh"])
-            return sessions.withColumn("bucket", bucket_of("loc_id", self.buckets))
-
         instants = _energy(batch).withColumns({"start_ts": F.col("ts"), "end_ts": F.col("ts"), "readings": F.lit(1)})
-        self.sessions.update(merged(instants), lambda stored, new: merged(stored.unionByName(new)), number)
+        self.sessions.add(instants, number)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("bucket")
+        return self.sessions.read()
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
