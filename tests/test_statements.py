@@ -11,8 +11,9 @@ from tests.compare import assert_same_rows, run_sql
 from wattledger.crosscheck import statement
 from wattledger.jobs import JOBS
 
-# These return estimates, samples or predictions, and are tested for their accuracy elsewhere.
+# These return estimates, samples or predictions, or need a parser that DuckDB lacks, and are tested elsewhere.
 OPEN_ENDED = {
+    "convert_with_new_columns",
     "report_preview",
     "approx_active_hubs",
     "approx_energy_quantiles",

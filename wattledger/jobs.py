@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from wattledger.plans.billing import bills, comparisons, ledger, proration, summaries
 from wattledger.plans.energy import appliances, demand, trends
 from wattledger.plans.fleet import estimates, geography
-from wattledger.plans.ingest import cleaning, conversion, discovery, registration, scans, tariffs
+from wattledger.plans.ingest import cleaning, conversion, discovery, evolution, registration, scans, tariffs
 from wattledger.plans.models import faults, forecast, imputation, recognition, segments
 from wattledger.plans.pricing import monthly, publishing, reports, requests, staging
 from wattledger.plans.quality import dimensions, pricing, readings
-from wattledger.plans.upkeep import history, merges
+from wattledger.plans.upkeep import history, merges, retention
 from wattledger.streaming import arrivals, loading, totals
 
 _ENTRY_POINTS = (
@@ -29,6 +29,7 @@ _ENTRY_POINTS = (
     tariffs.convert_rates,
     discovery.infer_table,
     discovery.merge_new_columns,
+    evolution.convert_with_new_columns,
     cleaning.unpivot_sensors,
     cleaning.apply_mapping,
     cleaning.resolve_choice,
@@ -38,6 +39,7 @@ _ENTRY_POINTS = (
     staging.list_skipped_sensors,
     staging.list_matched_tariffs,
     requests.serve_pricing_requests,
+    requests.requests_to_reports,
     publishing.raw_files_to_costs,
     reports.report_preview,
     reports.report_device_cost,
@@ -56,6 +58,8 @@ _ENTRY_POINTS = (
     merges.dedupe_readings,
     merges.upsert_readings,
     merges.upsert_locations,
+    retention.expire_old_readings,
+    retention.erase_departed_hubs,
     history.mapping_history,
     history.energy_by_device_as_of,
     readings.validate_readings,
