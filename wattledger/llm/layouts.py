@@ -15,7 +15,7 @@ import numpy as np
 from wattledger.llm.blocks import Block, read_blocks
 
 # A private-use character that opens each block of the article until its label has been read off.
-_MAIN = ""
+_MAIN = "\ue000"
 
 # Per part of a page: its element, if HTML has one for it, and a usual class name.
 _PARTS = {
@@ -57,7 +57,8 @@ class _Page:
 
     def comment(self) -> str:
         tag = self.rng.choice(["div", "div", "li", "article" if self.style == "elements" else "div"])
-        signed = self.maybe(0.9 if self.style == "bare" else 0.5, f"<div>{self.rng.choice([self.link(), self.text(1, 5)])}</div>")
+        author = self.rng.choice([self.link(), self.text(1, 5)])
+        signed = self.maybe(0.9 if self.style == "bare" else 0.5, f"<div>{author}</div>")
         return f"<{tag}>{signed}{self.prose(2, 120)}{self.maybe(0.3, self.link())}</{tag}>"
 
     def part(self, kind: str) -> str:
@@ -65,13 +66,15 @@ class _Page:
         if kind == "menu":
             body = self.links()
         elif kind == "header":
-            body = self.maybe(0.5, f"<h1>{self.text(1, 4)}</h1>") + self.maybe(0.5, self.prose(1, 15)) + self.maybe(0.6, self.links())
+            body = self.maybe(0.5, f"<h1>{self.text(1, 4)}</h1>")
+            body += self.maybe(0.5, self.prose(1, 15)) + self.maybe(0.6, self.links())
         elif kind == "comments":
             body = heading + "".join(self.comment() for _ in range(self.rng.randint(1, 6)))
         elif kind == "sidebar":
             body = heading + self.maybe(0.5, self.prose(2, 80)) + self.maybe(0.8, self.links())
         elif kind == "form":
-            body = heading + self.maybe(0.5, self.prose(1, 30)) + f"<label>{self.text(1, 4)}</label><button>{self.text(1, 2)}</button>"
+            body = heading + self.maybe(0.5, self.prose(1, 30))
+            body += f"<label>{self.text(1, 4)}</label><button>{self.text(1, 2)}</button>"
         else:
             body = self.rng.choice([self.text(3, 40), self.prose(2, 60)]) + self.maybe(0.3, self.links())
         element, name = _PARTS[kind]
@@ -85,7 +88,8 @@ class _Page:
     def passage(self, tag: str) -> str:
         kind = self.rng.choices([tag, "h2", "li", "blockquote", "td", "aside"], [30, 3, 2, 1, 0.5, 3])[0]
         if kind == "aside":
-            return "" if self.style == "bare" else self.part(self.rng.choice(["advert", "sidebar", "form", "notice", "menu"]))
+            intruder = self.rng.choice(["advert", "sidebar", "form", "notice", "menu"])
+            return "" if self.style == "bare" else self.part(intruder)
         if kind in ("li", "td"):
             items = "".join(f"<{kind}>{_MAIN}{self.text(1, 30)}</{kind}>" for _ in range(self.rng.randint(2, 5)))
             return f"<ul>{items}</ul>" if kind == "li" else f"<table><tr>{items}</tr></table>"
@@ -111,7 +115,8 @@ class _Page:
 
         middle = some(advert=0.3) + self.maybe(0.97, self.article()) + some(advert=0.2, comments=0.5, form=0.2)
         middle = some(sidebar=0.2) + self.rng.choice([middle, f"<div>{middle}</div>"]) + some(sidebar=0.5)
-        wrappers = ["{}", "{}", "<div>{}</div>", "<main>{}</main>" if self.style == "elements" else "<div id=main>{}</div>"]
+        named = "<main>{}</main>" if self.style == "elements" else "<div id=main>{}</div>"
+        wrappers = ["{}", "{}", "<div>{}</div>", named]
         middle = self.rng.choice(wrappers[: 3 if self.style == "bare" else 4]).format(middle)
         return f"<html><body>{some(notice=0.3, header=0.6, menu=0.8)}{middle}{some(footer=0.9, notice=0.15)}"
 

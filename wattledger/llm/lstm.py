@@ -106,7 +106,9 @@ def _alike_in_length(sequences: Sequence[np.ndarray], most: int) -> Iterator[lis
         yield batch
 
 
-def fit(sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray], epochs: int, rng: np.random.Generator) -> Weights:
+def fit(
+    sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray], epochs: int, rng: np.random.Generator
+) -> Weights:
     """Train with Adam, from a learning rate of 0.01 down to nothing."""
     weights = initial_weights(sequences[0].shape[1], 32, 16, rng)
     means, squares = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))

@@ -117,7 +117,9 @@ def _pools(documents: Iterable[tuple], length: int, pool_tokens: int) -> Iterato
     yield pool
 
 
-def _pack(batches: Iterator[pa.RecordBatch], encoder: Encoder, length: int, pool_tokens: int) -> Iterator[pa.RecordBatch]:
+def _pack(
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, length: int, pool_tokens: int
+) -> Iterator[pa.RecordBatch]:
     width = np.dtype("<u2" if max(encoder.id_limit, length) <= 1 << 16 else "<u4")
     counting, sequence_id, rows = np.arange(length, dtype=width), TaskContext.get().partitionId() << 32, []
 

@@ -65,9 +65,8 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = LABELLED_R
     drawn = bounded_sample(labelled.select("doc_id", "domain").dropna(), max_rows, "doc_id")
     drawn = drawn.groupBy("doc_id").agg(F.min("domain").alias("domain"))
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    counts = saved(
-        examples.select("domain", F.explode(words_of(F.col("text"))).alias("word")).groupBy("domain", _bucket("word")).count()
-    )
+    words = examples.select("domain", F.explode(words_of(F.col("text"))).alias("word"))
+    counts = saved(words.groupBy("domain", _bucket("word")).count())
     totals = dict(sorted(counts.groupBy("domain").sum("count").collect()))
 
     def log_likelihood(domain: str) -> Column:
@@ -96,7 +95,8 @@ def memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     return (
         summed.withColumn("scores", scores)
         .withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.array_max("scores"))))
-        .withColumn("posterior", F.transform("odds", lambda odds: odds / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)))
+        .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
+        .withColumn("posterior", F.transform("odds", lambda odds: odds / F.col("all_odds")))
         .select("doc_id", *KEY, "n_tokens", "posterior")
     )
 
@@ -129,7 +129,8 @@ def fit_rates(
         misses = [tokens - target for tokens, target in zip(expected, targets, strict=True)]
         slopes = [miss / tokens if tokens else 0.0 for miss, tokens in zip(misses, supply, strict=True)]
         loss = sum(miss * slope for miss, slope in zip(misses, slopes, strict=True))
-        if max(map(abs, misses)) <= _TOLERANCE * sum(targets) or loss >= (1 - _TOLERANCE) * last_loss or step == _MAX_STEPS:
+        is_met = max(map(abs, misses)) <= _TOLERANCE * sum(targets)
+        if is_met or loss >= (1 - _TOLERANCE) * last_loss or step == _MAX_STEPS:
             return rated, expected
         gradient = reduce(add, (slope * F.col("posterior")[place] for place, slope in enumerate(slopes)))
         rated = rated.withColumn("rate", F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate)))
@@ -166,7 +167,8 @@ def plan_mixture(
             rated, expected = fit_rates(rated, targets, supply, max_rate)
         lot = F.pmod(F.xxhash64(F.lit(seed), *KEY), F.lit(1 << 53)) / (1 << 53)
         posterior = F.map_from_arrays(F.array(*map(F.lit, domains)).cast("array<string>"), "posterior")
-        documents = saved(rated.withColumns({"copies": F.floor(F.col("rate") + lot).cast("int"), "posterior": posterior}))
+        copies = F.floor(F.col("rate") + lot).cast("int")
+        documents = saved(rated.withColumns({"copies": copies, "posterior": posterior}))
     mixture = Mixture(documents, dict(zip(domains, targets, strict=True)), dict(zip(domains, expected, strict=True)))
     if any(abs(tokens - target) > 0.01 * sum(targets) for tokens, target in zip(expected, targets, strict=True)):
         warnings.warn(f"the mixture expects {mixture.expected} tokens in place of {mixture.targets}", stacklevel=2)

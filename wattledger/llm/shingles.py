@@ -25,8 +25,8 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles, text after text, and where each text's begin. A short text is one shingle."""
     words = Words(pc.ascii_lower(texts))
     counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
-    hashes = Fingerprints(words).of(ranges(words.bounds[:-1], counts), np.repeat(np.minimum(words.counts, width), counts))
-    return hashes, np.concatenate([[0], np.cumsum(counts)])
+    starts, lengths = ranges(words.bounds[:-1], counts), np.repeat(np.minimum(words.counts, width), counts)
+    return Fingerprints(words).of(starts, lengths), np.concatenate([[0], np.cumsum(counts)])
 
 
 def _counter_of(hashes: np.ndarray, counters: int) -> np.ndarray:

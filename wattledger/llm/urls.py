@@ -112,9 +112,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
         urls = pages.select("url").union(links.select(F.explode(F.array("source", "target")))).distinct()
         ruled = apply_rules(urls, rules).withColumn("address", F.coalesce(address_of(F.col("url")), "url"))
-        ruled = save(lookup(ruled, classes, ["address"], "left").withColumn("component", F.coalesce("component", "address")))
+        ruled = lookup(ruled, classes, ["address"], "left")
+        ruled = save(ruled.withColumn("component", F.coalesce("component", "address")))
         blocked = ruled.where("action = 'block'").groupBy("component").agg(F.min("url").alias("blocked"))
         judged = lookup(pages.select("page_id", "url"), lookup(ruled, blocked, ["component"], "left"), ["url"])
         verdict = F.coalesce("action", F.when(F.col("blocked").isNull(), "allow").otherwise("block"))
-        alias_of = F.when(F.col("action").isNull(), F.col("blocked"))
-        return saved(judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), alias_of.alias("alias_of")))
+        alias_of = F.when(F.col("action").isNull(), F.col("blocked")).alias("alias_of")
+        return saved(judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), alias_of))
