@@ -12,7 +12,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -31,16 +31,18 @@ OPEN_WINDOWS = 64
 MAX_PADDING = 16
 
 # One task merges the leftovers of this many partitions.
-_MERGED_PARTITIONS = 32
+_MERGED_PARTITIONS = 8
 _PIECES_PER_BATCH = 1_000
 _PIECES = pa.schema(
     {
         **dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"], pa.int64()),
         "ids": pa.binary(),
-        "leftover": pa.bool_(),
+        # A leftover's ids have a column of their own, so that merging does not read all the others.
+        "open_ids": pa.binary(),
     }
 )
 _ROOM = attrgetter("room")
+_PLACE = itemgetter("doc_id", "doc_tokens", "start")
 
 
 class Piece(NamedTuple):
@@ -99,7 +101,7 @@ def pack_documents(
 
     A piece has `doc_id`, its `start` and `length` among the `doc_tokens` ids of its document, its
     `sequence_id` and `offset` there, and its `ids` as little-endian unsigned 32-bit numbers. Apart
-    from one per 32 partitions, no sequence lacks more than `max_padding` ids.
+    from one per 8 partitions, no sequence lacks more than `max_padding` ids.
 
     A null or empty text is its closing id alone, and a long one fills as many sequences as it
     needs. Every row is packed, also a repeated one or one with a null id. Among windows with equal
@@ -114,23 +116,25 @@ def pack_documents(
 
     def merge_leftovers(leftovers: pa.Table) -> pa.Table:
         rows = leftovers.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist()
-        pieces = (Piece(row["doc_id"], row["doc_tokens"], row["start"], np.frombuffer(row["ids"], ID)) for row in rows)
+        pieces = (Piece(*_PLACE(row), np.frombuffer(row["open_ids"], ID)) for row in rows)
         # Merged sequences are numbered in the upper half of their first partition's range.
         first_id = rows[0]["sequence_id"] >> 32 << 32 | 1 << 31
         return pa.Table.from_batches(_as_rows(fill(pieces, open_windows=1), first_id, length), _PIECES)
 
     packed = saved(keyed_texts(docs).select("doc_id", "text").mapInArrow(pack_partition, schema))
     neighbours = F.floor(F.shiftright("sequence_id", 32) / _MERGED_PARTITIONS)
-    merged = packed.where("leftover").groupBy(neighbours).applyInArrow(merge_leftovers, schema)
-    return packed.where("NOT leftover").union(merged).drop("leftover")
+    leftovers = packed.where("open_ids IS NOT NULL").drop("ids")
+    merged = leftovers.groupBy(neighbours).applyInArrow(merge_leftovers, schema)
+    return packed.where("open_ids IS NULL").union(merged).drop("open_ids")
 
 
 def _as_rows(windows: Iterable[Window], first_id: int, max_padding: int) -> Iterator[pa.RecordBatch]:
     rows = []
     for sequence_id, window in enumerate(windows, first_id):
-        offset, leftover = 0, window.room > max_padding
+        offset = 0
         for doc_id, doc_tokens, start, ids in window.pieces:
-            rows.append((doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.tobytes(), leftover))
+            packed = (ids.tobytes(), None) if window.room <= max_padding else (None, ids.tobytes())
+            rows.append((doc_id, start, len(ids), doc_tokens, sequence_id, offset, *packed))
             offset += len(ids)
         if len(rows) >= _PIECES_PER_BATCH:
             yield batch_of(rows, _PIECES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ ID = np.dtype("<u4")
 
 _CACHED_WORDS = 1_000_000
 _CACHED_WORD_BYTES = 64
-_WORDS_PER_CALL = 10_000
+_WORDS_PER_CALL = 2_000
 _PROBE = "It's  one,\ttwo\n\nthree \x0b4 5\x0c\r é !"
 
 
@@ -43,20 +44,31 @@ class Encoder:
         """`(doc_id, ids)` for each row. A null text is empty, and has only the closing id."""
         for batch in slices(batches):
             texts = batch["text"].fill_null("")
-            encoded = self._by_word(texts) if self._ignores_spacing else self._encode(texts.to_pylist())
+            encoded = self._by_word(texts) if self._ignores_spacing else self._whole(texts.to_pylist())
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 yield doc_id, np.concatenate([ids, np.array([self.end_id], ID)])
 
-    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def _tokenizer(self) -> Tokenizer:
         shared = self._shared.value
         if "tokenizer" not in shared:
             # Spark already runs a task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[first : first + _WORDS_PER_CALL]
-            for encoding in shared["tokenizer"].encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, ID)
+            if self._ignores_spacing:
+                shared["tokenizer"].add_special_tokens(["\n"])
+        return shared["tokenizer"]
+
+    def _whole(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for encoding in self._tokenizer().encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(encoding.ids, ID)
+
+    def _each_word(self, words: list[bytes]) -> Iterator[bytes]:
+        """The packed ids of each word. Many go into one call, parted by line ends, which no word holds."""
+        line_end = self._tokenizer().token_to_id("\n")
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            (ids,) = self._whole([b"\n".join([*words[first : first + _WORDS_PER_CALL], b""]).decode(errors="replace")])
+            packed, ends = ids.tobytes(), np.flatnonzero(ids == line_end) * ID.itemsize
+            yield from (packed[end + ID.itemsize : stop] for end, stop in pairwise([-ID.itemsize, *ends.tolist()]))
 
     def _by_word(self, texts: pa.Array) -> list[np.ndarray]:
         """The same ids from a tokenizer that drops white space, encoding each distinct word only once."""
@@ -65,11 +77,10 @@ class Encoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(known.get, distinct))
         missing = [place for place, ids in enumerate(packed) if ids is None]
-        encoded = self._encode([distinct[place].decode(errors="replace") for place in missing])
-        for place, ids in zip(missing, encoded, strict=True):
-            packed[place] = ids.tobytes()
+        for place, ids in zip(missing, self._each_word([distinct[place] for place in missing]), strict=True):
+            packed[place] = ids
             if len(known) < _CACHED_WORDS and len(distinct[place]) <= _CACHED_WORD_BYTES:
-                known[distinct[place]] = packed[place]
+                known[distinct[place]] = ids
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ID.itemsize
         order = coded.indices.to_numpy()
         ids = np.frombuffer(b"".join(packed), ID)[ranges((np.cumsum(lengths) - lengths)[order], lengths[order])]
