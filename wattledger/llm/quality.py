@@ -11,13 +11,13 @@ columns pass through `keep_good` untouched, whatever they are called.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.corpus import SPACE, WORD, whole_text, words_of
+from wattledger.llm.corpus import WORD, whole_text, words_of
 
 SAMPLE_ROWS = 2_000
 
@@ -27,95 +27,113 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _count_chars(text: Column, others: str) -> Column:
-    """How many characters are left when those matching `others` are deleted."""
-    return F.length(F.regexp_replace(text, f"{others}+", ""))
+def _worded_lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
-def count_words(text: Column) -> Column:
-    return F.size(words_of(text))
+def _count_repeats(array: Column) -> Column:
+    return _let(array, lambda items: F.size(items) - F.size(F.array_distinct(items)))
 
 
-def count_word_chars(text: Column) -> Column:
-    return _count_chars(text, SPACE)
+def _with_twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that share their `key` with a neighbour."""
 
+    def twins(items: Column) -> Column:
+        def repeats(at: Column) -> Column:
+            return key(F.get(items, at)) == key(F.get(items, at - 1))
 
-def count_symbols(text: Column) -> Column:
-    return _count_chars(text, "[^#*$%&|<>]")
+        later = F.filter(F.sequence(F.lit(1), F.size(items)), repeats)
+        places = F.array_distinct(F.flatten(F.transform(later, lambda at: F.array(at - 1, at))))
+        return F.transform(places, lambda at: items[at])
 
+    return _let(ordered, twins)
 
-def _worded_lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
+def _count_repeated_words(words: Column) -> Column:
+    """Words inside any three consecutive words that the text holds twice or more.
 
-def count_repeated_lines(text: Column) -> Column:
-    """Lines that hold a word and equal an earlier line."""
-    return _let(_worded_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    Sorting brings equal phrases together, so that even a huge text costs n log n. It is done on
+    hashes, with the place in the low half, and then on the words of only those phrases that have a twin.
+    """
 
+    def hashed(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[start + 1], words[start + 2]).cast("long"), 32) + start
 
-def count_repeated_words(text: Column) -> Column:
-    """Words inside any three consecutive words that the text holds twice or more."""
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.array_join(F.slice(words, start + 1, 3), " ").alias("phrase"), start.alias("start"))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (entry["phrase"] == before["phrase"]) | (entry["phrase"] == after["phrase"])
+    hashes = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), hashed)
+    suspects = _with_twins(F.sort_array(hashes), lambda entry: F.shiftright(entry, 32))
+    starts = _with_twins(F.sort_array(F.transform(suspects, spelled)), lambda entry: entry["phrase"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))))
 
-        starts = F.filter(ordered, has_twin)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))))
 
-    def repeated(phrases: Column) -> Column:
-        # Sorting brings equal phrases together, so that even a huge text costs n log n.
-        numbered = F.transform(phrases, lambda phrase, start: F.struct(phrase.alias("phrase"), start.alias("start")))
-        return _let(F.sort_array(numbered), covered)
+def _count_lettered_words(words: Column) -> Column:
+    # Most words settle it with their first character, which spares them the pattern.
+    unsettled = F.filter(words, lambda word: ((word < "a") | (word >= "{")) & ~word.rlike(r"\p{L}"))
+    return F.size(words) - F.size(unsettled)
 
-    def phrases_of(words: Column) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-        return F.transform(starts, lambda word, place: F.concat_ws(" ", word, words[place + 1], words[place + 2]))
 
-    return repeated(_let(words_of(text), phrases_of))
+# What rules can ask about a text, each from the text and its words.
+MEASURES: dict[str, Callable[[Column, Column], Column]] = {
+    "n_words": lambda text, words: F.size(words),
+    "word_chars": lambda text, words: F.length(F.concat_ws("", words)),
+    "n_symbols": lambda text, words: F.regexp_count(text, F.lit("[#*$%&|<>]")),
+    "n_lines": lambda text, words: F.size(_worded_lines(text)),
+    "n_dup_lines": lambda text, words: _count_repeats(_worded_lines(text)),
+    "n_repeat_words": lambda text, words: _count_repeated_words(words),
+    "n_lettered_words": lambda text, words: _count_lettered_words(words),
+    "n_capitals": lambda text, words: F.regexp_count(text, F.lit(r"\p{Lu}")),
+}
 
 
 @dataclass(frozen=True)
-class Rule:
-    """A named test that is true for a non-null text which should go."""
+class Text:
+    """A non-null text as rules see it. A measure is computed when asked for, unless it is a `known` column."""
 
-    name: str
-    rejects: Callable[[Column], Column]
-
-
-def _over(part: Column, percent: int, whole: Column) -> Column:
-    return 100 * part.cast("long") > percent * whole.cast("long")
+    whole: Column
+    words: Column
+    known: Collection[str] = ()
 
+    def __getitem__(self, measure: str) -> Column:
+        return F.col(measure) if measure in self.known else MEASURES[measure](self.whole, self.words).cast("long")
 
-def _odd_word_length(text: Column) -> Column:
-    return ~F.try_divide(count_word_chars(text), count_words(text)).between(3, 12)
+    def has_over(self, percent: int, part: str, whole: str) -> Column:
+        return 100 * self[part] > percent * self[whole]
 
 
-def _few_letters(text: Column) -> Column:
-    lettered = F.regexp_count(text, F.lit(r"\p{L}[^\x20\x09-\x0D]*"))
-    return _let(count_words(text), lambda words: _over(words - lettered, 25, words))
-
+@dataclass(frozen=True)
+class Rule:
+    """A named test that is true for a text which should go."""
 
-def _shouting(text: Column) -> Column:
-    capitals = _count_chars(text, r"\P{Lu}")
-    return _let(capitals, lambda count: _over(count, 40, F.length(text)))
+    name: str
+    rejects: Callable[[Text], Column]
 
 
 # Thresholds in the manner of Rae et al., "Scaling Language Models" (2021), appendix A, for any language.
-TOO_SHORT = Rule("too_short", lambda text: count_words(text) < 50)
-REPEATED_PHRASES = Rule("repeated_phrases", lambda text: _over(count_repeated_words(text), 50, count_words(text)))
 RULES = (
-    TOO_SHORT,
-    REPEATED_PHRASES,
-    Rule("repeated_lines", lambda text: _over(count_repeated_lines(text), 50, F.size(_worded_lines(text)))),
-    Rule("symbols", lambda text: _over(count_symbols(text), 10, count_words(text))),
-    Rule("odd_word_length", _odd_word_length),
-    Rule("few_letters", _few_letters),
-    Rule("shouting", _shouting),
+    Rule("too_short", lambda text: text["n_words"] < 50),
+    Rule("repeated_phrases", lambda text: text.has_over(50, "n_repeat_words", "n_words")),
+    Rule("repeated_lines", lambda text: text.has_over(50, "n_dup_lines", "n_lines")),
+    Rule("symbols", lambda text: text.has_over(10, "n_symbols", "n_words")),
+    Rule("odd_word_length", lambda text: ~F.try_divide(text["word_chars"], text["n_words"]).between(3, 12)),
+    Rule("few_letters", lambda text: 100 * text["n_lettered_words"] < 75 * text["n_words"]),
+    Rule("shouting", lambda text: text.has_over(50, "n_capitals", "word_chars")),
 )
 
 
+def _for_text(body: Callable[[Text], Column], known: Collection[str] = ()) -> Column:
+    """`body` of a row's text, which is split into words only once."""
+    return _let(words_of(whole_text()), lambda words: body(Text(whole_text(), words, known)))
+
+
+def _with_measures(docs: DataFrame, names: Collection[str], *carried: str) -> DataFrame:
+    measures = _for_text(lambda text: F.struct(*(text[name].alias(name) for name in names)))
+    # A generator keeps the optimizer from copying the work into each use of a measure.
+    return docs.select(*carried, "text", *([F.inline(F.array(measures))] if names else []))
+
+
 @dataclass(frozen=True)
 class Trial:
     """What a sample showed: nanoseconds per rule, and how many rows each set of rules rejected."""
@@ -124,19 +142,26 @@ class Trial:
     rejections: dict[frozenset[str], int]
 
 
-def try_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> Trial:
-    """Run every rule on about `sample_rows` documents, timing each call on the executor's own clock."""
+def try_rules(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS, known: Collection[str] = ()
+) -> Trial:
+    """Run every rule on about `sample_rows` documents, timing each call on the executor's own clock.
+
+    The `known` measures are taken beforehand, and so cost a rule nothing.
+    """
 
     def clock() -> Column:
         return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
-    def timed(rule: Rule) -> Column:
-        rejected = F.when(rule.rejects(whole_text()), rule.name)
+    def timed(rule: Rule, text: Text) -> Column:
+        rejected = F.when(rule.rejects(text), rule.name)
         return _let(clock(), lambda began: F.struct(rejected.alias("rejected"), (clock() - began).alias("cost")))
 
     sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    calls = _for_text(lambda text: F.array(*(timed(rule, text) for rule in rules)), known)
     outcomes = (
-        sample.select(F.array(*map(timed, rules)).alias("calls"))
+        _with_measures(sample, known)
+        .select(calls.alias("calls"))
         .groupBy(F.col("calls.rejected"))
         .agg(F.count("*").alias("rows"), *(F.sum(F.col("calls")[place]["cost"]) for place in range(len(rules))))
         .collect()
@@ -166,14 +191,26 @@ def order_rules(rules: Sequence[Rule], trial: Trial) -> list[Rule]:
     return ordered
 
 
-def first_rejection(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> Column:
-    """The cascade tuned to `docs`, as a column: the first rule that rejects a row's `text`, or null if none does."""
-    cascade = F.when(F.lit(False), F.lit(None).cast("string"))
-    for rule in order_rules(rules, try_rules(docs, rules, sample_rows)) if rules else ():
-        cascade = cascade.when(rule.rejects(whole_text()), rule.name)
-    return cascade
+def cascade(rules: Sequence[Rule], known: Collection[str] = ()) -> Column:
+    """The name of the first of `rules` that rejects a row's `text`, or null. Later rules are not evaluated."""
+
+    def branches(text: Text) -> Column:
+        first = F.when(F.lit(False), F.lit(None).cast("string"))
+        for rule in rules:
+            first = first.when(rule.rejects(text), rule.name)
+        return first
+
+    return _for_text(branches, known)
+
+
+def judge(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS, report: Sequence[str] = ()
+) -> DataFrame:
+    """Per row: `doc_id`, the measures named in `report`, and the rule it is `rejected_by`, if any."""
+    rejected_by = cascade(order_rules(rules, try_rules(docs, rules, sample_rows, report)), report)
+    return _with_measures(docs, report, "doc_id").select("doc_id", *report, rejected_by.alias("rejected_by"))
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows that no rule rejects."""
-    return docs.where(first_rejection(docs, rules, sample_rows).isNull())
+    """The rows that none of one or more rules rejects."""
+    return docs.where(cascade(order_rules(rules, try_rules(docs, rules, sample_rows))).isNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.llm import quality
-from wattledger.llm.corpus import KEY, read_table, whole_text
+from wattledger.llm.corpus import KEY, read_table
 from wattledger.llm.digests import find_copies
 from wattledger.llm.extraction import extract_text
 from wattledger.llm.matrices import write_matrices
@@ -43,25 +43,11 @@ END_OF_TEXT_ID = 49_407
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether the rule cascade keeps it, and the rule that does not."""
-    docs, text = read_table(spark, data_dir, "documents"), whole_text()
-    counts = {
-        "n_words": quality.count_words(text),
-        "word_chars": quality.count_word_chars(text),
-        "n_symbols": quality.count_symbols(text),
-        "n_dup_lines": quality.count_repeated_lines(text),
-        "n_repeat_words": quality.count_repeated_words(text),
-    }
-    measured = docs.select("doc_id", "text", *(count.cast("long").alias(name) for name, count in counts.items()))
-    # The counts already answer two of the rules, so the cascade runs the others on what those let through.
-    short, repetitive = F.col("n_words") < 50, 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
-    others = [rule for rule in quality.RULES if rule not in (quality.TOO_SHORT, quality.REPEATED_PHRASES)]
-    rejected_by = (
-        F.when(short, quality.TOO_SHORT.name)
-        .when(repetitive, quality.REPEATED_PHRASES.name)
-        .otherwise(quality.first_rejection(docs, others))
-    )
-    judged = measured.select("doc_id", *counts, (short | repetitive).alias("base_failed"), rejected_by.alias("rejected_by"))
-    return judged.select("doc_id", *counts, "base_failed", F.isnull("rejected_by").alias("kept"), "rejected_by")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality.judge(read_table(spark, data_dir, "documents"), report=counts)
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    kept = F.isnull("rejected_by")
+    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), kept.alias("kept"), "rejected_by")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +106,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
