@@ -231,10 +231,10 @@ def test_a_run_that_fails_or_is_killed_at_its_last_step_doubles_nothing(spark, l
     data = meter_data(spark, [reading(MORNING, 1.0)], mappings=[mapping(), *[mapping("s_02", "Twice")] * 2])
     register = ParquetTable.register
 
-    def fail_for_staging(table):
+    def fail_for_staging(table, *partitions):
         if table.spec is STAGED_COSTS:
             raise fault
-        register(table)
+        register(table, *partitions)
 
     def sizes() -> list[int]:
         return [lake.table(spec).read().count() for spec in (STAGED_COSTS, SKIPPED)]

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import secrets
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
@@ -19,6 +18,9 @@ from wattledger.storage import SharedPath, for_each
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Parquet checks its own pages, so on a plain file system no second file of checksums is made for each.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Exactly a table's columns, in its types. A missing column is an error."""
@@ -41,8 +43,7 @@ def write_parquet(
         rows = rows.hint("rebalance", *partition_by)
     if sorted_by:
         rows = rows.sortWithinPartitions(*partition_by, *sorted_by)
-    # Under an attempt number of its own, a job cannot commit the files that a crashed one left behind.
-    writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer = rows.write.mode("append").options(**_NO_CHECKSUM_FILES)
     with writing_many_files(rows.sparkSession) if partition_by else nullcontext():
         writer.partitionBy(*partition_by).parquet(str(folder), compression="snappy")
 
@@ -90,10 +91,12 @@ class ParquetTable:
             files = self.spark.read.format("binaryFile").schema(schema).load(str(self.folder))
         return self._with_empty_keys(files).select(*self.spec.partition_by, F.col("length").alias("bytes"))
 
-    def register(self) -> None:
-        """Declare the table, if it has a database, and bring its partitions up to date."""
+    def register(self, partitions: Sequence[str] | None = None) -> None:
+        """Declare the table, if it has a database, and add the given `key=value` folders or else find all."""
         if self.database is not None:
-            catalog.declare_table(self.spark, self.database, self.spec, self.folder)
+            catalog.declare_table(self.spark, self.database, self.spec, self.folder, discover=partitions is None)
+            if partitions:
+                catalog.add_partitions(self.spark, self.name, partitions)
 
     def attach(self) -> bool:
         """Whether the table exists. One that an earlier session finished is registered again."""
@@ -134,12 +137,11 @@ class ParquetTable:
         delivery, moves = self.folder / "_appends" / (key or uuid.uuid4().hex), []
         staged = delivery.publish(lambda attempt: self._write(rows, attempt, rebalance))
         try:
-            touched = delivery.entries()
+            # The catalog need only hear of the new folders, unless it may have missed earlier ones.
+            is_current = staged and self.database and (self._is_registered() or not self.folder.entries())
+            touched = delivery.entries() if is_current and len(self.spec.partition_by) == 1 else None
             delivery.merge_into(self.folder, moves)
-            if staged and len(self.spec.partition_by) == 1 and self._is_registered():
-                catalog.add_partitions(self.spark, self.name, touched)
-            else:
-                self.register()
+            self.register(touched)
             yield staged is not None
         except Exception:
             for_each(lambda move: move[1].move_to(move[0]), moves)
