@@ -13,6 +13,7 @@ from wattledger.functions.clock import HOUR, period_of
 from wattledger.plans.curated import daily_energy, delivered_in_time, hourly_energy, timed_readings
 from wattledger.sources.inputs import Inputs
 
+_DOUBLINGS = 16
 _SPIKE_MARGIN_KWH = 1e-6
 
 
@@ -32,23 +33,17 @@ def with_trailing_week(days: DataFrame) -> DataFrame:
 def with_baseline(days: DataFrame, weight: float = 0.3) -> DataFrame:
     """Add an exponentially smoothed level, the level before it, and whether the day is over twice that.
 
-    Each level depends on the one before, which a window cannot express, so a hub's days are folded.
+    A level is a weighted sum of all earlier days. Each step adds the partial sum from as far back as
+    its own reaches, and so doubles that reach, until it covers a century.
     """
-
-    def add_level(levels: Column, kwh: Column) -> Column:
-        smoothed = weight * kwh + (1 - weight) * F.try_element_at(levels, F.lit(-1))
-        return F.array_append(levels, F.coalesce(smoothed, kwh))
-
-    series = days.groupBy("loc_id").agg(F.sort_array(F.collect_list(F.struct("utc_day", "kwh"))).alias("days"))
-    series = series.withColumn("levels", F.aggregate("days.kwh", F.array().cast("array<double>"), add_level))
-    index, kwh, expected = F.col("index"), F.col("day.kwh"), F.get("levels", F.col("index") - 1)
-    return series.select("loc_id", "levels", F.posexplode("days").alias("index", "day")).select(
-        "loc_id",
-        "day.*",
-        expected.alias("expected_kwh"),
-        F.get("levels", index).alias("level_kwh"),
-        F.coalesce(kwh - 2 * expected > _SPIKE_MARGIN_KWH, F.lit(False)).alias("is_spike"),
-    )
+    timeline = Window.partitionBy("loc_id").orderBy("utc_day")
+    kwh, level = F.col("kwh"), F.col("level_kwh")
+    days = days.withColumn("level_kwh", F.when(F.row_number().over(timeline) == 1, kwh).otherwise(weight * kwh))
+    for reach in (1 << step for step in range(_DOUBLINGS)):
+        days = days.withColumn("level_kwh", level + (1 - weight) ** reach * F.lag(level, reach, 0.0).over(timeline))
+    is_spike = F.coalesce(kwh - 2 * F.col("expected_kwh") > _SPIKE_MARGIN_KWH, F.lit(False))
+    days = days.withColumn("expected_kwh", F.lag(level).over(timeline))
+    return days.select("loc_id", "utc_day", "kwh", "expected_kwh", "level_kwh", is_spike.alias("is_spike"))
 
 
 def fill_short_gaps(hours: DataFrame, longest: int = 6) -> DataFrame:
