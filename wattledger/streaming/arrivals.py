@@ -238,24 +238,34 @@ def _per_request(matches: DataFrame) -> DataFrame:
 
 
 def stream_budget_alerts(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, finished: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    finished: bool = False,
+    max_batch_bytes: int | None = None,
 ) -> DataFrame:
     """Alert once per hub and day when the energy received for that day reaches a budget.
 
     A run in a lake can be resumed, and more of its last delivery may still come. So it holds that
-    delivery's alerts until the next, unless the caller says that the input is `finished`.
+    delivery's alerts until the next, unless the caller says that the input is `finished`. Where
+    files were written in order of arrival, `max_batch_bytes` cuts a backlog into several batches.
     """
     job = BudgetAlerts(job_folder(spark, lake, "budget_alerts"))
-    job.catch_up(Inputs(spark, data_dir).stream("hub_readings"))
+    job.catch_up(Inputs(spark, data_dir).stream("hub_readings", max_batch_bytes))
     if finished or lake is None:
         job.flush()
     return job.result()
 
 
-def stream_late_readings(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Detect readings that arrive well behind newer ones from the same hub."""
+def stream_late_readings(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """Detect readings that arrive well behind newer ones from the same hub.
+
+    Where files were written in order of arrival, `max_batch_bytes` cuts a backlog into several batches.
+    """
     job = LateReadings(job_folder(spark, lake, "late_readings"))
-    return job.catch_up(Inputs(spark, data_dir).stream("hub_readings"))
+    return job.catch_up(Inputs(spark, data_dir).stream("hub_readings", max_batch_bytes))
 
 
 def stream_stale_requests(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
