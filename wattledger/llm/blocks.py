@@ -126,7 +126,9 @@ class _Reader:
             self.end(self._open[-1].tag)
         if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
             roles, parent = _roles_of(tag, attributes), self._open[-1]
-            self._open.append(_Element(tag, roles, parent.path | roles, place, parent.place))
+            # The main part of a page is never inside another, whatever its wrappers are called.
+            path = roles if tag == "main" else parent.path | roles
+            self._open.append(_Element(tag, roles, path, place, parent.place))
             self._counts[tag] += 1
 
     def end(self, tag: str) -> None:

@@ -26,7 +26,7 @@ from wattledger.llm.layouts import random_page
 
 SAMPLE_PAGES = 400
 SAMPLE_PAGE_CHARS = 100_000
-LAYOUTS = 1_200
+LAYOUTS = 2_000
 EPOCHS = 10
 
 _AROUND = sum(ROLES[role] for role in ("menu", "footer", "sidebar", "form", "notice", "advert", "comment", "hidden"))

@@ -34,6 +34,7 @@ class _Page:
     def __init__(self, words: Sequence[str], rng: Random):
         self.words, self.rng = words, rng
         self.style = rng.choice(["elements", "elements", "names", "names", "bare"])
+        self.box = rng.choice(["div", "div", "div", "td"]) if self.style == "bare" else "div"
 
     def maybe(self, chance: float, markup: str) -> str:
         return markup if self.rng.random() < chance else ""
@@ -61,7 +62,7 @@ class _Page:
         signed = self.maybe(0.9 if self.style == "bare" else 0.5, f"<div>{author}</div>")
         return f"<{tag}>{signed}{self.prose(2, 120)}{self.maybe(0.3, self.link())}</{tag}>"
 
-    def part(self, kind: str) -> str:
+    def part(self, kind: str, outside: bool = False) -> str:
         heading = self.maybe(0.5, f"<h3>{self.text(1, 4)}</h3>")
         if kind == "menu":
             body = self.links()
@@ -79,17 +80,24 @@ class _Page:
             body = self.rng.choice([self.text(3, 40), self.prose(2, 60)]) + self.maybe(0.3, self.links())
         element, name = _PARTS[kind]
         if self.style == "bare":
-            return f"<div>{body}</div>"
+            return f"<{self.box}>{body}</{self.box}>"
+        if self.style == "elements" and outside and self.rng.random() < 0.2:
+            # Beside an article that says what it is, other parts often say nothing.
+            return self.rng.choice(["<div>{}</div>", "<section>{}</section>"]).format(body)
         if self.style == "elements" and element and self.rng.random() < 0.8:
             return f"<{element}>{body}</{element}>"
         tag = self.rng.choice(["div", "div", "section", "p" if "<" not in body else "div"])
         return f"<{tag} {self.rng.choice([f'class={name}'] * 19 + ['hidden'])}>{body}</{tag}>"
 
     def passage(self, tag: str) -> str:
-        kind = self.rng.choices([tag, "h2", "li", "blockquote", "td", "aside"], [30, 3, 2, 1, 0.5, 3])[0]
+        kind = self.rng.choices([tag, "h2", "li", "blockquote", "td", "aside", "figure"], [30, 3, 2, 1, 0.5, 3, 3])[0]
         if kind == "aside":
             intruder = self.rng.choice(["advert", "sidebar", "form", "notice", "menu"])
             return "" if self.style == "bare" else self.part(intruder)
+        if kind == "figure":
+            frames = ["<figure><figcaption>{}</figure>", "<blockquote><p>{}</blockquote>", "<pre>{}</pre>"]
+            frames += ["<p><a>{}</a></p>"] * (0 if self.style == "bare" else 3)
+            return self.rng.choice(frames).format(_MAIN + self.text(1, 30))
         if kind in ("li", "td"):
             items = "".join(f"<{kind}>{_MAIN}{self.text(1, 30)}</{kind}>" for _ in range(self.rng.randint(2, 5)))
             return f"<ul>{items}</ul>" if kind == "li" else f"<table><tr>{items}</tr></table>"
@@ -98,8 +106,9 @@ class _Page:
 
     def article(self) -> str:
         tag, marked = self.rng.choice(["p", "p", "p", "div"]), self.style != "bare"
-        headline = f"<h1>{_MAIN}{self.text(2, 12)}</h1>"
-        headline = self.rng.choice([headline] * 5 + ["", f"<header>{headline}<p>{self.text(2, 6)}</header>" * marked])
+        title = _MAIN + self.text(2, 12)
+        signed = f"<header><h1>{title}</h1><p>{self.text(2, 6)}</header>" * marked
+        headline = self.rng.choice([f"<h1>{title}</h1>"] * 5 + ["", f"<h2>{title}</h2>", signed])
         body = f"<{tag}>{_MAIN}{self.text(15, 200)}</{tag}>"
         body += "".join(self.passage(tag) for _ in range(round(20 ** self.rng.random()) - 1))
         body = headline + self.rng.choice([body, body, body, f"<div>{body}</div>", f"<section>{body}</section>"])
@@ -107,11 +116,13 @@ class _Page:
         if self.style == "elements":
             tag = self.rng.choice(["article", "article", "main"])
             return f"<{tag}{self.maybe(0.2, ' class=post')}>{body}</{tag}>"
-        return f"<div{self.maybe(0.8 * marked, ' class=content')}>{body}</div>"
+        if not marked and self.rng.random() < 0.3:
+            return body
+        return f"<{self.box}{self.maybe(0.8 * marked, ' class=content')}>{body}</{self.box}>"
 
     def markup(self) -> str:
         def some(**chances: float) -> str:
-            return "".join(self.part(kind) for kind, chance in chances.items() if self.rng.random() < chance)
+            return "".join(self.part(kind, True) for kind, chance in chances.items() if self.rng.random() < chance)
 
         middle = some(advert=0.3) + self.maybe(0.97, self.article()) + some(advert=0.2, comments=0.5, form=0.2)
         middle = some(sidebar=0.2) + self.rng.choice([middle, f"<div>{middle}</div>"]) + some(sidebar=0.5)

@@ -1,9 +1,9 @@
 """Removal of passages that a corpus repeats, by matching statistics against suffix automata.
 
-The reference is the corpus itself, which no executor could hold, so it is cut into shards that
-can be matched apart. Each window of `min_words` words has an anchor, the phrase in it with the least
-hash. Equal windows have equal anchors, and neighbours mostly share one and form a stretch. A stretch
-whose anchor occurs once cannot repeat and is not looked at again.
+Documents are matched against the corpus itself, which no executor could hold, so it is cut into
+shards that can be matched apart. Each window of `min_words` words has an anchor, the phrase in it
+with the least hash. Equal windows have equal anchors, and neighbours mostly share one and form a
+stretch. A stretch whose anchor occurs once cannot repeat and is not looked at again.
 
 The most copied stretches fill a fixed number of shards whose automata are broadcast. Documents
 stream through those where they are, so boilerplate and large groups of copies are never shuffled.
