@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = materialize(edges.where("node != link").distinct())
     while (tasks := math.ceil(edges.count() / edges_per_task)) > 0:
         # Ranges keep the edges of one link together as far as a task's share allows, and no further.
-        shares = edges.repartitionByRange(tasks, "link", "node")
+        shares = edges.repartitionByRange(tasks, "link", "node") if tasks > 1 else edges.coalesce(1)
         edges = materialize(shares.mapInArrow(kernels.contract_edges, edges.schema))
         if tasks == 1 or _is_forest_of_stars(edges):
             break
