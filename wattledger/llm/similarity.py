@@ -2,8 +2,9 @@
 
 Two sets that are similar enough share one of their first few shingles, their prefix. Following
 Bouros, Ge and Mamoulis, "Spatio-Textual Similarity Joins" (2012), sets with the same size and prefix
-are collapsed into a group. Pairs of groups that share a prefix shingle are filtered by size and
-position, and only those left are expanded into their members and verified on the whole sets.
+are collapsed into a group. Pairs of groups that share a prefix shingle are filtered by size, by
+position and by how far their prefixes agree. Only those left are expanded into their members, and
+only for those are the whole sets made again from the texts and compared.
 
 A class needs only enough links to hold it together, so pairs are verified in two waves. The first
 joins each group to one pivot per shingle, which connects a crowd of near copies in linear work. The
@@ -26,7 +27,7 @@ from wattledger.llm.arrays import slices
 from wattledger.llm.corpus import KEY, Save, keyed_texts, saved, select_documents, workspace
 from wattledger.llm.shingles import frequency_levels, ordered_sets
 from wattledger.operators.components import connected_components
-from wattledger.operators.keyed import lookup
+from wattledger.operators.keyed import fits_broadcast, lookup
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -36,7 +37,10 @@ _PROFILES = "doc_id long, id_key long, text_key long, size long, set_key binary,
 
 
 def find_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, counter_bits: int = COUNTER_BITS
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    counter_bits: int = COUNTER_BITS,
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_shingles`, `component_id`, `class_size` and whether it is `kept`.
 
@@ -54,28 +58,33 @@ def find_near_duplicates(
         profiles = save(texts.mapInArrow(profile, _PROFILES).withColumn("row", F.monotonically_increasing_id()))
         members = save(_group_members(profiles))
         postings = save(_shared_postings(profiles, members))
-        involved = save(lookup(members, postings.select("group").distinct(), ["group"], "semi"))
-        wanted = profiles.join(involved.select(F.col("member").alias("row")), "row").select(*KEY, "row")
         whole_sets = partial(_whole_sets, width=shingle_words, levels=levels)
-        sets = save(
-            texts.join(wanted, KEY)
-            .dropDuplicates(KEY)
-            .select("row", "text")
-            .mapInArrow(whole_sets, "row long, shingles array<long>")
-        )
-        levels.destroy()
 
-        tried = save(_pivot_pairs(postings, involved, min_percent))
-        links = save(_verify(tried, sets, min_percent))
-        components = connected_components(links)
-        remaining = _unconnected_pairs(postings, _with_component(involved, components), min_percent, save)
-        more = save(_verify(remaining.join(tried, ["first", "second"], "anti"), sets, min_percent))
+        def filtered(pairs: DataFrame) -> DataFrame:
+            return _filter_by_prefixes(save(pairs), profiles, min_percent, save)
+
+        def verified(pairs: DataFrame) -> DataFrame:
+            wanted = save(_rows_in(pairs, profiles.select("row", *KEY), save))
+            chosen = texts.join(_if_small(wanted), KEY).dropDuplicates(KEY).select("row", "text")
+            sets = save(chosen.mapInArrow(whole_sets, "row long, shingles array<long>"))
+            return save(_verify(pairs, sets, min_percent))
+
+        within = members.where("member != group").select(*_pair("group", "member"))
+        tried = save(filtered(_pivot_pairs(postings, min_percent)).union(within))
+        components = connected_components(verified(tried))
+
+        labelled = save(_with_component(members, components).select("group", "component", "member"))
+        remaining = _expand(filtered(_unconnected_pairs(postings, labelled, min_percent, save)), labelled)
+        more = verified(save(remaining.join(tried, ["first", "second"], "anti")))
+        levels.destroy()
         if not more.isEmpty():
             components = connected_components(components.toDF("first", "second").union(more))
         return saved(_name_classes(profiles, _with_component(members, components), save))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> DataFrame:
     """One document of each class, the one with the least id, with all its columns whatever they are called."""
     classes = find_near_duplicates(docs, shingle_words, min_percent)
     return select_documents(docs, classes.withColumn("copies", F.col("kept").cast("int")))
@@ -114,19 +123,18 @@ def _pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("first"), F.greatest(one, other).alias("second")]
 
 
-def _pivot_pairs(postings: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
-    """Each member with its group's first, and each group with the one in which a shared shingle comes earliest.
+def _pivot_pairs(postings: DataFrame, min_percent: int) -> DataFrame:
+    """Each group with the one in which a shared shingle comes earliest, if they may link.
 
     That group has the fewest rare shingles, and so is nearest to what the others are copies of.
     """
     pivots = postings.groupBy("token").agg(F.min(F.struct("position", "group", "size")).alias("other"))
-    between = lookup(postings, pivots, ["token"]).where(_may_link(min_percent)).select(*_pair("group", "other.group"))
-    return between.union(members.select(*_pair("group", "member"))).where("first != second").distinct()
+    pairs = lookup(postings, pivots, ["token"]).where(_may_link(min_percent)).select(*_pair("group", "other.group"))
+    return pairs.where("first != second").distinct()
 
 
 def _unconnected_pairs(postings: DataFrame, members: DataFrame, min_percent: int, save: Save) -> DataFrame:
-    """The members of all pairs of groups that pass the filters, unless they are in one component already."""
-    members = save(members.select("group", "component", "member"))
+    """All pairs of groups that may link, once for each two components in which they have members."""
     entries = lookup(postings, members.select("group", "component").distinct(), ["group"])
     disputed = (
         entries.groupBy("token", "component")
@@ -139,15 +147,45 @@ def _unconnected_pairs(postings: DataFrame, members: DataFrame, min_percent: int
     # A shingle's largest component is on one side of the join only, so its own pairs are never formed.
     others = entries.select("token", F.struct("group", "component", "size", "position").alias("other"))
     once = (F.col("other.component") == F.col("largest")) | (F.col("component") < F.col("other.component"))
-    pairs = (
+    return (
         lookup(entries.where("component != largest"), others, ["token"])
         .where(once & _may_link(min_percent))
-        .select("group", "component", F.col("other.group").alias("group2"), F.col("other.component").alias("component2"))
+        .select("group", "component", "other.group", "other.component")
+        .toDF("first", "first_component", "second", "second_component")
         .distinct()
     )
-    expanded = lookup(pairs, members, ["group", "component"])
-    expanded = lookup(expanded, members.toDF("group2", "component2", "member2"), ["group2", "component2"])
-    return expanded.select(*_pair("member", "member2"))
+
+
+def _expand(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of members that `_unconnected_pairs` stand for."""
+    for side in ("first", "second"):
+        keys = [side, f"{side}_component"]
+        pairs = lookup(pairs, members.toDF(*keys, f"{side}_member"), keys)
+    return pairs.select(*_pair("first_member", "second_member"))
+
+
+def _if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def _rows_in(pairs: DataFrame, profiles: DataFrame, save: Save) -> DataFrame:
+    """The profiles on either side of any pair; on ordinary text a small share of all."""
+    rows = save(pairs.select(F.explode(F.array("first", "second")).alias("row")).distinct())
+    return profiles.join(_if_small(rows), "row", "semi")
+
+
+def _filter_by_prefixes(pairs: DataFrame, profiles: DataFrame, min_percent: int, save: Save) -> DataFrame:
+    """The pairs of groups that can still link once it is known how much their prefixes share.
+
+    Any further shared shingle lies beyond the prefix that ends first, and there are only so many of those.
+    """
+    prefixes = save(_rows_in(pairs, profiles.select("row", F.struct("size", "prefix")), save))
+    both = lookup(lookup(pairs, prefixes.toDF("first", "one"), ["first"]), prefixes.toDF("second", "other"), ["second"])
+    one, other = F.col("one"), F.col("other")
+    ends_first = F.when(F.element_at("one.prefix", -1) < F.element_at("other.prefix", -1), one).otherwise(other)
+    beyond = ends_first["size"] - F.size(ends_first["prefix"])
+    at_most = F.size(F.array_intersect("one.prefix", "other.prefix")) + beyond
+    return both.where(_similar(at_most, one["size"] + other["size"], min_percent)).select(*pairs.columns)
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -163,11 +201,9 @@ def _with_component(members: DataFrame, components: DataFrame) -> DataFrame:
 
 def _name_classes(profiles: DataFrame, members: DataFrame, save: Save) -> DataFrame:
     rank = F.struct(F.isnull("doc_id"), "doc_id", "text_key", "row")
-    rows = save(
-        lookup(profiles.drop("prefix", "group_key"), members.select("set_key", "component"), ["set_key"], "left").select(
-            "doc_id", *KEY, "size", rank.alias("rank"), F.coalesce("component", "row").alias("component")
-        )
-    )
+    rows = lookup(profiles, members.select("set_key", "component"), ["set_key"], "left")
+    component = F.coalesce("component", "row").alias("component")
+    rows = save(rows.select("doc_id", *KEY, "size", rank.alias("rank"), component))
     classes = rows.groupBy("component").agg(F.min("rank").alias("best"), F.count("*").alias("class_size"))
     return lookup(rows, classes, ["component"]).select(
         "doc_id",
