@@ -8,6 +8,7 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,6 +74,14 @@ def test_matrices_hold_every_id_with_its_position(spark, folder, name, end_id):
     assert write_matrices(documents(spark, []), folder / "out", encoder, 256).count() == len(written)
 
 
+def test_ids_from_cached_parts_are_those_of_the_whole_text(spark):
+    rng = Random(7)
+    signs = [*"AJWabjs'.,!9<| \n\x00\x1c\x85\u00a0\u030c\u0338\u0307İÉßΣ😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    rows = [(number, "".join(rng.choices(signs, k=number % 40))) for number in range(5_000)]
+    batch = pa.record_batch([list(column) for column in zip(*rows, strict=True)], ["doc_id", "text"])
+    assert [(doc_id, ids.tolist()) for doc_id, ids in Encoder(spark, 1).documents([batch])] == whole_ids(rows, 1)
+
+
 def test_windows_are_filled_best_fit_and_the_fullest_makes_way():
     def pack(sizes, max_padding):
         pieces = [Piece(number, size, 0, np.zeros(size)) for number, size in enumerate(sizes)]

@@ -64,10 +64,9 @@ class Words:
         self.bounds = np.searchsorted(self._starts, offsets)
         self.counts = np.diff(self.bounds)
 
-    def to_arrow(self) -> pa.Array:
-        offsets = np.concatenate([[0], np.cumsum(self._lengths)])
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self._bytes[self._in_word])]
-        return pa.Array.from_buffers(pa.large_binary(), len(self._starts), buffers)
+    def joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all words with nothing between, and where each word starts and the last one ends."""
+        return self._bytes[self._in_word], np.concatenate([[0], np.cumsum(self._lengths)])
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""

@@ -17,10 +17,37 @@ from wattledger.llm.arrays import Words, ranges, slices
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID = np.dtype("<u4")
 
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_BYTES = 64
-_WORDS_PER_CALL = 2_000
-_PROBE = "It's  one,\ttwo\n\nthree \x0b4 5\x0c\r é !"
+_CACHED_PARTS = 1_000_000
+_CACHED_PART_BYTES = 64
+_PARTS_PER_CALL = 2_000
+_PROBE = "It's  One,\ttwo...\n\nThree4 \x0b56\x0c\r É! J\u030c x(y)"
+
+
+def _parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into short parts that recur often, and say at which part each text begins.
+
+    They are the words, without an initial capital, and cut where a digit or common sign follows a letter.
+    """
+    words = Words(texts)
+    data, offsets = words.joined()
+    initials = offsets[:-1][data[offsets[:-1]] - np.uint8(ord("A")) < 26]
+    # A combining mark might join the small letter though not the capital.
+    data[initials[data[np.minimum(initials + 1, len(data) - 1)] < 128]] += ord("a") - ord("A")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[:-1] - np.uint8(ord("a")) < 26) & (data[1:] < ord("A"))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return parts, np.searchsorted(cuts, offsets[words.bounds])
+
+
+def _encodes_parts_alone(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer gives the same ids for a text as for its `_parts`: it drops white space and case."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join([_PROBE, *added, *(token[:1].upper() + token[1:] for token in added)])
+    texts = [probe, *(part.decode() for part in _parts(pa.array([probe]))[0].to_pylist())]
+    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+    return whole == [token for part in parts for token in part]
 
 
 class Encoder:
@@ -35,16 +62,15 @@ class Encoder:
         tokenizer = Tokenizer.from_str(definition)
         self.end_id = end_id
         self.id_limit = max(tokenizer.get_vocab_size(), end_id + 1)
-        whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *_PROBE.split()))
-        self._ignores_spacing = whole == [token for part in parts for token in part]
-        # A worker keeps a broadcast value from task to task, and with it the tokenizer and its known words.
+        self._by_parts = _encodes_parts_alone(tokenizer)
+        # A worker keeps a broadcast value from task to task, and with it the tokenizer and its known parts.
         self._shared = spark.sparkContext.broadcast({"definition": definition, "known": {}})
 
     def documents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         """`(doc_id, ids)` for each row. A null text is empty, and has only the closing id."""
         for batch in slices(batches):
             texts = batch["text"].fill_null("")
-            encoded = self._by_word(texts) if self._ignores_spacing else self._whole(texts.to_pylist())
+            encoded = self._from_parts(texts) if self._by_parts else self._whole(texts.to_pylist())
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 yield doc_id, np.concatenate([ids, np.array([self.end_id], ID)])
 
@@ -54,7 +80,7 @@ class Encoder:
             # Spark already runs a task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
-            if self._ignores_spacing:
+            if self._by_parts:
                 shared["tokenizer"].add_special_tokens(["\n"])
         return shared["tokenizer"]
 
@@ -62,26 +88,27 @@ class Encoder:
         for encoding in self._tokenizer().encode_batch_fast(texts, add_special_tokens=False):
             yield np.array(encoding.ids, ID)
 
-    def _each_word(self, words: list[bytes]) -> Iterator[bytes]:
-        """The packed ids of each word. Many go into one call, parted by line ends, which no word holds."""
+    def _each_part(self, parts: list[bytes]) -> Iterator[bytes]:
+        """The packed ids of each part. Many go into one call, with line ends between, which no part holds."""
         line_end = self._tokenizer().token_to_id("\n")
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            (ids,) = self._whole([b"\n".join([*words[first : first + _WORDS_PER_CALL], b""]).decode(errors="replace")])
+        for first in range(0, len(parts), _PARTS_PER_CALL):
+            lines = b"\n".join([*parts[first : first + _PARTS_PER_CALL], b""])
+            (ids,) = self._whole([lines.decode(errors="replace")])
             packed, ends = ids.tobytes(), np.flatnonzero(ids == line_end) * ID.itemsize
             yield from (packed[end + ID.itemsize : stop] for end, stop in pairwise([-ID.itemsize, *ends.tolist()]))
 
-    def _by_word(self, texts: pa.Array) -> list[np.ndarray]:
-        """The same ids from a tokenizer that drops white space, encoding each distinct word only once."""
-        words, known = Words(texts), self._shared.value["known"]
-        coded = words.to_arrow().dictionary_encode()
+    def _from_parts(self, texts: pa.Array) -> list[np.ndarray]:
+        """The same ids as `_whole` gives, but a part that this worker has met before is not encoded again."""
+        (parts, bounds), known = _parts(texts), self._shared.value["known"]
+        coded = parts.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(known.get, distinct))
         missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._each_word([distinct[place] for place in missing]), strict=True):
+        for place, ids in zip(missing, self._each_part([distinct[place] for place in missing]), strict=True):
             packed[place] = ids
-            if len(known) < _CACHED_WORDS and len(distinct[place]) <= _CACHED_WORD_BYTES:
+            if len(known) < _CACHED_PARTS and len(distinct[place]) <= _CACHED_PART_BYTES:
                 known[distinct[place]] = ids
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ID.itemsize
         order = coded.indices.to_numpy()
         ids = np.frombuffer(b"".join(packed), ID)[ranges((np.cumsum(lengths) - lengths)[order], lengths[order])]
-        return np.split(ids, np.concatenate([[0], np.cumsum(lengths[order])])[words.bounds[1:-1]])
+        return np.split(ids, np.concatenate([[0], np.cumsum(lengths[order])])[bounds[1:-1]])
