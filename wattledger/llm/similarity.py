@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import slices
@@ -57,7 +57,7 @@ def find_near_duplicates(
         profile = partial(_profile, width=shingle_words, levels=levels, min_percent=min_percent)
         profiles = save(texts.mapInArrow(profile, _PROFILES).withColumn("row", F.monotonically_increasing_id()))
         members = save(_group_members(profiles))
-        postings = save(_shared_postings(profiles, members))
+        postings = _shared_postings(profiles, members, min_percent, save)
         whole_sets = partial(_whole_sets, width=shingle_words, levels=levels)
 
         def filtered(pairs: DataFrame) -> DataFrame:
@@ -97,16 +97,21 @@ def _group_members(profiles: DataFrame) -> DataFrame:
     return lookup(sets, groups, ["group_key"]).drop("group_key")
 
 
-def _shared_postings(profiles: DataFrame, members: DataFrame) -> DataFrame:
-    """`(token, group, size, position)` for the prefix shingles that two or more sets have."""
-    leaders = members.where("member = group").select("group", "members")
-    postings = (
-        profiles.select(F.col("row").alias("group"), "size", "prefix")
-        .join(leaders, "group")
-        .select("group", "members", "size", F.posexplode("prefix").alias("position", "token"))
-    )
-    shared = postings.groupBy("token").agg(F.sum("members").alias("sets")).where("sets > 1").select("token")
-    return lookup(postings.drop("members"), shared, ["token"], "semi")
+def _shared_postings(profiles: DataFrame, members: DataFrame, min_percent: int, save: Save) -> DataFrame:
+    """`(token, group, size, position, reach)` for the shingles that are in the prefixes of two or more sets.
+
+    `reach` counts a group's shingles from this one on, but for those that no other prefix has.
+    Postings are the bulk of the join, so each shuffle of them is a step whose files go when it ends.
+    """
+    with workspace(profiles.sparkSession, "postings") as for_now:
+        leaders = members.where("member = group").select("group", "members")
+        leaders = for_now(profiles.select(F.col("row").alias("group"), "size", "prefix").join(leaders, "group"))
+        postings = leaders.select("group", "members", "size", F.posexplode("prefix").alias("position", "token"))
+        tokens = for_now(postings.groupBy("token").agg(F.sum("members").alias("sets")).where("sets > 1").drop("sets"))
+        shared = lookup(postings.drop("members"), tokens, ["token"], "semi")
+        beyond_prefix = F.col("size") - F.floor(F.col("size") * (100 - min_percent) / 100) - 1
+        from_here_on = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("position")))
+        return save(shared.withColumn("reach", beyond_prefix + from_here_on))
 
 
 def _similar(overlap: Column, sizes: Column, min_percent: int) -> Column:
@@ -114,8 +119,12 @@ def _similar(overlap: Column, sizes: Column, min_percent: int) -> Column:
 
 
 def _may_link(min_percent: int) -> Column:
-    """Whether a posting and the `other` could link if theirs is the first shingle that they share."""
-    at_most = F.least(F.col("size") - F.col("position"), F.col("other.size") - F.col("other.position"))
+    """Whether a posting and the `other` could link if theirs is the first shingle that they share.
+
+    The set whose prefix ends first, whichever that is, can share no more than its `reach`.
+    """
+    remaining = F.col("size") - F.col("position"), F.col("other.size") - F.col("other.position")
+    at_most = F.least(*remaining, F.greatest("reach", "other.reach"))
     return _similar(at_most, F.col("size") + F.col("other.size"), min_percent)
 
 
@@ -128,7 +137,7 @@ def _pivot_pairs(postings: DataFrame, min_percent: int) -> DataFrame:
 
     That group has the fewest rare shingles, and so is nearest to what the others are copies of.
     """
-    pivots = postings.groupBy("token").agg(F.min(F.struct("position", "group", "size")).alias("other"))
+    pivots = postings.groupBy("token").agg(F.min(F.struct("position", "group", "size", "reach")).alias("other"))
     pairs = lookup(postings, pivots, ["token"]).where(_may_link(min_percent)).select(*_pair("group", "other.group"))
     return pairs.where("first != second").distinct()
 
@@ -145,7 +154,7 @@ def _unconnected_pairs(postings: DataFrame, members: DataFrame, min_percent: int
     )
     entries = save(lookup(entries, disputed.select("token", "largest"), ["token"]))
     # A shingle's largest component is on one side of the join only, so its own pairs are never formed.
-    others = entries.select("token", F.struct("group", "component", "size", "position").alias("other"))
+    others = entries.select("token", F.struct("group", "component", "size", "position", "reach").alias("other"))
     once = (F.col("other.component") == F.col("largest")) | (F.col("component") < F.col("other.component"))
     return (
         lookup(entries.where("component != largest"), others, ["token"])
