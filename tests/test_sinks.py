@@ -113,6 +113,20 @@ def test_appends_match_columns_by_name_and_repeat_unless_keyed(spark, lake):
         table.append(batch.drop("n"))
 
 
+def test_merging_folders_fills_known_partitions_at_any_depth_and_leaves_hidden_files(folder, tmp_path):
+    stored = {"a=1/b=1/old": "stored", "a=2/old": "stored", "a=9/old": "stored"}
+    staged = {"a=1/b=1/new": "staged", "a=1/b=2/new": "staged", "a=2/new": "staged", "a=3/new": "staged"}
+    write_files(tmp_path / "table", stored)
+    write_files(tmp_path / "staged", {**staged, "_SUCCESS": "", "a=2/_note": ""})
+    moves = []
+    for _ in range(2):
+        (folder / "staged").merge_into(folder / "table", moves)
+    found = (path for path in (tmp_path / "table").rglob("*") if path.is_file())
+    assert {str(path.relative_to(tmp_path / "table")): path.read_text() for path in found} == stored | staged
+    moved = sorted(str(goal).removeprefix(f"{folder}/table/") for _, goal in moves)
+    assert moved == ["a=1/b=1/new", "a=1/b=2", "a=2/new", "a=3"]
+
+
 def test_a_keyed_append_that_stops_halfway_is_finished_by_its_repeat(spark, lake, monkeypatch):
     table, batch = lake.table(SPEC), things(spark, (1, "a"), (2, "b"), (3, "c"))
     table.append(things(spark, (0, "a")))

@@ -6,6 +6,7 @@ Only names and sizes pass through here; rows are always read and written by Spar
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
@@ -64,12 +65,21 @@ class SharedPath:
 
     def entries(self) -> list[str]:
         """The names directly inside this folder, except those that Spark takes as hidden."""
-        if not self.exists():
-            return []
+        return sorted(name for _, name in self._list(self._path)) if self.exists() else []
+
+    def _entries_below(self) -> defaultdict[str, list[str]]:
+        """The `entries` of all subfolders by subfolder, from one listing."""
+        below = defaultdict(list)
+        for folder, name in self._list(self._files.paths_of(self._fs.listStatus(self._path))):
+            below[folder].append(name)
+        return below
+
+    def _list(self, folders: object) -> list[tuple[str, str]]:
+        """`(folder name, name)` of all that is not hidden in a JVM path or an array of them."""
         # The paths cross from the JVM as one string, not in one call each.
-        listing = self._files.as_sequence(self._files.paths_of(self._fs.listStatus(self._path))).mkString("\0")
-        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        listing = self._files.as_sequence(self._files.paths_of(self._fs.listStatus(folders))).mkString("\0")
+        names = (path.split("/")[-2:] for path in listing.split("\0") if path)
+        return [(folder, name) for folder, name in names if not name.startswith(("_", "."))]
 
     def has_files(self) -> bool:
         """Whether this folder, or any of its `key=value` partitions, holds more than further partitions."""
@@ -133,20 +143,28 @@ class SharedPath:
     def merge_into(self, target: SharedPath, moves: list[tuple[SharedPath, SharedPath]] | None = None) -> None:
         """Move this folder's data to the same partitions under `target`. Safe to repeat after a stop.
 
-        Nothing under `target` is listed. Each move that was made is noted in `moves`.
+        Nothing under `target` is listed. A new partition moves whole; into any other go its files, whose
+        names Spark makes unique. Each move that was made is noted in `moves`.
         """
+        names = self.entries()
+        below = self._entries_below() if names else {}
+
+        def move(entry: SharedPath, goal: SharedPath) -> None:
+            entry.move_to(goal)
+            if moves is not None:
+                moves.append((entry, goal))
 
-        def merge(source: SharedPath, place: SharedPath, name: str) -> None:
-            entry, goal = source / name, place / name
+        def merge(name: str) -> None:
+            entry, goal = self / name, target / name
             if not goal.exists():
-                entry.move_to(goal)
-                if moves is not None:
-                    moves.append((entry, goal))
+                move(entry, goal)
+            elif any("=" in inner for inner in below[name]):
+                entry.merge_into(goal, moves)
             elif "=" in name:
-                for inner in entry.entries():
-                    merge(entry, goal, inner)
+                for inner in below[name]:
+                    move(entry / inner, goal / inner)
 
-        for_each(lambda name: merge(self, target, name), self.entries())
+        for_each(merge, names)
 
 
 class OwnFolder(SharedPath):
