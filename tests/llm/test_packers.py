@@ -19,6 +19,7 @@ from wattledger.llm.corpus import read_table
 from wattledger.llm.matrices import as_matrix, best_fit_decreasing, write_matrices
 from wattledger.llm.packing import Piece, fill_windows, pack_documents
 from wattledger.llm.queries import packed_pieces, token_matrices
+from wattledger.llm.part_cache import ID, PartCache
 from wattledger.llm.tokens import DEFAULT_TOKENIZER, Encoder
 
 ROWS = odd_rows(5_000) + [(number, prose(number, Random(number).randint(1, 60))) for number in range(300)]
@@ -82,6 +83,28 @@ def test_ids_from_cached_parts_are_those_of_the_whole_text(spark):
     assert [(doc_id, ids.tolist()) for doc_id, ids in Encoder(spark, 1).documents([batch])] == whole_ids(rows, 1)
 
 
+def test_words_of_small_letters_get_the_ids_of_the_whole_text(spark):
+    letters = "".join(map(chr, range(0xDF, 0x100))) + "aeinrst" * 5
+    rows = [*((number, prose(number, 40, letters)) for number in range(200)), (200, "a" * 16 + " " + "a" * 17)]
+    batch = pa.record_batch([list(column) for column in zip(*rows, strict=True)], ["doc_id", "text"])
+    found = [(doc_id, ids.tolist()) for doc_id, ids in Encoder(spark, 1).documents([batch, batch])]
+    assert found == whole_ids(rows, 1) * 2
+
+
+@pytest.mark.parametrize("slot_bits, max_ids", [(1, 1), (4, 300), (16, 100_000)])
+def test_a_cache_of_any_size_gives_each_part_its_own_ids(slot_bits, max_ids):
+    def bytes_as_ids(parts):
+        spelled = parts.to_pylist()
+        return np.array(list(b"".join(spelled)), ID), np.array(list(map(len, spelled)))
+
+    rng, cache = Random(3), PartCache(slot_bits, max_ids)
+    alike = [stem * length + end for stem in (b"a", b"\0") for length in range(1, 19) for end in (b"", b"\0", b"\xff")]
+    for size in (0, 1, 200, 5, 200, 0, 30):
+        parts = rng.choices(alike, k=size)
+        ids, counts = cache.ids_of(pa.array(parts, pa.large_binary()), bytes_as_ids)
+        assert (ids.tolist(), counts.tolist()) == (list(b"".join(parts)), list(map(len, parts)))
+
+
 def test_windows_are_filled_best_fit_and_the_fullest_makes_way():
     def pack(sizes, max_padding):
         pieces = [Piece(number, size, 0, np.zeros(size)) for number, size in enumerate(sizes)]

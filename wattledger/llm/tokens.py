@@ -4,24 +4,27 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from wattledger.llm.arrays import Words, ranges, slices
+from wattledger.llm.part_cache import ID, Encoded, PartCache
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-ID = np.dtype("<u4")
 
-_CACHED_PARTS = 1_000_000
-_CACHED_PART_BYTES = 64
 _PARTS_PER_CALL = 2_000
 _PROBE = "It's  One,\ttwo...\n\nThree4 \x0b56\x0c\r É! J\u030c x(y)"
 
+# A plain part has only the small letters of Latin-1: here as text, and as a pattern over their UTF-8 bytes.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN = r"^(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+$"
+
 
 def _parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into short parts that recur often, and say at which part each text begins.
@@ -50,6 +53,74 @@ def _encodes_parts_alone(tokenizer: Tokenizer) -> bool:
     return whole == [token for part in parts for token in part]
 
 
+def _for_plain_parts(tokenizer: Tokenizer) -> Tokenizer:
+    """The tokenizer's model without its costly normalising and splitting, if plain parts need neither."""
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probes = [_PLAIN_LETTERS, *_PLAIN_LETTERS, *(f"a{token}a" for token in added if set(token) <= set(_PLAIN_LETTERS))]
+    full, spared = ([one.encode(text, add_special_tokens=False).ids for text in probes] for one in (tokenizer, bare))
+    return bare if full == spared else tokenizer
+
+
+def _whole_ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+    return [np.array(encoding.ids, ID) for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _part_ids(tokenizer: Tokenizer, parts: pa.Array) -> Encoded:
+    """Many parts go into one call, with line ends between, which no part holds."""
+    texts = [
+        b"\n".join([*parts[first : first + _PARTS_PER_CALL].to_numpy(zero_copy_only=False), b""])
+        for first in range(0, len(parts), _PARTS_PER_CALL)
+    ]
+    calls = (_whole_ids(tokenizer, [text.decode(errors="replace")])[0] for text in texts)
+    ids = np.concatenate([np.empty(0, ID), *calls])
+    is_end = ids == tokenizer.token_to_id("\n")
+    return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+
+
+class _Worker:
+    """What a worker keeps from task to task: the loaded tokenizer, and the ids of parts that it has met."""
+
+    def __init__(self, definition: str):
+        self._definition = definition
+
+    def whole(self, texts: pa.Array) -> list[np.ndarray]:
+        return _whole_ids(self._tokenizer, texts.to_pylist())
+
+    def by_parts(self, texts: pa.Array) -> list[np.ndarray]:
+        """The same ids as `whole` gives, but a part that is still in the cache is not encoded again."""
+        parts, bounds = _parts(texts)
+        ids, counts = self._cache.ids_of(parts, self._encode_parts)
+        return np.split(ids, np.concatenate([[0], np.cumsum(counts)])[bounds[1:-1]])
+
+    def _encode_parts(self, parts: pa.Array) -> Encoded:
+        is_plain = pc.match_substring_regex(parts, _PLAIN).to_numpy(zero_copy_only=False)
+        groups = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        encoded = map(_part_ids, self._part_tokenizers, map(parts.take, groups))
+        ids, counts = map(np.concatenate, zip(*encoded, strict=True))
+        order = np.argsort(np.concatenate(groups))
+        return ids[ranges((np.cumsum(counts) - counts)[order], counts[order])], counts[order]
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Tokenizer.from_str(self._definition)
+
+    @cached_property
+    def _part_tokenizers(self) -> tuple[Tokenizer, Tokenizer]:
+        """One for plain parts and one for all others. Each takes a line end as a token of its own."""
+        both = _for_plain_parts(self._tokenizer), self._tokenizer
+        for tokenizer in both:
+            tokenizer.add_special_tokens(["\n"])
+        return both
+
+    @cached_property
+    def _cache(self) -> PartCache:
+        return PartCache()
+
+
 class Encoder:
     """Encodes texts in tasks, without special tokens, and closes each with `end_id`.
 
@@ -63,52 +134,13 @@ class Encoder:
         self.end_id = end_id
         self.id_limit = max(tokenizer.get_vocab_size(), end_id + 1)
         self._by_parts = _encodes_parts_alone(tokenizer)
-        # A worker keeps a broadcast value from task to task, and with it the tokenizer and its known parts.
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "known": {}})
+        # A worker keeps a broadcast value from task to task, and with it all that the value has loaded.
+        self._shared = spark.sparkContext.broadcast(_Worker(definition))
 
     def documents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         """`(doc_id, ids)` for each row. A null text is empty, and has only the closing id."""
+        worker, end = self._shared.value, np.array([self.end_id], ID)
+        encode = worker.by_parts if self._by_parts else worker.whole
         for batch in slices(batches):
-            texts = batch["text"].fill_null("")
-            encoded = self._from_parts(texts) if self._by_parts else self._whole(texts.to_pylist())
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
-                yield doc_id, np.concatenate([ids, np.array([self.end_id], ID)])
-
-    def _tokenizer(self) -> Tokenizer:
-        shared = self._shared.value
-        if "tokenizer" not in shared:
-            # Spark already runs a task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
-            if self._by_parts:
-                shared["tokenizer"].add_special_tokens(["\n"])
-        return shared["tokenizer"]
-
-    def _whole(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for encoding in self._tokenizer().encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, ID)
-
-    def _each_part(self, parts: list[bytes]) -> Iterator[bytes]:
-        """The packed ids of each part. Many go into one call, with line ends between, which no part holds."""
-        line_end = self._tokenizer().token_to_id("\n")
-        for first in range(0, len(parts), _PARTS_PER_CALL):
-            lines = b"\n".join([*parts[first : first + _PARTS_PER_CALL], b""])
-            (ids,) = self._whole([lines.decode(errors="replace")])
-            packed, ends = ids.tobytes(), np.flatnonzero(ids == line_end) * ID.itemsize
-            yield from (packed[end + ID.itemsize : stop] for end, stop in pairwise([-ID.itemsize, *ends.tolist()]))
-
-    def _from_parts(self, texts: pa.Array) -> list[np.ndarray]:
-        """The same ids as `_whole` gives, but a part that this worker has met before is not encoded again."""
-        (parts, bounds), known = _parts(texts), self._shared.value["known"]
-        coded = parts.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(known.get, distinct))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._each_part([distinct[place] for place in missing]), strict=True):
-            packed[place] = ids
-            if len(known) < _CACHED_PARTS and len(distinct[place]) <= _CACHED_PART_BYTES:
-                known[distinct[place]] = ids
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ID.itemsize
-        order = coded.indices.to_numpy()
-        ids = np.frombuffer(b"".join(packed), ID)[ranges((np.cumsum(lengths) - lengths)[order], lengths[order])]
-        return np.split(ids, np.concatenate([[0], np.cumsum(lengths[order])])[bounds[1:-1]])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].fill_null("")), strict=True):
+                yield doc_id, np.concatenate([ids, end])
