@@ -15,11 +15,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, in_order, odd_rows, prose
+from wattledger.llm.arrays import ID
 from wattledger.llm.corpus import read_table
 from wattledger.llm.matrices import as_matrix, best_fit_decreasing, write_matrices
 from wattledger.llm.packing import Piece, fill_windows, pack_documents
+from wattledger.llm.part_cache import PartCache
 from wattledger.llm.queries import packed_pieces, token_matrices
-from wattledger.llm.part_cache import ID, PartCache
 from wattledger.llm.tokens import DEFAULT_TOKENIZER, Encoder
 
 ROWS = odd_rows(5_000) + [(number, prose(number, Random(number).randint(1, 60))) for number in range(300)]

@@ -11,9 +11,12 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 2 << 20
+ID = np.dtype("<u4")
+
+# Masks that keep the first 0 to 8 bytes of a 64-bit load.
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 _BASE = 0x9E3779B97F4A7C15
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
 
 
@@ -73,10 +76,10 @@ class Words:
         loads = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
         starts, lengths = self._starts, self._lengths
         hashes = lengths.astype(np.uint64) * np.uint64(_BASE)
-        hashes = _scramble(hashes ^ (loads[starts] & _LOW_BYTES[np.minimum(lengths, 8)]))
+        hashes = _scramble(hashes ^ (loads[starts] & LOW_BYTES[np.minimum(lengths, 8)]))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
-            part = loads[starts[longer] + done] & _LOW_BYTES[np.minimum(lengths[longer] - done, 8)]
+            part = loads[starts[longer] + done] & LOW_BYTES[np.minimum(lengths[longer] - done, 8)]
             hashes[longer] = _scramble(hashes[longer] ^ part)
             longer = longer[lengths[longer] > done + 8]
         for word in longer:

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattledger.llm.arrays import batch_of
+from wattledger.llm.arrays import ID, batch_of
 from wattledger.llm.corpus import keyed_texts, saved
-from wattledger.llm.tokens import ID, Encoder
+from wattledger.llm.tokens import Encoder
 
 SEQUENCE_LENGTH = 2048
 OPEN_WINDOWS = 64

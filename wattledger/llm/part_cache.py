@@ -7,15 +7,12 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from wattledger.llm.arrays import ranges
-
-ID = np.dtype("<u4")
+from wattledger.llm.arrays import ID, LOW_BYTES, ranges
 
 _KEY_BYTES = 16
 _ENTRY = np.dtype([("low", "<u8"), ("high", "<u8"), ("start", "<u4"), ("count", "<u4")])
 _SPACES = np.uint64(0x2020202020202020)
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 # The ids of some parts, one after another, and how many each has.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -30,8 +27,8 @@ def _keys(parts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     data = parts.buffers()[2].to_pybytes() + bytes(_KEY_BYTES)
     loads = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     starts, lengths = offsets[:-1], np.diff(offsets)
-    low = (loads[starts] ^ _SPACES) & _LOW_BYTES.take(lengths, mode="clip")
-    high = (loads[8:][starts] ^ _SPACES) & _LOW_BYTES.take(lengths - 8, mode="clip")
+    low = (loads[starts] ^ _SPACES) & LOW_BYTES.take(lengths, mode="clip")
+    high = (loads[8:][starts] ^ _SPACES) & LOW_BYTES.take(lengths - 8, mode="clip")
     return low, high, lengths <= _KEY_BYTES
 
 

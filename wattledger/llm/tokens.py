@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from wattledger.llm.arrays import Words, ranges, slices
-from wattledger.llm.part_cache import ID, Encoded, PartCache
+from wattledger.llm.arrays import ID, Words, ranges, slices
+from wattledger.llm.part_cache import Encoded, PartCache
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
