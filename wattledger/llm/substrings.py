@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -88,10 +88,20 @@ def remove_repeats(
 def _broadcast_shards(texts: DataFrame, variants: DataFrame, min_words: int, count: int, size: int) -> Broadcast:
     """`(anchors, automaton)` for `count` shards of `size` passages each, those with the most copies."""
     popular = variants.where("copies > 1").orderBy(F.desc("copies"), "anchor", "content").limit(count * size)
-    passage = F.array_join(F.slice(words_of(F.col("text")), F.col("first") + 1, F.col("windows") + min_words - 1), " ")
+    wanted = popular.select("anchor", "place.*").groupBy(*KEY).agg(F.collect_list(F.struct("*")).alias("wanted"))
+
+    def passages(words: Column) -> Column:
+        def spelled(stretch: Column) -> Column:
+            passage = F.array_join(F.slice(words, stretch["first"] + 1, stretch["windows"] + min_words - 1), " ")
+            return F.struct(stretch["first"], stretch["anchor"], passage.cast("binary"))
+
+        return F.transform("wanted", spelled)
+
+    # A long text may hold many of the passages, and is split into words only once for all of them.
     found = sorted(
-        texts.join(F.broadcast(popular.select("anchor", "place.*")), KEY)
-        .select(*KEY, "first", "anchor", passage.cast("binary").alias("passage"))
+        texts.join(F.broadcast(wanted), KEY)
+        .select(*KEY, F.inline(F.flatten(F.transform(F.array(words_of(F.col("text"))), passages))))
+        .toDF(*KEY, "first", "anchor", "passage")
         .where(F.length("passage") <= _BROADCAST_PASSAGE_BYTES)
         .distinct()
         .collect()
@@ -156,42 +166,52 @@ def _matched_windows(statistics: Sequence[int], min_words: int) -> np.ndarray:
     return np.array(statistics[min_words - 1 :]) >= min_words
 
 
+def _records(lists: pa.Array) -> list[list[tuple]]:
+    """Each list of structs as tuples, a null one as empty. Converting by column is many times faster than by row."""
+    fields = (field.to_numpy(zero_copy_only=False).tolist() for field in lists.flatten().flatten())
+    records, ends = list(zip(*fields, strict=True)), np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    return [records[first:stop] for first, stop in pairwise([0, *ends.tolist()])]
+
+
 def _stream_documents(batches: Iterator[pa.RecordBatch], shards: Broadcast, min_words: int) -> Iterator[pa.RecordBatch]:
     """Per document: the runs of windows that a broadcast shard holds, and the rest with their `passage`."""
     for batch in slices(batches):
         parts = []
-        columns = (*(batch[name] for name in KEY), batch["text"].cast(pa.binary()), batch["stretches"])
-        for *key, text, stretches in zip(*(column.to_pylist() for column in columns), strict=True):
+        columns = (*(batch[name] for name in KEY), batch["text"].cast(pa.binary()))
+        rows = zip(*(column.to_pylist() for column in columns), _records(batch["stretches"]), strict=True)
+        for id_key, text_key, text, stretches in rows:
             words = text.split()
             matched = _match_broadcast(words, stretches, shards.value, min_words)
-            parts += [(*key, first, stop - first, None, None) for first, stop in runs(matched)]
-            for stretch in stretches:
-                shard = None if stretch["crowded"] else stretch["anchor"]
-                for first, stop in _unmatched(stretch, matched):
-                    parts.append((*key, first, stop - first, shard, b" ".join(words[first : stop + min_words - 1])))
+            flags = matched.tobytes()
+            if 1 in flags:
+                parts += [(id_key, text_key, first, stop - first, None, None) for first, stop in runs(matched)]
+            for start, windows, anchor, crowded in stretches:
+                for first, stop in _unmatched(flags, start, start + windows, crowded):
+                    passage = b" ".join(words[first : stop + min_words - 1])
+                    parts.append((id_key, text_key, first, stop - first, None if crowded else anchor, passage))
         yield batch_of(parts, _PARTS)
 
 
-def _match_broadcast(words: list[bytes], stretches: list[dict], shards: list, min_words: int) -> np.ndarray:
+def _match_broadcast(words: list[bytes], stretches: list[tuple], shards: list, min_words: int) -> np.ndarray:
     matched = np.zeros(len(words), bool)
     for anchors, states in shards:
-        if known := [stretch for stretch in stretches if stretch["anchor"] in anchors]:
+        if known := [(first, windows) for first, windows, anchor, _ in stretches if anchor in anchors]:
             wanted = np.zeros(len(words), bool)
-            for stretch in known:
-                wanted[stretch["first"] : stretch["first"] + stretch["windows"]] = True
+            for first, windows in known:
+                wanted[first : first + windows] = True
             for first, stop in runs(wanted):
                 statistics = automaton.matching_statistics(states, words[first : stop + min_words - 1])
                 matched[first:stop] |= _matched_windows(statistics, min_words)
     return matched
 
 
-def _unmatched(stretch: dict, matched: np.ndarray) -> list[tuple[int, int]]:
-    first, stop = stretch["first"], stretch["first"] + stretch["windows"]
-    if stretch["crowded"]:
-        return [(window, window + 1) for window in range(first, stop) if not matched[window]]
-    if not matched[first:stop].any():
-        return [(first, stop)]
-    return [(first + start, first + end) for start, end in runs(~matched[first:stop])]
+def _unmatched(flags: bytes, first: int, stop: int, singly: bool) -> Iterator[tuple[int, int]]:
+    """The runs of windows from `first` to `stop` whose flag is not set, or each such window on its own."""
+    while (first := flags.find(0, first, stop)) >= 0:
+        end = first + 1 if singly else flags.find(1, first, stop)
+        end = stop if end < 0 else end
+        yield first, end
+        first = end
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
@@ -218,14 +238,15 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator
 def _cut(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows = []
-        columns = (batch["doc_id"], batch["text"].cast(pa.binary()), batch["marks"])
-        for doc_id, text, marks in zip(*(column.to_pylist() for column in columns), strict=True):
+        columns = (batch["doc_id"], batch["text"].cast(pa.binary()))
+        all_marks = _records(batch["marks"])
+        for doc_id, text, marks in zip(*(column.to_pylist() for column in columns), all_marks, strict=True):
             words, spans = text.split(), []
             kept = words
             if marks:
                 removed = np.zeros(len(words), bool)
-                for mark in marks:
-                    removed[mark["first"] : mark["first"] + mark["windows"] + min_words - 1] = True
+                for first, windows in marks:
+                    removed[first : first + windows + min_words - 1] = True
                 spans, kept = runs(removed), [word for start, stop in runs(~removed) for word in words[start:stop]]
             rows.append((doc_id, len(words), len(words) - len(kept), spans, b" ".join(kept)))
         yield batch_of(rows, _RESULT)
