@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import assert_keeps, documents, odd_rows, prose, words
 from wattledger.llm.corpus import read_table
-from wattledger.llm.mixing import apply_mixture, fit_domains, fit_rates, plan_mixture
+from wattledger.llm.mixing import apply_mixture, fit_domains, fit_largest_total, fit_rates, plan_mixture
 from wattledger.llm.queries import DOMAIN_WEIGHTS, mixing_rates
 
 # Two made-up languages with no letter in common; the first has three times the documents.
@@ -53,6 +53,30 @@ def test_descent_fits_soft_memberships_within_the_bounds(spark):
     assert expected == pytest.approx(targets, abs=0.002 * targets.sum())
 
 
+def test_a_corpus_at_its_weights_loses_nothing(spark, classifier):
+    docs = documents(spark, ROWS)
+    assert_keeps(apply_mixture(docs, plan_mixture(docs, classifier, {"big": 3, "small": 1}, max_rate=1)), ROWS)
+
+
+def test_the_scarcest_domain_is_kept_whole(spark, classifier):
+    mixture = plan_mixture(documents(spark, ROWS), classifier, {"big": 1, "small": 1}, max_rate=1)
+    assert mixture.expected == pytest.approx({"big": 10_000, "small": 10_000}, rel=0.002)
+    assert all(row.copies == 1 for row in mixture.documents.collect() if DOMAINS[row.doc_id] == "small")
+
+
+def test_the_total_is_lowered_only_as_far_as_shared_documents_need(spark):
+    rows = [(1_000, [1.0, 0.0]), (1_000, [0.02, 0.98])]
+    members = spark.createDataFrame(rows, "n_tokens long, posterior array<double>")
+    # The second document brings 49 unwanted tokens for each wanted one, so only the first can be used.
+    _, expected, targets = fit_largest_total(members, [1.0, 0.0], [1_020, 980], max_rate=1.0)
+    assert targets == pytest.approx([1_000, 0], abs=2) and expected == pytest.approx(targets, abs=1)
+
+
+def test_the_total_is_not_lowered_for_weights_that_no_total_meets(spark):
+    members = spark.createDataFrame([(1_000, [0.5, 0.5])], "n_tokens long, posterior array<double>")
+    assert fit_largest_total(members, [0.6, 0.4], [500, 500], max_rate=4.0)[2] == pytest.approx([600, 400])
+
+
 def test_targets_out_of_reach_are_reported(spark, classifier):
     with pytest.warns(UserWarning, match="in place of"):
         mixture = plan_mixture(documents(spark, ROWS), classifier, {"small": 1}, max_rate=1, total_tokens=30_000)

@@ -27,11 +27,11 @@ MAX_RATE = 4.0
 # Naive Bayes takes every word as independent proof. Counting no more than this many keeps it from false certainty.
 _EVIDENCE_WORDS = 30
 _SMOOTHING = 0.1
-# The default total leaves the scarcest domain this much slack, since its documents also feed other domains.
-_HEADROOM = 0.95
 _TOLERANCE = 1e-3
 _MAX_STEPS = 200
 _STEPS_PER_TABLE = 8
+# A smaller total is taken only if it cuts the worst miss, as a share of the total, by at least this part.
+_LEAST_GAIN = 0.05
 
 
 @dataclass(frozen=True)
@@ -106,12 +106,8 @@ def _expected_tokens(rated: DataFrame, domains: int) -> list[float]:
     return [total or 0.0 for total in rated.agg(F.count("*"), *sums).first()[1:]]
 
 
-def _targets(weights: Sequence[float], supply: Sequence[float], max_rate: float, total: float | None) -> list[float]:
-    shares = [weight / sum(weights) for weight in weights]
-    if total is None:
-        limits = (_HEADROOM * max_rate * tokens / share for tokens, share in zip(supply, shares, strict=True) if share)
-        total = min(sum(supply), *limits)
-    return [share * total for share in shares]
+def _worst_miss(expected: Sequence[float], targets: Sequence[float]) -> float:
+    return max(abs(tokens - target) for tokens, target in zip(expected, targets, strict=True)) / sum(targets)
 
 
 def fit_rates(
@@ -137,6 +133,30 @@ def fit_rates(
         rated, last_loss = saved(rated) if step % _STEPS_PER_TABLE == 0 else rated, loss
 
 
+def fit_largest_total(
+    members: DataFrame, shares: Sequence[float], supply: Sequence[float], max_rate: float
+) -> tuple[DataFrame, list[float], list[float]]:
+    """Like `fit_rates` for the largest total, up to the supply, that can be met in `shares`; also gives the targets.
+
+    The first total takes all of the scarcest domain at `max_rate`. If its documents feed other domains
+    too much, it falls short, and the total is lowered to what it reached, for as long as that helps.
+    """
+    limits = (max_rate * tokens / share for tokens, share in zip(supply, shares, strict=True) if share)
+    total = min(sum(supply), *limits)
+    targets = [share * total for share in shares]
+    rated, expected = fit_rates(members, targets, supply, max_rate)
+    while total and (miss := _worst_miss(expected, targets)) > _TOLERANCE:
+        total = min(tokens / share for tokens, share in zip(expected, shares, strict=True) if share)
+        if not 0 < total < sum(targets):
+            break
+        lower = [share * total for share in shares]
+        refitted, reached = fit_rates(members, lower, supply, max_rate)
+        if _worst_miss(reached, lower) > (1 - _LEAST_GAIN) * miss:
+            break
+        rated, expected, targets = refitted, reached, lower
+    return rated, expected, targets
+
+
 def plan_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
@@ -147,7 +167,8 @@ def plan_mixture(
 ) -> Mixture:
     """Fit a rate from 0 to `max_rate` per document, and draw its copies: the rate, rounded up or down by lot.
 
-    Tokens are words. `total_tokens` defaults to as many as the corpus has, or as `max_rate` allows.
+    Tokens are words. `total_tokens` defaults to as many as the corpus has, or else to the most with
+    which `max_rate` lets the weights be met, so a corpus that is already at its weights loses nothing.
     A domain without a weight gets 0, and weights of domains that the classifier lacks are left out.
     If no weight is left, or the corpus has no word, every rate is 1. Targets that cannot be met to
     within 1% of the total are approached as far as possible, with a warning.
@@ -163,8 +184,12 @@ def plan_mixture(
         rated = save(memberships(docs, classifier)).withColumn("rate", F.lit(1.0))
         targets = expected = supply = _expected_tokens(rated, len(domains))
         if sum(wanted) and sum(supply):
-            targets = _targets(wanted, supply, max_rate, total_tokens)
-            rated, expected = fit_rates(rated, targets, supply, max_rate)
+            shares = [weight / sum(wanted) for weight in wanted]
+            if total_tokens is None:
+                rated, expected, targets = fit_largest_total(rated, shares, supply, max_rate)
+            else:
+                targets = [share * total_tokens for share in shares]
+                rated, expected = fit_rates(rated, targets, supply, max_rate)
         lot = F.pmod(F.xxhash64(F.lit(seed), *KEY), F.lit(1 << 53)) / (1 << 53)
         posterior = F.map_from_arrays(F.array(*map(F.lit, domains)).cast("array<string>"), "posterior")
         copies = F.floor(F.col("rate") + lot).cast("int")
