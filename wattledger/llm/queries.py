@@ -1,7 +1,7 @@
 """Each operator with production settings on a folder of tables. Every function takes `(spark, data_dir)`.
 
-The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality) and `pages` (page_id,
-url, html). Results carry digests in place of texts and ids, so that two runs are cheap to compare.
+The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic) and `pages`
+(page_id, url, html). Results carry digests in place of texts and ids, so that two runs are cheap to compare.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.llm import quality
-from wattledger.llm.corpus import KEY, read_table
+from wattledger.llm.corpus import KEY, read_table, whole_text, words_of
 from wattledger.llm.digests import find_copies
 from wattledger.llm.extraction import extract_text
+from wattledger.llm.interactions import audit_filters
 from wattledger.llm.matrices import write_matrices
 from wattledger.llm.mixing import MAX_RATE, Mixture, fit_domains, plan_mixture
 from wattledger.llm.packing import pack_documents
@@ -136,3 +137,19 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those that equal it but for white space."""
     judged = find_copies(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five common filters remove in each of their orders.
+
+    They reject texts that are short (A), repetitive (B), full of capitals (C), hold symbols (D) or are copies (E).
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", whole_text().alias("text"))
+    docs = docs.withColumn("words", words_of(F.col("text")))
+    fails = {
+        "A": F.size("words") < 100,
+        "B": 100 * F.size(F.array_distinct("words")).cast("long") < 80 * F.size("words").cast("long"),
+        "C": 10 * F.regexp_count("text", F.lit("[A-Z]")).cast("long") > F.length("text"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+    return audit_filters(docs, read_table(spark, data_dir, "labels"), fails, part=F.col("lang"), copies="E")
