@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattledger.schemas import SENSORS
+from wattledger.session import session_settings
+from wattledger.sinks.tables import Lake
 from wattledger.sources.inputs import INPUT_SCHEMAS, MeterData
 
 HUB = "00000000000000a1"
@@ -80,6 +83,23 @@ def write_files(folder: Path, files: dict[str, str]) -> None:
         (folder / name).write_text(text, encoding="utf-8")
 
 
+def contents(folder: object) -> dict[Path, bytes]:
+    """The bytes of each of the `data_files`."""
+    return {path: path.read_bytes() for path in data_files(folder)}
+
+
+def plan_of(found: DataFrame) -> str:
+    """The physical plan as it stands before adaptive execution."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": 1000}
+    with session_settings(found.sparkSession, settings):
+        return found.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
+def reopened(lake: Lake) -> Lake:
+    """The same folders under a catalog that knows nothing of them, as in a later session."""
+    return replace(Lake.scratch(lake.spark), root=lake.root)
+
+
 def rows(found: DataFrame, *names: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     return sorted((tuple(row) for row in found.select(*(names or found.columns)).collect()), key=repr)

@@ -13,13 +13,14 @@ from tests.builders import data_files, frame, lines, rows, write_files, write_in
 from wattledger.operators import json_shape
 from wattledger.operators.json_shape import JsonShape, typed_fields
 from wattledger.plans.ingest.conversion import convert_table, quarantine_of
-from wattledger.plans.ingest.discovery import add_new_columns, crawl_parquet, infer_json_table, refresh_partitions
+from wattledger.plans.ingest.crawling import crawl_parquet
+from wattledger.plans.ingest.discovery import add_new_columns, infer_json_table, refresh_partitions
 from wattledger.plans.ingest.evolution import convert_with_new_columns, widen_raw_table
 from wattledger.plans.ingest.refresh import RawFileLoader, load_new_files
 from wattledger.plans.ingest.registration import RAW_TABLES, count_records, declare_raw_tables
 from wattledger.plans.ingest.tariffs import TariffLoader, convert_tariffs, load_new_tariffs
 from wattledger.plans.pricing.publishing import convert_all, converted_data
-from wattledger.schemas import RAW_LOCATIONS, RAW_MAPPINGS, RAW_RATES, RAW_USAGE
+from wattledger.schemas import MAPPINGS_TABLE, RAW_LOCATIONS, RAW_MAPPINGS, RAW_RATES, RAW_USAGE
 from wattledger.session import session_settings
 from wattledger.sinks.tables import Lake
 from wattledger.sources.catalog import describe_table, list_partitions
@@ -66,7 +67,12 @@ def test_only_the_first_line_of_a_csv_file_is_its_header_however_the_file_is_spl
         tmp_path, {"state=or/blank.csv": "\n1,0\n2,0\n", "state=or/tab.csv": "3,0\n\t\n  \n", "state=wa/long.csv": long}
     )
     name = lake.declare(RAW_LOCATIONS, folder)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+    small_steps = {
+        "spark.sql.files.maxPartitionBytes": 500,
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 2,
+    }
+    with session_settings(spark, small_steps):
         assert rows(count_records(spark, name)) == [("state=or", 3), ("state=wa", 300)]
         converted = convert_table(lake, "locations").read()
     assert rows(converted, "lon") == [
@@ -303,5 +309,10 @@ def test_a_refresh_loads_each_new_file_once_even_after_a_stop(spark, lake, folde
     refreshed, at_once = converted_data(lake), convert_all(converted, folders)
     for name in ("readings", "locations", "mappings", "rates"):
         assert rows(getattr(refreshed, name)) == rows(getattr(at_once, name))
-    with pytest.raises(FileExistsError, match="converted in one go"):
-        load_new_files(converted, folders)
+    assert rows(load_new_files(converted, folders)) == sizes
+
+
+def test_a_table_of_unknown_raw_files_is_not_refreshed(spark, lake, folder):
+    lake.table(MAPPINGS_TABLE).create(frame(spark, "sensor_mappings", []))
+    with pytest.raises(FileExistsError, match="would repeat rows"):
+        load_new_files(lake, {"mappings": folder})

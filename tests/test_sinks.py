@@ -7,19 +7,21 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.builders import data_files, rows, write_files
+from tests.builders import data_files, plan_of, rows, write_files
 from tests.compare import assert_same_rows
 from wattledger.schemas import LONG, TEXT, TableSpec, columns
 from wattledger.session import CHECKPOINT_DIR, materialize, scratch_folder, session_settings, small_frame
+from wattledger.sinks import compaction
 from wattledger.sinks.changelog import ChangeLog
-from wattledger.sinks.compaction import compact, merged_files
+from wattledger.sinks.compaction import compact, merge_files, packed_scans
 from wattledger.sinks.tables import Lake, ParquetTable, create_split
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources import catalog
-from wattledger.storage import SharedPath
+from wattledger.storage import Commit, SharedPath
 
 SPEC = TableSpec("things", columns(n=LONG, key=TEXT), ("key",), comment="It's a test")
 
@@ -113,56 +115,78 @@ def test_appends_match_columns_by_name_and_repeat_unless_keyed(spark, lake):
         table.append(batch.drop("n"))
 
 
-def test_merging_folders_fills_known_partitions_at_any_depth_and_leaves_hidden_files(folder, tmp_path):
-    stored = {"a=1/b=1/old": "stored", "a=2/old": "stored", "a=9/old": "stored"}
+def test_a_commit_fills_known_partitions_at_any_depth_and_can_be_repeated(folder, tmp_path):
+    stored = {"a=1/b=1/old": "stored", "a=2/old": "stored", "a=9/old": "stored", "_temporary/0/other": "stored"}
     staged = {"a=1/b=1/new": "staged", "a=1/b=2/new": "staged", "a=2/new": "staged", "a=3/new": "staged"}
     write_files(tmp_path / "table", stored)
-    write_files(tmp_path / "staged", {**staged, "_SUCCESS": "", "a=2/_note": ""})
-    moves = []
+    write_files(tmp_path / "staged", staged)
     for _ in range(2):
-        (folder / "staged").merge_into(folder / "table", moves)
+        Commit(folder / "staged", folder / "table", "key").finish()
     found = (path for path in (tmp_path / "table").rglob("*") if path.is_file())
     assert {str(path.relative_to(tmp_path / "table")): path.read_text() for path in found} == stored | staged
-    moved = sorted(str(goal).removeprefix(f"{folder}/table/") for _, goal in moves)
-    assert moved == ["a=1/b=1/new", "a=1/b=2", "a=2/new", "a=3"]
+
+
+def halfway(fault: BaseException):
+    """A committer that moves all but the partition `key=c`, and then fails."""
+    run = Commit._run_committer
+
+    def run_and_fail(commit: Commit) -> None:
+        late, aside = commit._waiting / "key=c", commit.table / "_aside"
+        late.move_to(aside)
+        run(commit)
+        aside.move_to(late)
+        raise fault
+
+    return run_and_fail
 
 
 def test_a_keyed_append_that_stops_halfway_is_finished_by_its_repeat(spark, lake, monkeypatch):
     table, batch = lake.table(SPEC), things(spark, (1, "a"), (2, "b"), (3, "c"))
     table.append(things(spark, (0, "a")))
-    move = SharedPath.move_to
-
-    def move_until_stopped(source, target):
-        if str(target).endswith("key=c"):
-            raise KeyboardInterrupt
-        move(source, target)
-
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(SharedPath, "move_to", move_until_stopped)
+        patch.setattr(Commit, "_run_committer", halfway(KeyboardInterrupt()))
         table.append(batch, "run")
+    assert rows(table.read()) == [(0, "a"), (1, "a"), (2, "b")]
+    table.append(things(spark, (4, "c")))
     table.append(batch, "run")
-    assert rows(table.read()) == [(0, "a"), (1, "a"), (2, "b"), (3, "c")]
+    assert rows(table.read()) == rows(spark.table(table.name)) == [(0, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "c")]
 
 
-@pytest.mark.parametrize("step", ["commit", "catalog"])
-def test_an_append_that_fails_after_writing_is_taken_back(spark, lake, monkeypatch, step):
-    table, batch = lake.table(SPEC), things(spark, (1, "a"), (2, "b"), (3, "c"))
+@pytest.mark.parametrize(("step", "partition_by"), [("commit", ("key",)), ("catalog", ("key",)), ("catalog", ())])
+def test_an_append_that_fails_after_writing_is_taken_back(spark, lake, monkeypatch, step, partition_by):
+    table, batch = lake.table(replace(SPEC, partition_by=partition_by)), things(spark, (1, "a"), (2, "b"), (3, "c"))
     table.append(things(spark, (0, "a")))
-    move = SharedPath.move_to
+    before, fault = table.folder.entries(), OSError("made to fail")
 
-    def fail(*arguments):
-        if step == "catalog" or str(arguments[1]) == f"{table.folder}/key=c":
-            raise OSError("made to fail")
-        move(*arguments)
+    def fail(*arguments, **options):
+        raise fault
 
+    faults = {"commit": (Commit, "_run_committer", halfway(fault)), "catalog": (catalog, "declare_table", fail)}
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
-        patch.setattr(*((catalog, "add_partitions") if step == "catalog" else (SharedPath, "move_to")), fail)
-        table.append(batch)
-    assert rows(table.read()) == rows(spark.table(table.name)) == [(0, "a")]
-    table.append(batch)
+        patch.setattr(*faults[step])
+        table.append(batch, "run")
+    assert rows(table.read()) == rows(spark.table(table.name)) == [(0, "a")] and table.folder.entries() == before
+    table.append(batch, "run")
     assert rows(spark.table(table.name)) == [(0, "a"), (1, "a"), (2, "b"), (3, "c")]
 
 
+def test_the_calls_that_an_append_makes_to_the_jvm_do_not_grow_with_its_partitions(spark, lake, monkeypatch):
+    table, calls, call = lake.table(SPEC), Counter(), JavaMember.__call__
+
+    def append(partitions: int) -> None:
+        table.append(spark.range(partitions).select(F.col("id").alias("n"), F.col("id").cast("string").alias("key")))
+
+    def counted(member, *arguments):
+        calls[size] += 1
+        return call(member, *arguments)
+
+    append(100)
+    monkeypatch.setattr(JavaMember, "__call__", counted)
+    for size in (2, 200):
+        append(size)
+    assert calls[200] <= calls[2] and spark.table(table.name).count() == 302
+
+
 def test_appending_and_reading_one_partition_looks_at_no_other(spark, lake):
     table = lake.table(SPEC)
     table.append(things(spark, (0, "a")))
@@ -265,12 +289,28 @@ def test_a_size_that_cannot_be_met_publishes_nothing(spark, lake):
 
 def test_merging_never_makes_more_files(fragmented, lake):
     target = lake.table(replace(SPEC, name="merged"))
-    target.create(merged_files(fragmented, target_bytes=32_768), rebalance=False)
+    assert merge_files(fragmented, target, 32_768) and not merge_files(fragmented, target, 32_768)
     before, after = (Counter(path.parent.name for path in data_files(table.folder)) for table in (fragmented, target))
     assert_same_rows(target.read(), fragmented.read())
     assert after <= before and after["key=tiny"] < 5
 
 
+def test_merging_shuffles_no_row_and_spreads_a_large_partition(spark, lake, monkeypatch):
+    source, target = lake.table(SPEC), lake.table(replace(SPEC, name="merged"))
+    key = F.when(F.col("id") < 40, F.lpad(F.col("id").cast("string"), 3, "0")).when(F.col("id") > 40, "020 large")
+    for number in range(4):
+        source.append(spark.range(5_000, numPartitions=1).select(F.xxhash64("id", F.lit(number)), key).toDF("n", "key"))
+    monkeypatch.setattr(compaction, "_PACKS_PER_JOB", 2)
+    plans = [plan_of(part) for part in packed_scans(source, 100_000)]
+    assert len(plans) > 1 and not any("Exchange" in plan for plan in plans)
+    merge_files(source, target, 100_000)
+    assert_same_rows(spark.table(target.name), source.read())
+    files = Counter(path.parent.name for path in data_files(target.folder))
+    assert files.pop("key=020 large") == 2 and list(files.values()) == [1] * 41
+    tasks = {path.name for path in data_files(target.folder)}
+    assert len(tasks) == sum(plan.count("FileScan") for plan in plans) + 1
+
+
 def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
@@ -287,6 +327,16 @@ def test_without_a_checkpoint_folder_scratch_space_is_in_the_warehouse(spark, mo
     assert scratch_folder(session, "probe").parent.parent.uri == spark.conf.get("spark.sql.warehouse.dir")
 
 
+def test_a_cluster_refuses_scratch_space_that_only_one_machine_has(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.unset(CHECKPOINT_DIR)
+    monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda context: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match=CHECKPOINT_DIR):
+        scratch_folder(session, "probe")
+
+
 def test_settings_are_restored_after_an_error(spark):
     changes = {"spark.sql.caseSensitive": "true", "spark.sql.shuffle.partitions": 99}
     before = [spark.conf.get(key, None) for key in changes]

@@ -30,8 +30,8 @@ def is_blank(line: Column) -> Column:
 
 
 def unescape_path(path: Column) -> Column:
-    """Undo the `%XX` escapes of a URI or a partition name, in which a plus sign is not a space."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    """Undo the `%XX` escapes of a URI or a partition name. A plus sign is not a space, and a stray `%` stays."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
 
 
 def quoted(name: str) -> str:

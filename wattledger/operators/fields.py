@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +19,19 @@ def field_column(path: FieldPath) -> Column:
     return F.col(".".join(map(quoted, path)))
 
 
+def leaf_types(schema: StructType, parent: FieldPath = ()) -> dict[FieldPath, DataType]:
+    """The type of every field that is not a struct, by its path, in the schema's order."""
+    found = {}
+    for field in schema:
+        path, kind = (*parent, field.name), field.dataType
+        found |= leaf_types(kind, path) if isinstance(kind, StructType) else {path: kind}
+    return found
+
+
+def has_any_value(paths: Iterable[FieldPath]) -> Column:
+    return F.array_contains(F.array(F.lit(False), *(field_column(path).isNotNull() for path in paths)), True)
+
+
 class FieldMapping(NamedTuple):
     """Take the column `source`, which may be a dotted path, and give it as `target` of type `type`."""
 

@@ -1,4 +1,4 @@
-"""The small NumPy step that runs inside tasks, on a slice of checked size.
+"""The small NumPy and Arrow steps that run inside tasks, on a batch or a slice of checked size.
 
 The module is sent to the workers by value, so they do not need this package installed.
 """
@@ -10,11 +10,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the line with which each file begins from a task's `(file_path, from_start, ...)` lines, in scan order."""
+    before = pa.array([""])
+    for batch in batches:
+        opening = pc.if_else(batch["from_start"], batch["file_path"], "").cast(pa.string())
+        shifted = pa.concat_arrays([before, opening])
+        yield batch.filter(pc.or_(pc.invert(batch["from_start"]), pc.equal(opening, shifted[:-1])))
+        before = shifted[-1:]
+
+
 def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's `(node, link)` edges by one edge from each node to the least it reaches through them."""
     batches = list(batches)

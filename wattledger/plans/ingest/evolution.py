@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from wattledger.functions.parsing import quoted
-from wattledger.operators.fields import FieldPath
-from wattledger.operators.json_shape import MAX_FIELDS, JsonShape
-from wattledger.plans.ingest.conversion import convert_table
-from wattledger.plans.ingest.discovery import leaf_paths, profile_columns
+from wattledger.operators.fields import FieldPath, field_column, leaf_types
+from wattledger.plans.ingest.conversion import CONVERTED, convert_table
+from wattledger.plans.ingest.discovery import profile_columns
+from wattledger.plans.ingest.lineage import partition_label
+from wattledger.plans.ingest.refresh import LineFileLoader, loaders
 from wattledger.plans.ingest.registration import RAW_TABLES, declare_raw_tables, land_all
 from wattledger.plans.ingest.tariffs import convert_tariffs
 from wattledger.schemas import DOUBLE, LONG, RATES_TABLE, TEXT, TableSpec, columns
 from wattledger.session import exact_names, materialize, run_together, small_frame
 from wattledger.sinks.tables import Lake
 from wattledger.sources import catalog
-from wattledger.sources import raw as readers
+from wattledger.sources.formats import format_of
 from wattledger.storage import SharedPath
 
 _REPORT = columns(
@@ -28,54 +28,9 @@ _REPORT = columns(
     total=DOUBLE,
 )
 
-# One CSV field with the comma that ends it.
-_CSV_FIELD = r'(?:"(?:[^"]|"")*+")?[^,]*+,'
 
-
-def _wider_json(folder: SharedPath, original: TableSpec, declared: StructType) -> StructType:
-    """Fields of readable lines, at the top or directly inside a declared struct. Objects and lists become text."""
-    lines = readers.check_json_lines(readers.read_lines(folder, original.folder_schema), original.file_schema)
-    shape = JsonShape.of(lines.where("readable").select(F.try_parse_json("line").alias("record")).dropna())
-
-    def with_new(fields: list[StructField], parent: FieldPath) -> StructType:
-        taken = [field.name for field in fields] + ([] if parent else list(original.partition_by))
-        new = [path for path in shape.members(parent) if path[-1] not in taken and shape.non_null(path)]
-        kinds = (TEXT if isinstance(kind := shape.data_type(path), StructType) else kind for path in new)
-        return StructType([*fields, *(StructField(path[-1], kind) for path, kind in zip(new, kinds, strict=True))])
-
-    def inner(field: StructField) -> StructField:
-        is_struct = isinstance(field.dataType, StructType)
-        return StructField(field.name, with_new(field.dataType.fields, (field.name,))) if is_struct else field
-
-    return with_new([inner(field) for field in declared], ())
-
-
-def _with_text(declared: StructType, names: list[str]) -> StructType:
-    return StructType([*declared, *(StructField(name, TEXT) for name in names)])
-
-
-def _wider_csv(folder: SharedPath, original: TableSpec, declared: StructType) -> StructType:
-    """Fields go by position, so every one is added up to the last that ever has a value."""
-    records = readers.without_headers(readers.read_lines(folder, original.folder_schema))
-    widest = records.agg(F.max(F.regexp_count(F.concat("line", F.lit(",")), F.lit(_CSV_FIELD)))).first()[0] or 0
-    names = [f"col{position}" for position in range(len(declared) + 1, widest + 1)]
-    rows = readers.parse_csv_records(records, _with_text(declared, names))
-    filled = rows.agg(F.count("*"), *map(F.count, names)).first()[1:] if names else ()
-    return _with_text(declared, names[: max((place + 1 for place, count in enumerate(filled) if count), default=0)])
-
-
-def _wider_xml(folder: SharedPath, original: TableSpec, declared: StructType) -> StructType:
-    documents, row_tag = readers.read_documents(folder), original.options["rowTag"]
-    unknown = readers.unknown_xml_children(documents, declared, row_tag)
-    names = sorted(row.name for row in unknown.limit(MAX_FIELDS + 1).collect())
-    if len(names) > MAX_FIELDS:
-        raise ValueError(f"the rows in {folder} have over {MAX_FIELDS} different children")
-    rows = readers.parse_xml_documents(documents, _with_text(declared, names), row_tag).select(F.inline("rows"))
-    filled = rows.agg(F.count("*"), *(F.count(quoted(name)) for name in names)).first()[1:] if names else ()
-    return _with_text(declared, [name for name, count in zip(names, filled, strict=True) if count])
-
-
-_WIDER = {"json": _wider_json, "csv": _wider_csv, "xml": _wider_xml}
+def _added_columns(original: TableSpec, current: TableSpec) -> list[FieldPath]:
+    return [path for path in leaf_types(current.schema) if path not in leaf_types(original.schema)]
 
 
 def widen_raw_table(lake: Lake, original: TableSpec) -> None:
@@ -85,8 +40,45 @@ def widen_raw_table(lake: Lake, original: TableSpec) -> None:
     """
     with exact_names(lake.spark):
         spec, folder = catalog.describe_table(lake.spark, catalog.table_name(lake.database, original.name))
-        wider = _WIDER[spec.format](folder, original, spec.file_schema)
-        catalog.widen_table(lake.spark, lake.database, original.name, wider)
+        reader = format_of(original)
+        found = reader.survey(reader.records(reader.files(folder)))
+        lake.widen(original.name, reader.widened(spec.file_schema, found))
+
+
+def _update_and_report(loader: LineFileLoader) -> DataFrame:
+    spark, table, (key,) = loader.spark, loader.target, loader.raw.partition_by
+    label = partition_label(table.spec).alias("label")
+    before = dict(spark.table(table.name).groupBy(label).count().collect())
+    recovered_before = loader.history().recovered
+    loader.run()
+    recovered = loader.history().recovered
+    earlier = [(name, rows, recovered.get(name, 0) - recovered_before.get(name, 0)) for name, rows in before.items()]
+    earlier = small_frame(spark, earlier, columns(label=TEXT, rows_before=LONG, recovered_rows=LONG))
+
+    added = sorted(_added_columns(table.spec, loader.lake.current(table.spec)), key=".".join)
+    counts = (F.struct(F.lit(".".join(path)), F.count(field_column(path))) for path in added)
+    counts = F.array(*counts).cast("array<struct<name:string,filled:bigint>>").alias("added")
+    after = spark.table(table.name).groupBy(label).agg(F.count("*").alias("row_count"), counts)
+    return after.join(earlier, "label", "left").fillna(0).select(
+        F.lit(loader.raw.name).alias("table_name"),
+        F.concat(F.lit(f"{key}="), "label").alias("partition_name"),
+        "rows_before",
+        "row_count",
+        "recovered_rows",
+        F.aggregate("added.filled", F.lit(0).cast("long"), lambda total, more: total + more).alias("added_values"),
+        F.filter("added", lambda column: column.filled > 0)["name"].alias("filled_columns"),
+    )
+
+
+def update_converted_tables(lake: Lake, raw_folders: Mapping[str, SharedPath]) -> DataFrame:
+    """Refresh the converted JSON and CSV tables, and show per partition what that did and what added columns hold.
+
+    `recovered_rows` are those of the `rows_before` that got values back which their conversion had dropped.
+    """
+    with exact_names(lake.spark):
+        jobs = loaders(lake, {name: raw_folders[name] for name in CONVERTED})
+        reports = run_together(lake.spark, [partial(_update_and_report, loader) for loader in jobs])
+        return materialize(reduce(DataFrame.union, reports))
 
 
 def _convert_and_report(lake: Lake, original: TableSpec) -> DataFrame:
@@ -95,12 +87,11 @@ def _convert_and_report(lake: Lake, original: TableSpec) -> DataFrame:
     if spec.format == "xml":
         # Tariffs are mapped field by field, so their new columns stay in the raw table.
         convert_tariffs(lake.spark, lake.database, spec.name, lake.root / RATES_TABLE.name)
-        rows, partition = readers.read_xml(folder, spec).select(F.inline("rows")), F.lit("")
+        rows, partition = format_of(original).read(folder, spec.schema), F.lit("")
     else:
         (key,) = spec.partition_by
         rows, partition = convert_table(lake, spec.name).read(), F.concat(F.lit(f"{key}="), F.col(key).cast("string"))
-    added = [path for path in leaf_paths(spec.schema) if path not in leaf_paths(original.schema)]
-    if not added:
+    if not (added := _added_columns(original, spec)):
         return small_frame(lake.spark, [], _REPORT)
     keys = F.lit(spec.name).alias("table_name"), partition.alias("partition_name")
     report = materialize(profile_columns(rows, added, *keys))

@@ -1,55 +1,65 @@
-"""Keeping a lake's converted tables current, by loading only the raw files that no run has seen.
+"""Keeping a lake's converted tables current: with the raw files that no run has seen, and the fields they bring.
 
-A conversion happens once and ignores later deliveries. A lake that is filled by `load_new_files`
-instead can be refreshed before every pricing run, at the cost of the new files alone.
+A conversion happens once, with the columns known then. A refresh goes on from there, or from
+nothing, as a checkpointed stream per raw table. Each batch adds the fields that first appear in it
+to the raw and the converted table, and converts again the partitions that this leaves outdated. The
+first refresh after a conversion reads the converted files once more, to see what was dropped from
+them; every later one costs only its new files.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Mapping
-from functools import partial, reduce
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.keyed import lookup
 from wattledger.plans.ingest.conversion import CONVERTED, quarantine_of
+from wattledger.plans.ingest.lineage import SchemaHistory, SourceFiles, convert_again, load_folder, partition_label
 from wattledger.plans.ingest.registration import RAW_TABLES
-from wattledger.plans.ingest.tariffs import MALFORMED_FILES, tariff_rows
+from wattledger.plans.ingest.tariffs import MALFORMED_FILES, renamed_tariffs
 from wattledger.schemas import RATES_TABLE, TableSpec
-from wattledger.session import computed_once, run_together
+from wattledger.session import computed_once, exact_names, run_together
 from wattledger.sinks.tables import Lake
-from wattledger.sources.raw import parse_csv_records, read_json, read_lines, read_xml, without_headers
-from wattledger.storage import SharedPath
+from wattledger.sources.formats import Finding, format_of
+from wattledger.storage import Record, SharedPath
 from wattledger.streaming.job import StreamJob
 
 
-def _arrivals(folder: SharedPath, raw: TableSpec) -> DataFrame:
-    """The stream of a raw folder. CSV stays text, since a header is known by its place within a batch."""
-    if raw.format == "csv":
-        return read_lines(folder, raw.folder_schema, stream=True)
-    return (read_xml if raw.format == "xml" else read_json)(folder, raw, stream=True)
-
-
 class RawFileLoader(StreamJob):
     """Appends each file of one raw table to the lake's converted table once, setting aside what is unreadable."""
 
-    def __init__(self, lake: Lake, raw: TableSpec):
-        super().__init__(lake.root / "_loads" / raw.name)
-        self.format = raw.format
-        self.target = lake.table(CONVERTED.get(raw.name, RATES_TABLE))
-        self.set_aside = lake.table(MALFORMED_FILES if raw.format == "xml" else quarantine_of(self.target.spec))
-        if self.target.folder.is_published():
-            raise FileExistsError(f"{self.target.folder} was converted in one go; loading into it would repeat rows")
+    def __init__(
+        self, lake: Lake, raw: TableSpec, source: SharedPath, new_columns: bool, target: TableSpec, set_aside: TableSpec
+    ):
+        super().__init__(load_folder(lake, raw.name))
+        self.lake, self.raw, self.source, self.new_columns = lake, raw, source, new_columns
+        self.target, self.set_aside = lake.table(target), lake.table(set_aside)
+        self.format, self.files = format_of(raw), SourceFiles(self.target.folder)
+        self.converted = self.files.converted(source).withColumn("was_converted", F.lit(True))
+        lake.declare(raw, source)
+        lake.declare(target, self.target.folder)
+
+    def run(self) -> DataFrame:
+        return self.catch_up(self.format.files(self.source, stream=True))
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        key = self.key(number)
-        if self.format == "csv":
-            self.target.append(parse_csv_records(without_headers(batch), self.target.spec.file_schema), key)
-            return
-        with computed_once(batch) as parsed:
-            is_good = F.col("well_formed" if self.format == "xml" else "readable")
-            self.set_aside.append(parsed.where(~is_good), key)
-            self.target.append(tariff_rows(parsed) if self.format == "xml" else parsed.where(is_good), key)
+        marked = lookup(self._records(batch), self.converted, ["file"], "left").fillna({"was_converted": False})
+        with computed_once(marked) as records:
+            converted_in = F.when(F.col("was_converted"), partition_label(self.raw))
+            found = self.format.survey(records, converted_in) if self.new_columns else {}
+            self.lake.widen(self.raw.name, self.format.widened(self.lake.current(self.raw).file_schema, found))
+            unseen = records.where("NOT was_converted")
+            self.set_aside.append(unseen.where("NOT readable"), self.key(number))
+            self.load(unseen, found, number)
+
+    @abstractmethod
+    def load(self, unseen: DataFrame, found: Mapping[Finding, set[str]], number: int) -> None:
+        """Store a batch's new records. `found` has its undeclared fields, with the partitions of converted ones."""
 
     def result(self) -> DataFrame:
         """One row: the `table_name`, its `row_count`, and how many lines or files were `set_aside`."""
@@ -61,11 +71,64 @@ class RawFileLoader(StreamJob):
             F.count_if(~F.col("is_loaded")).alias("set_aside"),
         )
 
+    def _records(self, files: DataFrame) -> DataFrame:
+        return self.format.records(files).withColumn("file", self.format.file_name(self.source))
+
+
+class TariffFileLoader(RawFileLoader):
+    """Tariffs are mapped field by field, so their new columns stay in the raw table."""
+
+    def __init__(self, lake: Lake, raw: TableSpec, source: SharedPath, new_columns: bool):
+        super().__init__(lake, raw, source, new_columns, RATES_TABLE, MALFORMED_FILES)
+
+    def load(self, unseen: DataFrame, found: Mapping[Finding, set[str]], number: int) -> None:
+        self.target.append(renamed_tariffs(self.format.rows(unseen, self.raw.schema)), self.key(number))
+
+
+class LineFileLoader(RawFileLoader):
+    """Loads JSON or CSV lines with all their fields. Its schema history is saved last, so a replay plans alike."""
+
+    def __init__(self, lake: Lake, raw: TableSpec, source: SharedPath, new_columns: bool):
+        super().__init__(lake, raw, source, new_columns, CONVERTED[raw.name], quarantine_of(CONVERTED[raw.name]))
+        self.record = Record(self.folder / "schemas")
+        self.history()
+
+    def history(self) -> SchemaHistory:
+        return SchemaHistory.open(self.record, self.lake.table(self.lake.current(self.target.spec)))
+
+    def load(self, unseen: DataFrame, found: Mapping[Finding, set[str]], number: int) -> None:
+        history, key, label = self.history(), self.key(number), partition_label(self.raw)
+        if history.batch >= number:
+            return
+        history.adopt(self.format.widened(history.schemas[-1], found))
+        table = self.lake.table(self.target.spec.with_file_schema(history.schemas[-1]))
+        lost, misread = history.lost_fields(found), history.misread()
+        if lost or misread:
+            outdated = self._records(self.format.files(self.source).where(label.isin(*lost, *misread)))
+            loaded = lookup(outdated, self.files.all(self.source), ["file"], "semi")
+            rows = self.format.rows(loaded, table.spec.schema)
+            history.note_converted_again(convert_again(table, rows, lost, misread, key))
+        self.lake.widen(table.spec.name, table.spec.file_schema)
+
+        table.append(self.format.rows(unseen, table.spec.schema), key)
+        self.files.note_batch(unseen.select("file"), key)
+        history.note_appended(name for (name,) in unseen.where("readable").select(label).distinct().collect())
+        replace(history, batch=number).save(self.record)
+
+
+def loaders(lake: Lake, raw_folders: Mapping[str, SharedPath], new_columns: bool = True) -> list[RawFileLoader]:
+    """A loader for each raw table that `raw_folders` names. Run them with case-sensitive names."""
+    named = (raw for raw in RAW_TABLES if raw.name in raw_folders)
+    kinds = {"json": LineFileLoader, "csv": LineFileLoader, "xml": TariffFileLoader}
+    return [kinds[raw.format](lake, raw, raw_folders[raw.name], new_columns) for raw in named]
+
 
-def load_new_files(lake: Lake, raw_folders: Mapping[str, SharedPath]) -> DataFrame:
+def load_new_files(lake: Lake, raw_folders: Mapping[str, SharedPath], new_columns: bool = True) -> DataFrame:
     """Load what is new in the raw folders, and give each converted table's size afterwards.
 
-    A file is known by its path, so every delivery needs a new name. After a stop, run again.
+    A file is known by its path, so every delivery needs a new name. After a stop, run again. Without
+    `new_columns` the tables keep their schemas, and other fields of these files are dropped for good.
     """
-    loads = [partial(RawFileLoader(lake, raw).catch_up, _arrivals(raw_folders[raw.name], raw)) for raw in RAW_TABLES]
-    return reduce(DataFrame.union, run_together(lake.spark, loads))
+    with exact_names(lake.spark):
+        sizes = run_together(lake.spark, [loader.run for loader in loaders(lake, raw_folders, new_columns)])
+    return reduce(DataFrame.union, sizes)

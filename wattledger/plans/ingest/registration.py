@@ -21,11 +21,12 @@ from wattledger.storage import SharedPath
 RAW_TABLES = (RAW_USAGE, RAW_MAPPINGS, RAW_LOCATIONS, RAW_RATES)
 
 
-def land_all(spark: SparkSession, data_dir: str) -> dict[str, SharedPath]:
-    """Lay out all raw deliveries of a data folder in scratch space; the folders by table name."""
+def land_all(spark: SparkSession, data_dir: str, by_arrival: bool = False) -> dict[str, SharedPath]:
+    """`land` all raw deliveries of a data folder in scratch space; the folders by table name."""
     names = [spec.name for spec in RAW_TABLES]
     inputs, root = Inputs(spark, data_dir), scratch_folder(spark, "raw")
-    return dict(zip(names, run_together(spark, [partial(land, inputs, name, root) for name in names]), strict=True))
+    folders = run_together(spark, [partial(land, inputs, name, root, by_arrival=by_arrival) for name in names])
+    return dict(zip(names, folders, strict=True))
 
 
 def declare_raw_tables(lake: Lake, folders: Mapping[str, SharedPath]) -> list[str]:

@@ -2,7 +2,7 @@
 WITH both_sides AS (
     SELECT *, true AS is_stored FROM hub_locations
     UNION ALL BY NAME
-    SELECT *, false AS is_stored FROM typed_location_lines
+    SELECT * EXCLUDE (file_path, further), false AS is_stored FROM typed_location_lines
 )
 SELECT hash, lon, lat, number, street, unit, city, district, region, postcode, id, tz, state, landed_at,
        CASE WHEN is_stored THEN 'kept'

@@ -6,7 +6,7 @@ Instants are epoch seconds, energy is in kWh, rates are cents per kWh and costs
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -56,6 +56,18 @@ class TableSpec:
         """The columns that are stored in `key=value` folder names."""
         return StructType([self.schema[name] for name in self.partition_by])
 
+    def with_file_schema(self, stored: StructType) -> TableSpec:
+        return replace(self, schema=StructType([*stored, *self.folder_schema]))
+
+    def to_json(self) -> dict:
+        lists = {"partition_by": list(self.partition_by), "sorted_by": list(self.sorted_by)}
+        return vars(self) | lists | {"schema": self.schema.jsonValue(), "options": dict(self.options)}
+
+    @classmethod
+    def from_json(cls, stored: dict) -> TableSpec:
+        tuples = {"partition_by": tuple(stored["partition_by"]), "sorted_by": tuple(stored["sorted_by"])}
+        return cls(**stored | tuples | {"schema": StructType.fromJson(stored["schema"])})
+
 
 SENSOR_VALUES = columns(**dict.fromkeys(SENSORS, DOUBLE))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from wattledger.storage import OwnFolder, SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+EXACT_NAMES = "spark.sql.caseSensitive"
 
 # Hot hubs are split by adaptive execution, so it has to stay on. No result depends on a setting.
 SETTINGS = {
@@ -27,6 +28,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JOBS_AT_ONCE = 128
+
 # Per session and setting: its original value, then the value of each open `session_settings` block.
 _OVERRIDES: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
 _OVERRIDES_LOCK = threading.Lock()
@@ -38,6 +41,16 @@ def get_session(master: str | None = None, settings: Mapping[str, object] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session that starts with this one's SQL settings and the given ones, but has its own from then on."""
+    session = spark.newSession()
+    changed = spark.conf.getAll.items() - session.conf.getAll.items()
+    for key, value in [*changed, *settings.items()]:
+        if not key.startswith("spark.") or session.conf.isModifiable(key):
+            session.conf.set(key, str(value))
+    return session
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a `with` block.
@@ -73,7 +86,18 @@ def _override(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 def exact_names(spark: SparkSession) -> AbstractContextManager:
     """A context in which column names are case-sensitive, as the names in JSON are."""
-    return session_settings(spark, {"spark.sql.caseSensitive": "true"})
+    return session_settings(spark, {EXACT_NAMES: "true"})
+
+
+def needs_exact_names(schema: StructType) -> bool:
+    """Whether two columns, or two members of a struct, differ only in case."""
+    structs = (field.dataType for field in schema if isinstance(field.dataType, StructType))
+    return len({name.lower() for name in schema.names}) < len(schema) or any(map(needs_exact_names, structs))
+
+
+def names_for(spark: SparkSession, schema: StructType) -> AbstractContextManager:
+    """`exact_names` if a schema needs them, and otherwise the session as it is."""
+    return exact_names(spark) if needs_exact_names(schema) else nullcontext()
 
 
 def writing_many_files(spark: SparkSession) -> AbstractContextManager:
@@ -83,7 +107,7 @@ def writing_many_files(spark: SparkSession) -> AbstractContextManager:
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Run independent steps as concurrent Spark jobs. Waits for all, then raises the first error."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
@@ -96,8 +120,12 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType)
 
 def _shared_root(spark: SparkSession) -> str:
     """The configured checkpoint directory, or else a hidden folder in the warehouse, which executors share too."""
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    return configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
+    if configured := spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
+        return configured
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"executors cannot be assumed to share {warehouse}; set {CHECKPOINT_DIR} to a folder they do")
+    return f"{warehouse}/_scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
@@ -107,15 +135,25 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
+@contextmanager
+def scratch_space(spark: SparkSession, label: str) -> Iterator[OwnFolder]:
+    """A `scratch_folder` that is removed when the `with` block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """Compute `rows` once, into a Parquet table on shared storage, and read that table.
 
     This cuts the lineage and survives the loss of any executor. Unlike a row checkpoint it also
     gives later steps column pruning and a measured size to plan their joins with.
     """
-    path = str((folder or scratch_folder(rows.sparkSession, "table")) / "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    path = (folder or scratch_folder(rows.sparkSession, "table")) / "rows"
+    rows.write.parquet(str(path))
+    return path.spark.read.schema(rows.schema).parquet(str(path))
 
 
 @contextmanager

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattledger.operators.keyed import lookup
-from wattledger.session import materialize
+from wattledger.session import materialize, run_together, scratch_folder, session_settings
 from wattledger.sinks.tables import ParquetTable
-from wattledger.storage import SharedPath
+from wattledger.storage import Commit, SharedPath
 
 MIB = 1 << 20
 DEFAULT_FILE_BYTES = 128 * MIB
@@ -18,6 +22,12 @@ DEFAULT_FILE_BYTES = 128 * MIB
 _ROWS_KEPT_TOGETHER = 128
 _MAX_PASSES = 8
 
+# A task that merges small partitions takes about this much, counting each file as so many bytes for opening it.
+_PACK_BYTES, _OPENING_BYTES = 1024 * MIB, MIB
+_PACKS_PER_JOB = 64
+# Spark would otherwise run a union of one-task scans as one task.
+_PACKS_STAY_APART = {"spark.sql.unionOutputPartitioning": "false"}
+
 
 def _folder_key(table: ParquetTable) -> Column:
     """One join key for a row's partition, which also matches where a partition value is null."""
@@ -45,12 +55,75 @@ def _in_pieces(table: ParquetTable, plan: DataFrame) -> DataFrame:
     return placed.select(*table.spec.schema.names, "_task").repartitionById(tasks, F.col("_task")).drop("_task")
 
 
-def merged_files(table: ParquetTable, target_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
-    """A table's rows, arranged to be written in files near the target size but never in more files."""
+@dataclass
+class _Pack:
+    """A run of neighbouring partitions, from `first` to `last`, that are read by the same `tasks`."""
+
+    first: Row
+    last: Row
+    tasks: int = 1
+
+
+def _packs(table: ParquetTable, target_bytes: int) -> Iterator[_Pack]:
+    """Small partitions share a task. One that needs several files gets a task for each, but no more than it has."""
+    scratch = scratch_folder(table.spark, "sizes")
+    sizes = materialize(_sizes(table).withColumn("work", F.col("bytes") + F.col("files") * _OPENING_BYTES), scratch)
+    per_core = (sizes.agg(F.sum("work")).first()[0] or 0) / table.spark.sparkContext.defaultParallelism
+    pack, work = None, 0
+    for folder in sizes.orderBy("_folder").toLocalIterator():
+        pieces = min(math.ceil(folder.bytes / target_bytes), folder.files)
+        if pack and (pieces > 1 or pack.tasks > 1 or work >= min(per_core, _PACK_BYTES)):
+            yield pack
+            pack, work = None, 0
+        pack = pack or _Pack(folder["_folder"], folder["_folder"], pieces)
+        pack.last, work = folder["_folder"], work + folder.work
+    scratch.remove()
+    if pack:
+        yield pack
+
+
+def packed_scans(table: ParquetTable, target_bytes: int = DEFAULT_FILE_BYTES) -> Iterator[DataFrame]:
+    """A table's rows in some parts, each read so that all files of a small partition meet in one task.
+
+    Spark would deal out files by size and scatter a partition. So each pack is a scan of its own,
+    pruned to its partitions, and no row is shuffled.
+    """
     if not table.folder.entries():
-        return table.read()
-    pieces = F.least(F.ceil(F.col("bytes") / target_bytes), F.col("files"))
-    return _in_pieces(table, materialize(_sizes(table).withColumn("pieces", pieces)))
+        return
+    rows, key = table.read(), _folder_key(table)
+
+    def literal(values: Row) -> Column:
+        return F.struct(*map(F.lit, values)).cast(table.spec.folder_schema)
+
+    packs = _packs(table, target_bytes)
+    while some := list(islice(packs, _PACKS_PER_JOB)):
+        scans = (rows.where(key.between(literal(pack.first), literal(pack.last))).coalesce(pack.tasks) for pack in some)
+        yield reduce(DataFrame.union, scans)
+
+
+def merge_files(source: ParquetTable, target: ParquetTable, target_bytes: int = DEFAULT_FILE_BYTES) -> bool:
+    """Create `target` from `source` without a shuffle, in files near the target size but never in more files.
+
+    The source is only read, and the target appears whole or not at all. Returns whether it was written.
+    """
+    if target.attach():
+        return False
+
+    def write_part(rows: DataFrame, attempt: SharedPath) -> None:
+        staged = attempt.new_subfolder("_part")
+        target.write(rows, staged, rebalance=False)
+        Commit(staged, attempt, staged.name).finish()
+
+    def write(attempt: SharedPath) -> None:
+        jobs = 2 * math.ceil(source.spark.sparkContext.defaultParallelism / _PACKS_PER_JOB)
+        parts = packed_scans(source, target_bytes)
+        while some := list(islice(parts, jobs)):
+            run_together(source.spark, [partial(write_part, rows, attempt) for rows in some])
+
+    with session_settings(source.spark, _PACKS_STAY_APART):
+        target.folder.publish(write)
+    target.register()
+    return True
 
 
 def compact(source: ParquetTable, target: ParquetTable, target_bytes: int = DEFAULT_FILE_BYTES) -> bool:

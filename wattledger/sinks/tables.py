@@ -4,22 +4,21 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
-from dataclasses import dataclass
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattledger.functions.parsing import quoted
 from wattledger.schemas import TableSpec
-from wattledger.session import scratch_folder, session_settings, small_frame, writing_many_files
+from wattledger.session import names_for, needs_exact_names, scratch_folder, small_frame, writing_many_files
 from wattledger.sources import catalog
-from wattledger.storage import SharedPath, for_each
+from wattledger.sources.listing import listing_in_bulk
+from wattledger.storage import DATA_FILES_ONLY, Commit, Record, SharedPath
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-# Parquet checks its own pages, so on a plain file system no second file of checksums is made for each.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_DEFINITIONS = "_definitions"
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -33,8 +32,9 @@ def write_parquet(
     partition_by: tuple[str, ...] = (),
     rebalance: bool = True,
     sorted_by: tuple[str, ...] = (),
+    prefix: str = "part",
 ) -> None:
-    """Add rows to a folder as Snappy Parquet.
+    """Add rows to a folder as Snappy Parquet, in files whose names start with `prefix`.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks. Turn it
     off for rows that are already grouped by partition.
@@ -43,16 +43,11 @@ def write_parquet(
         rows = rows.hint("rebalance", *partition_by)
     if sorted_by:
         rows = rows.sortWithinPartitions(*partition_by, *sorted_by)
-    writer = rows.write.mode("append").options(**_NO_CHECKSUM_FILES)
+    writer = rows.write.mode("append").option("mapreduce.output.basename", prefix).options(**DATA_FILES_ONLY)
     with writing_many_files(rows.sparkSession) if partition_by else nullcontext():
         writer.partitionBy(*partition_by).parquet(str(folder), compression="snappy")
 
 
-def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
-    """A context in which partition folders are listed by one task per core, not one per folder."""
-    return session_settings(spark, {_LISTING_TASKS: max(spark.sparkContext.defaultParallelism, 8)})
-
-
 @dataclass(frozen=True)
 class ParquetTable:
     """A Parquet folder with a declared schema and one writer, known to the catalog if it has a `database`."""
@@ -76,7 +71,7 @@ class ParquetTable:
 
         The declared schema keeps an all-digit hub id in a folder name as text.
         """
-        folder = self.folder if partition is None else self.folder / self._folder_name(partition)
+        folder = self.folder if partition is None else self.folder / self.folder_name(partition)
         if not folder.exists():
             return small_frame(self.spark, [], self.spec.schema)
         with listing_in_bulk(self.spark):
@@ -89,7 +84,8 @@ class ParquetTable:
         schema = ", ".join(filter(None, [listing, self.spec.folder_schema.toDDL()]))
         with listing_in_bulk(self.spark):
             files = self.spark.read.format("binaryFile").schema(schema).load(str(self.folder))
-        return self._with_empty_keys(files).select(*self.spec.partition_by, F.col("length").alias("bytes"))
+        sizes = self._with_empty_keys(files).select(*self.spec.partition_by, F.col("length").alias("bytes"))
+        return sizes.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def register(self, partitions: Sequence[str] | None = None) -> None:
         """Declare the table, if it has a database, and add the given `key=value` folders or else find all."""
@@ -115,7 +111,7 @@ class ParquetTable:
         """
         if self.attach():
             return False
-        self.folder.publish(lambda attempt: self._write(rows, attempt, rebalance))
+        self.folder.publish(lambda attempt: self.write(rows, attempt, rebalance))
         self.register()
         return True
 
@@ -132,40 +128,46 @@ class ParquetTable:
     def appending(self, rows: DataFrame, key: str | None = None, rebalance: bool = True) -> Iterator[bool]:
         """An `append` that is taken back if the `with` block fails, so that several tables can change together.
 
-        The rows are staged beside the table and then moved in. Only the partitions they fall in are touched.
+        The rows are staged beside the table, and Hadoop's committer then moves them in. Only the
+        partitions they fall in are touched, and only taking them back costs a call for each.
         """
-        delivery, moves = self.folder / "_appends" / (key or uuid.uuid4().hex), []
-        staged = delivery.publish(lambda attempt: self._write(rows, attempt, rebalance))
+        prefix = f"part-{uuid.uuid4().hex[:12]}"
+        receipt = self.folder / "_appends" / (key or prefix)
+        own = receipt.publish(lambda attempt: self.write(rows, attempt / "rows", rebalance, prefix))
+        commit = Commit((own or receipt) / "rows", self.folder, receipt.name)
+        touched = commit.staged.entries()
         try:
             # The catalog need only hear of the new folders, unless it may have missed earlier ones.
-            is_current = staged and self.database and (self._is_registered() or not self.folder.entries())
-            touched = delivery.entries() if is_current and len(self.spec.partition_by) == 1 else None
-            delivery.merge_into(self.folder, moves)
-            self.register(touched)
-            yield staged is not None
+            is_current = own and self.database and (self._is_registered() or not self.folder.entries())
+            commit.move()
+            self.register(touched if is_current and len(self.spec.partition_by) == 1 else None)
+            yield own is not None
         except Exception:
-            for_each(lambda move: move[1].move_to(move[0]), moves)
-            if staged:
-                staged.remove()
+            if own:
+                commit.take_back(touched, prefix)
+                own.withdraw()
             if self._is_registered():
                 self.spark.catalog.refreshTable(self.name)
             raise
+        commit.clean_up()
         if key is None:
-            staged.remove()
+            own.remove()
 
-    def _is_registered(self) -> bool:
-        return self.database is not None and self.spark.catalog.tableExists(self.name)
+    def write(self, rows: DataFrame, folder: SharedPath, rebalance: bool = True, prefix: str = "part") -> None:
+        """Stage rows in some folder, laid out as this table is."""
+        write_parquet(conform(rows, self.spec), folder, self.spec.partition_by, rebalance, self.spec.sorted_by, prefix)
 
-    def _folder_name(self, partition: str) -> str:
+    def folder_name(self, partition: str) -> str:
+        """The `key=value` name of the folder for a value of the first partition column."""
         names = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
         return names.getPartitionPathString(self.spec.partition_by[0], partition)
 
+    def _is_registered(self) -> bool:
+        return self.database is not None and self.spark.catalog.tableExists(self.name)
+
     def _with_empty_keys(self, rows: DataFrame) -> DataFrame:
         return rows.fillna("", list(self.spec.partition_by)) if self.spec.keys_never_null else rows
 
-    def _write(self, rows: DataFrame, folder: SharedPath, rebalance: bool) -> None:
-        write_parquet(conform(rows, self.spec), folder, self.spec.partition_by, rebalance, self.spec.sorted_by)
-
 
 def create_split(rows: DataFrame, is_accepted: Column, accepted: ParquetTable, rejected: ParquetTable) -> None:
     """Create two equally partitioned tables from one pass over `rows`, each unless it exists.
@@ -182,7 +184,8 @@ def create_split(rows: DataFrame, is_accepted: Column, accepted: ParquetTable, r
         judged = rows.select(*map(quoted, names), is_accepted.alias("accepted_row"))
         write_parquet(judged, both, ("accepted_row", *accepted.spec.partition_by))
         for table, verdict in ((rejected, "false"), (accepted, "true")):
-            table.folder.publish((both / f"accepted_row={verdict}").merge_into)
+            staged = both / f"accepted_row={verdict}"
+            table.folder.publish(lambda attempt, staged=staged: Commit(staged, attempt, "split").finish())
             table.register()
     finally:
         both.remove()
@@ -198,8 +201,8 @@ class Lake:
     @classmethod
     def open(cls, spark: SparkSession, database: str, root: object) -> Lake:
         """The lake at `root`; its database is created if absent."""
-        lake = cls(database, SharedPath(spark, root))
-        catalog.create_database(spark, database, lake.root)
+        lake = cls(database.lower(), SharedPath(spark, root))
+        catalog.create_database(spark, lake.database, lake.root)
         return lake
 
     @classmethod
@@ -214,6 +217,42 @@ class Lake:
     def table(self, spec: TableSpec) -> ParquetTable:
         return ParquetTable(spec, self.root / spec.name, self.database)
 
-    def declare(self, spec: TableSpec, folder: SharedPath) -> str:
-        """Declare a table over a folder anywhere, and return its full name."""
-        return catalog.declare_table(self.spark, self.database, spec, folder)
+    def current(self, spec: TableSpec) -> TableSpec:
+        """A table's definition with the columns that it has gained in this lake."""
+        recorded = self._definition(spec.name).read()
+        return TableSpec.from_json(recorded["spec"]) if recorded else spec
+
+    def recorded(self) -> list[tuple[TableSpec, SharedPath]]:
+        """The definition and folder of every table that the lake was told to `remember`."""
+        found = (self._definition(name).read() for name in (self.root / _DEFINITIONS).entries())
+        return [(TableSpec.from_json(table["spec"]), self._folder(table["folder"])) for table in found if table]
+
+    def needs_exact_names(self) -> bool:
+        """Whether some table has gained a column that only a case-sensitive session can tell from another."""
+        return any(needs_exact_names(spec.schema) for spec, _ in self.recorded())
+
+    def remember(self, spec: TableSpec, folder: SharedPath) -> None:
+        """Keep a table's definition in the lake itself, since a catalog may end with its session."""
+        place = folder.uri.removeprefix(f"{self.root.uri}/")
+        self._definition(spec.name).write({"spec": spec.to_json(), "folder": place})
+
+    def declare(self, spec: TableSpec, folder: SharedPath, discover: bool = True) -> str:
+        """Declare and remember a table over a folder anywhere, with its `current` columns. Returns its full name."""
+        spec = self.current(spec)
+        self.remember(spec, folder)
+        with names_for(self.spark, spec.schema):
+            return catalog.declare_table(self.spark, self.database, spec, folder, discover)
+
+    def widen(self, table: str, file_schema: StructType) -> None:
+        """Give a declared table more columns or wider types, in the catalog and for later sessions."""
+        with names_for(self.spark, file_schema):
+            spec, folder = catalog.describe_table(self.spark, catalog.table_name(self.database, table))
+            self.remember(self.current(replace(spec, name=table)).with_file_schema(file_schema), folder)
+            if file_schema != spec.file_schema:
+                catalog.widen_table(self.spark, self.database, table, file_schema)
+
+    def _definition(self, table: str) -> Record:
+        return Record(self.root / _DEFINITIONS / table)
+
+    def _folder(self, place: str) -> SharedPath:
+        return SharedPath(self.spark, place) if ":/" in place else self.root / place

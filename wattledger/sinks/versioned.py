@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from wattledger.schemas import LONG, TableSpec, columns
 from wattledger.session import materialize, scratch_folder, small_frame
-from wattledger.sinks.tables import conform, listing_in_bulk, write_parquet
+from wattledger.sinks.tables import conform, write_parquet
 from wattledger.sources import catalog
+from wattledger.sources.listing import listing_in_bulk
 from wattledger.storage import OwnFolder, SharedPath
 
 _PARTITION_LIST = "_partitions.json"
@@ -58,6 +59,10 @@ class VersionedTable:
         """The values, as text, of the partitions that a version gave new rows."""
         return [label for label, place in self._places(version).items() if place.startswith(f"version={version}/")]
 
+    def lacked(self, partition: object, version: int) -> bool:
+        """Whether a version has been published, and had no rows in a partition."""
+        return (self.folder / f"version={version}").exists() and _label(partition) not in self._places(version)
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows in force, of all partitions or of the given ones. Later changes do not show."""
         spark, places = self.folder.spark, self._places(self.version)

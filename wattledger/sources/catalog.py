@@ -7,16 +7,21 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from itertools import islice
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.functions.parsing import quoted
+from wattledger.functions.parsing import quoted, unescape_path
 from wattledger.schemas import TableSpec
-from wattledger.storage import SharedPath, for_each
+from wattledger.session import materialize
+from wattledger.sources.listing import list_files
+from wattledger.storage import SharedPath
 
 log = logging.getLogger(__name__)
 
@@ -26,15 +31,6 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 1_000
 
 
-@dataclass(frozen=True)
-class PartitionChanges:
-    """Partition names, such as `dt=2019-12-21`, by what one discovery found out about them."""
-
-    new: list[str]
-    kept: list[str]
-    vanished: list[str]
-
-
 def table_name(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(table)}"
 
@@ -91,19 +87,36 @@ def list_partitions(spark: SparkSession, name: str) -> list[str]:
     return sorted(row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect())
 
 
+def partition_value(folder_name: str) -> str:
+    """The value, as text, of a `key=value` folder. That of the null partition is `NULL_PARTITION`."""
+    return unquote(folder_name.partition("=")[2])
+
+
+def folder_value(folder_name: Column) -> Column:
+    """The value, as text or null, in a column of `key=value` folder names."""
+    return F.nullif(unescape_path(F.regexp_replace(folder_name, r"\A[^=]*=", "")), F.lit(NULL_PARTITION))
+
+
 def _partition_clause(partition: str) -> str:
-    key, _, value = map(unquote, partition.partition("="))
-    return f"PARTITION ({quoted(key)} = {'NULL' if value == NULL_PARTITION else _literal(value)})"
+    def assignment(folder_name: str) -> str:
+        key, value = unquote(folder_name.partition("=")[0]), partition_value(folder_name)
+        return f"{quoted(key)} = {'NULL' if value == NULL_PARTITION else _literal(value)}"
 
+    return f"PARTITION ({', '.join(map(assignment, partition.split('/')))})"
 
-def add_partitions(spark: SparkSession, name: str, partitions: Sequence[str]) -> None:
-    """Add those of the given `key=value` folders that a table lacks, without looking at any other."""
-    for first in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
-        clauses = map(_partition_clause, partitions[first : first + _PARTITIONS_PER_STATEMENT])
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+def _add_in_batches(spark: SparkSession, name: str, clauses: Iterable[str]) -> None:
+    clauses = iter(clauses)
+    while some := " ".join(islice(clauses, _PARTITIONS_PER_STATEMENT)):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {some}")
     spark.catalog.refreshTable(name)
 
 
+def add_partitions(spark: SparkSession, name: str, partitions: Iterable[str]) -> None:
+    """Add those of the given `key=value` folders that a table lacks, without looking at any other."""
+    _add_in_batches(spark, name, map(_partition_clause, partitions))
+
+
 def relocate_table(spark: SparkSession, name: str, folder: SharedPath) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder.uri)}")
     spark.catalog.refreshTable(name)
@@ -126,22 +139,50 @@ def relocate_partitions(spark: SparkSession, name: str, folders: Mapping[str, Sh
     spark.catalog.refreshTable(name)
 
 
-def sync_partitions(spark: SparkSession, name: str) -> PartitionChanges:
-    """Add a table's new folders to the catalog. Partitions whose folder is gone are logged and kept."""
-    _, folder = describe_table(spark, name)
-    known = list_partitions(spark, name)
-    present = for_each(lambda partition: (folder / partition).exists(), known)
-    vanished = [partition for partition, exists in zip(known, present, strict=True) if not exists]
-    for partition in vanished:
-        log.warning("%s: the folder of partition %s is gone; its entry is kept", name, partition)
-    spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
-    new = sorted(set(list_partitions(spark, name)) - set(known))
-    return PartitionChanges(new, sorted(set(known) - set(vanished)), vanished)
+def _by_values(paths: DataFrame, spec: TableSpec, name: str) -> DataFrame:
+    """The partitions that a one-column table of paths lie in, by their `values`, with a folder's spelling as `name`.
+
+    Writers spell one value in several ways. A path that does not fit the table's keys and types is in none.
+    """
+    folders = F.slice(F.split(paths.columns[0], "/"), 1, len(spec.partition_by))
+    values, fits = [], []
+    for depth, key in enumerate(spec.folder_schema):
+        folder = F.get("folders", depth)
+        text = folder_value(folder)
+        values.append(text.try_cast(key.dataType).cast("string"))
+        is_value = folder.rlike("=.") & (text.isNull() | values[-1].isNotNull())
+        fits.append(unescape_path(folder).startswith(f"{key.name}=") & is_value)
+    placed = paths.select(folders.alias("folders")).distinct().where(reduce(operator.and_, fits))
+    return placed.groupBy(F.array(*values).alias("values")).agg(F.min(F.array_join("folders", "/")).alias(name))
+
+
+def add_partitions_of(spark: SparkSession, name: str, files: DataFrame) -> DataFrame:
+    """Add the partitions that some `list_files` of a table's folder lie in, and return all as `(partition, status)`.
+
+    The status is 'new', 'kept' or, for a partition of the catalog that has none of the files, 'vanished'.
+    The two are compared by a join, and the catalog hears only of the new ones, in batches.
+    """
+    spec, folder = describe_table(spark, name)
+    known = _by_values(spark.sql(f"SHOW PARTITIONS {name}"), spec, "known")
+    both = _by_values(files.select("file"), spec, "found").join(known, "values", "full")
+    status = F.when(F.isnull("known"), "new").when(F.isnull("found"), "vanished").otherwise("kept")
+    changes = materialize(both.select(F.coalesce("found", "known").alias("partition"), status.alias("status")))
+    new = (row.partition for row in changes.where("status = 'new'").toLocalIterator())
+    located = (f"{_partition_clause(path)} LOCATION {_literal(f'{folder.uri}/{path}')}" for path in new)
+    _add_in_batches(spark, name, located)
+    return changes
+
+
+def sync_partitions(spark: SparkSession, name: str) -> DataFrame:
+    """`add_partitions_of` all files of a table, listed by tasks. Vanished partitions are logged and kept."""
+    changes = add_partitions_of(spark, name, list_files(describe_table(spark, name)[1]))
+    for row in changes.where("status = 'vanished'").toLocalIterator():
+        log.warning("%s: the files of partition %s are gone; its entry is kept", name, row.partition)
+    return changes
 
 
 def widen_table(spark: SparkSession, database: str, table: str, file_schema: StructType) -> None:
-    """Give a table a schema that adds fields to its present one. All partitions take it on."""
+    """Give a table a schema that adds fields to its present one, or widens their types. All partitions take it on."""
     name = table_name(database, table)
     # SQL can add no column inside a struct or to an XML table. The catalog can, in one step, so the name never lapses.
     state = spark._jsparkSession.sessionState()

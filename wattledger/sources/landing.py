@@ -9,21 +9,31 @@ from pyspark.sql import functions as F
 
 from wattledger.session import writing_many_files
 from wattledger.sources.inputs import Inputs
-from wattledger.storage import SharedPath
+from wattledger.storage import DATA_FILES_ONLY, SharedPath
+
+# The input table that holds the deliveries for each raw table.
+DELIVERED_IN = {
+    "usage": "usage_lines",
+    "mappings": "mapping_lines",
+    "locations": "location_lines",
+    "rates": "rate_files",
+}
 
 _LINES_PER_CSV_FILE = 10_000
 
 
-def land_json_lines(lines: DataFrame, key: str, folder: SharedPath) -> None:
-    """Add `lines` to `folder`, unchanged, under `key=value` subfolders.
+def land_json_lines(lines: DataFrame, key: str, folder: SharedPath, *below: str) -> None:
+    """Add `lines` to `folder`, unchanged, under subfolders by `key` and any columns `below` it.
 
     JSON lines stand alone, so each subfolder gets a few full-size files whatever files they came in.
     """
-    lines.select(key, "line").hint("rebalance", key).write.mode("append").partitionBy(key).text(str(folder))
+    keys = key, *below
+    writer = lines.select(*keys, "line").hint("rebalance", *keys).write.mode("append").options(**DATA_FILES_ONLY)
+    writer.partitionBy(*keys).text(str(folder))
 
 
-def land_csv_lines(lines: DataFrame, key: str, folder: SharedPath) -> None:
-    """Add the CSV files in `lines` to `folder`, under `key=value` subfolders.
+def land_csv_lines(lines: DataFrame, key: str, folder: SharedPath, *below: str) -> None:
+    """Add the CSV files in `lines` to `folder`, under subfolders by `key` and any columns `below` it.
 
     A long file is cut into several, so that no task has to hold it whole. Line 1 is written as it is,
     and a piece that does not have it gets a stand-in.
@@ -31,12 +41,12 @@ def land_csv_lines(lines: DataFrame, key: str, folder: SharedPath) -> None:
     line_no, line = F.col("line_no"), F.col("line")
     header = F.max(F.when(line_no == 1, line))
     records = F.sort_array(F.collect_list(F.when(line_no != 1, F.struct(line_no, line))))["line"]
-    pieces = lines.groupBy(key, "file_path", F.floor(line_no / _LINES_PER_CSV_FILE)).agg(
+    pieces = lines.groupBy(key, *below, "file_path", F.floor(line_no / _LINES_PER_CSV_FILE)).agg(
         F.concat_ws("\n", F.coalesce(header, F.lit("header")), records).alias("body")
     )
-    writer = pieces.select(key, "body").write.mode("append").option("maxRecordsPerFile", 1)
+    writer = pieces.select(key, *below, "body").write.mode("append").options(maxRecordsPerFile=1, **DATA_FILES_ONLY)
     with writing_many_files(lines.sparkSession):
-        writer.partitionBy(key).text(str(folder))
+        writer.partitionBy(key, *below).text(str(folder))
 
 
 def land_documents(files: DataFrame, folder: SharedPath) -> None:
@@ -62,18 +72,24 @@ def land_documents(files: DataFrame, folder: SharedPath) -> None:
         unnamed.remove()
 
 
-def land(inputs: Inputs, table: str, root: SharedPath, where: Column | str = "true") -> SharedPath:
-    """Add the deliveries for one raw table, or those `where` selects, to `root/table`, and return that folder."""
-    folder = root / table
+def land(
+    inputs: Inputs, table: str, root: SharedPath, where: Column | str = "true", by_arrival: bool = False
+) -> SharedPath:
+    """Add the deliveries for one raw table, or those `where` selects, to `root/table`, and return that folder.
+
+    With `by_arrival` files go into folders `landed_at=SECONDS`, which keep the time at which they first landed.
+    """
+    if table not in DELIVERED_IN:
+        raise ValueError(f"there is no raw table {table!r}")
+    folder, rows, below = root / table, inputs.table(DELIVERED_IN[table]).where(where), ["landed_at"] * by_arrival
     match table:
         case "usage":
-            land_json_lines(inputs.table("usage_lines").where(where), "dt", folder)
+            land_json_lines(rows, "dt", folder, *below)
         case "mappings":
-            land_json_lines(inputs.table("mapping_lines").where(where), "state", folder)
+            land_json_lines(rows, "state", folder, *below)
         case "locations":
-            land_csv_lines(inputs.table("location_lines").where(where), "state", folder)
+            land_csv_lines(rows, "state", folder, *below)
         case "rates":
-            land_documents(inputs.table("rate_files").where(where), folder)
-        case _:
-            raise ValueError(f"there is no raw table {table!r}")
+            path = F.format_string("landed_at=%d/%s", "landed_at", "file_path") if by_arrival else F.col("file_path")
+            land_documents(rows.withColumn("file_path", path), folder)
     return folder

@@ -25,9 +25,11 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from wattledger.functions.parsing import is_blank, quoted, strict_cast, unescape_path
+from wattledger.functions.parsing import is_blank, quoted, strict_cast
+from wattledger.operators import kernels
 from wattledger.schemas import CSV_DIALECT, TEXT, TableSpec, columns
 from wattledger.session import small_frame
+from wattledger.sources.listing import relative_path
 from wattledger.storage import SharedPath
 
 _FOR_EVER = "36500d"
@@ -52,8 +54,14 @@ def file_reader(spark: SparkSession, schema: StructType, stream: bool) -> DataFr
     return spark.readStream.schema(schema).option("maxFileAge", _FOR_EVER) if stream else spark.read.schema(schema)
 
 
-def read_lines(folder: SharedPath, folder_schema: StructType, stream: bool = False) -> DataFrame:
-    """The lines of the files under `folder`: `file_path`, `line` and the folder columns.
+def arrival_time() -> Column:
+    """When the file being read landed: as a folder `landed_at=SECONDS` above it says, or else as it is dated."""
+    stated = F.regexp_extract("_metadata.file_path", "/landed_at=(-?[0-9]+)/", 1).try_cast("long")
+    return F.coalesce(stated, F.unix_seconds("_metadata.file_modification_time"))
+
+
+def read_lines(folder: SharedPath, folder_schema: StructType, stream: bool = False, *extras: Column) -> DataFrame:
+    """The lines of the files under `folder`: `file_path`, `line`, the folder columns and a stream's `extras`.
 
     `from_start` says whether a line is in the block of its file that a task reads from the beginning.
     """
@@ -67,22 +75,24 @@ def read_lines(folder: SharedPath, folder_schema: StructType, stream: bool = Fal
         F.col("value").alias("line"),
         (F.col("_metadata.file_block_start") == 0).alias("from_start"),
         *folder_schema.names,
+        *extras,
     )
 
 
 def without_headers(lines: DataFrame) -> DataFrame:
-    """The rows of `read_lines` but for each file's first, even a blank one; Spark's `header` skips to the next."""
-    placed = lines.withColumn("_place", F.monotonically_increasing_id())
-    headers = placed.where("from_start").groupBy("file_path").agg(F.min("_place").alias("_place"))
-    return placed.join(headers.select("_place"), "_place", "left_anti").drop("_place")
+    """The rows of `read_lines` but for each file's first, even a blank one; Spark's `header` skips to the next.
 
+    A line's place in its file is known only as the scan's task passes it, so nothing may reorder them first.
+    """
+    return lines.mapInArrow(kernels.drop_first_lines, lines.schema)
 
-def read_documents(folder: SharedPath, stream: bool = False) -> DataFrame:
-    """The files under `folder`, each whole in one row: `file_path`, relative to the folder, and `body`."""
+
+def read_documents(folder: SharedPath, stream: bool = False, *extras: Column) -> DataFrame:
+    """The files under `folder`, each whole in one row: `file_path`, relative to the folder, `body` and any `extras`."""
     reader = file_reader(folder.spark, columns(value=TEXT), stream)
-    relative = F.substr(unescape_path(F.col("_metadata.file_path")), F.lit(len(folder.uri) + 2))
+    relative = relative_path(F.col("_metadata.file_path"), folder)
     files = reader.text(str(folder), wholetext=True, recursiveFileLookup=True)
-    return files.select(relative.alias("file_path"), F.col("value").alias("body"))
+    return files.select(relative.alias("file_path"), F.col("value").alias("body"), *extras)
 
 
 def _once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -123,9 +133,9 @@ def _text_fields_are_text(value: Column, kind: DataType) -> list[Column]:
     return []
 
 
-def _member(container: Column, field: StructField) -> Column:
-    members = container.try_cast("map<string,variant>")
-    return F.try_element_at(members, F.lit(field.name)).try_cast(field.dataType)
+def json_members(container: Column) -> Column:
+    """The members of a variant by name; null unless it is an object."""
+    return container.try_cast("map<string,variant>")
 
 
 def check_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -152,30 +162,26 @@ def read_json(folder: SharedPath, spec: TableSpec, stream: bool = False) -> Data
     return parse_json_lines(read_lines(folder, spec.folder_schema, stream), spec.file_schema)
 
 
-def read_widened_json(folder: SharedPath, spec: TableSpec, widened: StructType) -> DataFrame:
-    """A JSON table that has gained columns since `spec`, as `(readable, file_path, line, row)`.
+def widened_json_rows(checked: DataFrame, declared: StructType, widened: StructType, *carried: str) -> DataFrame:
+    """Lines of `check_json_lines` as rows of a schema that may have gained columns, plus the `carried` ones.
 
-    The added columns never make a line unreadable. In a text column, any other value becomes its JSON
-    text. The fields are kept apart in the struct `row`, since deliveries can give them any name.
+    The added columns never make a line unreadable. In a text column, any other value becomes its JSON text.
     """
-    checked = check_json_lines(read_lines(folder, spec.folder_schema), spec.file_schema)
-    whole, unreadable = F.col("_whole"), ~F.col("readable")
+    if widened == declared:
+        return checked.select(*declared.names, *carried)
+    members = F.col("_members")
 
     def filled(field: StructField) -> Column:
-        if field.name not in spec.schema.names:
-            return _member(whole, field)
-        value, declared = F.col(field.name), spec.schema[field.name].dataType
-        for added in field.dataType.fields[len(declared) :] if isinstance(declared, StructType) else ():
-            container = _member(whole, StructField(field.name, VariantType()))
-            value = value.withField(quoted(added.name), _member(container, added))
+        if field.name not in declared.names:
+            return members[field.name].try_cast(field.dataType)
+        value, first = F.col(field.name), declared[field.name].dataType
+        for added in field.dataType.fields[len(first) :] if isinstance(first, StructType) else ():
+            inner = json_members(members[field.name])[added.name]
+            value = value.withField(quoted(added.name), inner.try_cast(added.dataType))
         return value
 
-    return _once(checked, "_whole", F.try_parse_json("line")).select(
-        "readable",
-        "file_path",
-        F.when(unreadable, F.col("line")).alias("line"),
-        F.struct(*(filled(field).alias(field.name) for field in widened)).alias("row"),
-    )
+    opened = _once(checked, "_members", json_members(F.try_parse_json("line")))
+    return opened.select(*(filled(field).alias(field.name) for field in widened), *carried)
 
 
 def json_objects(lines: DataFrame) -> DataFrame:
@@ -222,18 +228,17 @@ def _is_one_element(body: Column) -> Column:
     return F.exists(F.array(F.from_xml(wrapped, inside, {"columnNameOfCorruptRecord": "failure"})), is_alone)
 
 
-def unknown_xml_children(documents: DataFrame, schema: StructType, row_tag: str) -> DataFrame:
-    """The distinct `name`s of the elements that rows of well-formed documents have beyond those of `schema`."""
+def unknown_xml_children(body: Column, schema: StructType, row_tag: str) -> Column:
+    """An array with the name as `key` and the text as `value` of each child of a row that `schema` lacks."""
     outer = columns(**{row_tag: ArrayType(MapType(TEXT, TEXT))})
     options = {"excludeAttribute": "true", "valueTag": _WRAPPER}
-    rows = F.from_xml(F.regexp_replace("body", r"\A\uFEFF", ""), outer, options)[row_tag]
-    found = documents.where(_is_one_element(F.col("body"))).select(F.explode(rows).alias("row"))
-    names = found.select(F.explode(F.map_keys("row")).alias("name"))
-    return names.where(~F.col("name").isin(_WRAPPER, *schema.names)).distinct()
+    rows = F.from_xml(F.regexp_replace(body, r"\A\uFEFF", ""), outer, options)[row_tag]
+    children = F.flatten(F.transform(F.array_compact(rows), lambda row: F.map_entries(row)))
+    return F.filter(children, lambda child: ~child.key.isin(_WRAPPER, *schema.names))
 
 
-def parse_xml_documents(documents: DataFrame, schema: StructType, row_tag: str) -> DataFrame:
-    """Turn `(file_path, body)` into `(file_path, well_formed, rows)`.
+def parse_xml_documents(documents: DataFrame, schema: StructType, row_tag: str, *carried: str) -> DataFrame:
+    """Turn `(file_path, body)` into `(file_path, well_formed, rows)` and the `carried` columns.
 
     `rows` has one struct of `schema` per `row_tag` element, and is null for a malformed document.
     Values are trimmed; empty, missing and ill-typed ones are null.
@@ -247,7 +252,7 @@ def parse_xml_documents(documents: DataFrame, schema: StructType, row_tag: str)
         return F.struct(*(_typed(row[field.name], field.dataType).alias(field.name) for field in schema))
 
     rows = F.when(well_formed, F.transform(F.col("_xml")[row_tag], typed_row))
-    return parsed.select("file_path", well_formed.alias("well_formed"), rows.alias("rows"))
+    return parsed.select("file_path", well_formed.alias("well_formed"), rows.alias("rows"), *carried)
 
 
 def read_xml(folder: SharedPath, spec: TableSpec, stream: bool = False) -> DataFrame:

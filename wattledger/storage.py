@@ -5,16 +5,23 @@ Only names and sizes pass through here; rows are always read and written by Spar
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections import defaultdict
+import zlib
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Writer options for no success marker and, on a plain file system, no second file of checksums for each file.
+DATA_FILES_ONLY = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _COMPLETE = "_COMPLETE"
-_CALLS_AT_ONCE = 8
 
 
 class _FileSystem:
@@ -52,6 +59,10 @@ class SharedPath:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
     @property
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self.uri.rpartition("/")[0], self._files)
@@ -65,21 +76,12 @@ class SharedPath:
 
     def entries(self) -> list[str]:
         """The names directly inside this folder, except those that Spark takes as hidden."""
-        return sorted(name for _, name in self._list(self._path)) if self.exists() else []
-
-    def _entries_below(self) -> defaultdict[str, list[str]]:
-        """The `entries` of all subfolders by subfolder, from one listing."""
-        below = defaultdict(list)
-        for folder, name in self._list(self._files.paths_of(self._fs.listStatus(self._path))):
-            below[folder].append(name)
-        return below
-
-    def _list(self, folders: object) -> list[tuple[str, str]]:
-        """`(folder name, name)` of all that is not hidden in a JVM path or an array of them."""
+        if not self.exists():
+            return []
         # The paths cross from the JVM as one string, not in one call each.
-        listing = self._files.as_sequence(self._files.paths_of(self._fs.listStatus(folders))).mkString("\0")
-        names = (path.split("/")[-2:] for path in listing.split("\0") if path)
-        return [(folder, name) for folder, name in names if not name.startswith(("_", "."))]
+        listing = self._files.as_sequence(self._files.paths_of(self._fs.listStatus(self._path))).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def has_files(self) -> bool:
         """Whether this folder, or any of its `key=value` partitions, holds more than further partitions."""
@@ -112,10 +114,21 @@ class SharedPath:
         folder.make_folder()
         return folder
 
+    def make_if_absent(self) -> OwnFolder | None:
+        """Make this folder and return it as the run's own, or None if it was there already."""
+        if self.exists():
+            return None
+        self.make_folder()
+        return OwnFolder(self.spark, self._text, self._files)
+
     def is_published(self) -> bool:
         """Whether `publish` has finished this folder."""
         return (self / _COMPLETE).exists()
 
+    def check_unused(self) -> None:
+        if self.entries():
+            raise FileExistsError(f"{self} already holds files that this library did not publish")
+
     def publish(self, write: Callable[[OwnFolder], object]) -> OwnFolder | None:
         """Fill this folder exactly once. The call that does so gets it back as its own, and any other None.
 
@@ -125,13 +138,12 @@ class SharedPath:
         """
         if self.is_published():
             return None
-        if self.entries():
-            raise FileExistsError(f"{self} already holds files that this library did not publish")
+        self.check_unused()
         attempt = self.parent.new_subfolder("_attempt")
         try:
             write(attempt)
             if self.exists():
-                attempt.merge_into(self)
+                Commit(attempt, self, attempt.name).finish()
                 (self / _COMPLETE).write_text("")
             else:
                 (attempt / _COMPLETE).write_text("")
@@ -140,32 +152,6 @@ class SharedPath:
             attempt.remove()
         return OwnFolder(self.spark, self._text, self._files)
 
-    def merge_into(self, target: SharedPath, moves: list[tuple[SharedPath, SharedPath]] | None = None) -> None:
-        """Move this folder's data to the same partitions under `target`. Safe to repeat after a stop.
-
-        Nothing under `target` is listed. A new partition moves whole; into any other go its files, whose
-        names Spark makes unique. Each move that was made is noted in `moves`.
-        """
-        names = self.entries()
-        below = self._entries_below() if names else {}
-
-        def move(entry: SharedPath, goal: SharedPath) -> None:
-            entry.move_to(goal)
-            if moves is not None:
-                moves.append((entry, goal))
-
-        def merge(name: str) -> None:
-            entry, goal = self / name, target / name
-            if not goal.exists():
-                move(entry, goal)
-            elif any("=" in inner for inner in below[name]):
-                entry.merge_into(goal, moves)
-            elif "=" in name:
-                for inner in below[name]:
-                    move(entry / inner, goal / inner)
-
-        for_each(merge, names)
-
 
 class OwnFolder(SharedPath):
     """A folder that this run has made. No other kind of path can be removed."""
@@ -176,12 +162,91 @@ class OwnFolder(SharedPath):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
+    def withdraw(self) -> None:
+        """Remove a published folder, in such a way that a stop never leaves a part of it published."""
+        (self / _COMPLETE).remove()
+        self.remove()
+
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 
 
-def for_each(call: Callable, items: Iterable) -> list:
-    """The results of a file-system call per item, made several at a time. All end before an error is raised."""
-    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
-        futures = [pool.submit(call, item) for item in items]
-    return [future.result() for future in futures]
+class Commit:
+    """The move of a staged folder's files into the same partitions of a table, by Hadoop's output committer.
+
+    The folder is handed to the committer as the output of a finished task, so the whole move is one
+    call however many partitions there are. Nothing in the table is listed. After a stop, a commit
+    with the same `key` moves what is left.
+    """
+
+    def __init__(self, staged: SharedPath, table: SharedPath, key: str):
+        self.staged, self.table = staged, table
+        # Spark's own writes are attempt 0, so what a crashed one left behind is never taken along.
+        self._attempt = zlib.crc32(key.encode()) >> 1 | 1
+        self._waiting = table / f"_temporary/{self._attempt}/task_{key}"
+        self._made: OwnFolder | None = None
+
+    def finish(self) -> None:
+        self.move()
+        self.clean_up()
+
+    def move(self) -> None:
+        if self.staged.exists():
+            self._made = self._waiting.parent.make_if_absent()
+            self.staged.move_to(self._waiting)
+        if self._waiting.exists():
+            self._run_committer()
+
+    def clean_up(self) -> None:
+        """Remove the emptied folders, if it was this run that staged them."""
+        if self._made and isinstance(self.staged, OwnFolder):
+            self._made.remove()
+
+    def take_back(self, names: Iterable[str], prefix: str) -> None:
+        """Undo a `move` of the entries `names`, whose files all start with `prefix`, however far it got."""
+
+        def move_back(stored: SharedPath, waiting: SharedPath) -> None:
+            for name in stored.entries():
+                if name.startswith(prefix):
+                    waiting.make_folder()
+                    (stored / name).move_to(waiting / name)
+                elif "=" in name:
+                    move_back(stored / name, waiting / name)
+
+        if self._waiting.exists():
+            merged = set(self._waiting.entries())
+            for name in names:
+                (move_back if name in merged else SharedPath.move_to)(self.table / name, self._waiting / name)
+            self._waiting.move_to(self.staged)
+
+    def _run_committer(self) -> None:
+        spark = self.table.spark
+
+        def new(name: str, *arguments: object):
+            return getattr(spark._jvm, f"org.apache.hadoop.{name}")(*arguments)
+
+        settings = new("conf.Configuration", spark._jsc.hadoopConfiguration())
+        settings.set("mapreduce.job.application.attempt.id", str(self._attempt))
+        settings.set("mapreduce.fileoutputcommitter.algorithm.version", "1")
+        settings.set("mapreduce.fileoutputcommitter.cleanup.skipped", "true")
+        settings.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        job = new("mapreduce.task.JobContextImpl", settings, new("mapreduce.JobID"))
+        new("mapreduce.lib.output.FileOutputCommitter", self.table._path, job).commitJob(job)
+
+
+@dataclass(frozen=True)
+class Record:
+    """A small JSON document with one writer. A change adds a numbered edition, which appears whole or not at all."""
+
+    folder: SharedPath
+
+    def read(self) -> dict | None:
+        editions = self.folder.entries()
+        return json.loads((self.folder / editions[-1]).read_text()) if editions else None
+
+    def write(self, content: dict) -> None:
+        """Make `content` the last edition, unless it is that already."""
+        if content != self.read():
+            draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+            draft.write_text(json.dumps(content))
+            draft.move_to(self.folder / f"{len(self.folder.entries()):010d}.json")
