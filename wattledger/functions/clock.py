@@ -56,6 +56,11 @@ def day_of(seconds: Column) -> Column:
     return F.date_from_unix_date(period_of(seconds, DAY).cast("int"))
 
 
+def midnight(day: Column) -> Column:
+    """The first second of a date."""
+    return F.unix_date(day).cast("long") * DAY
+
+
 def hour_of(seconds: Column) -> Column:
     return F.pmod(period_of(seconds, HOUR), F.lit(24)).cast("int")
 

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.clock import DAY, day_of, midnight, period_of
 from wattledger.functions.money import CENTS, or_zero, sum_cents
 from wattledger.functions.parsing import strict_cast
 from wattledger.operators.keyed import lookup
+from wattledger.operators.pruning import clamped, covering_ranges, in_ranges
 from wattledger.plans.pricing.publishing import publish
 from wattledger.plans.pricing.reports import daily_device_costs, local_day
 from wattledger.plans.pricing.staging import cost_rows, costs_by_hub, fanning_out, match_readings
 from wattledger.schemas import DATE, FINAL_COSTS, INT, LONG, STAGED_COSTS, TEXT, TableSpec, columns
+from wattledger.session import materialize, session_settings
 from wattledger.sinks.tables import Lake, write_parquet
 from wattledger.sources.inputs import Inputs, MeterData
 from wattledger.storage import SharedPath
@@ -31,6 +34,15 @@ OUTCOMES = TableSpec(
     comment="What each request added to staging",
 )
 
+# Requests that are too many to broadcast become a Bloom filter of fixed size, so other hubs' readings are not shuffled.
+HUB_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    "spark.sql.optimizer.runtimeFilter.number.threshold": 1,
+}
+
+_BLOCK_DAYS = 16
+
 
 def with_typed_dates(requests: DataFrame) -> DataFrame:
     """Requests with `date_from` and `date_to` as dates; null unless real and written `yyyy-MM-dd`."""
@@ -43,23 +55,30 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return with_typed_dates(requests).withColumn("status", F.when(valid, "done").otherwise("rejected"))
 
 
+def _block(day: str) -> Column:
+    """The stretch of days that a date is in. All before the plausible years share one, as do all after them."""
+    return period_of(clamped(midnight(F.col(day))), _BLOCK_DAYS * DAY)
+
+
 def match_requests(checked: DataFrame, data: MeterData) -> DataFrame:
     """`match_readings` for each valid request's hub and range, with its `request_id`.
 
-    Requests are first resolved to the days on which their hub reported. That turns the range into
-    an equi-join, and an absurdly long range costs nothing.
+    The readings are scanned once, and only on days that some request asks for. A request gets a row
+    per block of days, which turns its range into an equi-join and keeps even an absurd one small.
     """
-    wanted = checked.where("status = 'done' AND date_from <= date_to")
-    first, last = wanted.agg(F.min("date_from").cast("string"), F.max("date_to").cast("string")).first()
-    readings = data.readings.where(F.col("dt").between(F.lit(first).cast(DATE), F.lit(last).cast(DATE)))
-    days = (
-        lookup(wanted, readings.select("loc_id", "dt").distinct(), ["loc_id"])
+    blocks = F.explode(F.sequence(_block("date_from"), _block("date_to"))).alias("_block")
+    valid = checked.where("status = 'done'").select("request_id", "loc_id", "date_from", "date_to", blocks)
+    # Spark derives a Bloom filter only from a side that is filtered after its scan.
+    wanted = materialize(valid).where("date_from <= date_to")
+    days = covering_ranges(wanted, midnight(F.col("date_from")), midnight(F.col("date_to")) + DAY - 1)
+    readings = data.readings.where(in_ranges(F.col("dt"), days, day_of)).withColumn("_block", _block("dt"))
+    asked_for = (
+        lookup(readings, wanted, ["loc_id", "_block"])
         .where("dt BETWEEN date_from AND date_to")
-        .select(
-            "loc_id", "dt", "request_id", F.year("date_from").alias("first_year"), F.year("date_to").alias("last_year")
-        )
+        .withColumns({"first_year": F.year("date_from"), "last_year": F.year("date_to")})
+        .drop("_block", "date_from", "date_to")
     )
-    return match_readings(replace(data, readings=lookup(readings, days, ["loc_id", "dt"])))
+    return match_readings(replace(data, readings=asked_for))
 
 
 def _recorded(matched: DataFrame, folder: SharedPath) -> DataFrame:
@@ -89,7 +108,8 @@ def serve_requests(requests: DataFrame, data: MeterData, lake: Lake) -> DataFram
         key, number, in_batch = f"batch-{batch}", F.lit(batch), F.col("batch") == batch
         claims.append(check_requests(waiting).withColumn("batch", number), key, rebalance=False)
         claimed = claims.read().where(in_batch)
-        matched = _recorded(match_requests(claimed, data), claims.folder / "_matched" / key)
+        with session_settings(lake.spark, HUB_FILTER):
+            matched = _recorded(match_requests(claimed, data), claims.folder / "_matched" / key)
         with fanning_out(lake.spark):
             staging.append(costs_by_hub(matched), key, rebalance=False)
         outcomes.append(_outcomes(claimed, cost_rows(matched, "request_id")), key)
@@ -106,13 +126,17 @@ def requests_to_reports(spark: SparkSession, data_dir: str, lake: Lake | None =
     """Serve the pricing requests, publish the final table, and report each hub's daily cost per device.
 
     The counts and cents come from the final table and the dollars from staging, so the two can be
-    reconciled. Every stage is recorded in the lake, and a run that was stopped resumes.
+    reconciled. Every stage is recorded in the lake, and a run that was stopped resumes. A final table
+    is never changed, so once further batches of requests are served it gets their number in its name.
     """
     lake = lake or Lake.scratch(spark)
     serve_pricing_requests(spark, data_dir, lake)
-    staging, final = lake.table(STAGED_COSTS), lake.table(FINAL_COSTS)
+    batches = len(lake.table(OUTCOMES).folder.entries())
+    spec = FINAL_COSTS if batches <= 1 else replace(FINAL_COSTS, name=f"{FINAL_COSTS.name}_{batches}")
+    staging, final = lake.table(STAGED_COSTS), lake.table(spec)
     staging.register()
     publish(staging, final)
+    lake.remember(spec, final.folder)
     published = final.read().groupBy("loc_id", local_day(), "device")
     published = published.agg(F.count("*").alias("row_count"), sum_cents(F.col("cost")).alias("cost_cents"))
     report = daily_device_costs(staging.read()).drop("text_position")

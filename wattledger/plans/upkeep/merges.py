@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators.keyed import latest, lookup
-from wattledger.operators.timeseries import near_instants
+from wattledger.operators.pruning import near_instants
 from wattledger.plans.curated import READING_KEY, flat_readings
 from wattledger.schemas import (
     DATE,

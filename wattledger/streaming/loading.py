@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators.keyed import latest
-from wattledger.operators.timeseries import near_instants
+from wattledger.operators.pruning import near_instants
 from wattledger.plans.curated import flat_readings
 from wattledger.plans.ingest.conversion import quarantine_of
 from wattledger.schemas import DATE, LONG, MAPPINGS, SENSOR_VALUES, TEXT, USAGE_TABLE, TableSpec, columns
