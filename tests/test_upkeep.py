@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, HUB, MORNING, data_files, frame, location, meter_data, reading, rows, tariffs
 from tests.compare import assert_same_rows
-from wattledger.operators.timeseries import near_instants
+from wattledger.operators.pruning import near_instants
 from wattledger.plans.billing.summaries import DASHBOARD, EXTRACTS, refresh_extracts
 from wattledger.plans.pricing.monthly import PRICED_VALUES, price_by_month
 from wattledger.plans.quality.readings import CLEAN_READINGS, REJECTED_READINGS, split_readings
@@ -26,7 +28,7 @@ from wattledger.plans.upkeep.merges import (
     winning_locations,
     winning_readings,
 )
-from wattledger.plans.upkeep.retention import ARCHIVE, READINGS, erase_hubs, expire_readings, history
+from wattledger.plans.upkeep.retention import ARCHIVE, READINGS, FilesRemain, erase_hubs, expire_readings, history
 from wattledger.schemas import TableSpec
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources.inputs import INPUT_SCHEMAS, MeterData
@@ -102,6 +104,45 @@ def test_expiry_keeps_the_history_and_can_be_stopped_halfway(spark, lake, monkey
     assert spark.table(archive.name).count() == 1
 
 
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_a_late_reading_adds_to_the_archived_totals_of_its_day(spark, lake, monkeypatch, is_stopped):
+    readings, archive = (VersionedTable(spec, lake.root / spec.name) for spec in (READINGS, ARCHIVE))
+    first = [reading(MORNING, 5.0, loc_id="a"), reading(MORNING, 7.0, loc_id="b")]
+    readings.replace(frame(spark, "hub_readings", first))
+    next_day, store = DAY + timedelta(days=1), VersionedTable.replace
+    with monkeypatch.context() as patch:
+        if is_stopped:
+            patch.setattr(VersionedTable, "replace", lambda table, *rest: table is archive and store(table, *rest))
+        expire_readings(readings, archive, next_day)
+    readings.update(frame(spark, "hub_readings", [reading(MORNING + 60, 1.0, loc_id="a")]), DataFrame.unionByName)
+    for _ in range(3):
+        assert rows(history(readings, archive), "loc_id", "value_count", "kwh") == [("a", 2, 6.0), ("b", 1, 7.0)]
+        expire_readings(readings, archive, next_day)
+    assert archive.read().agg(F.sum("kwh")).first()[0] == 13 and not data_files(readings.folder)
+
+
+@pytest.mark.parametrize("job", ["erase", "expire"])
+def test_no_job_succeeds_while_a_file_of_an_earlier_run_holds_a_removed_row(spark, folder, job):
+    def opened(spec: TableSpec) -> VersionedTable:
+        return VersionedTable(spec, folder / spec.name)
+
+    def run() -> None:
+        if job == "erase":
+            erase_hubs({"loc_id": [opened(READINGS)]}, spark.createDataFrame([("gone",)], "hub string"))
+        else:
+            expire_readings(opened(READINGS), opened(ARCHIVE), DAY)
+
+    opened(READINGS).replace(frame(spark, "hub_readings", [reading(MORNING - A_DAY, loc_id="gone"), reading()]))
+    opened(READINGS).replace(frame(spark, "hub_readings", [reading()]))
+    for _ in range(2):
+        with pytest.raises(FilesRemain) as refusal:
+            run()
+        assert refusal.value.folders == [f"{folder}/readings/version=0/dt=2019-12-20"]
+    shutil.rmtree(*refusal.value.folders)
+    run()
+    assert rows(opened(READINGS).read(), "loc_id") == [(HUB,)]
+
+
 def test_erasure_leaves_no_row_of_a_hub_in_any_file(spark, lake):
     table = VersionedTable(READINGS, lake.root / READINGS.name, lake.database)
     found = [

@@ -1,12 +1,12 @@
 """Taking rows out of stored tables: old readings, which leave totals behind, and households that have left.
 
 Both jobs publish a version without the rows and then clear the files that held them. The library
-deletes only what the same run wrote, so files of earlier runs are listed for the table's owner instead.
+deletes only what the same run wrote. While a file of an earlier run still holds a removed row, a job
+ends in `FilesRemain`, which names the folders for the table's owner to delete.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
@@ -25,37 +25,40 @@ from wattledger.session import materialize, run_together
 from wattledger.sinks.tables import Lake
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources.inputs import INPUT_SCHEMAS, Inputs, MeterData
-
-log = logging.getLogger(__name__)
+from wattledger.sources.listing import relative_path
 
 READINGS = TableSpec("readings", INPUT_SCHEMAS["hub_readings"], ("dt",), comment="Hub readings")
 ARCHIVE = TableSpec(
     "daily_totals",
-    columns(loc_id=TEXT, sensor_id=TEXT, value_count=LONG, kwh=DOUBLE, max_kwh=DOUBLE, dt=DATE),
+    columns(loc_id=TEXT, sensor_id=TEXT, value_count=LONG, kwh=DOUBLE, max_kwh=DOUBLE, removed_in=LONG, dt=DATE),
     ("dt",),
-    comment="What is left of expired readings",
+    comment="What is left of the readings that a version of their table removed",
 )
 LOCATIONS = TableSpec("locations", INPUT_SCHEMAS["hub_locations"], ("state",), comment="Hub addresses")
 MAPPINGS = TableSpec("mappings", INPUT_SCHEMAS["sensor_mappings"], ("state",), comment="Sensor mappings")
 REQUESTS = TableSpec("requests", INPUT_SCHEMAS["pricing_requests"], comment="Pricing requests")
 COSTS = replace(PRICED_VALUES, name="costs", partition_by=("state",))
+DEPARTED = TableSpec("departed_hubs", columns(loc_id=TEXT), comment="The hubs to erase, kept for runs that resume")
 
 # Entry points keep readings from this day on, and take a hub that has been silent since it began as departed.
 FIRST_DAY_KEPT = date(2019, 12, 1)
 SILENT_SINCE = 1_575_158_400
 
 
+class FilesRemain(OSError):
+    """Rows are out of their tables, but still in `folders` that earlier runs wrote."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"removed rows are still on disk; delete these folders and run again: {', '.join(folders)}")
+        self.folders = folders
+
+
 def _stored(lake: Lake, spec: TableSpec, rows: DataFrame) -> VersionedTable:
     table = VersionedTable(spec, lake.root / spec.name, lake.database)
     table.replace(rows, version=0)
     return table
 
 
-def _clear(table: VersionedTable) -> None:
-    if left := table.clear_superseded():
-        log.warning("earlier runs left folders with removed rows, which you must delete: %s", ", ".join(left))
-
-
 def daily_totals(readings: DataFrame) -> DataFrame:
     """Per day folder, hub and sensor: the number, sum and greatest of the counted values of its latest readings."""
     winners = latest(timed_readings(readings), [*READING_KEY, "dt"], ["landed_at", *SENSORS])
@@ -68,24 +71,40 @@ def daily_totals(readings: DataFrame) -> DataFrame:
     return days.select("loc_id", "sensor_id", "kwh.*", "dt").where("value_count > 0")
 
 
+def _of_removed_rows(totals: DataFrame, readings: VersionedTable, live_days: list[date]) -> DataFrame:
+    """Archived `totals`, but for those of a run that stopped before it had removed their readings."""
+    doubtful = totals.where(F.col("dt").isin(live_days)).select("dt", "removed_in").distinct().collect()
+    void = [f"{day}/{version}" for day, version in doubtful if not readings.lacked(day, version)]
+    return totals.where(~F.concat_ws("/", "dt", "removed_in").isin(void))
+
+
 def expire_readings(readings: VersionedTable, archive: VersionedTable, first_day_kept: date) -> None:
     """Archive the totals of the day folders before `first_day_kept`, and then remove those folders.
 
-    A day's totals replace whatever the archive has for it, so a run that stopped halfway can be repeated.
+    Totals name the version that removes their readings, and count only once it has. So a run that
+    stopped halfway can be repeated. Readings that come for a day after it has expired are added to
+    its totals; a resend can no longer be told from them.
     """
     if days := readings.partitions_of(readings.read().where(F.col("dt") < first_day_kept)):
-        archive.replace(daily_totals(readings.read(days)), days)
+        totals = daily_totals(readings.read(days)).withColumn("removed_in", F.lit(readings.version + 1))
+        archive.replace(_of_removed_rows(archive.read(days), readings, days).unionByName(totals), days)
         readings.replace(readings.read([]), days)
     archive.register()
-    _clear(readings)
+    if left := [path for path in readings.clear_superseded() if path.rpartition("=")[2] < first_day_kept.isoformat()]:
+        raise FilesRemain(left)
 
 
 def history(readings: VersionedTable, archive: VersionedTable) -> DataFrame:
-    """The daily totals of all days. One that is in both tables, after a stop, counts once."""
+    """The daily totals of all days. One is `archived` if none of its readings is left."""
     live = readings.read()
-    archived = archive.read().where(~F.col("dt").isin(readings.partitions_of(live))).withColumn("archived", F.lit(True))
-    both = archived.unionByName(daily_totals(live).withColumn("archived", F.lit(False)))
-    return both.select("loc_id", "dt", "sensor_id", "value_count", "kwh", "max_kwh", "archived")
+    archived = _of_removed_rows(archive.read(), readings, readings.partitions_of(live))
+    both = archived.unionByName(daily_totals(live), allowMissingColumns=True)
+    return both.groupBy("loc_id", "dt", "sensor_id").agg(
+        F.sum("value_count").alias("value_count"),
+        F.sum("kwh").alias("kwh"),
+        F.max("max_kwh").alias("max_kwh"),
+        F.every(F.col("removed_in").isNotNull()).alias("archived"),
+    )
 
 
 def hub_of(column: str) -> Column:
@@ -110,7 +129,6 @@ def _erase_from(table: VersionedTable, column: str, hubs: DataFrame) -> DataFram
     before = materialize(counted(marked(table.read()), *key, "_erased"))
     if touched := table.partitions_of(before.where(is_erased)):
         table.replace(marked(table.read(touched)).where(~is_erased), touched)
-    _clear(table)
 
     after = counted(table.read().withColumn("_hub", hub_of(column)))
     both = before.unionByName(after.withColumn("_left", F.lit(True)), allowMissingColumns=True)
@@ -122,16 +140,29 @@ def _erase_from(table: VersionedTable, column: str, hubs: DataFrame) -> DataFram
     return both.groupBy(F.lit(table.spec.name).alias("table_name"), "partition_name").agg(*totals)
 
 
+def _clear_erased(table: VersionedTable, column: str, hubs: DataFrame) -> list[str]:
+    """Clear a table's older versions, and return those folders that had to stay and have a row of the hubs."""
+    if not (left := table.clear_superseded()):
+        return []
+    rows = hubs.sparkSession.read.schema(table.spec.file_schema).parquet(*left, recursiveFileLookup=True)
+    place = F.substring_index(relative_path(F.col("_metadata.file_path"), table.folder), "/", 2)
+    held = rows.select(place, hub_of(column).alias("_hub")).distinct().join(hubs, "_hub", "semi")
+    return sorted(f"{table.folder}/{place}" for (place,) in held.drop("_hub").distinct().collect())
+
+
 def erase_hubs(tables: Mapping[str, list[VersionedTable]], hubs: DataFrame) -> DataFrame:
     """Remove every row of the hubs in the one-column table `hubs`, and count per partition what went and what is left.
 
     `tables` lists the tables by the column that holds their hub. Only partitions with such a row are
-    rewritten. After a stop, run again with the same hubs.
+    rewritten. After a stop or `FilesRemain`, run again with the same hubs.
     """
     hubs = hubs.toDF("hub").select(hub_of("hub").alias("_hub")).dropna().distinct()
     hubs = materialize(hubs.withColumn("_erased", F.lit(True)))
-    steps = [partial(_erase_from, table, column, hubs) for column, listed in tables.items() for table in listed]
-    return reduce(DataFrame.union, run_together(hubs.sparkSession, steps))
+    work = [(table, column, hubs) for column, listed in tables.items() for table in listed]
+    reports = run_together(hubs.sparkSession, [partial(_erase_from, *each) for each in work])
+    if left := [folder for each in work for folder in _clear_erased(*each)]:
+        raise FilesRemain(left)
+    return reduce(DataFrame.union, reports)
 
 
 def departed_hubs(readings: DataFrame, silent_since: int) -> DataFrame:
@@ -151,9 +182,13 @@ def expire_old_readings(
     return history(readings, archive)
 
 
-def erase_departed_hubs(spark: SparkSession, data_dir: str, silent_since: int = SILENT_SINCE) -> DataFrame:
+def erase_departed_hubs(
+    spark: SparkSession, data_dir: str, silent_since: int = SILENT_SINCE, lake: Lake | None = None
+) -> DataFrame:
     """Erase the households that have stopped reporting from all stored tables, and account for the rows."""
-    lake, data = Lake.scratch(spark), MeterData.load(spark, data_dir)
+    lake, data = lake or Lake.scratch(spark), MeterData.load(spark, data_dir)
+    departed = lake.table(DEPARTED)
+    departed.append(departed_hubs(data.readings, silent_since), f"silent-since-{silent_since}")
     contents = [
         (LOCATIONS, data.locations),
         (READINGS, data.readings),
@@ -162,4 +197,4 @@ def erase_departed_hubs(spark: SparkSession, data_dir: str, silent_since: int =
         (COSTS, price_by_month(data, by_day=True)),
     ]
     locations, *others = run_together(spark, [partial(_stored, lake, spec, rows) for spec, rows in contents])
-    return erase_hubs({"hash": [locations], "loc_id": others}, departed_hubs(data.readings, silent_since))
+    return erase_hubs({"hash": [locations], "loc_id": others}, departed.read())
