@@ -46,8 +46,7 @@ def test_raw_files_are_converted_priced_published_and_reported(run, spark, tmp_p
     with pytest.raises(SystemExit, match="run `convert` first"):
         run("price", *lake, "2019-12-21", "2019-12-21")
     run("convert", *lake, "--raw", tmp_path / "raw")
-    with pytest.raises(SystemExit, match="converted in one go"):
-        run("refresh", *lake, "--raw", tmp_path / "raw")
+    assert re.search(r"usage_parquet\| *1\|", run("refresh", *lake, "--raw", tmp_path / "raw"))
     run("price", *lake, "2019-12-21", "2019-12-21", "--hub", HUB)
     run("publish", *lake)
     assert "was left as it is" in run("publish", *lake)
@@ -61,6 +60,33 @@ def test_raw_files_are_converted_priced_published_and_reported(run, spark, tmp_p
     assert "Kettle" not in run("sql", *lake, "SELECT device FROM costs WHERE loc_id = :hub", "--bind", "hub=' OR ''='")
 
 
+def test_deliveries_reach_the_costs_and_bare_folders_become_tables(run, spark, tmp_path):
+    tariff = "<state>or</state><year>2019</year><month>12</month><to>08:59:59</to><rate>3</rate>"
+    files = {
+        "usage/dt=2019-12-21/a.json": json.dumps({"loc_id": HUB, "ts": MORNING, "data": {"s_01": 50}}),
+        "mappings/state=or/a.json": json.dumps(mapping()),
+        "locations/state=or/a.csv": f"header\n,,,,,,,,97201,,{HUB},{PACIFIC}",
+        "rates/a.xml": f"<root><row>{tariff}</row></root>",
+    }
+    write_files(tmp_path / "raw", files)
+    lake = ("--lake", tmp_path / "lake", "--database", "Delivered")
+    assert re.search(r"inserted\| *1\|", run("deliver", *lake, "--raw", tmp_path / "raw"))
+    spark.range(7, 8).write.parquet(str(tmp_path / "trees" / "fees"))
+    assert "fees gained id" in run("crawl", *lake, tmp_path / "trees")
+    assert "157.0" in run("sql", *lake, "SELECT cost + (SELECT id FROM fees) FROM priced_values")
+
+
+def test_a_lake_that_has_gained_a_namesake_column_is_priced_and_reconciled(run, tmp_path):
+    raw, lake = tmp_path / "raw", ("--lake", tmp_path / "lake", "--database", "namesakes")
+    write_files(raw, {"mappings/state=or/a.json": "{}", "locations/state=or/a.csv": "", "rates/a.xml": "<root/>"})
+    write_files(raw, {"usage/dt=2019-12-21/a.json": json.dumps({"loc_id": HUB, "ts": MORNING, "TS": "other"})})
+    run("refresh", *lake, "--raw", raw)
+    run("price", *lake, "2019-12-21", "2019-12-21")
+    assert f"{MORNING}|other" in run("sql", *lake, "SELECT ts, TS FROM usage_parquet")
+    write_files(raw, {"usage/dt=2019-12-22/b.json": "{}"})
+    assert re.findall(r"2019-12-\d+", run("reconcile", *lake)) == ["2019-12-22"]
+
+
 def test_refreshed_tables_can_be_compacted(run, spark, tmp_path):
     raw, lake = tmp_path / "raw", ("--lake", tmp_path / "lake", "--database", "refreshed")
     write_files(raw, {"mappings/state=or/a.json": "{}", "locations/state=or/a.csv": "", "rates/a.xml": "<root/>"})

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -13,34 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import schemas
 from wattledger.jobs import JOBS
-from wattledger.plans.ingest.conversion import CONVERTED, quarantine_of
+from wattledger.plans.adhoc import LAKE_TABLES, query_lake
+from wattledger.plans.ingest.crawling import crawl_parquet
 from wattledger.plans.ingest.refresh import load_new_files
 from wattledger.plans.ingest.registration import RAW_TABLES
-from wattledger.plans.ingest.tariffs import MALFORMED_FILES
-from wattledger.plans.pricing import publishing, reports, requests, staging
-from wattledger.plans.pricing.monthly import PRICED_VALUES
+from wattledger.plans.pricing import publishing, reports, staging
+from wattledger.plans.quality.reconciliation import reconcile_lake
 from wattledger.plans.upkeep import corrections
-from wattledger.session import get_session
+from wattledger.plans.upkeep.deliveries import BillingTables
+from wattledger.plans.upkeep.retention import FilesRemain
+from wattledger.session import exact_names, get_session
 from wattledger.sinks.compaction import DEFAULT_FILE_BYTES, MIB, compact
 from wattledger.sinks.tables import Lake
-from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources.inputs import Inputs, MeterData
 from wattledger.storage import SharedPath
 
-_LAKE_TABLES = {
-    spec.name: spec
-    for spec in (
-        *CONVERTED.values(),
-        *map(quarantine_of, CONVERTED.values()),
-        schemas.RATES_TABLE,
-        MALFORMED_FILES,
-        staging.SKIPPED,
-        requests.OUTCOMES,
-        schemas.STAGED_COSTS,
-        schemas.FINAL_COSTS,
-    )
-}
-
 
 def _raw_folders(lake: Lake, root: str) -> dict[str, SharedPath]:
     folders = {spec.name: SharedPath(lake.spark, root) / spec.name for spec in RAW_TABLES}
@@ -74,6 +62,8 @@ def _publish(lake: Lake, args: argparse.Namespace) -> None:
     final = lake.table(replace(schemas.FINAL_COSTS, name=args.name))
     if not publishing.publish(lake.table(schemas.STAGED_COSTS), final):
         print(f"table {args.name} exists and was left as it is")
+    else:
+        lake.remember(final.spec, final.folder)
 
 
 def _build(lake: Lake, args: argparse.Namespace) -> None:
@@ -81,22 +71,22 @@ def _build(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _compact(lake: Lake, args: argparse.Namespace) -> None:
-    spec = _LAKE_TABLES[args.table]
+    spec = lake.current(LAKE_TABLES[args.table])
     _stored(lake, spec, "refresh")
-    if not compact(lake.table(spec), lake.table(replace(spec, name=args.name)), args.file_mib * MIB):
+    target = lake.table(replace(spec, name=args.name))
+    if not compact(lake.table(spec), target, args.file_mib * MIB):
         print(f"table {args.name} exists and was left as it is")
-
-
-def _priced_values(lake: Lake) -> VersionedTable:
-    return VersionedTable(PRICED_VALUES, lake.root / PRICED_VALUES.name, lake.database)
+    else:
+        lake.remember(target.spec, target.folder)
 
 
 def _backfill(lake: Lake, args: argparse.Namespace) -> None:
-    corrections.backfill(_priced_values(lake), MeterData.load(lake.spark, args.data), args.first_day, args.last_day)
+    data = MeterData.load(lake.spark, args.data)
+    corrections.backfill(BillingTables(lake).costs, data, args.first_day, args.last_day)
 
 
 def _reprice(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    return corrections.reprice(_priced_values(lake), Inputs(lake.spark, args.data).rates)
+    return corrections.reprice(BillingTables(lake).costs, Inputs(lake.spark, args.data).rates)
 
 
 def _preview(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -118,13 +108,25 @@ def _postcodes(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    for table in map(lake.table, _LAKE_TABLES.values()):
-        if table.folder.exists():
-            table.register()
-    if _priced_values(lake).version >= 0:
-        _priced_values(lake).register()
-    lake.spark.catalog.setCurrentDatabase(lake.database)
-    return lake.spark.sql(args.statement, args=dict(pair.split("=", 1) for pair in args.bind))
+    values = dict(pair.split("=", 1) for pair in args.bind)
+    return query_lake(lake.spark, lake.root, args.statement, values, lake.database)
+
+
+def _reconcile(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    differing = reconcile_lake(lake.spark, lake.root).where("missing_rows + extra_rows > 0")
+    return differing.orderBy("table_name", "slice")
+
+
+def _deliver(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    tables, raw_folders = BillingTables(lake), _raw_folders(lake, args.raw)
+    if args.data:
+        tables.start_from(MeterData.load(lake.spark, args.data))
+    return tables.deliver(raw_folders).groupBy("run", "action").count().orderBy("run", "action")
+
+
+def _crawl(lake: Lake, args: argparse.Namespace) -> None:
+    for table, paths in crawl_parquet(lake, SharedPath(lake.spark, args.folder)).items():
+        print(f"{table} gained {', '.join(map('.'.join, paths))}")
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -151,7 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     convert = command("convert", _convert, "convert raw JSON, CSV and XML files to Parquet tables")
-    refresh = command("refresh", _refresh, "instead of convert: load the raw files that no run has seen", shows=True)
+    refresh = command("refresh", _refresh, "load the raw files and fields that no run has seen", shows=True)
     price = command("price", _price, "price a range of days and append it to the staging table")
     publish = command("publish", _publish, "rewrite the staging table as the compact final table")
     build = command("build", _build, "convert, price and publish, resuming where an earlier run stopped")
@@ -163,10 +165,13 @@ def build_parser() -> argparse.ArgumentParser:
     usage = command("device-usage", _device_usage, "one device's costs over a local time range", shows=True)
     postcodes = command("postcodes", _postcodes, "hub locations per postcode", shows=True)
     sql = command("sql", _sql, "run Spark SQL on the lake's tables", shows=True)
+    deliver = command("deliver", _deliver, "carry new raw files through to the stored billing rows", shows=True)
+    crawl = command("crawl", _crawl, "declare or widen a table over each bare Parquet folder in a folder")
+    command("reconcile", _reconcile, "show where derived tables no longer match their sources", shows=True)
     job = command("job", _run_job, "run a job on a folder of input tables", lake=False, shows=True)
     commands.add_parser("jobs", help="list the jobs")
 
-    for sub in (convert, refresh, build):
+    for sub in (convert, refresh, build, deliver):
         sub.add_argument("--raw", required=True, help="folder with the subfolders usage, mappings, locations and rates")
     for sub in (price, build):
         sub.add_argument("date_from", type=date.fromisoformat, help="first day folder to price, yyyy-mm-dd")
@@ -175,9 +180,11 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--hub", help="only this hub (default: all)")
     for sub in (backfill, reprice, job):
         sub.add_argument("--data", required=True, help="folder of input tables")
+    deliver.add_argument("--data", help="folder of input tables to start from (default: start empty)")
+    crawl.add_argument("folder")
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
-    merge.add_argument("table", choices=[name for name, spec in _LAKE_TABLES.items() if spec.partition_by])
+    merge.add_argument("table", choices=[name for name, spec in LAKE_TABLES.items() if spec.partition_by])
     merge.add_argument("name", help="name of the compacted table")
     merge.add_argument("--file-mib", type=int, default=DEFAULT_FILE_BYTES // MIB, help="default: %(default)s")
     publish.add_argument("--name", default=schemas.FINAL_COSTS.name, help="name of the final table")
@@ -202,11 +209,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = get_session()
-    try:
-        result = args.run(spark if args.command == "job" else Lake.open(spark, args.database, args.lake), args)
-    except FileExistsError as refusal:
-        raise SystemExit(str(refusal)) from refusal
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(args.rows, truncate=60)
+    lake = None if args.command == "job" else Lake.open(spark, args.database, args.lake)
+    with exact_names(spark) if lake and lake.needs_exact_names() else nullcontext():
+        try:
+            result = args.run(lake or spark, args)
+        except (FileExistsError, FilesRemain) as refusal:
+            raise SystemExit(str(refusal)) from refusal
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(args.rows, truncate=60)

@@ -13,7 +13,7 @@ from wattledger.plans.ingest import cleaning, conversion, discovery, evolution,
 from wattledger.plans.models import faults, forecast, imputation, recognition, segments
 from wattledger.plans.pricing import monthly, publishing, reports, requests, staging
 from wattledger.plans.quality import dimensions, pricing, readings
-from wattledger.plans.upkeep import history, merges, retention
+from wattledger.plans.upkeep import deliveries, history, merges, retention
 from wattledger.streaming import arrivals, loading, totals
 
 _ENTRY_POINTS = (
@@ -58,6 +58,7 @@ _ENTRY_POINTS = (
     merges.dedupe_readings,
     merges.upsert_readings,
     merges.upsert_locations,
+    deliveries.deliveries_to_costs,
     retention.expire_old_readings,
     retention.erase_departed_hubs,
     history.mapping_history,
