@@ -18,11 +18,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the line with which each file begins from a task's `(file_path, from_start, ...)` lines, in scan order."""
-    before = pa.array([""])
+    before = None
     for batch in batches:
-        opening = pc.if_else(batch["from_start"], batch["file_path"], "").cast(pa.string())
-        shifted = pa.concat_arrays([before, opening])
-        yield batch.filter(pc.or_(pc.invert(batch["from_start"]), pc.equal(opening, shifted[:-1])))
+        nothing = pa.nulls(len(batch) + 1, batch["file_path"].type)
+        opening = pc.if_else(batch["from_start"], batch["file_path"], nothing[1:])
+        shifted = pa.concat_arrays([before or nothing[:1], opening])
+        yield batch.filter(pc.or_kleene(opening.is_null(), pc.equal(opening, shifted[:-1])))
         before = shifted[-1:]
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import replace
 from datetime import date
 
@@ -23,7 +23,7 @@ from wattledger.functions.sensors import sensor_name, sensor_slot
 from wattledger.operators.keyed import lookup
 from wattledger.plans.curated import at_home, hourly_rates, local_tariff_key, timed_readings
 from wattledger.schemas import COSTS, DATE, LONG, SENSORS, STAGED_COSTS, TEXT, TableSpec, columns
-from wattledger.session import materialize, session_settings
+from wattledger.session import materialize, run_together, session_settings
 from wattledger.sinks.tables import Lake, ParquetTable
 from wattledger.sources.inputs import Inputs, MeterData
 
@@ -156,15 +156,18 @@ def stage_costs(
     finished = staging.folder / "_runs" / name
     number = len(finished.entries())
     run_key = key or f"{name}-{number}"
-    skipped = skipped_sensors(data.mappings).withColumns({"date_from": F.lit(date_from), "date_to": F.lit(date_to)})
-    skipped = materialize(skipped)
-    with (
-        lake.table(SKIPPED).appending(skipped, run_key) as is_new,
-        fanning_out(lake.spark),
-        staging.appending(price_range_by_hub(data, date_from, date_to), run_key, rebalance=False),
-    ):
-        if is_new and (count := skipped.count()):
+
+    def report_skipped() -> None:
+        days = {"date_from": F.lit(date_from), "date_to": F.lit(date_to)}
+        skipped = materialize(skipped_sensors(data.mappings).withColumns(days))
+        if appends.enter_context(lake.table(SKIPPED).appending(skipped, run_key)) and (count := skipped.count()):
             log.warning("%d sensors are mapped more than once and are not priced; see %s", count, SKIPPED.name)
+
+    def price() -> None:
+        appends.enter_context(staging.appending(price_range_by_hub(data, date_from, date_to), run_key, rebalance=False))
+
+    with ExitStack() as appends, fanning_out(lake.spark):
+        run_together(lake.spark, [price, report_skipped])
         if key is None:
             (finished / str(number)).write_text("")
     return staging

@@ -57,7 +57,8 @@ def land_documents(files: DataFrame, folder: SharedPath) -> None:
     """
     unnamed = folder.new_subfolder("_landing")
     try:
-        files.select("file_path", "body").write.mode("append").partitionBy("file_path").text(str(unnamed))
+        writer = files.select("file_path", "body").write.mode("append").options(**DATA_FILES_ONLY)
+        writer.partitionBy("file_path").text(str(unnamed))
         for entry in unnamed.entries():
             name = unquote(entry.partition("=")[2])
             if ".." in name.split("/"):
