@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import assert_keeps, documents, odd_rows, prose, words
@@ -53,6 +54,45 @@ def test_descent_fits_soft_memberships_within_the_bounds(spark):
     assert expected == pytest.approx(targets, abs=0.002 * targets.sum())
 
 
+def test_domains_that_nearly_coincide_are_still_told_apart(spark):
+    rows = [(1_000, [0.52, 0.48]), (1_000, [0.48, 0.52])]
+    members = spark.createDataFrame(rows, "n_tokens long, posterior array<double>")
+    rated, _ = fit_rates(members, [1_030, 970], [1_000, 1_000], max_rate=4.0, max_steps=5)
+    assert [row.rate for row in rated.collect()] == pytest.approx([1.75, 0.25])
+    with pytest.raises(ArithmeticError, match="after 1 steps"):
+        fit_rates(members, [1_030, 970], [1_000, 1_000], max_rate=4.0, max_steps=1)
+
+
+def least_miss(matrix: np.ndarray, targets: np.ndarray, max_rate: float) -> float:
+    """The residual of bounded least squares, by exact minimisation over one rate after another."""
+    rates, residual = np.zeros(len(matrix)), -targets
+    for _ in range(1_000):
+        for place, row in enumerate(matrix):
+            rate = min(max(rates[place] - row @ residual / (row @ row), 0), max_rate)
+            residual, rates[place] = residual + (rate - rates[place]) * row, rate
+    return np.linalg.norm(residual)
+
+
+@pytest.mark.parametrize("overlap, change", [(1, 0.2), (1, 0.9), (30, 0.05), (30, 0.5)])
+def test_descent_comes_as_near_as_an_independent_solver(spark, overlap, change):
+    rng = np.random.default_rng(overlap)
+    posteriors, tokens = rng.dirichlet([overlap] * 4, 60), rng.integers(1, 500, 60)
+    members = spark.createDataFrame(pa.table({"n_tokens": tokens, "posterior": posteriors.tolist()}))
+    supply = tokens @ posteriors
+    targets, scale = supply * (1 + change * np.array([1, -1, 0.5, -0.5])), np.sqrt(supply * supply.sum())
+    rated, _ = fit_rates(members, targets.tolist(), supply.tolist(), max_rate=2.0, max_steps=100)
+    reached = sum(row.rate * row.n_tokens * np.array(row.posterior) for row in rated.collect())
+    best = least_miss(tokens[:, None] * posteriors / scale, targets / scale, 2.0)
+    assert np.linalg.norm((reached - targets) / scale) == pytest.approx(best, abs=0.004 if best < 1e-6 else 0.001)
+
+
+def test_a_scarce_domain_that_discards_the_corpus_is_reported(spark, classifier):
+    rows = [row for row in ROWS if DOMAINS[row[0]] == "big"] + ROWS[:1]
+    with pytest.warns(UserWarning, match="keep only 0.7%"):
+        mixture = plan_mixture(documents(spark, rows), classifier, {"big": 1, "small": 1}, max_rate=1)
+    assert mixture.share == pytest.approx(2 / 301, rel=0.01)
+
+
 def test_a_corpus_at_its_weights_loses_nothing(spark, classifier):
     docs = documents(spark, ROWS)
     assert_keeps(apply_mixture(docs, plan_mixture(docs, classifier, {"big": 3, "small": 1}, max_rate=1)), ROWS)

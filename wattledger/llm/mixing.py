@@ -19,16 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.corpus import KEY, bounded_sample, keyed_texts, saved, select_documents, words_of, workspace
+from wattledger.session import scratch_folder
 
 LABELLED_ROWS = 5_000
 WORD_BUCKETS = 1 << 16
 MAX_RATE = 4.0
 
-# Naive Bayes takes every word as independent proof. Counting no more than this many keeps it from false certainty.
-_EVIDENCE_WORDS = 30
+EVIDENCE_WORDS = 30
+MAX_STEPS = 2_000
+MIN_SHARE = 0.5
+
 _SMOOTHING = 0.1
 _TOLERANCE = 1e-3
-_MAX_STEPS = 200
+# A whole step is taken if it ends below the worst loss of so many before it. It is never longer than this.
+_LOSSES_REMEMBERED, _LONGEST_STEP = 10, 1e12
 _STEPS_PER_TABLE = 8
 # A smaller total is taken only if it cuts the worst miss, as a share of the total, by at least this part.
 _LEAST_GAIN = 0.05
@@ -41,15 +45,20 @@ class DomainClassifier:
     domains: list[str]
     log_priors: list[float]
     log_likelihoods: DataFrame
+    evidence_words: float
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A row per document with its `rate` and drawn `copies`, and per domain the tokens wanted and expected."""
+    """A row per document with its `rate` and drawn `copies`, and per domain the tokens wanted and expected.
+
+    `share` is all expected tokens as a part of those that the corpus has.
+    """
 
     documents: DataFrame
     targets: dict[str, float]
     expected: dict[str, float]
+    share: float
 
 
 def _bucket(word: str) -> Column:
@@ -60,8 +69,14 @@ def _array(columns: Sequence[Column]) -> Column:
     return F.array(*columns).cast("array<double>")
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = LABELLED_ROWS) -> DomainClassifier:
-    """Fit on the texts of at most `max_rows` ids of `labelled`, which has `doc_id` and `domain`; nulls are skipped."""
+def fit_domains(
+    docs: DataFrame, labelled: DataFrame, max_rows: int = LABELLED_ROWS, evidence_words: float = EVIDENCE_WORDS
+) -> DomainClassifier:
+    """Fit on the texts of at most `max_rows` ids of `labelled`, which has `doc_id` and `domain`; nulls are skipped.
+
+    Naive Bayes takes every word as independent proof, and is falsely certain of any long text. So the
+    mean evidence of all a text's words counts as that of at most `evidence_words`; infinity turns that off.
+    """
     drawn = bounded_sample(labelled.select("doc_id", "domain").dropna(), max_rows, "doc_id")
     drawn = drawn.groupBy("doc_id").agg(F.min("domain").alias("domain"))
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
@@ -74,7 +89,8 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = LABELLED_R
         return F.log((count + _SMOOTHING) / (totals[domain] + _SMOOTHING * WORD_BUCKETS))
 
     table = counts.groupBy("bucket").agg(_array([log_likelihood(domain) for domain in totals]).alias("evidence"))
-    return DomainClassifier(list(totals), [math.log(total / sum(totals.values())) for total in totals.values()], table)
+    log_priors = [math.log(total / sum(totals.values())) for total in totals.values()]
+    return DomainClassifier(list(totals), log_priors, table, evidence_words)
 
 
 def memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
@@ -90,7 +106,7 @@ def memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
             _array([F.coalesce(F.avg(F.col("evidence")[place]), F.lit(0.0)) for place in places]).alias("evidence"),
         )
     )
-    weight = F.least("n_tokens", F.lit(_EVIDENCE_WORDS))
+    weight = F.least("n_tokens", F.lit(classifier.evidence_words))
     scores = _array([classifier.log_priors[place] + weight * F.col("evidence")[place] for place in places])
     return (
         summed.withColumn("scores", scores)
@@ -111,26 +127,56 @@ def _worst_miss(expected: Sequence[float], targets: Sequence[float]) -> float:
 
 
 def fit_rates(
-    members: DataFrame, targets: Sequence[float], supply: Sequence[float], max_rate: float
+    members: DataFrame, targets: Sequence[float], supply: Sequence[float], max_rate: float, max_steps: int = MAX_STEPS
 ) -> tuple[DataFrame, list[float]]:
     """Add the `rate` that minimises the sum of `(expected - target)^2 / supply`, and give the expected tokens.
 
-    Measured per token, the gradient is a posterior-weighted mean of the domains' relative misses.
-    Posteriors sum to one, so a step of that length always descends. The projection is a clip.
+    Measured per token, the gradient is a posterior-weighted mean of the domains' relative misses, and
+    the projection is a clip. Each step is as long as the curvature along the last one suggests (Birgin,
+    Martínez and Raydan, "Nonmonotone Spectral Projected Gradient Methods", 2000). The descent ends when
+    every target is met to 0.1% of the total, or when the duality gap proves that no rates come nearer
+    by that much. Failing both within `max_steps` is an `ArithmeticError`.
     """
-    rated = members.withColumn("rate", F.lit(min(max_rate, sum(targets) / sum(supply))))
-    last_loss = math.inf
-    for step in range(1, _MAX_STEPS + 1):
-        expected = _expected_tokens(rated, len(targets))
-        misses = [tokens - target for tokens, target in zip(expected, targets, strict=True)]
-        slopes = [miss / tokens if tokens else 0.0 for miss, tokens in zip(misses, supply, strict=True)]
-        loss = sum(miss * slope for miss, slope in zip(misses, slopes, strict=True))
-        is_met = max(map(abs, misses)) <= _TOLERANCE * sum(targets)
-        if is_met or loss >= (1 - _TOLERANCE) * last_loss or step == _MAX_STEPS:
+
+    def product(ones: Sequence[float], others: Sequence[float]) -> float:
+        return sum(one * other / tokens for one, other, tokens in zip(ones, others, supply, strict=True) if tokens)
+
+    first = min(max_rate, sum(targets) / sum(supply))
+    rated, expected = members.withColumn("rate", F.lit(first)), [first * tokens for tokens in supply]
+    rate, tokens, allowed = F.col("rate"), F.col("n_tokens"), _TOLERANCE * sum(targets)
+    length, losses, folders = 1.0, [], []
+    for step in range(1, max_steps + 1):
+        misses = [reached - target for reached, target in zip(expected, targets, strict=True)]
+        if max(map(abs, misses)) <= allowed:
             return rated, expected
+        losses.append(product(misses, misses))
+        slopes = [miss / held if held else 0.0 for miss, held in zip(misses, supply, strict=True)]
         gradient = reduce(add, (slope * F.col("posterior")[place] for place, slope in enumerate(slopes)))
-        rated = rated.withColumn("rate", F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate)))
-        rated, last_loss = saved(rated) if step % _STEPS_PER_TABLE == 0 else rated, loss
+        move = _clipped(rate - length * gradient, max_rate) - rate
+        gap, moved, *changes = rated.agg(
+            F.sum(tokens * (gradient * rate - F.least(gradient * max_rate, F.lit(0.0)))),
+            F.sum(tokens * move * move),
+            *(F.sum(tokens * move * F.col("posterior")[place]) for place in range(len(targets))),
+        ).first()
+        slope, curvature = product(misses, changes), product(changes, changes)
+        if not curvature or gap <= allowed * math.sqrt(losses[-1] / sum(supply)):
+            return rated, expected
+
+        is_acceptable = losses[-1] + (2 - _TOLERANCE) * slope + curvature <= max(losses[-_LOSSES_REMEMBERED:])
+        part = 1.0 if is_acceptable else min(-slope / curvature, 1.0)
+        rated = rated.withColumn("rate", _clipped(rate + part * move, max_rate))
+        expected = [reached + part * change for reached, change in zip(expected, changes, strict=True)]
+        length = min(moved / curvature, _LONGEST_STEP)
+        if step % _STEPS_PER_TABLE == 0:
+            folders.append(scratch_folder(members.sparkSession, "rates"))
+            rated = saved(rated, folders[-1])
+            if len(folders) > 1:
+                folders.pop(0).remove()
+    raise ArithmeticError(f"after {max_steps} steps the rates still give {expected} tokens for {list(targets)}")
+
+
+def _clipped(rate: Column, max_rate: float) -> Column:
+    return F.least(F.greatest(rate, F.lit(0.0)), F.lit(max_rate))
 
 
 def fit_largest_total(
@@ -164,6 +210,7 @@ def plan_mixture(
     max_rate: float = MAX_RATE,
     total_tokens: float | None = None,
     seed: int = 0,
+    min_share: float = MIN_SHARE,
 ) -> Mixture:
     """Fit a rate from 0 to `max_rate` per document, and draw its copies: the rate, rounded up or down by lot.
 
@@ -171,7 +218,8 @@ def plan_mixture(
     which `max_rate` lets the weights be met, so a corpus that is already at its weights loses nothing.
     A domain without a weight gets 0, and weights of domains that the classifier lacks are left out.
     If no weight is left, or the corpus has no word, every rate is 1. Targets that cannot be met to
-    within 1% of the total are approached as far as possible, with a warning.
+    within 1% of the total are approached as far as possible, with a warning. Another is given if a
+    scarce domain holds the total below `min_share` of the corpus.
 
     Rows that agree in id and text are one document; ids may be null. A null or empty text has no
     tokens and the prior as its posterior, and a long one counts in full. Equal documents get equal
@@ -194,7 +242,11 @@ def plan_mixture(
         posterior = F.map_from_arrays(F.array(*map(F.lit, domains)).cast("array<string>"), "posterior")
         copies = F.floor(F.col("rate") + lot).cast("int")
         documents = saved(rated.withColumns({"copies": copies, "posterior": posterior}))
-    mixture = Mixture(documents, dict(zip(domains, targets, strict=True)), dict(zip(domains, expected, strict=True)))
+    by_domain = (dict(zip(domains, tokens, strict=True)) for tokens in (targets, expected))
+    mixture = Mixture(documents, *by_domain, sum(expected) / sum(supply) if sum(supply) else 1.0)
+    if total_tokens is None and mixture.share < min_share:
+        held = {domain: round(tokens) for domain, tokens in zip(domains, supply, strict=True)}
+        warnings.warn(f"the weights keep only {mixture.share:.1%} of a corpus with the tokens {held}", stacklevel=2)
     if any(abs(tokens - target) > 0.01 * sum(targets) for tokens, target in zip(expected, targets, strict=True)):
         warnings.warn(f"the mixture expects {mixture.expected} tokens in place of {mixture.targets}", stacklevel=2)
     return mixture
