@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 import pytest
 
 from tests.llm.corpora import assert_keeps, documents, in_order, odd_rows, prose, words
+from wattledger.llm import similarity
 from wattledger.llm.corpus import read_table
 from wattledger.llm.queries import near_duplicate_classes
 from wattledger.llm.similarity import drop_near_duplicates, find_near_duplicates
@@ -65,6 +66,21 @@ def test_one_document_of_each_class_stays(spark):
     assert_keeps(drop_near_duplicates(documents(spark, rows + crowd)), [*set(rows), crowd[0]])
 
 
+@pytest.mark.parametrize("own_words", [[30], range(18, 38)])
+def test_pages_that_share_only_a_template_do_not_meet_in_the_join(spark, monkeypatch, own_words):
+    lengths = Random(4).choices(own_words, k=600)
+    rows = [(number, f"{prose('template', 170)} {prose(number, own)}") for number, own in enumerate(lengths)]
+    meetings, met = similarity._meetings, []
+
+    def counted(*arguments):
+        met.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(similarity, "_meetings", counted)
+    assert classes_of(find_near_duplicates(documents(spark, rows))) == in_order(brute_force(rows))
+    assert met[0] <= len(rows)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert_keeps(drop_near_duplicates(documents(spark, [])), [])
 

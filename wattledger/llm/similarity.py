@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 COUNTER_BITS = 22
 
+_BLOCKS_PER_E_FOLD = 128
+
 _PROFILES = "doc_id long, id_key long, text_key long, size long, set_key binary, group_key binary, prefix array<long>"
 
 
@@ -153,11 +155,9 @@ def _unconnected_pairs(postings: DataFrame, members: DataFrame, min_percent: int
         .where("components > 1")
     )
     entries = save(lookup(entries, disputed.select("token", "largest"), ["token"]))
-    # A shingle's largest component is on one side of the join only, so its own pairs are never formed.
-    others = entries.select("token", F.struct("group", "component", "size", "position", "reach").alias("other"))
     once = (F.col("other.component") == F.col("largest")) | (F.col("component") < F.col("other.component"))
     return (
-        lookup(entries.where("component != largest"), others, ["token"])
+        _meetings(entries, min_percent)
         .where(once & _may_link(min_percent))
         .select("group", "component", "other.group", "other.component")
         .toDF("first", "first_component", "second", "second_component")
@@ -165,6 +165,23 @@ def _unconnected_pairs(postings: DataFrame, members: DataFrame, min_percent: int
     )
 
 
+def _meetings(entries: DataFrame, min_percent: int) -> DataFrame:
+    """Each posting with those `other` postings of its shingle that lie in a block it may link with.
+
+    A block has the postings of about one size, and is judged by a partner as good as all of them
+    together. So pages that share only a template are ruled out block by block, and never pair by pair.
+    A shingle's largest component is on one side only, so its own pairs are not formed either.
+    """
+    entries = entries.withColumn("block", F.floor(F.log("size") * _BLOCKS_PER_E_FOLD))
+    position = F.min("size") - F.max(F.col("size") - F.col("position"))
+    best = F.struct(F.min("size").alias("size"), position.alias("position"), F.max("reach").alias("reach"))
+    blocks = entries.groupBy("token", "block").agg(best.alias("other"))
+    probes = lookup(entries.where("component != largest").drop("block"), blocks, ["token"])
+    other = F.struct("group", "component", "size", "position", "reach").alias("other")
+    probes = probes.where(_may_link(min_percent)).drop("other")
+    return lookup(probes, entries.select("token", "block", other), ["token", "block"])
+
+
 def _expand(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of members that `_unconnected_pairs` stand for."""
     for side in ("first", "second"):
