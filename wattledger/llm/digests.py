@@ -1,52 +1,59 @@
 """Exact deduplication against a persistent index of text digests.
 
-The index is a Parquet table bucketed and sorted by digest. A delivery is reduced to one row per
-digest, merged against the index bucket by bucket, and only its new digests are appended. The
-index, which grows with all history, is never shuffled.
+The index is made of runs: Parquet tables bucketed and sorted by digest, with one file per bucket. A
+delivery is reduced to one row per digest and merged with each run, bucket by bucket. An anti-join
+with the matches leaves its new digests, which are appended as the next run. So the index, which
+grows with all history, is read once and is neither shuffled nor sorted.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.corpus import KEY, SPACE, keyed_texts, saved, select_documents, workspace
+from wattledger.llm.corpus import KEY, SPACE, Save, keyed_texts, saved, select_documents, workspace
 from wattledger.operators.keyed import lookup
-from wattledger.session import scratch_folder
+from wattledger.session import scratch_folder, session_settings
 from wattledger.storage import SharedPath
 
-BUCKETS = 16
+DIGESTS_PER_BUCKET = 5_000_000
+MAX_RUNS = 16
+
+# Without this Spark would not trust the order of a bucket's file, and would sort it again.
+IN_STORED_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 class DigestIndex:
     """The digests of all texts delivered so far, each with the id of the document that stayed.
 
-    `buckets` is fixed when the folder is first used; allow one per 50 million expected texts. There
-    may be one writer at a time.
+    The first delivery fixes the number of buckets: `buckets` if given, which is wise if much more is
+    to come, and otherwise enough for its own size. Beyond `max_runs` runs, all are folded into one,
+    and the folders that are no longer among the `runs` may be deleted. There is one writer at a time.
     """
 
-    def __init__(self, folder: SharedPath, buckets: int = BUCKETS):
-        self.spark = folder.spark
-        layout = folder / "_BUCKETS"
-        if not layout.exists():
-            layout.write_text(str(buckets))
-        self.buckets = int(layout.read_text())
-        self.name = f"digest_index_{hashlib.sha256(folder.uri.encode()).hexdigest()[:16]}"
-        location = folder.uri.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
-        )
+    def __init__(self, folder: SharedPath, buckets: int | None = None, max_runs: int = MAX_RUNS):
+        self.spark, self.folder, self.max_runs = folder.spark, folder, max_runs
+        self._layout = folder / "_BUCKETS"
+        self.buckets = int(self._layout.read_text()) if self._layout.exists() else buckets
+
+    def runs(self) -> list[SharedPath]:
+        """The last run that holds all before it, and those that were appended to that."""
+        names = self.folder.entries()
+        first = max((place for place, name in enumerate(names) if name.endswith("all")), default=0)
+        return [self.folder / name for name in names[first:]]
 
     def read(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return self.spark.read.schema("digest binary, keep_id long").parquet(*map(str, self.runs()))
 
-    def merge(self, digests: DataFrame, how: str) -> DataFrame:
-        """A sort-merge join of distinct digests with the index, in the index's own buckets."""
-        return digests.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest", how)
+    def matches(self, digests: DataFrame) -> DataFrame:
+        """The index's rows for a table of distinct digests, by a sort-merge join with each run in its own buckets."""
+        wanted = digests.select("digest").repartition(self.buckets, "digest")
+        runs = (self.spark.table(self._declare(run)).hint("merge") for run in self.runs() or [self.folder])
+        return reduce(DataFrame.union, (run.join(wanted, "digest", "semi") for run in runs))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Judge a delivery and add its new texts. Returns one row for each row of `docs`.
@@ -56,18 +63,54 @@ class DigestIndex:
         the least id, with null ids last. Of repeated rows exactly one is `kept`. `group_size` counts
         the equal rows in this delivery. An empty delivery changes nothing. Delivering the same rows
         again gives the same answer and appends nothing, so a stopped run can simply be repeated.
+        A long text is digested whole, and other columns are ignored, whatever they are called.
         """
         digest = F.unhex(F.sha2(F.regexp_replace("text", f"{SPACE}+", ""), 256))
         rank = F.struct(-F.length("text"), F.isnull("doc_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
         with workspace(self.spark, "digests") as save:
             rows = save(keyed_texts(docs).select("doc_id", *KEY, digest.alias("digest"), rank.alias("rank")))
             groups = save(rows.groupBy("digest").agg(F.count("*").alias("group_size"), F.min("rank").alias("best")))
-            new = save(self.merge(groups.select("digest", F.col("best.doc_id").alias("keep_id")), "anti"))
-            new.repartition(self.buckets, "digest").write.insertInto(self.name)
+            self._fix_buckets(groups)
+            with session_settings(self.spark, IN_STORED_ORDER):
+                known = save(self.matches(groups))
+            firsts = groups.select("digest", F.col("best.doc_id").alias("keep_id"))
+            appended = self._append(firsts.join(known.hint("merge"), "digest", "anti"), save)
             kept = (F.col("rank.row") == F.col("best.row")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-            judged = lookup(rows, self.merge(groups, "inner"), ["digest"])
+            judged = lookup(rows, groups.join(known.union(appended).hint("merge"), "digest"), ["digest"])
             return saved(judged.select("doc_id", *KEY, "keep_id", "group_size", kept.alias("kept"), "digest"))
 
+    def _fix_buckets(self, digests: DataFrame) -> None:
+        if not self._layout.exists():
+            cores = self.spark.sparkContext.defaultParallelism
+            self.buckets = self.buckets or max(math.ceil(digests.count() / DIGESTS_PER_BUCKET), cores)
+            self._layout.write_text(str(self.buckets))
+
+    def _declare(self, run: SharedPath) -> str:
+        name = f"digest_index_{hashlib.sha256(run.uri.encode()).hexdigest()[:16]}"
+        location = run.uri.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+        )
+        return name
+
+    def _append(self, new: DataFrame, save: Save) -> DataFrame:
+        if not (new := save(new)).isEmpty():
+            self._write_run(new, "new")
+        if len(self.runs()) > self.max_runs:
+            self._write_run(self.read(), "all")
+        return new
+
+    def _write_run(self, rows: DataFrame, holds: str) -> None:
+        def write(attempt: SharedPath) -> None:
+            name = self._declare(attempt)
+            rows.repartition(self.buckets, "digest").write.insertInto(name)
+            self.spark.sql(f"DROP TABLE {name}")
+
+        names = self.folder.entries()
+        number = int(names[-1].partition("-")[0]) + 1 if names else 0
+        (self.folder / f"{number:08d}-{holds}").publish(write)
+
 
 def find_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """`DigestIndex.deduplicate`, by default against a new index that lasts until the application ends."""
