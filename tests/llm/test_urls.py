@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+from functools import partial
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import in_order
-from wattledger.llm.queries import URL_RULES
+from wattledger.llm import urls
+from wattledger.llm.queries import URL_RULES, url_verdicts
 from wattledger.llm.urls import filter_urls
+from wattledger.operators.components import connected_components
 
 
 @pytest.fixture
@@ -32,6 +37,8 @@ def test_the_longest_fitting_rule_decides(judge):
         (5, "http://example.org?to=http://x.com/de/", "example.org", "", None, "allow"),
         (6, "http://É.com/de/\n1", "É.com", "/de/\n1", "com/de/", "block"),
         (7, "http://a.com/DE/", "a.com", "/DE/", None, "allow"),
+        (11, "https://example.org:443/es/x", "example.org:443", "/es/x", None, "block"),
+        (12, "https://example.org:8443/es/x", "example.org:8443", "/es/x", None, "allow"),
         (8, "example.org/es/", "", "", None, "allow"),
         (9, None, "", "", None, "allow"),
         (9, None, "", "", None, "allow"),
@@ -62,6 +69,26 @@ def test_blocks_spread_to_aliases_unless_a_rule_allows_them(judge):
     assert aliases == dict.fromkeys([1, 2, 3, 5, 6], blocked) and len(result) == len(pages)
 
 
+def test_random_link_graphs_give_the_verdicts_of_a_plain_union_find(spark, tmp_path, monkeypatch):
+    rng, actions = Random(1), {"http://a.net/": None, "http://b.com/de/": "block", "http://c.org/": "allow"}
+    sites = rng.choices(list(actions), [30, 1, 3], k=500)
+    links = [rng.randrange(500) if rng.random() < 0.7 else page for page in range(400)]
+    parents = list(range(500))
+
+    def root(node: int) -> int:
+        return node if parents[node] == node else root(parents[node])
+
+    for page, target in enumerate(links):
+        parents[root(page)] = root(target)
+    blocked = {root(node) for node, site in enumerate(sites) if actions[site] == "block"}
+    expected = {page: actions[sites[page]] or ("block" if root(page) in blocked else "allow") for page in range(400)}
+
+    pages = [(page, f"{sites[page]}{page}", canonical(f"{sites[to]}{to}")) for page, to in enumerate(links)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    monkeypatch.setattr(urls, "connected_components", partial(connected_components, edges_per_task=80))
+    assert dict(url_verdicts(spark, str(tmp_path)).select("page_id", "verdict").collect()) == expected
+
+
 def test_an_allow_wins_a_tie_and_empty_tables_are_fine(judge):
     page = [(1, "http://a.net/x", None)]
     assert judge(page, rules=[("block", "a.net", "/"), ("allow", "a.net", "/")]).first().verdict == "allow"

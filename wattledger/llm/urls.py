@@ -21,6 +21,7 @@ from wattledger.operators.components import connected_components
 from wattledger.operators.keyed import lookup
 
 _PARTS = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
+_DEFAULT_PORT = r"(?s)\A((?>.*?://)[^/?#]*):(?:80|443)(?=[/?#]|\z)"
 _TRACKING = r"(?<=[?&])(utm_[^=&]*|fbclid|gclid)=[^&]*&?"
 
 # Comments and scripts are matched only to be passed over.
@@ -93,8 +94,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     """Per row of `pages`: `page_id`, `host`, `path`, `rule`, `verdict` and, for a blocked alias, `alias_of`.
 
     Links are read from the whole `html`. `redirects` may add `(source, target)` URLs from a crawl
-    log; neither end need be a page. A page that a rule fits gets its action. Any other is blocked if
-    an equivalent URL is, the least of which is named, and is otherwise allowed.
+    log; neither end need be a page. A page that a rule fits gets its action, and so does one that it
+    would fit without a default port, though with no `rule`. Any other is blocked if an equivalent URL
+    is, the least of which is named, and is otherwise allowed.
 
     A URL that is null or lacks `://` has an empty host and path and no aliases. A null html has no
     links, and links that cannot be resolved are ignored. Cycles do no harm. Every row gets its own
@@ -110,12 +112,15 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         edges = links.select(*(address_of(F.col(end)).alias(end) for end in links.columns)).dropna()
         classes = connected_components(edges).withColumnRenamed("node", "address")
 
-        urls = pages.select("url").union(links.select(F.explode(F.array("source", "target")))).distinct()
+        plain = F.regexp_replace("url", _DEFAULT_PORT, "$1").alias("url")
+        urls = pages.select("url").union(links.select(F.explode(F.array("source", "target")))).select(plain).distinct()
         ruled = apply_rules(urls, rules).withColumn("address", F.coalesce(address_of(F.col("url")), "url"))
         ruled = lookup(ruled, classes, ["address"], "left")
         ruled = save(ruled.withColumn("component", F.coalesce("component", "address")))
         blocked = ruled.where("action = 'block'").groupBy("component").agg(F.min("url").alias("blocked"))
-        judged = lookup(pages.select("page_id", "url"), lookup(ruled, blocked, ["component"], "left"), ["url"])
+        pages = pages.select("page_id", plain, host_of(F.col("url")).alias("written"))
+        judged = lookup(pages, lookup(ruled, blocked, ["component"], "left"), ["url"])
+        judged = judged.withColumns({"host": F.col("written"), "rule": F.expr("if(host = written, rule, NULL)")})
         verdict = F.coalesce("action", F.when(F.col("blocked").isNull(), "allow").otherwise("block"))
         alias_of = F.when(F.col("action").isNull(), F.col("blocked")).alias("alias_of")
         return saved(judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), alias_of))
