@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from html.parser import HTMLParser
 from random import Random
 
 import numpy as np
@@ -14,6 +15,7 @@ from wattledger.llm.blocks import describe, read_blocks
 from wattledger.llm.corpus import read_table
 from wattledger.llm.extraction import extract_text, fit_labeller, labels_from_markup
 from wattledger.llm.layouts import random_page
+from wattledger.llm.queries import main_texts
 
 STORY = ["A headline of some words", *(f"{prose(number, 45 + 10 * number)}." for number in range(4))]
 BODY = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{text}</p>" for text in STORY[1:])
@@ -96,6 +98,49 @@ def test_held_out_pages_give_the_articles_of_their_markup(spark, medium_dir, lab
         assert texts[page.page_id] == "\n\n".join(main)
 
 
+class ArticleParser(HTMLParser):
+    """The headings and paragraphs of a tidy page's `<article>`, as the standard library reads them."""
+
+    def __init__(self, page: str):
+        super().__init__()
+        self.blocks, self.open = [], set()
+        self.feed(page)
+
+    def handle_starttag(self, tag, attributes):
+        self.open.add(tag)
+        if tag in ("h1", "h2", "p"):
+            self.blocks.append("")
+
+    def handle_endtag(self, tag):
+        self.open.discard(tag)
+
+    def handle_data(self, text):
+        if "article" in self.open and self.open & {"h1", "h2", "p"}:
+            self.blocks[-1] += text
+
+
+def test_the_query_gives_the_articles_that_an_independent_parser_finds(spark, medium_dir):
+    texts = dict(main_texts(spark, medium_dir).select("page_id", "text").collect())
+    for page in read_table(spark, medium_dir, "pages").collect():
+        blocks = (" ".join(block.split()) for block in ArticleParser(page.html).blocks)
+        assert texts[page.page_id] == "\n\n".join(filter(None, blocks))
+
+
+def test_misleading_names_and_inline_graphics_cost_no_text(spark, labeller):
+    def section(name: str) -> str:
+        return BODY.replace(f"<p>{STORY[3]}", f"<section id={name}><p>{STORY[3]}") + "</section>"
+
+    bodies = [section("related-work"), section("discussion"), BODY.replace("<h1>", '<h1 id="binary-search">')]
+    bodies += [BODY.replace("<p>", '<p title="the hidden cost" data-id=ad>')]
+    bodies += [BODY.replace(".</p>", f"{graphic}.</p>") for graphic in ("<svg><text>icon</text></svg>", "<svg/>")]
+    wrappers = ['<div class="page has-sidebar">{}</div>', '<div class="layout no-sidebar">{}</div>', "<form>{}</form>"]
+    page = f"<nav>{LINKS}</nav><article>{{}}</article><aside><p>{prose('about', 50)}.</p></aside>"
+    page += f"<section id=comments>{REPLIES}</section>"
+    pages = [*map(page.format, bodies), *(wrapper.format(page.format(BODY)) for wrapper in wrappers)]
+    found = extract_text(table(spark, [(number, "u", page) for number, page in enumerate(pages)]), labeller)
+    assert dict(found.select("page_id", "text").collect()) == dict.fromkeys(range(len(pages)), "\n\n".join(STORY))
+
+
 def test_written_pages_and_odd_rows(spark, labeller):
     long = [prose(number, 20) for number in range(3_000)]
     story = "\n\n".join(STORY)

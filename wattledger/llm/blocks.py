@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -16,18 +17,20 @@ from wattledger.llm.arrays import Words
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|iframe|template)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])[^>]*+(?<=/)>"
+    r"|<(script|style|title|textarea|noscript|iframe|template|svg)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)"""
     r"|<[!?][^>]*>?",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements of HTML that do not end a block, that have no content, and that their next sibling closes.
 _INLINE = frozenset(
     "abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd mark nobr picture q rp rt ruby s "
-    "samp small source span strike strong sub sup time tt u var wbr".split()
+    "samp small source span strike strong sub sup time tt u var wbr math mfrac mi mn mo mrow msqrt msub msup mtext "
+    "meter output progress".split()
 )
 _VOID = frozenset("area base col embed hr link meta param track".split())
 _CLOSED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
@@ -42,7 +45,6 @@ _ELEMENTS = {
     "sidebar": "aside",
     "form": "form button label select option fieldset",
     "notice": "dialog",
-    "hidden": "svg",
     "headline": "h1",
     "heading": "h2 h3 h4 h5 h6",
     "paragraph": "p",
@@ -63,51 +65,74 @@ _NAMES = {
     "advert": "ad ads adsbygoogle advert advertisement advertising banner promo sponsor sponsored",
     "comment": "comment comments discussion disqus replies reply respond responses",
 }
-ROLES = {role: 1 << place for place, role in enumerate(dict.fromkeys([*_ELEMENTS, *_NAMES]))}
+# An id is often made from a heading. It names a part only if it has these words alone; else it may be a `topic`.
+_SURE_IN_AN_ID = frozenset(
+    "ad ads adsbygoogle advert area article aside banner bar bottom box breadcrumb breadcrumbs comment comments "
+    "consent container content cookie disqus footer header left list main masthead menu nav navbar newsletter "
+    "pagination post respond right sidebar site thread top widget wrapper".split()
+)
+ROLES = {role: 1 << place for place, role in enumerate(dict.fromkeys([*_ELEMENTS, *_NAMES, "hidden", "topic"]))}
 _ROLE_OF_ELEMENT = {tag: ROLES[role] for role, tags in _ELEMENTS.items() for tag in tags.split()}
 _ROLE_OF_NAME = {name: ROLES[role] for role, names in _NAMES.items() for name in names.split()}
 
 WORD_BUCKETS = 128
-WIDTH = 2 * len(ROLES) + 11 + WORD_BUCKETS
+WIDTH = 3 * len(ROLES) + 11 + WORD_BUCKETS
+
 
+@dataclass(slots=True)
+class _Element:
+    """An element `frames` the page if it holds a headline, the main part or the first article."""
 
-class _Element(NamedTuple):
     tag: str
     roles: int
-    path: int
-    place: int
+    number: int
     parent: int
+    frames: bool = False
 
 
 class Block(NamedTuple):
-    """A leaf's text, the roles of its own element and of its whole tag path, and where it hangs in the tree."""
+    """A leaf's text, the roles on its tag path, and where it hangs in the tree.
+
+    The roles of its own element are in `roles`. Those of all elements down to it are in `frame` if the
+    element frames the page, and otherwise in `part`: a wrapper named for its sidebar is no sidebar.
+    """
 
     text: str
     roles: int
-    path: int
+    frame: int
+    part: int
     depth: int
     container: int
     link_chars: int
 
 
+def _named(words: Iterable[str]) -> int:
+    return sum({_ROLE_OF_NAME.get(word.lower(), 0) for word in words})
+
+
 def _roles_of(tag: str, attributes: str) -> int:
     roles = _ROLE_OF_ELEMENT.get(tag, 0)
     # The classes of these describe the page or the link's target, not a part of the page.
-    if attributes and tag not in ("html", "body", "a"):
-        names = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", " ".join(_NAMING.findall(attributes)))
-        for name in names if tag not in ("article", "main") else names[:1]:
-            roles |= _ROLE_OF_NAME.get(name.lower(), 0)
-        if _HIDDEN.search(attributes):
-            roles |= ROLES["hidden"]
-    return roles
+    if not attributes or tag in ("html", "body", "a"):
+        return roles
+    given = defaultdict(str, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)})
+    names = _WORD.findall(f"{given['class']} {given['role']} {given['itemprop']}")
+    is_heading = roles & (ROLES["headline"] | ROLES["heading"])
+    in_id = [] if is_heading else [word.lower() for word in _WORD.findall(given["id"])]
+    roles |= _named(names[:1] if tag in ("article", "main") else names)
+    if by_id := _named(in_id):
+        roles |= by_id if _SURE_IN_AN_ID.issuperset(in_id) else ROLES["topic"]
+    is_unseen = given["aria-hidden"].lower() == "true" or "display:none" in "".join(given["style"].lower().split())
+    return roles | ROLES["hidden"] if is_unseen or "hidden" in given else roles
 
 
 class _Reader:
     """Follows the open elements through tag soup, forgiving unclosed and stray tags as browsers do."""
 
     def __init__(self):
-        self.blocks: list[Block] = []
-        self._open = [_Element("", 0, 0, -1, -1)]
+        self._elements = [_Element("", 0, 0, 0, frames=True)]
+        self._open = self._elements[:]
+        self._leaves: list[tuple[str, _Element, int, int]] = []
         self._counts = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -117,18 +142,18 @@ class _Reader:
         if self._counts["a"]:
             self._link_chars += len(text)
 
-    def start(self, tag: str, attributes: str, place: int) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag != "a":
             self.end_block()
             if self._counts["p"]:
                 self.end("p")
         if self._open[-1].tag in _CLOSED_BY.get(tag, ()) or tag == self._open[-1].tag == "a":
             self.end(self._open[-1].tag)
-        if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
-            roles, parent = _roles_of(tag, attributes), self._open[-1]
-            # The main part of a page is never inside another, whatever its wrappers are called.
-            path = roles if tag == "main" else parent.path | roles
-            self._open.append(_Element(tag, roles, path, place, parent.place))
+        if tag not in _VOID:
+            self._elements.append(_Element(tag, _roles_of(tag, attributes), len(self._elements), self._open[-1].number))
+            self._open.append(element := self._elements[-1])
+            while not element.frames and (tag in ("h1", "main") or tag == "article" and tag not in self._counts):
+                element.frames, element = True, self._elements[element.parent]
             self._counts[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -141,10 +166,19 @@ class _Reader:
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            leaf = self._open[-1]
-            self.blocks.append(Block(text, leaf.roles, leaf.path, len(self._open), leaf.parent, self._link_chars))
+            self._leaves.append((text, self._open[-1], len(self._open), self._link_chars))
         self._parts, self._link_chars = [], 0
 
+    def blocks(self) -> list[Block]:
+        paths = [(0, 0)]
+        for element in self._elements[1:]:
+            frame, part = paths[element.parent]
+            paths.append((frame | element.roles, part) if element.frames else (frame, part | element.roles))
+        return [
+            Block(text, leaf.roles, *paths[leaf.number], depth, leaf.parent, link_chars)
+            for text, leaf, depth, link_chars in self._leaves
+        ]
+
 
 def read_blocks(page: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
@@ -161,10 +195,10 @@ def read_blocks(page: str) -> list[Block]:
         elif closing:
             reader.end(tag)
         else:
-            reader.start(tag, attributes, done)
+            reader.start(tag, attributes)
     reader.text(page[done:])
     reader.end_block()
-    return reader.blocks
+    return reader.blocks()
 
 
 def describe(pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
@@ -173,7 +207,8 @@ def describe(pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
     if not sizes.sum():
         return [np.zeros((0, WIDTH), np.float32) for _ in pages]
     texts, *numbers = zip(*(block for page in pages for block in page), strict=True)
-    roles, path, depth, container, link_chars = np.array(numbers, np.int64)
+    roles, frame, part, depth, container, link_chars = np.array(numbers, np.int64)
+    path = frame | part
     page = np.repeat(np.arange(len(pages)), sizes)
     firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
 
@@ -204,5 +239,6 @@ def describe(pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
         page_max(path & ROLES["content"]) > 0,
     ]
     bits = np.array(list(ROLES.values()))
-    parts = [path[:, None] & bits > 0, roles[:, None] & bits > 0, np.transpose(shape), bag / words.counts[:, None]]
+    paths = [masks[:, None] & bits > 0 for masks in (path, part, roles)]
+    parts = [*paths, np.transpose(shape), bag / words.counts[:, None]]
     return np.split(np.hstack(parts, dtype=np.float32), np.cumsum(sizes)[:-1])

@@ -35,11 +35,13 @@ _AROUND = sum(ROLES[role] for role in ("menu", "footer", "sidebar", "form", "not
 def labels_from_markup(blocks: Sequence[Block]) -> np.ndarray | None:
     """Which blocks are main text, for a page that says so itself with an `<article>`; None for any other."""
 
-    def is_main(path: int) -> bool:
+    def is_main(block: Block) -> bool:
+        path = block.frame | block.part
         in_header = path & ROLES["header"] and not path & ROLES["headline"]
-        return bool(path & ROLES["article"]) and not path & _AROUND and not in_header
+        is_around = block.part & _AROUND or path & ROLES["comment"]
+        return bool(path & ROLES["article"]) and not is_around and not in_header
 
-    labels = np.array([is_main(block.path) for block in blocks], bool)
+    labels = np.array([is_main(block) for block in blocks], bool)
     return labels if labels.any() else None
 
 

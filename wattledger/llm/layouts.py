@@ -1,7 +1,8 @@
 """Training pages for the block labeller: sampled prose set into random layouts whose labels are known.
 
 A crawl's own markup labels only its tidiest pages. These layouts add what those lack: parts that are
-told apart by class names alone, or by nothing but their shape and their place on the page.
+told apart by class names alone, or by nothing but their shape and their place on the page, and
+articles whose wrappers and sections have names that mislead.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ _PARTS = {
     "comments": (None, "comments"),
 }
 
+# Wrappers of a whole page that are named for something else in it.
+_MISLEADING = ["<form>{}</form>", *(f"<div class=has-{name}>{{}}</div>" for name in ("sidebar", "ad", "nav", "modal"))]
+
 
 class _Page:
     def __init__(self, words: Sequence[str], rng: Random):
@@ -45,6 +49,9 @@ class _Page:
         text = html.escape(" ".join(self.words[(first + step) % len(self.words)] for step in range(count)))
         return text + self.maybe(0.8 if most > 12 else 0.1, ".")
 
+    def topic(self, chance: float) -> str:
+        return self.maybe(chance, " id=related")
+
     def link(self) -> str:
         return f'<a href="/">{self.text(1, 6)}</a>'
 
@@ -83,7 +90,7 @@ class _Page:
             return f"<{self.box}>{body}</{self.box}>"
         if self.style == "elements" and outside and self.rng.random() < 0.2:
             # Beside an article that says what it is, other parts often say nothing.
-            return self.rng.choice(["<div>{}</div>", "<section>{}</section>"]).format(body)
+            return self.rng.choice(["<div{}>{}</div>", "<section{}>{}</section>"]).format(self.topic(0.4), body)
         if self.style == "elements" and element and self.rng.random() < 0.8:
             return f"<{element}>{body}</{element}>"
         tag = self.rng.choice(["div", "div", "section", "p" if "<" not in body else "div"])
@@ -111,6 +118,9 @@ class _Page:
         headline = self.rng.choice([f"<h1>{title}</h1>"] * 5 + ["", f"<h2>{title}</h2>", signed])
         body = f"<{tag}>{_MAIN}{self.text(15, 200)}</{tag}>"
         body += "".join(self.passage(tag) for _ in range(round(20 ** self.rng.random()) - 1))
+        for _ in range(self.rng.choice([0, 0, 0, 1, 3]) * marked):
+            section = f"<h2>{_MAIN}{self.text(1, 8)}</h2><{tag}>{_MAIN}{self.text(15, 200)}</{tag}>"
+            body += f"<section{self.topic(0.6)}>{section}{self.maybe(0.5, self.passage(tag))}</section>"
         body = headline + self.rng.choice([body, body, body, f"<div>{body}</div>", f"<section>{body}</section>"])
         body += self.maybe(0.15 * marked, self.part("footer")) + self.maybe(0.15 * marked, self.part("comments"))
         if self.style == "elements":
@@ -129,7 +139,10 @@ class _Page:
         named = "<main>{}</main>" if self.style == "elements" else "<div id=main>{}</div>"
         wrappers = ["{}", "{}", "<div>{}</div>", named]
         middle = self.rng.choice(wrappers[: 3 if self.style == "bare" else 4]).format(middle)
-        return f"<html><body>{some(notice=0.3, header=0.6, menu=0.8)}{middle}{some(footer=0.9, notice=0.15)}"
+        top, bottom = some(notice=0.3, header=0.6, menu=0.8), some(footer=0.9, notice=0.15)
+        wrapped = self.rng.choice(_MISLEADING) if "<h1>" in middle and self.rng.random() < 0.25 else "{}"
+        bodies = top + wrapped.format(middle) + bottom, wrapped.format(top + middle + bottom)
+        return f"<html><body>{self.rng.choice(bodies)}"
 
 
 def random_page(words: Sequence[str], rng: Random) -> tuple[list[Block], np.ndarray]:
