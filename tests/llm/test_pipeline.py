@@ -37,6 +37,12 @@ def test_each_stage_drops_its_own_cases_and_the_last_packs_the_rest(spark, tmp_p
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0)
 
 
+def test_a_very_long_text_passes_every_stage_whole(spark, tmp_path):
+    write_tables(spark, tmp_path, odd_rows(), {})
+    pieces = [piece for piece in corpus_pipeline.run(spark, str(tmp_path)).collect() if piece.doc_id == 9006]
+    assert sum(piece.length for piece in pieces) == pieces[0].doc_tokens > 60_000
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [], {})
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
