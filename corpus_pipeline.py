@@ -2,8 +2,9 @@
 
 Each stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. All but
 the last return the columns of `docs`. A null text counts as empty and is dropped by the first
-stage; rows that agree in id and text become one in the second; an empty table stays empty. Cheap
-stages come first, so that the join sees no junk and no exact copies.
+stage; rows that agree in id and text become one in the second; an empty table stays empty. Every
+stage reads a long text whole, and other columns pass through whatever they are called. Cheap stages
+come first, so that the join sees no junk and no exact copies.
 """
 
 from __future__ import annotations
@@ -34,12 +35,19 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin out the domains that exceed their weight. Nothing is repeated, which would undo the stages before."""
+    """Thin out the domains that exceed their weight. Nothing is repeated, which would undo the stages before.
+
+    Domains are learnt from the column `lang` of the documents that `labels` judges; a null one teaches
+    nothing. Without any such document all are kept, and keeping under half the words gives a warning.
+    """
     return apply_mixture(docs, mix_languages(docs, read_table(spark, data_dir, "labels"), max_rate=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise every document and pack the ids into sequences; a row per piece."""
+    """Tokenise every document and pack the ids into sequences; a row per piece.
+
+    A long text is cut into as many pieces as it takes, a null one is its closing id alone, and every row is packed.
+    """
     return pack_for_training(docs)
 
 
