@@ -86,6 +86,10 @@ def test_a_lake_that_has_gained_a_namesake_column_is_priced_and_reconciled(run,
     write_files(raw, {"usage/dt=2019-12-22/b.json": "{}"})
     assert re.findall(r"2019-12-\d+", run("reconcile", *lake)) == ["2019-12-22"]
 
+    built = ("--lake", tmp_path / "built", "--database", "built")
+    run("build", *built, "--raw", raw, "--new-columns", "2019-12-21", "2019-12-21")
+    assert "other" in run("sql", *built, "SELECT TS FROM usage_parquet")
+
 
 def test_refreshed_tables_can_be_compacted(run, spark, tmp_path):
     raw, lake = tmp_path / "raw", ("--lake", tmp_path / "lake", "--database", "refreshed")

@@ -95,7 +95,7 @@ def test_thousands_of_partitions_are_compared_without_a_call_for_each(spark, lak
     assert list_partitions(spark, name) == days
 
 
-def test_partitions_go_by_their_values_however_the_folders_are_spelled(spark, lake, folder, tmp_path):
+def test_partitions_go_by_their_values_however_the_folders_are_spelled(spark, lake, folder, tmp_path, caplog):
     spec = TableSpec("notes", columns(note=TEXT, site=TEXT, hour=INT), ("site", "hour"), "json")
     name = lake.declare(spec, folder)
     found = ["site=a:b/hour=07", "site=c%3Ad/hour=8", "site=__HIVE_DEFAULT_PARTITION__/hour=9"]
@@ -104,3 +104,4 @@ def test_partitions_go_by_their_values_however_the_folders_are_spelled(spark, la
     for status in ("new", "kept"):
         assert rows(sync_partitions(spark, name)) == sorted((path, status) for path in found)
     assert rows(spark.table(name)) == [("x", "a:b", 7), ("x", "c:d", 8), ("x", None, 9)]
+    assert "hour=1/site=a fit no partition" in caplog.text

@@ -17,7 +17,7 @@ from wattledger.plans.ingest.crawling import crawl_parquet
 from wattledger.plans.ingest.discovery import add_new_columns, infer_json_table, refresh_partitions
 from wattledger.plans.ingest.evolution import convert_with_new_columns, widen_raw_table
 from wattledger.plans.ingest.refresh import RawFileLoader, load_new_files
-from wattledger.plans.ingest.registration import RAW_TABLES, count_records, declare_raw_tables
+from wattledger.plans.ingest.registration import RAW_TABLES, count_records, declare_raw_tables, read_raw_table
 from wattledger.plans.ingest.tariffs import TariffLoader, convert_tariffs, load_new_tariffs
 from wattledger.plans.pricing.publishing import convert_all, converted_data
 from wattledger.schemas import MAPPINGS_TABLE, RAW_LOCATIONS, RAW_MAPPINGS, RAW_RATES, RAW_USAGE
@@ -25,7 +25,7 @@ from wattledger.session import session_settings
 from wattledger.sinks.tables import Lake
 from wattledger.sources.catalog import describe_table, list_partitions
 from wattledger.sources.landing import land_csv_lines, land_documents
-from wattledger.sources.raw import json_objects, read_csv, read_xml
+from wattledger.sources.raw import json_objects, read_xml
 
 
 def tariff_file(*rates: object, state: str = "or") -> str:
@@ -75,6 +75,7 @@ def test_only_the_first_line_of_a_csv_file_is_its_header_however_the_file_is_spl
     with session_settings(spark, small_steps):
         assert rows(count_records(spark, name)) == [("state=or", 3), ("state=wa", 300)]
         converted = convert_table(lake, "locations").read()
+        assert rows(read_raw_table(spark, name)) == rows(converted)
     assert rows(converted, "lon") == [
         (lon,) for lon in sorted([None, 1.0, 2.0, *map(float, range(100, 400))], key=repr)
     ]
@@ -85,11 +86,12 @@ def test_every_json_line_counts_as_one_record(spark, lake, folder, tmp_path):
     assert rows(count_records(spark, lake.declare(RAW_USAGE, folder))) == [("dt=2019-12-21", 4)]
 
 
-def test_a_long_csv_file_lands_in_pieces_that_each_have_a_header(spark, folder, tmp_path):
+def test_a_long_csv_file_lands_in_pieces_that_each_have_a_header(spark, lake, folder, tmp_path):
     delivered = lines(["lon,lat", *(f"{number},0" for number in range(25_000))], state="or")
     land_csv_lines(frame(spark, "location_lines", delivered), "state", folder)
     assert len(list(tmp_path.glob("state=or/part-*"))) == 3
-    assert read_csv(folder, RAW_LOCATIONS).agg(F.count("*"), F.sum("lon")).first() == (25_000, sum(range(25_000)))
+    landed = read_raw_table(spark, lake.declare(RAW_LOCATIONS, folder))
+    assert landed.agg(F.count("*"), F.sum("lon")).first() == (25_000, sum(range(25_000)))
 
 
 @pytest.mark.parametrize(("name", "error"), [("../outside.xml", ValueError), ("known.xml", FileExistsError)])

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +17,15 @@ from wattledger import schemas
 from wattledger.jobs import JOBS
 from wattledger.plans.adhoc import LAKE_TABLES, query_lake
 from wattledger.plans.ingest.crawling import crawl_parquet
+from wattledger.plans.ingest.evolution import widen_raw_table
 from wattledger.plans.ingest.refresh import load_new_files
-from wattledger.plans.ingest.registration import RAW_TABLES
+from wattledger.plans.ingest.registration import RAW_TABLES, declare_raw_tables
 from wattledger.plans.pricing import publishing, reports, staging
 from wattledger.plans.quality.reconciliation import reconcile_lake
 from wattledger.plans.upkeep import corrections
 from wattledger.plans.upkeep.deliveries import BillingTables
 from wattledger.plans.upkeep.retention import FilesRemain
-from wattledger.session import exact_names, get_session
+from wattledger.session import exact_names, get_session, run_together
 from wattledger.sinks.compaction import DEFAULT_FILE_BYTES, MIB, compact
 from wattledger.sinks.tables import Lake
 from wattledger.sources.inputs import Inputs, MeterData
@@ -44,12 +46,21 @@ def _stored(lake: Lake, spec: schemas.TableSpec, made_by: str, hub: str | None =
     return table.read(hub)
 
 
+def _to_convert(lake: Lake, args: argparse.Namespace) -> dict[str, SharedPath]:
+    """The raw folders, after their tables have gained the fields in them if that was asked for."""
+    folders = _raw_folders(lake, args.raw)
+    if args.new_columns:
+        declare_raw_tables(lake, folders)
+        run_together(lake.spark, [partial(widen_raw_table, lake, raw) for raw in RAW_TABLES])
+    return folders
+
+
 def _convert(lake: Lake, args: argparse.Namespace) -> None:
-    publishing.convert_all(lake, _raw_folders(lake, args.raw))
+    publishing.convert_all(lake, _to_convert(lake, args))
 
 
 def _refresh(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    return load_new_files(lake, _raw_folders(lake, args.raw))
+    return load_new_files(lake, _raw_folders(lake, args.raw), args.new_columns)
 
 
 def _price(lake: Lake, args: argparse.Namespace) -> None:
@@ -67,7 +78,7 @@ def _publish(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _build(lake: Lake, args: argparse.Namespace) -> None:
-    publishing.build_cost_table(lake, _raw_folders(lake, args.raw), args.date_from, args.date_to, args.hub)
+    publishing.build_cost_table(lake, _to_convert(lake, args), args.date_from, args.date_to, args.hub)
 
 
 def _compact(lake: Lake, args: argparse.Namespace) -> None:
@@ -144,7 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, run, summary: str, *, lake: bool = True, shows: bool = False) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, new_columns=False)
         sub.add_argument("--lake", required=lake, help="folder that holds the tables")
         sub.add_argument("--database", default="metering", help="catalog database of the lake (default: %(default)s)")
         if shows:
@@ -173,6 +184,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     for sub in (convert, refresh, build, deliver):
         sub.add_argument("--raw", required=True, help="folder with the subfolders usage, mappings, locations and rates")
+    for sub in (convert, refresh, build):
+        choice = {"action": argparse.BooleanOptionalAction, "default": sub is refresh}
+        sub.add_argument("--new-columns", **choice, help="add undeclared fields as columns (default: %(default)s)")
     for sub in (price, build):
         sub.add_argument("date_from", type=date.fromisoformat, help="first day folder to price, yyyy-mm-dd")
         sub.add_argument("date_to", type=date.fromisoformat, help="last day folder to price")
@@ -210,7 +224,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = get_session()
     lake = None if args.command == "job" else Lake.open(spark, args.database, args.lake)
-    with exact_names(spark) if lake and lake.needs_exact_names() else nullcontext():
+    with exact_names(spark) if args.new_columns or lake and lake.needs_exact_names() else nullcontext():
         try:
             result = args.run(lake or spark, args)
         except (FileExistsError, FilesRemain) as refusal:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import schemas
 from wattledger.plans.ingest.conversion import CONVERTED, quarantine_of
-from wattledger.plans.ingest.registration import RAW_TABLES
+from wattledger.plans.ingest.registration import RAW_TABLES, read_raw_table
 from wattledger.plans.ingest.tariffs import MALFORMED_FILES
 from wattledger.plans.pricing.monthly import PRICED_VALUES
 from wattledger.plans.pricing.requests import OUTCOMES
@@ -18,7 +18,6 @@ from wattledger.plans.pricing.staging import SKIPPED
 from wattledger.session import EXACT_NAMES, run_together, separate_session
 from wattledger.sinks.tables import Lake
 from wattledger.sinks.versioned import VersionedTable
-from wattledger.sources.formats import format_of
 from wattledger.sources.listing import bulk_listing
 from wattledger.storage import SharedPath
 
@@ -39,11 +38,10 @@ LAKE_TABLES = {
 
 
 def _show_recorded(lake: Lake, spec: schemas.TableSpec, folder: SharedPath) -> None:
-    lake.declare(spec, folder)
+    name = lake.declare(spec, folder)
     lake.widen(spec.name, spec.file_schema)
-    for raw in RAW_TABLES:
-        if raw.with_file_schema(spec.file_schema) == spec:
-            format_of(raw).read(folder, spec.schema).createOrReplaceTempView(spec.name)
+    if any(raw.with_file_schema(spec.file_schema) == spec for raw in RAW_TABLES):
+        read_raw_table(lake.spark, name).createOrReplaceTempView(spec.name)
 
 
 def open_lake(spark: SparkSession, root: object, database: str | None = None) -> Lake:

@@ -6,7 +6,6 @@ those again from exactly the files that they hold.
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
@@ -15,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.operators.fields import FieldPath, has_any_value, leaf_types
+from wattledger.operators.fields import FieldPath, leaf_types
 from wattledger.schemas import TEXT, TableSpec, columns
 from wattledger.session import small_frame
-from wattledger.sinks.tables import Lake, ParquetTable
+from wattledger.sinks.tables import ParquetTable
 from wattledger.sources import catalog
 from wattledger.sources.formats import Finding
 from wattledger.sources.listing import relative_path
@@ -27,7 +26,6 @@ from wattledger.storage import OwnFolder, Record, SharedPath
 log = logging.getLogger(__name__)
 
 _FILES = TableSpec("files", columns(file=TEXT))
-_RECOVERED = "_recovered.json"
 
 # A conversion that splits off a quarantine leaves these columns of it in the table's files.
 _QUARANTINE_COLUMNS = {"file_path", "line"}
@@ -39,11 +37,6 @@ def partition_label(spec: TableSpec) -> Column:
     return F.coalesce(value, F.lit(catalog.NULL_PARTITION))
 
 
-def load_folder(lake: Lake, raw_table: str) -> SharedPath:
-    """Where a lake keeps the checkpoint and the lineage of one raw table's loads."""
-    return lake.root / "_loads" / raw_table
-
-
 @dataclass(frozen=True)
 class SourceFiles:
     """The raw files whose rows a table holds, each as its `file` name below the raw folder."""
@@ -112,20 +105,17 @@ class SchemaHistory:
         for name in partitions:
             self.partitions[name] = sorted({*self.partitions.get(name, ()), len(self.schemas) - 1})
 
-    def note_converted_again(self, recovered: Mapping[str, int]) -> None:
-        for name, rows in recovered.items():
-            self.partitions[name] = [len(self.schemas) - 1]
-            self.recovered[name] = self.recovered.get(name, 0) + rows
+    def note_converted_again(self, partitions: Iterable[str]) -> None:
+        self.partitions |= {name: [len(self.schemas) - 1] for name in partitions}
+
+    def added_columns(self) -> list[FieldPath]:
+        return list(leaf_types(self.schemas[-1]).keys() - leaf_types(self.schemas[0]))
 
-    def lost_fields(self, found: Mapping[Finding, Collection[str]]) -> dict[str, set[FieldPath]]:
-        """Of the fields found in rows that were converted before: per partition, those it was written without."""
+    def lossy(self, found: Mapping[Finding, Collection[str]]) -> set[str]:
+        """The partitions that were written without a field which has been found in the raw lines of their rows."""
         written = [{path[:end] for path in leaf_types(schema) for end in (1, 2)} for schema in self.schemas]
-        lost: dict[str, set[FieldPath]] = {}
-        for (path, _), names in found.items():
-            for name in self.partitions.keys() & names:
-                if path not in written[self.partitions[name][0]]:
-                    lost.setdefault(name, set()).add(path)
-        return lost
+        places = ((path, name) for (path, _), names in found.items() for name in self.partitions.keys() & names)
+        return {name for path, name in places if path not in written[self.partitions[name][0]]}
 
     def misread(self) -> set[str]:
         """The partitions with files that the last schema would read wrongly, or not at all."""
@@ -136,31 +126,30 @@ class SchemaHistory:
         return {name for name, numbers in self.partitions.items() if unfit.intersection(numbers)}
 
 
-def convert_again(
-    table: ParquetTable, rows: DataFrame, lost: Mapping[str, set[FieldPath]], misread: set[str], key: str
-) -> dict[str, int]:
-    """Put `rows` in place of the outdated partitions, once per `key`. Returns how many rows each got values back for.
+def rows_by_partition(rows: DataFrame, spec: TableSpec) -> dict[str, int]:
+    """The number of rows under each `partition_label`, for tables of few partitions such as days or states."""
+    return dict(rows.groupBy(partition_label(spec)).count().collect())
+
+
+def convert_again(table: ParquetTable, rows: DataFrame, lossy: set[str], misread: set[str], key: str) -> set[str]:
+    """Put `rows` in place of the outdated partitions, once per `key`, and return those that were replaced.
 
     A partition is replaced only by as many rows as it has. If its raw files have gone or changed it
     keeps its rows as they are, with a warning, and if those would be misread that is a `ValueError`.
-    The former folders move to `_superseded` inside the table, for its owner to clear.
+    The former folders move to `_superseded` inside the table, and are never deleted.
     """
-    label, outdated = partition_label(table.spec), sorted({*lost, *misread})
-    receipt, superseded = (table.folder / hidden / key for hidden in ("_converted_again", "_superseded"))
+    outdated, receipt, superseded = lossy | misread, table.folder / "_again" / key, table.folder / "_superseded" / key
 
     def stage(attempt: OwnFolder) -> None:
         table.write(rows, attempt / "rows")
-        stored = dict(table.read().where(label.isin(outdated)).groupBy(label).count().collect())
-        gained = F.count_if(has_any_value(set().union(*lost.values())))
-        staged = ParquetTable(table.spec, attempt / "rows").read().groupBy(label).agg(F.count("*"), gained).collect()
-        whole = {name: recovered * (name in lost) for name, count, recovered in staged if count == stored.get(name)}
-        for name in set(outdated) - whole.keys():
+        staged = rows_by_partition(ParquetTable(table.spec, attempt / "rows").read(), table.spec)
+        stored = rows_by_partition(table.read().where(partition_label(table.spec).isin(outdated)), table.spec)
+        for name in (name for name in outdated if staged.get(name) != stored.get(name)):
             problem = f"the raw files of {table.folder / table.folder_name(name)} have changed since its conversion"
-            if name in misread:
+            if name in misread and name in stored:
                 raise ValueError(f"{problem}, and a column's new type cannot read what is stored; restore them")
             log.warning("%s; its rows stay without the new columns", problem)
             (attempt / "rows" / table.folder_name(name)).remove()
-        (attempt / _RECOVERED).write_text(json.dumps(whole))
 
     receipt.publish(stage)
     superseded.make_folder()
@@ -168,4 +157,4 @@ def convert_again(
         if not (superseded / name).exists():
             (table.folder / name).move_to(superseded / name)
         (receipt / "rows" / name).move_to(table.folder / name)
-    return json.loads((receipt / _RECOVERED).read_text())
+    return set(map(catalog.partition_value, superseded.entries()))

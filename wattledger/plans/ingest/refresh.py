@@ -17,9 +17,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.fields import has_any_value
 from wattledger.operators.keyed import lookup
 from wattledger.plans.ingest.conversion import CONVERTED, quarantine_of
-from wattledger.plans.ingest.lineage import SchemaHistory, SourceFiles, convert_again, load_folder, partition_label
+from wattledger.plans.ingest.lineage import (
+    SchemaHistory,
+    SourceFiles,
+    convert_again,
+    partition_label,
+    rows_by_partition,
+)
 from wattledger.plans.ingest.registration import RAW_TABLES
 from wattledger.plans.ingest.tariffs import MALFORMED_FILES, renamed_tariffs
 from wattledger.schemas import RATES_TABLE, TableSpec
@@ -36,7 +43,7 @@ class RawFileLoader(StreamJob):
     def __init__(
         self, lake: Lake, raw: TableSpec, source: SharedPath, new_columns: bool, target: TableSpec, set_aside: TableSpec
     ):
-        super().__init__(load_folder(lake, raw.name))
+        super().__init__(lake.root / "_loads" / raw.name)
         self.lake, self.raw, self.source, self.new_columns = lake, raw, source, new_columns
         self.target, self.set_aside = lake.table(target), lake.table(set_aside)
         self.format, self.files = format_of(raw), SourceFiles(self.target.folder)
@@ -53,13 +60,12 @@ class RawFileLoader(StreamJob):
             converted_in = F.when(F.col("was_converted"), partition_label(self.raw))
             found = self.format.survey(records, converted_in) if self.new_columns else {}
             self.lake.widen(self.raw.name, self.format.widened(self.lake.current(self.raw).file_schema, found))
-            unseen = records.where("NOT was_converted")
-            self.set_aside.append(unseen.where("NOT readable"), self.key(number))
-            self.load(unseen, found, number)
+            self.set_aside.append(records.where("NOT was_converted AND NOT readable"), self.key(number))
+            self.load(records.where("NOT was_converted"), records.where("was_converted"), found, number)
 
     @abstractmethod
-    def load(self, unseen: DataFrame, found: Mapping[Finding, set[str]], number: int) -> None:
-        """Store a batch's new records. `found` has its undeclared fields, with the partitions of converted ones."""
+    def load(self, unseen: DataFrame, converted: DataFrame, found: Mapping[Finding, set[str]], number: int) -> None:
+        """Store a batch's unseen records. `found` has its undeclared fields, and where converted ones have them."""
 
     def result(self) -> DataFrame:
         """One row: the `table_name`, its `row_count`, and how many lines or files were `set_aside`."""
@@ -81,7 +87,7 @@ class TariffFileLoader(RawFileLoader):
     def __init__(self, lake: Lake, raw: TableSpec, source: SharedPath, new_columns: bool):
         super().__init__(lake, raw, source, new_columns, RATES_TABLE, MALFORMED_FILES)
 
-    def load(self, unseen: DataFrame, found: Mapping[Finding, set[str]], number: int) -> None:
+    def load(self, unseen: DataFrame, converted: DataFrame, found: Mapping[Finding, set[str]], number: int) -> None:
         self.target.append(renamed_tariffs(self.format.rows(unseen, self.raw.schema)), self.key(number))
 
 
@@ -96,25 +102,32 @@ class LineFileLoader(RawFileLoader):
     def history(self) -> SchemaHistory:
         return SchemaHistory.open(self.record, self.lake.table(self.lake.current(self.target.spec)))
 
-    def load(self, unseen: DataFrame, found: Mapping[Finding, set[str]], number: int) -> None:
-        history, key, label = self.history(), self.key(number), partition_label(self.raw)
+    def load(self, unseen: DataFrame, converted: DataFrame, found: Mapping[Finding, set[str]], number: int) -> None:
+        history, key = self.history(), self.key(number)
         if history.batch >= number:
             return
         history.adopt(self.format.widened(history.schemas[-1], found))
         table = self.lake.table(self.target.spec.with_file_schema(history.schemas[-1]))
-        lost, misread = history.lost_fields(found), history.misread()
-        if lost or misread:
-            outdated = self._records(self.format.files(self.source).where(label.isin(*lost, *misread)))
-            loaded = lookup(outdated, self.files.all(self.source), ["file"], "semi")
-            rows = self.format.rows(loaded, table.spec.schema)
-            history.note_converted_again(convert_again(table, rows, lost, misread, key))
+        lossy, misread = history.lossy(found), history.misread()
+        if lossy or misread:
+            rows = self.format.rows(self._loaded_records(lossy | misread), table.spec.schema)
+            history.note_converted_again(convert_again(table, rows, lossy, misread, key))
+        if restored := set().union(*found.values()) - history.lossy(found):
+            filled = self.format.rows(converted, table.spec.schema).where(has_any_value(history.added_columns()))
+            for name, count in rows_by_partition(filled, self.raw).items():
+                history.recovered[name] = history.recovered.get(name, 0) + count * (name in restored)
         self.lake.widen(table.spec.name, table.spec.file_schema)
 
         table.append(self.format.rows(unseen, table.spec.schema), key)
         self.files.note_batch(unseen.select("file"), key)
-        history.note_appended(name for (name,) in unseen.where("readable").select(label).distinct().collect())
+        history.note_appended(rows_by_partition(unseen.where("readable"), self.raw))
         replace(history, batch=number).save(self.record)
 
+    def _loaded_records(self, partitions: set[str]) -> DataFrame:
+        """The records that some partitions hold. Their folders may have further files that are yet to be loaded."""
+        records = self._records(self.format.files(self.source).where(partition_label(self.raw).isin(partitions)))
+        return lookup(records, self.files.all(self.source), ["file"], "semi")
+
 
 def loaders(lake: Lake, raw_folders: Mapping[str, SharedPath], new_columns: bool = True) -> list[RawFileLoader]:
     """A loader for each raw table that `raw_folders` names. Run them with case-sensitive names."""

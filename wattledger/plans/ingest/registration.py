@@ -13,6 +13,7 @@ from wattledger.schemas import RAW_LOCATIONS, RAW_MAPPINGS, RAW_RATES, RAW_USAGE
 from wattledger.session import run_together, scratch_folder
 from wattledger.sinks.tables import Lake
 from wattledger.sources.catalog import describe_table
+from wattledger.sources.formats import format_of
 from wattledger.sources.inputs import Inputs
 from wattledger.sources.landing import land
 from wattledger.sources.raw import read_lines, read_xml, without_headers
@@ -41,6 +42,13 @@ def lake_with_raw_table(spark: SparkSession, data_dir: str, table: str) -> Lake:
     return lake
 
 
+def read_raw_table(spark: SparkSession, table: str) -> DataFrame:
+    """A raw table by its name in the catalog: the rows that its conversion would give, in its current columns."""
+    spec, folder = describe_table(spark, table)
+    (original,) = (raw for raw in RAW_TABLES if raw.name == spec.name)
+    return format_of(original).read(folder, spec.schema)
+
+
 def count_records(spark: SparkSession, table: str) -> DataFrame:
     """`(partition_name, records)` for every partition that the catalog has for a raw table.
 

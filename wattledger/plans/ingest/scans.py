@@ -4,35 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.plans.ingest.registration import lake_with_raw_table
+from wattledger.plans.ingest.registration import lake_with_raw_table, read_raw_table
 from wattledger.plans.ingest.tariffs import tariff_rows
 from wattledger.schemas import RAW_LOCATIONS, RAW_MAPPINGS, RAW_RATES, RAW_USAGE, TableSpec
 from wattledger.sources.catalog import describe_table, table_name
-from wattledger.sources.raw import read_csv, read_json, read_xml
-from wattledger.storage import SharedPath
+from wattledger.sources.raw import read_xml
 
 
-def _declared(spark: SparkSession, data_dir: str, raw: TableSpec) -> tuple[SharedPath, TableSpec]:
-    lake = lake_with_raw_table(spark, data_dir, raw.name)
-    spec, folder = describe_table(spark, table_name(lake.database, raw.name))
-    return folder, spec
+def _declared(spark: SparkSession, data_dir: str, raw: TableSpec) -> str:
+    return table_name(lake_with_raw_table(spark, data_dir, raw.name).database, raw.name)
 
 
 def scan_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the readable JSON readings, with their sensors as a struct and their folder's day."""
-    return read_json(*_declared(spark, data_dir, RAW_USAGE)).where("readable").select(*RAW_USAGE.schema.names)
+    return read_raw_table(spark, _declared(spark, data_dir, RAW_USAGE))
 
 
 def scan_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the readable JSON sensor mappings, with their folder's state."""
-    return read_json(*_declared(spark, data_dir, RAW_MAPPINGS)).where("readable").select(*RAW_MAPPINGS.schema.names)
+    return read_raw_table(spark, _declared(spark, data_dir, RAW_MAPPINGS))
 
 
 def scan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV hub locations, with their folder's state."""
-    return read_csv(*_declared(spark, data_dir, RAW_LOCATIONS))
+    return read_raw_table(spark, _declared(spark, data_dir, RAW_LOCATIONS))
 
 
 def scan_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the tariffs of the well-formed XML files, each with the file it is in."""
-    return tariff_rows(read_xml(*_declared(spark, data_dir, RAW_RATES)))
+    spec, folder = describe_table(spark, _declared(spark, data_dir, RAW_RATES))
+    return tariff_rows(read_xml(folder, spec))

@@ -142,7 +142,7 @@ def relocate_partitions(spark: SparkSession, name: str, folders: Mapping[str, Sh
 def _by_values(paths: DataFrame, spec: TableSpec, name: str) -> DataFrame:
     """The partitions that a one-column table of paths lie in, by their `values`, with a folder's spelling as `name`.
 
-    Writers spell one value in several ways. A path that does not fit the table's keys and types is in none.
+    Writers spell one value in several ways. Paths that do not fit the table's keys and types have null.
     """
     folders = F.slice(F.split(paths.columns[0], "/"), 1, len(spec.partition_by))
     values, fits = [], []
@@ -152,8 +152,8 @@ def _by_values(paths: DataFrame, spec: TableSpec, name: str) -> DataFrame:
         values.append(text.try_cast(key.dataType).cast("string"))
         is_value = folder.rlike("=.") & (text.isNull() | values[-1].isNotNull())
         fits.append(unescape_path(folder).startswith(f"{key.name}=") & is_value)
-    placed = paths.select(folders.alias("folders")).distinct().where(reduce(operator.and_, fits))
-    return placed.groupBy(F.array(*values).alias("values")).agg(F.min(F.array_join("folders", "/")).alias(name))
+    placed, partition = paths.select(folders.alias("folders")), F.when(reduce(operator.and_, fits), F.array(*values))
+    return placed.groupBy(partition.alias("values")).agg(F.min(F.array_join("folders", "/")).alias(name))
 
 
 def add_partitions_of(spark: SparkSession, name: str, files: DataFrame) -> DataFrame:
@@ -166,11 +166,14 @@ def add_partitions_of(spark: SparkSession, name: str, files: DataFrame) -> DataF
     known = _by_values(spark.sql(f"SHOW PARTITIONS {name}"), spec, "known")
     both = _by_values(files.select("file"), spec, "found").join(known, "values", "full")
     status = F.when(F.isnull("known"), "new").when(F.isnull("found"), "vanished").otherwise("kept")
-    changes = materialize(both.select(F.coalesce("found", "known").alias("partition"), status.alias("status")))
+    status = F.when(F.col("values").isNotNull(), status).alias("status")
+    changes = materialize(both.select(F.coalesce("found", "known").alias("partition"), status))
+    for row in changes.where("status IS NULL").collect():
+        log.warning("%s: files such as those at %s fit no partition and are not read", name, row.partition)
     new = (row.partition for row in changes.where("status = 'new'").toLocalIterator())
     located = (f"{_partition_clause(path)} LOCATION {_literal(f'{folder.uri}/{path}')}" for path in new)
     _add_in_batches(spark, name, located)
-    return changes
+    return changes.dropna()
 
 
 def sync_partitions(spark: SparkSession, name: str) -> DataFrame:

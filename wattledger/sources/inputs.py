@@ -43,9 +43,7 @@ class Inputs:
         A backlog is cut into batches of about `max_batch_bytes`, between arbitrary files. Leave it
         unset for jobs that need rows in order of arrival.
         """
-        reader = file_reader(self.spark, INPUT_SCHEMAS[name], stream=True)
-        if max_batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        reader = file_reader(self.spark, INPUT_SCHEMAS[name], stream=True, max_batch_bytes=max_batch_bytes)
         # The file source takes a folder or a pattern, and a table may be a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

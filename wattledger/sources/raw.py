@@ -32,6 +32,9 @@ from wattledger.session import small_frame
 from wattledger.sources.listing import relative_path
 from wattledger.storage import SharedPath
 
+# A backlog is worked off in batches of about this size, so that a stop loses little work.
+MAX_BATCH_BYTES = 64 << 30
+
 _FOR_EVER = "36500d"
 
 _STRICT_JSON = {
@@ -46,12 +49,17 @@ _WRAPPER = f"w{secrets.token_hex(8)}"
 _XML_PROLOG = r"(?s)\A\uFEFF?(?:\s|<\?.*?\?>|<!--.*?-->)*+(?:<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)?"
 
 
-def file_reader(spark: SparkSession, schema: StructType, stream: bool) -> DataFrameReader | DataStreamReader:
-    """A reader with a declared schema. A stream takes every new file, however old.
+def file_reader(
+    spark: SparkSession, schema: StructType, stream: bool, max_batch_bytes: int | None
+) -> DataFrameReader | DataStreamReader:
+    """A reader with a declared schema. A stream takes every new file, however old, in batches of about a size.
 
     By default it would silently skip a late file that was last modified a week before the newest one.
     """
-    return spark.readStream.schema(schema).option("maxFileAge", _FOR_EVER) if stream else spark.read.schema(schema)
+    if not stream:
+        return spark.read.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _FOR_EVER)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
 
 
 def arrival_time() -> Column:
@@ -69,7 +77,7 @@ def read_lines(folder: SharedPath, folder_schema: StructType, stream: bool = Fal
         # With no file to show it the partitions, Spark would look for the folder columns inside the text.
         own = columns(file_path=TEXT, line=TEXT, from_start=BooleanType())
         return small_frame(folder.spark, [], columns(*own, *folder_schema))
-    reader = file_reader(folder.spark, columns(*columns(value=TEXT), *folder_schema), stream)
+    reader = file_reader(folder.spark, columns(*columns(value=TEXT), *folder_schema), stream, MAX_BATCH_BYTES)
     return reader.text(str(folder)).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("value").alias("line"),
@@ -89,7 +97,7 @@ def without_headers(lines: DataFrame) -> DataFrame:
 
 def read_documents(folder: SharedPath, stream: bool = False, *extras: Column) -> DataFrame:
     """The files under `folder`, each whole in one row: `file_path`, relative to the folder, `body` and any `extras`."""
-    reader = file_reader(folder.spark, columns(value=TEXT), stream)
+    reader = file_reader(folder.spark, columns(value=TEXT), stream, MAX_BATCH_BYTES)
     relative = relative_path(F.col("_metadata.file_path"), folder)
     files = reader.text(str(folder), wholetext=True, recursiveFileLookup=True)
     return files.select(relative.alias("file_path"), F.col("value").alias("body"), *extras)
@@ -157,11 +165,6 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return check_json_lines(lines, schema).withColumn("line", F.when(~F.col("readable"), F.col("line")))
 
 
-def read_json(folder: SharedPath, spec: TableSpec, stream: bool = False) -> DataFrame:
-    """The lines of a JSON table, as `parse_json_lines` gives them."""
-    return parse_json_lines(read_lines(folder, spec.folder_schema, stream), spec.file_schema)
-
-
 def widened_json_rows(checked: DataFrame, declared: StructType, widened: StructType, *carried: str) -> DataFrame:
     """Lines of `check_json_lines` as rows of a schema that may have gained columns, plus the `carried` ones.
 
@@ -206,12 +209,6 @@ def parse_csv_records(records: DataFrame, schema: StructType) -> DataFrame:
     return parsed.withColumns(fields).drop("_csv")
 
 
-def read_csv(folder: SharedPath, spec: TableSpec) -> DataFrame:
-    """The rows of a CSV table: one for every line but the blank ones and the first of each file."""
-    records = without_headers(read_lines(folder, spec.folder_schema))
-    return parse_csv_records(records, spec.file_schema).select(*spec.schema.names)
-
-
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """`parse_csv_records` for numbered lines, of which `line_no` 1 is a header."""
     return parse_csv_records(lines.where(F.col("line_no") != 1), schema)

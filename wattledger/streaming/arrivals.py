@@ -24,8 +24,9 @@ from wattledger.session import computed_once, materialize, scratch_folder
 from wattledger.sinks.tables import Lake
 from wattledger.sinks.versioned import bucket_of
 from wattledger.sources.inputs import Inputs
+from wattledger.sources.raw import MAX_BATCH_BYTES
 from wattledger.storage import SharedPath
-from wattledger.streaming.job import MAX_BATCH_BYTES, StreamJob, job_folder
+from wattledger.streaming.job import StreamJob, job_folder
 
 ALERTS = TableSpec("alerts", columns(loc_id=TEXT, utc_day=DATE, alert_at=LONG, kwh_at_alert=DOUBLE))
 _DAY_TOTALS = TableSpec("day_totals", columns(*ALERTS.schema, landed_at=LONG, kwh=DOUBLE), ("utc_day",))

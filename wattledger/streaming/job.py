@@ -21,9 +21,6 @@ from wattledger.sinks.tables import Lake, ParquetTable
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.storage import SharedPath
 
-# A backlog is worked off in batches of about this size, so that a stop loses little work.
-MAX_BATCH_BYTES = 64 << 30
-
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

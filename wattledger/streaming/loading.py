@@ -13,9 +13,9 @@ from wattledger.schemas import DATE, LONG, MAPPINGS, SENSOR_VALUES, TEXT, USAGE_
 from wattledger.session import computed_once
 from wattledger.sinks.tables import Lake
 from wattledger.sources.inputs import Inputs
-from wattledger.sources.raw import parse_json_lines
+from wattledger.sources.raw import MAX_BATCH_BYTES, parse_json_lines
 from wattledger.storage import SharedPath
-from wattledger.streaming.job import MAX_BATCH_BYTES, StreamJob, job_folder
+from wattledger.streaming.job import StreamJob, job_folder
 
 DISTINCT_READINGS = TableSpec(
     "distinct_readings", columns(*columns(loc_id=TEXT, ts=LONG), *SENSOR_VALUES), sorted_by=("ts",)

@@ -16,8 +16,9 @@ from wattledger.schemas import DATE, DOUBLE, LONG, TEXT, TableSpec, columns
 from wattledger.session import materialize
 from wattledger.sinks.tables import Lake
 from wattledger.sources.inputs import Inputs
+from wattledger.sources.raw import MAX_BATCH_BYTES
 from wattledger.storage import SharedPath
-from wattledger.streaming.job import MAX_BATCH_BYTES, RunningAggregate, StreamJob, job_folder
+from wattledger.streaming.job import RunningAggregate, StreamJob, job_folder
 
 DAILY_COSTS = TableSpec(
     "daily_costs", columns(loc_id=TEXT, local_day=DATE, value_count=LONG, kwh=DOUBLE, cost_cents=CENTS), ("local_day",)
