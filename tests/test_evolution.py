@@ -65,14 +65,14 @@ def test_an_update_recovers_dropped_values_and_touches_no_other_partition(spark,
     assert contents(table) == updated
 
 
-def test_a_backlog_in_batches_of_one_file_ends_the_same(spark, lake, raw, deliver, folder, monkeypatch):
+def test_a_backlog_in_batches_of_one_file_ends_the_same(spark, lake, raw, deliver, monkeypatch):
     deliver({"20/a": '{"ts":1,"fw":"1"}', "20/b": '{"ts":2,"fw":"2","rssi":2}'})
     convert(lake, raw)
     deliver({"20/c": '{"ts":3,"rssi":3}'})
     for second, name in enumerate("acb"):
         os.utime(f"{raw}/dt=2019-12-20/{name}", (10**9 + second,) * 2)
     monkeypatch.setattr("wattledger.sources.raw.MAX_BATCH_BYTES", 1)
-    report = update_converted_tables(lake, {"usage": raw, "mappings": folder / "none", "locations": folder / "none"})
+    report = update_converted_tables(lake, {"usage": raw})
     assert rows(report) == [("usage", "dt=2019-12-20", 2, 3, 2, 4, ["fw", "rssi"])]
     stored = spark.table(f"{lake.database}.usage_parquet")
     assert rows(stored, "ts", "fw", "rssi") == [(1, "1", None), (2, "2", 2), (3, None, 3)]

@@ -314,7 +314,10 @@ def test_a_refresh_loads_each_new_file_once_even_after_a_stop(spark, lake, folde
     assert rows(load_new_files(converted, folders)) == sizes
 
 
-def test_a_table_of_unknown_raw_files_is_not_refreshed(spark, lake, folder):
+def test_a_table_that_is_half_converted_or_of_unknown_raw_files_is_not_refreshed(spark, lake, folder):
+    lake.table(quarantine_of(MAPPINGS_TABLE)).create(frame(spark, "mapping_lines", []))
+    with pytest.raises(FileExistsError, match="stopped halfway"):
+        load_new_files(lake, {"mappings": folder})
     lake.table(MAPPINGS_TABLE).create(frame(spark, "sensor_mappings", []))
     with pytest.raises(FileExistsError, match="would repeat rows"):
         load_new_files(lake, {"mappings": folder})

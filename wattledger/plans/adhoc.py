@@ -62,7 +62,7 @@ def open_lake(spark: SparkSession, root: object, database: str | None = None) ->
 
     recorded = lake.recorded()
     others = set(lake.root.entries()) - {spec.name for spec, _ in recorded}
-    steps = [partial(_show_recorded, lake, spec, folder) for spec, folder in recorded]
+    steps = [partial(_show_recorded, lake, spec, folder) for spec, folder in recorded if folder.exists()]
     steps += [lake.table(spec).register for name, spec in LAKE_TABLES.items() if name in others]
     if PRICED_VALUES.name in others:
         steps.append(VersionedTable(PRICED_VALUES, lake.root / PRICED_VALUES.name, lake.database).register)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattledger.operators.fields import FieldPath, field_column, leaf_types
 from wattledger.plans.ingest.conversion import CONVERTED, convert_table
 from wattledger.plans.ingest.discovery import profile_columns
-from wattledger.plans.ingest.lineage import partition_label
+from wattledger.plans.ingest.lineage import partition_label, rows_by_partition
 from wattledger.plans.ingest.refresh import LineFileLoader, loaders
 from wattledger.plans.ingest.registration import RAW_TABLES, declare_raw_tables, land_all
 from wattledger.plans.ingest.tariffs import convert_tariffs
@@ -48,7 +48,7 @@ def widen_raw_table(lake: Lake, original: TableSpec) -> None:
 def _update_and_report(loader: LineFileLoader) -> DataFrame:
     spark, table, (key,) = loader.spark, loader.target, loader.raw.partition_by
     label = partition_label(table.spec).alias("label")
-    before = dict(spark.table(table.name).groupBy(label).count().collect())
+    before = rows_by_partition(spark.table(table.name), table.spec)
     recovered_before = loader.history().recovered
     loader.run()
     recovered = loader.history().recovered
@@ -76,7 +76,7 @@ def update_converted_tables(lake: Lake, raw_folders: Mapping[str, SharedPath]) -
     `recovered_rows` are those of the `rows_before` that got values back which their conversion had dropped.
     """
     with exact_names(lake.spark):
-        jobs = loaders(lake, {name: raw_folders[name] for name in CONVERTED})
+        jobs = loaders(lake, {name: folder for name, folder in raw_folders.items() if name in CONVERTED})
         reports = run_together(lake.spark, [partial(_update_and_report, loader) for loader in jobs])
         return materialize(reduce(DataFrame.union, reports))
 

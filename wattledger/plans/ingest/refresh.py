@@ -46,6 +46,8 @@ class RawFileLoader(StreamJob):
         super().__init__(lake.root / "_loads" / raw.name)
         self.lake, self.raw, self.source, self.new_columns = lake, raw, source, new_columns
         self.target, self.set_aside = lake.table(target), lake.table(set_aside)
+        if self.set_aside.folder.is_published() and not self.target.folder.is_published():
+            raise FileExistsError(f"the conversion into {self.target.folder} has stopped halfway; finish it first")
         self.format, self.files = format_of(raw), SourceFiles(self.target.folder)
         self.converted = self.files.converted(source).withColumn("was_converted", F.lit(True))
         lake.declare(raw, source)

@@ -219,13 +219,12 @@ class Lake:
 
     def current(self, spec: TableSpec) -> TableSpec:
         """A table's definition with the columns that it has gained in this lake."""
-        recorded = self._definition(spec.name).read()
-        return TableSpec.from_json(recorded["spec"]) if recorded else spec
+        recorded = self._recall(spec.name)
+        return recorded[0] if recorded else spec
 
     def recorded(self) -> list[tuple[TableSpec, SharedPath]]:
         """The definition and folder of every table that the lake was told to `remember`."""
-        found = (self._definition(name).read() for name in (self.root / _DEFINITIONS).entries())
-        return [(TableSpec.from_json(table["spec"]), self._folder(table["folder"])) for table in found if table]
+        return list(filter(None, map(self._recall, (self.root / _DEFINITIONS).entries())))
 
     def needs_exact_names(self) -> bool:
         """Whether some table has gained a column that only a case-sensitive session can tell from another."""
@@ -246,13 +245,17 @@ class Lake:
     def widen(self, table: str, file_schema: StructType) -> None:
         """Give a declared table more columns or wider types, in the catalog and for later sessions."""
         with names_for(self.spark, file_schema):
-            spec, folder = catalog.describe_table(self.spark, catalog.table_name(self.database, table))
-            self.remember(self.current(replace(spec, name=table)).with_file_schema(file_schema), folder)
-            if file_schema != spec.file_schema:
+            declared, place = catalog.describe_table(self.spark, catalog.table_name(self.database, table))
+            spec, folder = self._recall(table) or (replace(declared, name=table), place)
+            self.remember(spec.with_file_schema(file_schema), folder)
+            if file_schema != declared.file_schema:
                 catalog.widen_table(self.spark, self.database, table, file_schema)
 
     def _definition(self, table: str) -> Record:
         return Record(self.root / _DEFINITIONS / table)
 
-    def _folder(self, place: str) -> SharedPath:
-        return SharedPath(self.spark, place) if ":/" in place else self.root / place
+    def _recall(self, table: str) -> tuple[TableSpec, SharedPath] | None:
+        if (recorded := self._definition(table).read()) is None:
+            return None
+        spec, place = TableSpec.from_json(recorded["spec"]), recorded["folder"]
+        return spec, SharedPath(self.spark, place) if ":/" in place else self.root / place
