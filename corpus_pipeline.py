@@ -17,6 +17,7 @@ from wattledger.llm.mixing import apply_mixture
 from wattledger.llm.quality import keep_good
 from wattledger.llm.queries import mix_languages, pack_for_training
 from wattledger.llm.similarity import drop_near_duplicates
+from wattledger.session import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,7 +63,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        docs = saved(stage(spark, docs, sf_dir), folder)
+        if earlier:
+            earlier.remove()
+        earlier = folder
     return docs
