@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.corpus import KEY, SPACE, Save, keyed_texts, saved, select_documents, workspace
+from wattledger.llm.corpus import KEY, SPACE, keyed_texts, saved, select_documents, workspace
 from wattledger.operators.keyed import lookup
 from wattledger.session import scratch_folder, session_settings
 from wattledger.storage import SharedPath
@@ -74,7 +74,7 @@ class DigestIndex:
             with session_settings(self.spark, IN_STORED_ORDER):
                 known = save(self.matches(groups))
             firsts = groups.select("digest", F.col("best.doc_id").alias("keep_id"))
-            appended = self._append(firsts.join(known.hint("merge"), "digest", "anti"), save)
+            appended = self._append(save(firsts.join(known.hint("merge"), "digest", "anti")))
             kept = (F.col("rank.row") == F.col("best.row")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
             judged = lookup(rows, groups.join(known.union(appended).hint("merge"), "digest"), ["digest"])
             return saved(judged.select("doc_id", *KEY, "keep_id", "group_size", kept.alias("kept"), "digest"))
@@ -94,12 +94,15 @@ class DigestIndex:
         )
         return name
 
-    def _append(self, new: DataFrame, save: Save) -> DataFrame:
-        if not (new := save(new)).isEmpty():
-            self._write_run(new, "new")
+    def _append(self, new: DataFrame) -> DataFrame:
+        """Store new digests as a run, and return them as the index now has them."""
+        if new.isEmpty():
+            return new
+        self._write_run(new, "new")
+        appended = self.spark.table(self._declare(self.runs()[-1]))
         if len(self.runs()) > self.max_runs:
             self._write_run(self.read(), "all")
-        return new
+        return appended
 
     def _write_run(self, rows: DataFrame, holds: str) -> None:
         def write(attempt: SharedPath) -> None:
