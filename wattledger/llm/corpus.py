@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.operators.keyed import fits_broadcast
 from wattledger.session import materialize, scratch_folder, session_settings
 from wattledger.storage import SharedPath
 
@@ -50,18 +51,24 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), *document_key(), whole_text().alias("text"))
 
 
-def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `docs` that `chosen` names by `KEY`, with all their columns, each `chosen.copies` times.
+def select_documents(docs: DataFrame, verdicts: DataFrame, copies: Column, rows: Column | int = 1) -> DataFrame:
+    """The documents of `docs`, with all their columns, each as many times as its `verdicts` give it `copies`.
 
-    Rows that agree in id and text are one document, and one of them stands for it.
+    `verdicts` covers all of `docs` by `KEY`, and each one stands for so many `rows`. Rows that agree in
+    id and text are one document, and one of them stands for it. Most documents simply stay, and their
+    texts are shuffled only if the keys of all the others are too many to broadcast.
     """
-    rows = docs.select(*document_key(), F.struct("*").alias("row"))
-    return (
-        rows.join(chosen.where("copies > 0").select(*KEY, "copies").hint("merge"), KEY)
-        .dropDuplicates(KEY)
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
-    )
+    keyed = docs.select(*document_key(), F.struct("*").alias("row"))
+    verdicts = verdicts.groupBy(*KEY).agg(F.max(copies).alias("copies"), F.sum(F.lit(rows)).alias("rows"))
+    others = saved(verdicts.where("copies != 1 OR rows != 1").drop("rows"))
+
+    def drawn(chosen: DataFrame, how: str) -> DataFrame:
+        once = keyed.join(chosen.where("copies > 0").hint(how), KEY).dropDuplicates(KEY)
+        return once.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+    if not fits_broadcast(others):
+        return drawn(verdicts, "merge")
+    return keyed.join(F.broadcast(others), KEY, "anti").select("row.*").union(drawn(others, "broadcast"))
 
 
 def bounded_sample(rows: DataFrame, max_ids: int, by: str) -> DataFrame:

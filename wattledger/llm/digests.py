@@ -122,4 +122,4 @@ def find_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
 
 def drop_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """The documents that stay, with all their columns, whatever those are called."""
-    return select_documents(docs, find_copies(docs, index).withColumn("copies", F.col("kept").cast("int")))
+    return select_documents(docs, find_copies(docs, index), F.col("kept").cast("int"))

@@ -94,7 +94,7 @@ def fit_domains(
 
 
 def memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
-    """Per document: `n_tokens`, its words, and its `posterior` over the classifier's domains, from all its words."""
+    """Per document: its number of `rows`, its words as `n_tokens`, and from all of those its `posterior`."""
     places = range(len(classifier.domains))
     words = keyed_texts(docs).select("doc_id", *KEY, F.posexplode_outer(words_of(F.col("text"))).alias("place", "word"))
     summed = (
@@ -103,6 +103,7 @@ def memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
         .groupBy("doc_id", *KEY)
         .agg(
             F.coalesce(F.max("place") + 1, F.lit(0)).cast("long").alias("n_tokens"),
+            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("rows"),
             _array([F.coalesce(F.avg(F.col("evidence")[place]), F.lit(0.0)) for place in places]).alias("evidence"),
         )
     )
@@ -113,7 +114,7 @@ def memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
         .withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.array_max("scores"))))
         .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
         .withColumn("posterior", F.transform("odds", lambda odds: odds / F.col("all_odds")))
-        .select("doc_id", *KEY, "n_tokens", "posterior")
+        .select("doc_id", *KEY, "rows", "n_tokens", "posterior")
     )
 
 
@@ -254,4 +255,4 @@ def plan_mixture(
 
 def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each document as often as it was drawn, with all its columns, whatever they are called."""
-    return select_documents(docs, mixture.documents)
+    return select_documents(docs, mixture.documents, F.col("copies"), F.col("rows"))

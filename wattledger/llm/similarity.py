@@ -89,7 +89,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One document of each class, the one with the least id, with all its columns whatever they are called."""
     classes = find_near_duplicates(docs, shingle_words, min_percent)
-    return select_documents(docs, classes.withColumn("copies", F.col("kept").cast("int")))
+    return select_documents(docs, classes, F.col("kept").cast("int"))
 
 
 def _group_members(profiles: DataFrame) -> DataFrame:
