@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB, with a view for each input table that the folder has."""
-    with duckdb.connect() as connection:
+    # On a busy machine DuckDB's parallel sort can end in an internal error.
+    with duckdb.connect(config={"threads": 1}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(path.stem)
