@@ -33,7 +33,15 @@ from wattledger.plans.billing.proration import prorated_against_billed
 from wattledger.plans.pricing import publishing, reports
 from wattledger.plans.pricing.monthly import price_by_month
 from wattledger.plans.pricing.requests import CLAIMS, OUTCOMES, requests_to_reports, serve_requests
-from wattledger.plans.pricing.staging import DEFAULT_FROM, DEFAULT_TO, SKIPPED, price_range, stage_costs
+from wattledger.plans.pricing.staging import (
+    DEFAULT_FROM,
+    DEFAULT_TO,
+    SKIPPED,
+    TARIFFS_PER_ROW,
+    match_range,
+    price_range,
+    stage_costs,
+)
 from wattledger.schemas import FINAL_COSTS, STAGED_COSTS, USAGE_TABLE
 from wattledger.sinks.tables import Lake, ParquetTable
 from wattledger.sources.inputs import MeterData
@@ -271,3 +279,12 @@ def test_a_build_that_is_stopped_at_each_stage_ends_with_the_same_rows(spark, fo
     lake = build_with_a_new_catalog()
     expected = [("2019-12-21 08:00:00.000", "Kettle", "Kitchen", None, 0.5, 3.0, 1.5, "or", HUB)]
     assert rows(spark.table(lake.table(FINAL_COSTS).name)) == rows(lake.table(STAGED_COSTS).read()) == expected
+
+
+@pytest.mark.parametrize("count, shuffled", [(12, 1), (2 * TARIFFS_PER_ROW + 1, 3)])
+def test_a_reading_is_shuffled_once_per_bundle_and_priced_at_every_tariff(spark, count, shuffled):
+    cents = [float(number % 5) for number in range(count)]
+    rates = [row for number, rate in enumerate(cents) for row in tariffs(rate, month=number % 12 + 1)]
+    data = meter_data(spark, [reading(MORNING, 2.0)], rates=[*rates, *tariffs(99.0, year=2020)])
+    assert match_range(data, DAY, DAY).count() == shuffled
+    assert priced(data, "cents_per_kwh", "cost") == sorted((rate, 2 * rate) for rate in cents)

@@ -14,7 +14,7 @@ from contextlib import AbstractContextManager, ExitStack
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import clock_text, is_zone
@@ -33,8 +33,11 @@ log = logging.getLogger(__name__)
 DEFAULT_FROM = date(2019, 12, 21)
 DEFAULT_TO = date(2019, 12, 22)
 
-# Each shuffled reading becomes about ten rows to sort and write, so a task takes an eighth of the usual bytes.
-_FAN_OUT_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+# Each shuffled reading becomes a row per device and tariff, so a task takes a small part of the usual bytes.
+_FAN_OUT_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
+
+# A reading carries this many tariffs at most: one for each month of a year, and a few corrections.
+TARIFFS_PER_ROW = 16
 
 SKIPPED = TableSpec(
     "skipped_sensors",
@@ -57,19 +60,19 @@ def skipped_sensors(mappings: DataFrame) -> DataFrame:
 
 
 def billed_devices(mappings: DataFrame) -> DataFrame:
-    """`(loc_id, state, devices)`: the `(slot, device, location)` entries to bill for each reading.
+    """`(loc_id, state, devices)`: the `(device, slot, location)` entries to bill for each reading.
 
     A sensor that is mapped once is billed under every mapping of its hub that has its description.
-    The hub's own mappings share one row, of at most ten entries. Each further namesake, of which
-    there can be any number, gets a row to itself.
+    The hub's own mappings share one row, of at most ten entries in order of device. Each further
+    namesake, of which there can be any number, gets a row to itself.
     """
     single = (
         mapped_sensors(mappings)
         .where("mappings = 1 AND mapping.description IS NOT NULL")
         .select("loc_id", "sensor_id", "mapping.*")
     )
-    entry = F.struct(sensor_slot(F.col("sensor_id")).alias("slot"), F.col("description").alias("device"), "location")
-    own = single.groupBy("loc_id", "state").agg(F.collect_list(entry).alias("devices"))
+    entry = F.struct(F.col("description").alias("device"), sensor_slot(F.col("sensor_id")).alias("slot"), "location")
+    own = single.groupBy("loc_id", "state").agg(F.sort_array(F.collect_list(entry)).alias("devices"))
     namesakes = (
         lookup(mappings, single.select("loc_id", "description", "sensor_id"), ["loc_id", "description"])
         .where(~F.col("id").eqNullSafe(F.col("sensor_id")))
@@ -78,28 +81,40 @@ def billed_devices(mappings: DataFrame) -> DataFrame:
     return own.unionByName(namesakes)
 
 
+def bundled_tariffs(rates: DataFrame) -> DataFrame:
+    """`(state, hour, year, tariffs)`: the `(type, rate)` entries of all months, repeats included.
+
+    An hour with more than `TARIFFS_PER_ROW` of them gets as many rows as it takes.
+    """
+    keys = ["state", "hour", "year"]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("type", "rate"))
+    bundles = hourly_rates(rates).withColumn("bundle", F.ceil(place / TARIFFS_PER_ROW)).groupBy(*keys, "bundle")
+    return bundles.agg(F.collect_list(F.struct("type", "rate")).alias("tariffs")).drop("bundle")
+
+
 def match_readings(data: MeterData) -> DataFrame:
-    """Whole readings, once per matching location, set of devices and tariff.
+    """Whole readings, once per matching location, set of `devices` and bundle of `tariffs`.
 
     The readings say in `first_year` and `last_year` which years' tariffs apply to them. They are
     joined once, to a table that already combines each hub's locations and devices.
     """
     places = data.locations.where(is_zone("tz")).select(F.col("hash").alias("loc_id"), "state", "tz")
     hubs = lookup(places, billed_devices(data.mappings), ["loc_id", "state"])
-    tariffs = hourly_rates(data.rates).select("state", "hour", "year", "type", "rate")
+    tariffs = bundled_tariffs(data.rates)
     located = at_home(timed_readings(data.readings), hubs).withColumn("hour", local_tariff_key()["hour"])
     return lookup(located, tariffs, ["state", "hour"]).where("year BETWEEN first_year AND last_year")
 
 
 def cost_rows(matched: DataFrame, *carried: str) -> DataFrame:
-    """One row of the cost table per matched reading and device, plus the `carried` columns."""
+    """One row of the cost table per matched reading, device and tariff, plus the `carried` columns."""
     per_reading = matched.withColumns(
         {"epoch": F.col("ts"), "ts": F.concat(clock_text(F.col("local")), F.lit(".000")), "_values": F.array(*SENSORS)}
     )
     return (
         per_reading.select("*", F.inline("devices"))
-        .withColumns({"kwh": F.get("_values", "slot"), "cents_per_kwh": F.col("rate")})
-        .withColumn("cost", cost_of(F.col("kwh"), F.col("rate")))
+        .withColumn("kwh", F.get("_values", "slot"))
+        .select("*", F.inline("tariffs"))
+        .withColumns({"cents_per_kwh": F.col("rate"), "cost": cost_of(F.col("kwh"), F.col("rate"))})
         .select(*COSTS.names, *carried)
     )
 
@@ -122,9 +137,10 @@ def price_range(data: MeterData, date_from: date, date_to: date) -> DataFrame:
 def costs_by_hub(matched: DataFrame) -> DataFrame:
     """The `cost_rows`, grouped by hub and in true time order, ready to be written.
 
-    The shuffle comes before readings fan out into devices, and it splits a hub that is too large.
+    The shuffle comes before readings fan out into devices and tariffs, and it splits a hub that is
+    too large. So does the real sorting: the last sort has only the rows of repeated readings to move.
     """
-    rows = cost_rows(matched.hint("rebalance", "loc_id"), "epoch")
+    rows = cost_rows(matched.hint("rebalance", "loc_id").sortWithinPartitions("loc_id", "ts"), "epoch")
     return rows.sortWithinPartitions("loc_id", "epoch", "device").drop("epoch")
 
 
@@ -205,6 +221,6 @@ def list_matched_tariffs(
     spark: SparkSession, data_dir: str, date_from: date = DEFAULT_FROM, date_to: date = DEFAULT_TO
 ) -> DataFrame:
     """Show which tariffs a run would apply, and to how many sensor values each."""
-    matched = match_range(MeterData.load(spark, data_dir), date_from, date_to)
+    matched = match_range(MeterData.load(spark, data_dir), date_from, date_to).select("*", F.inline("tariffs"))
     tariff = ["state", "year", "hour", "type", F.col("rate").alias("cents_per_kwh")]
     return matched.groupBy(*tariff).agg(F.sum(F.size("devices")).alias("cost_rows"))
