@@ -41,7 +41,7 @@ class Inputs:
         """A table as a stream of its files, including those that are added while the stream runs.
 
         A backlog is cut into batches of about `max_batch_bytes`, between arbitrary files. Leave it
-        unset for jobs that need rows in order of arrival.
+        unset for jobs that need rows in order of arrival, which cut their batches themselves.
         """
         reader = file_reader(self.spark, INPUT_SCHEMAS[name], stream=True, max_batch_bytes=max_batch_bytes)
         # The file source takes a folder or a pattern, and a table may be a single file.

@@ -6,8 +6,6 @@ reduce each batch to one row per delivery with ordinary aggregations, and keep t
 
 from __future__ import annotations
 
-import json
-from abc import ABC
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,12 +18,13 @@ from wattledger.operators.ordered import running_totals
 from wattledger.plans.curated import delivered_in_time, timed_readings
 from wattledger.plans.pricing.requests import with_typed_dates
 from wattledger.schemas import DATE, DOUBLE, INT, LONG, TEXT, TableSpec, columns
-from wattledger.session import computed_once, materialize, scratch_folder
+from wattledger.session import computed_once, materialize, scratch_space
 from wattledger.sinks.tables import Lake
 from wattledger.sinks.versioned import bucket_of
 from wattledger.sources.inputs import Inputs
 from wattledger.sources.raw import MAX_BATCH_BYTES
 from wattledger.storage import SharedPath
+from wattledger.streaming.backlog import STEP_ROWS, InArrivalOrder
 from wattledger.streaming.job import StreamJob, job_folder
 
 ALERTS = TableSpec("alerts", columns(loc_id=TEXT, utc_day=DATE, alert_at=LONG, kwh_at_alert=DOUBLE))
@@ -44,49 +43,26 @@ _MATCHES = TableSpec(
 )
 
 
-class InArrivalOrder(StreamJob, ABC):
-    """A job whose batches must come in `landed_at` order, though they may cut a delivery in two.
-
-    Spark takes files in the order in which they were modified, which need not be that order. Each
-    batch therefore leaves a note of how far it came, and one that goes back in time is refused.
-    """
-
-    def note_of(self, number: int) -> dict:
-        return json.loads((self.folder / "notes" / str(number) / "note").read_text()) if number >= 0 else {}
-
-    def leave_note(self, number: int, **note: object) -> None:
-        (self.folder / "notes" / str(number)).publish(lambda attempt: (attempt / "note").write_text(json.dumps(note)))
-
-    def newest_arrival(self, rows: DataFrame, number: int) -> int | None:
-        """The greatest `landed_at` up to this batch. Raises `ValueError` if the batch is out of order."""
-        reached = self.note_of(number - 1).get("newest")
-        first, last = rows.agg(F.min("landed_at"), F.max("landed_at")).first()
-        if first is not None and reached is not None and first < reached:
-            raise ValueError(f"batch {number} has rows that landed at {first}, after rows that landed at {reached}")
-        return reached if last is None else last
-
-
 class BudgetAlerts(InArrivalOrder):
     """Appends one alert per hub and UTC day, at the delivery with which the day's energy reaches a budget.
 
     An alert is held until a later delivery shows that its own is complete, or until `flush` is called.
-    A batch reads only the days that it has readings for and those on which an alert is being held.
+    A step reads only the days that it has readings for and those on which an alert is being held.
     """
 
-    def __init__(self, folder: SharedPath, budget_kwh: float = 30.0):
-        super().__init__(folder)
+    def __init__(self, folder: SharedPath, budget_kwh: float = 30.0, step_rows: int = STEP_ROWS):
+        super().__init__(folder, step_rows)
         self.budget_kwh = budget_kwh
         self.totals = self.versioned(_DAY_TOTALS)
         self.alerts = self.table(ALERTS)
 
-    def commit(self, batch: DataFrame, number: int) -> None:
-        newest = self.newest_arrival(batch, number)
-        deliveries = timed_readings(batch).groupBy("loc_id", day_of(F.col("ts")).alias("utc_day"), "landed_at")
-        self.totals.update(deliveries.agg(F.sum(counted_kwh()).alias("kwh")), self._advance, number)
-        days = [*self.totals.written_in(number), *self.note_of(number - 1).get("held_days", [])]
-        self._release(days, F.col("alert_at") < newest, self.key(number))
+    def take_step(self, rows: DataFrame, step: int, newest: int | None) -> dict:
+        deliveries = timed_readings(rows).groupBy("loc_id", day_of(F.col("ts")).alias("utc_day"), "landed_at")
+        self.totals.update(deliveries.agg(F.sum(counted_kwh()).alias("kwh")), self._advance, step)
+        days = [*self.totals.written_in(step), *self.note_of(step - 1).get("held_days", [])]
+        self._release(days, F.col("alert_at") < newest, self.key(step))
         held = self.totals.partitions_of(self.totals.read(days).where(F.col("alert_at") == newest))
-        self.leave_note(number, newest=newest, held_days=list(map(str, held)))
+        return {"held_days": list(map(str, held))}
 
     def flush(self) -> None:
         """Declare the last delivery complete, and append the alerts that were waiting for that."""
@@ -127,26 +103,23 @@ class BudgetAlerts(InArrivalOrder):
 class LateReadings(InArrivalOrder):
     """Counts, per hub, the readings that are far older than the newest one of an earlier delivery.
 
-    The state remembers a hub's newest instant both with and without its last delivery, so that a batch
-    may end in the middle of one. A batch reads the buckets of its own hubs, and appends a row for each hub.
+    The state remembers a hub's newest instant both with and without its last delivery, so that a step
+    may end in the middle of one. A step reads the buckets of its own hubs, and appends a row for each hub.
     """
 
-    def __init__(self, folder: SharedPath, tolerance: int = 6 * HOUR):
-        super().__init__(folder)
+    def __init__(self, folder: SharedPath, tolerance: int = 6 * HOUR, step_rows: int = STEP_ROWS):
+        super().__init__(folder, step_rows)
         self.tolerance = tolerance
         self.hubs = self.change_log(_HUB_MARKS, _per_hub)
 
-    def commit(self, batch: DataFrame, number: int) -> None:
-        newest, scratch = self.newest_arrival(batch, number), scratch_folder(self.spark, "batch")
-        readings = timed_readings(delivered_in_time(batch))
+    def take_step(self, rows: DataFrame, step: int, newest: int | None) -> dict:
+        readings = timed_readings(delivered_in_time(rows))
         readings = readings.select("loc_id", "ts", "landed_at", bucket_of("loc_id", _HUB_BUCKETS).alias("bucket"))
-        try:
+        with scratch_space(self.spark, "step") as scratch:
             readings = materialize(readings, scratch)
             buckets = [row.bucket for row in readings.select("bucket").distinct().collect()]
-            self.hubs.add(self._judge(self.hubs.read(F.col("bucket").isin(buckets)), readings), number)
-        finally:
-            scratch.remove()
-        self.leave_note(number, newest=newest)
+            self.hubs.add(self._judge(self.hubs.read(F.col("bucket").isin(buckets)), readings), step)
+        return {}
 
     def result(self) -> DataFrame:
         return self.hubs.read().select(*_LATENESS.names)
@@ -243,30 +216,30 @@ def stream_budget_alerts(
     data_dir: str,
     lake: Lake | None = None,
     finished: bool = False,
-    max_batch_bytes: int | None = None,
+    step_rows: int = STEP_ROWS,
 ) -> DataFrame:
     """Alert once per hub and day when the energy received for that day reaches a budget.
 
     A run in a lake can be resumed, and more of its last delivery may still come. So it holds that
-    delivery's alerts until the next, unless the caller says that the input is `finished`. Where
-    files were written in order of arrival, `max_batch_bytes` cuts a backlog into several batches.
+    delivery's alerts until the next, unless the caller says that the input is `finished`. A
+    backlog is worked off by `landed_at`, about `step_rows` readings at a time.
     """
-    job = BudgetAlerts(job_folder(spark, lake, "budget_alerts"))
-    job.catch_up(Inputs(spark, data_dir).stream("hub_readings", max_batch_bytes))
+    job = BudgetAlerts(job_folder(spark, lake, "budget_alerts"), step_rows=step_rows)
+    job.catch_up(Inputs(spark, data_dir).stream("hub_readings"))
     if finished or lake is None:
         job.flush()
     return job.result()
 
 
 def stream_late_readings(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, max_batch_bytes: int | None = None
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, step_rows: int = STEP_ROWS
 ) -> DataFrame:
     """Detect readings that arrive well behind newer ones from the same hub.
 
-    Where files were written in order of arrival, `max_batch_bytes` cuts a backlog into several batches.
+    A backlog is worked off by `landed_at`, about `step_rows` readings at a time.
     """
-    job = LateReadings(job_folder(spark, lake, "late_readings"))
-    return job.catch_up(Inputs(spark, data_dir).stream("hub_readings", max_batch_bytes))
+    job = LateReadings(job_folder(spark, lake, "late_readings"), step_rows=step_rows)
+    return job.catch_up(Inputs(spark, data_dir).stream("hub_readings"))
 
 
 def stream_stale_requests(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
