@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import rows
+from wattledger import session
 from wattledger.functions.geo import EARTH_METRES
 from wattledger.operators.clipping import clip_outliers
 from wattledger.operators.components import connected_components
@@ -241,3 +242,13 @@ def test_only_fields_without_any_value_are_dropped(spark):
     assert filled.schema.simpleString() == "struct<id:bigint,mixed:struct<text:string>>"
     assert rows(filled) == [(0, None), (1, ("",))]
     assert without_null_fields(table.limit(0), ValueCounts.of(table.limit(0))).schema.names == table.schema.names
+
+
+def test_iterations_leave_only_their_last_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "_shared_root", lambda _: str(tmp_path))
+    chain = spark.range(40).select("id", (F.col("id") + 1).alias("next"))
+    found = connected_components(chain, edges_per_task=10)
+    powers = spark.range(20).select(F.lit("k").alias("k"), F.pow(10, "id").alias("v"))
+    clipped = clip_outliers(powers, "k", "v", 4.0)
+    assert len(list(tmp_path.iterdir())) == 2
+    assert rows(found, "component") == [(0,)] * 40 and clipped.first().rounds > 1

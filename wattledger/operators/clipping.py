@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.keyed import lookup
-from wattledger.session import materialize
+from wattledger.session import materialize, scratch_space, successive_tables
 
 _MARGIN = 1e-6
 
@@ -20,8 +20,14 @@ def clip_outliers(rows: DataFrame, key: str, value: str, deviations: float = 3.0
     What is kept is always a range. So the values stay spread over the cluster, however large a group,
     and a round is one aggregation of them against one row per unsettled group.
     """
-    values = materialize(rows.select(F.col(key).alias("key"), F.col(value).alias("value")))
-    stats = materialize(_describe(values).withColumns({"values": F.col("kept"), "rounds": F.lit(0)}))
+    with scratch_space(rows.sparkSession, "values") as folder:
+        stats = _settle(materialize(rows.select(key, value).toDF("key", "value"), folder), deviations)
+    return stats.select(F.col("key").alias(key), "values", "kept", "rounds", "mean", "low", "high")
+
+
+def _settle(values: DataFrame, deviations: float) -> DataFrame:
+    save = successive_tables(values.sparkSession, "ranges")
+    stats = save(_describe(values).withColumns({"values": F.col("kept"), "rounds": F.lit(0)}))
 
     def is_normal(name: str) -> Column:
         return F.abs(F.col(name) - F.col("mean")) <= deviations * F.col("deviation") + _MARGIN
@@ -30,8 +36,8 @@ def clip_outliers(rows: DataFrame, key: str, value: str, deviations: float = 3.0
     while not (unsettled := stats.where(~is_settled)).isEmpty():
         kept = lookup(values, unsettled, ["key"]).where(F.col("value").between(F.col("low"), F.col("high")))
         kept = kept.where(is_normal("value")).withColumn("rounds", F.col("rounds") + 1)
-        stats = materialize(stats.where(is_settled).unionByName(_describe(kept, "values", "rounds")))
-    return stats.select(F.col("key").alias(key), "values", "kept", "rounds", "mean", "low", "high")
+        stats = save(stats.where(is_settled).unionByName(_describe(kept, "values", "rounds")))
+    return stats
 
 
 def _describe(values: DataFrame, *carried: str) -> DataFrame:

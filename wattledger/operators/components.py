@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattledger.operators import kernels
 from wattledger.operators.keyed import lookup
-from wattledger.session import materialize
+from wattledger.session import successive_tables
 
 EDGES_PER_TASK = 500_000
 
@@ -25,15 +25,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     A component is named by its least node. That node itself has no row, and nor has one without edges.
     """
     first, second = edges.columns
+    save = successive_tables(edges.sparkSession, "edges")
     edges = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("link"))
-    edges = materialize(edges.where("node != link").distinct())
+    edges = save(edges.where("node != link").distinct())
     while (tasks := math.ceil(edges.count() / edges_per_task)) > 0:
         # Ranges keep the edges of one link together as far as a task's share allows, and no further.
         shares = edges.repartitionByRange(tasks, "link", "node") if tasks > 1 else edges.coalesce(1)
-        edges = materialize(shares.mapInArrow(kernels.contract_edges, edges.schema))
+        edges = save(shares.mapInArrow(kernels.contract_edges, edges.schema))
         if tasks == 1 or _is_forest_of_stars(edges):
             break
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = save(_small_star(_large_star(edges)))
     return edges.select("node", F.col("link").alias("component")).distinct()
 
 

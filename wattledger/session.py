@@ -156,6 +156,20 @@ def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     return path.spark.read.schema(rows.schema).parquet(str(path))
 
 
+def successive_tables(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
+    """A `materialize` for the passes of an iteration: once a table is written, the one before it is removed."""
+    folders: list[OwnFolder] = []
+
+    def replace_last(rows: DataFrame) -> DataFrame:
+        folders.append(scratch_folder(spark, label))
+        table = materialize(rows, folders[-1])
+        while len(folders) > 1:
+            folders.pop(0).remove()
+        return table
+
+    return replace_last
+
+
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for several writes in a `with` block. What an executor loses is computed again."""
