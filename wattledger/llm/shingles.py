@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 
 from wattledger.llm.arrays import Fingerprints, Words, ranges, slices
 
-_COUNTER_SHARES = 16
+# The counters are added up in shares, one for each core of the cluster within these limits.
+_LEAST_SHARES, _MOST_SHARES = 16, 4_096
 _LEVEL_BITS = 6
 
 
@@ -33,19 +34,24 @@ def _counter_of(hashes: np.ndarray, counters: int) -> np.ndarray:
     return (hashes >> np.uint64(_LEVEL_BITS) & np.uint64(counters - 1)).view(np.int64)
 
 
-def frequency_levels(texts: DataFrame, width: int, counter_bits: int) -> np.ndarray:
-    """Per hashed counter, how often its count is twice above the noise of the shingles that share it."""
+def frequency_levels(texts: DataFrame, width: int, counter_bits: int, tasks: int | None = None) -> np.ndarray:
+    """Per hashed counter, how often its count is twice above the noise of the shingles that share it.
+
+    About `tasks` tasks, by default one per core, each add up a share of the counters. Their number changes no level.
+    """
     counters = 1 << counter_bits
-    shares = (
+    tasks = tasks or max(texts.sparkSession.sparkContext.defaultParallelism, _LEAST_SHARES)
+    shares = min(1 << (tasks - 1).bit_length(), _MOST_SHARES, counters)
+    totals = (
         texts.select("text")
-        .mapInArrow(partial(_count, width=width, counters=counters), "share int, counts binary")
-        .repartitionById(_COUNTER_SHARES, "share")
-        .mapInArrow(partial(_add_up, counters=counters), "share int, counts binary")
+        .mapInArrow(partial(_count, width=width, counters=counters, shares=shares), "share int, counts binary")
+        .repartitionById(shares, "share")
+        .mapInArrow(partial(_add_up, size=counters // shares), "share int, counts binary")
         .collect()
     )
-    counts = np.zeros((_COUNTER_SHARES, counters // _COUNTER_SHARES), np.int64)
-    for share, packed in shares:
-        counts[share] = _unpack(packed, counters)
+    counts = np.zeros((shares, counters // shares), np.int64)
+    for share, packed in totals:
+        counts[share] = _unpack(packed, counters // shares)
     background = np.median(counts)
     excess = (counts.ravel() - background) / (1 + 3 * np.sqrt(background))
     return np.ceil(np.log2(np.clip(excess, 1, 2**31))).astype(np.uint8)
@@ -56,23 +62,23 @@ def _packed(shares: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"share": pa.array(shares.keys(), pa.int32()), "counts": pa.array(packed, pa.binary())})
 
 
-def _unpack(packed: bytes, counters: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, 8 * counters // _COUNTER_SHARES, "zstd"), np.int64)
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch], width: int, counters: int) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], width: int, counters: int, shares: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(counters, np.int64)
     for batch in slices(batches):
         np.add.at(counts, _counter_of(_shingles(batch["text"], width)[0], counters), 1)
     if counts.any():
-        yield _packed(dict(enumerate(np.split(counts, _COUNTER_SHARES))))
+        yield _packed(dict(enumerate(np.split(counts, shares))))
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
+def _add_up(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
         for share, packed in zip(batch["share"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-            totals[share] = totals.get(share, 0) + _unpack(packed, counters)
+            totals[share] = totals.get(share, 0) + _unpack(packed, size)
     yield _packed(totals)
 
 
