@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -25,7 +26,17 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Compiled code is kept for a whole run of jobs, and shared with the sessions that streams start.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# On one machine the driver runs the tasks, so it collects garbage for throughput. Without its native library
+# Hadoop also starts a `chmod` for every local file and folder, which `vfork` does without a helper process.
+_ON_ONE_LINUX_MACHINE = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
 }
 
 _JOBS_AT_ONCE = 128
@@ -35,9 +46,16 @@ _OVERRIDES: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakK
 _OVERRIDES_LOCK = threading.Lock()
 
 
+def starting_settings(master: str | None, own: Mapping[str, object]) -> dict[str, object]:
+    """The library's settings under a caller's `own`. A local JVM is tuned unless those have options for it."""
+    is_tuned = (master or "").partition("[")[0] == "local" and sys.platform == "linux"
+    jvm = _ON_ONE_LINUX_MACHINE if is_tuned and "spark.driver.extraJavaOptions" not in own else {}
+    return {**SETTINGS, **jvm, **own}
+
+
 def get_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
     """A session with the library's settings; `master` defaults to what `spark-submit` chose."""
-    builder = SparkSession.builder.appName("wattledger").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("wattledger").config(map=starting_settings(master, settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
