@@ -13,9 +13,9 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import in_order
-from wattledger.llm import negatives
+from wattledger.llm import negatives, segments
 from wattledger.llm.negatives import SEGMENT_WIDTHS, build_index, mine_negatives
-from wattledger.llm.segments import COMPONENT, Layout, Tile, to_binary, within_reach
+from wattledger.llm.segments import COMPONENT, BandSearch, Layout, Tile, to_binary, within_reach
 
 
 def table(spark, rows):
@@ -39,10 +39,10 @@ def brute_force(rows, every: int, positives=5, count=5, low=80, high=100) -> lis
     return in_order(found)
 
 
-def tile(matrix: np.ndarray) -> Tile:
+def tile(matrix: np.ndarray, labels: list[int] | None = None) -> Tile:
     layout, vectors, numbers = Layout(matrix.shape[1], SEGMENT_WIDTHS), matrix.astype(COMPONENT), np.arange(len(matrix))
     stored = {"vector": to_binary(vectors), "summaries": to_binary(layout.summarise(vectors))}
-    return Tile(pa.record_batch({"vec_id": numbers, "label": numbers, **stored}), layout)
+    return Tile(pa.record_batch({"vec_id": numbers, "label": labels or numbers, **stored}), layout)
 
 
 def test_mining_agrees_with_brute_force_when_a_third_of_the_rows_tie(spark, monkeypatch):
@@ -109,3 +109,25 @@ def test_each_level_rules_out_more_pairs():
         del rows.levels[depth:]
         left.append(within_reach(rows, rows, np.ones((500, 500), bool), floors, floors * 10).mean())
     assert 0.1 > left[0] > left[1] > left[2] >= 0.01
+
+
+@pytest.mark.parametrize("same_label, wanted", [(True, [[1, 1], [1, 2]]), (False, [[1, 2], [2, 3]])])
+def test_a_tile_without_a_wanted_label_is_passed_over(monkeypatch, same_label, wanted):
+    matrix, bounded = np.ones((2, 16)), []
+
+    def noting(queries, rows, *others):
+        bounded.append(rows.labels.tolist())
+        return within_reach(queries, rows, *others)
+
+    monkeypatch.setattr(segments, "within_reach", noting)
+    search = BandSearch(tile(matrix, [1, 1]), np.full((2, 1), 0), np.full((2, 1), 99), 1, same_label)
+    for labels in ([1, 1], [1, 2], [2, 3]):
+        search.add(tile(matrix, labels))
+    assert bounded == wanted
+
+
+def test_vectors_with_unique_ids_are_stored_in_runs_of_one_label_without_merging(spark, monkeypatch):
+    monkeypatch.delattr(negatives, "latest")
+    index = build_index(table(spark, [(n, "abc"[n % 3], [1.0]) for n in range(30)]).coalesce(1))
+    labels = [row.label for row in index.rows.collect()]
+    assert len(labels) == 30 and labels == sorted(labels)

@@ -3,7 +3,8 @@
 Every vector is stored once with the means and deviations of its segments. The anchors go to that
 table in broadcast blocks of a fixed size, first for their positives and then for the negatives
 just below those. Each task narrows its pairs down from wide segments to short ones, scores what is
-left exactly, and passes on only its few best rows. The result is that of scoring every pair.
+left exactly, and passes on only its few best rows. Both sides are kept in runs of one label, so the
+search for positives passes over most tiles unseen. The result is that of scoring every pair.
 """
 
 from __future__ import annotations
@@ -49,11 +50,14 @@ def build_index(vectors: DataFrame, scale: float = SCALE, widths: tuple[int, ...
     Of the other rows with one id, the greatest by label and vector stands for all. Vectors may have
     any lengths, none included: missing components are 0. Other columns are ignored, and an empty
     table gives an empty index. Components so large that scores could leave 64 bits are an error.
+    Vectors are shuffled only if some id is repeated.
     """
     is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     usable = vectors.select(F.col("vec_id").cast("long"), "label", "embedding").dropna().where(is_finite)
-    layout = Layout.fitting(usable.agg(F.max(F.size("embedding"))).first()[0] or 0, widths)
-    rows = latest(usable, ["vec_id"], ["label", "embedding"]).withColumn("label", F.xxhash64("label"))
+    longest, has_repeats = usable.agg(F.max(F.size("embedding")), F.count("*") > F.count_distinct("vec_id")).first()
+    layout = Layout.fitting(longest or 0, widths)
+    rows = latest(usable, ["vec_id"], ["label", "embedding"]) if has_repeats else usable
+    rows = rows.withColumn("label", F.xxhash64("label")).sortWithinPartitions("label")
     return SegmentIndex(saved(rows.mapInArrow(partial(_summarise, layout=layout, scale=scale), _INDEX)), layout)
 
 
@@ -98,8 +102,8 @@ def mine_negatives(
 def _blocks(anchors: DataFrame, size: int, folder: SharedPath) -> Iterator[DataFrame]:
     """The anchors as tables of at most `size` rows. Each is one file, so the writer enforces the bound."""
     if count := anchors.count():
-        writer = anchors.repartition(math.ceil(count / size)).write.option("maxRecordsPerFile", size)
-        writer.mode("append").parquet(str(folder))
+        blocks = anchors.repartition(math.ceil(count / size)).sortWithinPartitions("label")
+        blocks.write.option("maxRecordsPerFile", size).mode("append").parquet(str(folder))
         for name in folder.entries():
             yield folder.spark.read.schema(anchors.schema).parquet(str(folder / name))
 

@@ -75,6 +75,7 @@ class Tile:
 
     def __init__(self, rows: pa.RecordBatch | pa.Table, layout: Layout):
         self.ids, self.labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
+        self.label_set = frozenset(self.labels.tolist())
         self.vectors = from_binary(rows["vector"], COMPONENT).astype(np.int64)
         norms = np.linalg.norm(self.vectors, axis=1, keepdims=True)
         self.levels, rest = [], from_binary(rows["summaries"], SUMMARY)
@@ -122,8 +123,16 @@ class BandSearch:
         self.scores = np.repeat(lows[:, :, None] - 1, count, axis=2)
         self.ids = np.full(self.scores.shape, np.iinfo(np.int64).min)
 
+    def may_pair(self, rows: Tile) -> bool:
+        """Whether any of the rows has a label that some query is looking for."""
+        if self.same_label:
+            return not self.queries.label_set.isdisjoint(rows.label_set)
+        return len(self.queries.label_set | rows.label_set) > 1
+
     def add(self, rows: Tile) -> None:
         """Score exactly those rows that could still take a place. Every place taken raises the bar for the next."""
+        if not self.may_pair(rows):
+            return
         is_band = self.lows <= self.highs
         floors = self.scores[:, :, -1].min(axis=1, where=is_band, initial=SCORE_LIMIT)
         ceilings = self.highs.max(axis=1, where=is_band, initial=-SCORE_LIMIT)
