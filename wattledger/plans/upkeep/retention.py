@@ -21,7 +21,7 @@ from wattledger.operators.timeseries import by_sensor
 from wattledger.plans.curated import READING_KEY, timed_readings
 from wattledger.plans.pricing.monthly import PRICED_VALUES, price_by_month
 from wattledger.schemas import DATE, DOUBLE, LONG, SENSORS, TEXT, TableSpec, columns
-from wattledger.session import materialize, run_together
+from wattledger.session import materialize, run_together, writing_in_bulk
 from wattledger.sinks.tables import Lake
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources.inputs import INPUT_SCHEMAS, Inputs, MeterData
@@ -53,9 +53,9 @@ class FilesRemain(OSError):
         self.folders = folders
 
 
-def _stored(lake: Lake, spec: TableSpec, rows: DataFrame) -> VersionedTable:
+def _stored(lake: Lake, spec: TableSpec, rows: DataFrame, rebalance: bool = True) -> VersionedTable:
     table = VersionedTable(spec, lake.root / spec.name, lake.database)
-    table.replace(rows, version=0)
+    table.replace(rows, version=0, rebalance=rebalance)
     return table
 
 
@@ -128,7 +128,8 @@ def _erase_from(table: VersionedTable, column: str, hubs: DataFrame) -> DataFram
     is_erased = F.col("_erased").isNotNull()
     before = materialize(counted(marked(table.read()), *key, "_erased"))
     if touched := table.partitions_of(before.where(is_erased)):
-        table.replace(marked(table.read(touched)).where(~is_erased), touched)
+        # Files hold one partition each, so the rows that stay are written where they are read.
+        table.replace(marked(table.read(touched)).where(~is_erased), touched, rebalance=False)
 
     after = counted(table.read().withColumn("_hub", hub_of(column)))
     both = before.unionByName(after.withColumn("_left", F.lit(True)), allowMissingColumns=True)
@@ -159,7 +160,8 @@ def erase_hubs(tables: Mapping[str, list[VersionedTable]], hubs: DataFrame) -> D
     hubs = hubs.toDF("hub").select(hub_of("hub").alias("_hub")).dropna().distinct()
     hubs = materialize(hubs.withColumn("_erased", F.lit(True)))
     work = [(table, column, hubs) for column, listed in tables.items() for table in listed]
-    reports = run_together(hubs.sparkSession, [partial(_erase_from, *each) for each in work])
+    with writing_in_bulk(hubs.sparkSession):
+        reports = run_together(hubs.sparkSession, [partial(_erase_from, *each) for each in work])
     if left := [folder for each in work for folder in _clear_erased(*each)]:
         raise FilesRemain(left)
     return reduce(DataFrame.union, reports)
@@ -194,7 +196,9 @@ def erase_departed_hubs(
         (READINGS, data.readings),
         (MAPPINGS, data.mappings),
         (REQUESTS, Inputs(spark, data_dir).table("pricing_requests")),
-        (COSTS, price_by_month(data, by_day=True)),
     ]
-    locations, *others = run_together(spark, [partial(_stored, lake, spec, rows) for spec, rows in contents])
+    steps = [partial(_stored, lake, spec, rows) for spec, rows in contents]
+    steps.append(partial(_stored, lake, COSTS, price_by_month(data, by_day=True), rebalance=False))
+    with writing_in_bulk(spark):
+        locations, *others = run_together(spark, steps)
     return erase_hubs({"hash": [locations], "loc_id": others}, departed.read())
