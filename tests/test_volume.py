@@ -18,6 +18,7 @@ from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources.inputs import MeterData
 
 HUBS = [HUB, *(f"hub {number}" for number in range(7))]
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @dataclass
