@@ -8,11 +8,11 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import HUB, MORNING, location, mapping, reading, rows, tariffs, write_inputs
+from tests.builders import HUB, MORNING, frame, location, mapping, reading, rows, tariffs, write_inputs
 from tests.compare import assert_same_rows
 from wattledger.plans.pricing import monthly
 from wattledger.plans.pricing.monthly import PRICED_VALUES, price_by_month
-from wattledger.plans.upkeep.corrections import store_prices
+from wattledger.plans.upkeep.corrections import reprice, store_prices
 from wattledger.plans.upkeep.retention import erase_departed_hubs
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources.inputs import MeterData
@@ -90,3 +90,11 @@ def test_a_busy_day_is_priced_in_several_lots_with_the_same_rows(spark, fleet_di
     data = MeterData.load(spark, fleet_dir)
     store_prices(costs, data)
     assert_same_rows(costs.read(), price_by_month(data))
+
+
+def test_repricing_rewrites_days_where_it_reads_them(spark, fleet_dir, costs, writes):
+    store_prices(costs, MeterData.load(spark, fleet_dir))
+    assert reprice(costs, frame(spark, "electricity_rates", tariffs(20.0))).count() == len(HUBS)
+    assert set(rows(costs.read(), "kwh", "cost")) == {(1.0, 20.0), (2.0, 40.0)}
+    rewritten = of_priced_rows(writes)[-1]
+    assert "Exchange" not in rewritten.steps and not rewritten.sorts_by_partition
