@@ -16,6 +16,7 @@ from wattledger.plans.upkeep.corrections import reprice, store_prices
 from wattledger.plans.upkeep.retention import erase_departed_hubs
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources.inputs import MeterData
+from wattledger.streaming.totals import stream_price_usage
 
 HUBS = [HUB, *(f"hub {number}" for number in range(7))]
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -98,3 +99,10 @@ def test_repricing_rewrites_days_where_it_reads_them(spark, fleet_dir, costs, wr
     assert set(rows(costs.read(), "kwh", "cost")) == {(1.0, 20.0), (2.0, 40.0)}
     rewritten = of_priced_rows(writes)[-1]
     assert "Exchange" not in rewritten.steps and not rewritten.sorts_by_partition
+
+
+def test_live_pricing_matches_a_batch_once_and_sorts_no_priced_row(spark, fleet_dir, writes):
+    assert rows(stream_price_usage(spark, fleet_dir), "value_count", "kwh") == [(2, 3.0)] * 24
+    (appended,) = of_priced_rows(writes)
+    assert appended.steps == ["Generate", "FileScan"] and not appended.sorts_by_partition
+    assert sum("Join" in write.plan and "from_utc_timestamp" in write.plan for write in writes) == 1

@@ -78,14 +78,8 @@ def _at_home_by_day(data: MeterData) -> DataFrame:
     return located.withColumn("local", local_seconds(F.col("ts"), F.col("tz")))
 
 
-def price_values(matched: DataFrame, by_day: bool = False) -> DataFrame:
-    """One priced row per counted value of the matched readings. An unmapped sensor has a null device.
-
-    With `by_day` the rows come grouped by local day, for a partitioned write. The shuffle for that
-    happens before readings fan out into values.
-    """
-    if by_day:
-        matched = matched.hint("rebalance", "local_day")
+def price_values(matched: DataFrame) -> DataFrame:
+    """One priced row per counted value of the matched readings. An unmapped sensor has a null device."""
     values = by_sensor(matched.withColumn("local_ts", clock_text(F.col("local")))).where(F.col("kwh").isNotNull())
     return values.withColumns(
         {

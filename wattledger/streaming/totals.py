@@ -13,7 +13,7 @@ from wattledger.operators.timeseries import merge_spans
 from wattledger.plans.curated import homes, latest_tariffs, timed_readings
 from wattledger.plans.pricing.monthly import PRICED_VALUES, hub_profiles, match_tariffs, price_values
 from wattledger.schemas import DATE, DOUBLE, LONG, TEXT, TableSpec, columns
-from wattledger.session import materialize
+from wattledger.session import materialize, scratch_space, writing_in_bulk
 from wattledger.sinks.tables import Lake
 from wattledger.sources.inputs import Inputs
 from wattledger.sources.raw import MAX_BATCH_BYTES
@@ -52,10 +52,16 @@ class LivePricing(StreamJob):
         self.daily = self.versioned(DAILY_COSTS)
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        matched = match_tariffs(timed_readings(batch), self.hubs, self.tariffs)
-        self.priced.append(price_values(matched, by_day=True), self.key(number), rebalance=False)
-        additions = price_values(matched).groupBy("loc_id", "local_day")
-        additions = additions.agg(
+        spark = batch.sparkSession
+        with scratch_space(spark, "matched") as scratch, writing_in_bulk(spark):
+            # Readings are matched and grouped by day once, for both tables, and fan out only as they are read back.
+            matched = match_tariffs(timed_readings(batch), self.hubs, self.tariffs).hint("rebalance", "local_day")
+            priced = price_values(materialize(matched, scratch))
+            self.priced.append(priced, self.key(number), rebalance=False)
+            self._add_to_daily(priced, number)
+
+    def _add_to_daily(self, priced: DataFrame, number: int) -> None:
+        additions = priced.groupBy("loc_id", "local_day").agg(
             F.count("*").alias("value_count"), F.sum("kwh").alias("kwh"), sum_cents(F.col("cost")).alias("cost_cents")
         )
 
