@@ -8,11 +8,11 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import HUB, MORNING, frame, location, mapping, reading, rows, tariffs, write_inputs
+from tests.builders import DAY, HUB, MORNING, frame, location, mapping, reading, rows, tariffs, write_inputs
 from tests.compare import assert_same_rows
 from wattledger.plans.pricing import monthly
 from wattledger.plans.pricing.monthly import PRICED_VALUES, price_by_month
-from wattledger.plans.upkeep.corrections import reprice, store_prices
+from wattledger.plans.upkeep.corrections import backfill, reprice, store_prices
 from wattledger.plans.upkeep.retention import erase_departed_hubs
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources.inputs import MeterData
@@ -106,3 +106,12 @@ def test_live_pricing_matches_a_batch_once_and_sorts_no_priced_row(spark, fleet_
     (appended,) = of_priced_rows(writes)
     assert appended.steps == ["Generate", "FileScan"] and not appended.sorts_by_partition
     assert sum("Join" in write.plan and "from_utc_timestamp" in write.plan for write in writes) == 1
+
+
+def test_a_backfill_shuffles_readings_twice_and_sorts_no_priced_row(spark, fleet_dir, costs, writes):
+    data = MeterData.load(spark, fleet_dir)
+    store_prices(costs, data)
+    backfill(costs, data, DAY, DAY)
+    assert_same_rows(costs.read(), price_by_month(data))
+    for write in of_priced_rows(writes):
+        assert write.steps[: write.steps.index("FileScan")].count("Exchange") == 2 and not write.sorts_by_partition
