@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.builders import DAY, HUB, MORNING, frame, location, mapping, reading, rows, tariffs, write_inputs
 from tests.compare import assert_same_rows
+from wattledger.plans.models.forecast import forecast_hub_load
 from wattledger.plans.pricing import monthly
 from wattledger.plans.pricing.monthly import PRICED_VALUES, price_by_month
 from wattledger.plans.upkeep.corrections import backfill, reprice, store_prices
@@ -115,3 +116,9 @@ def test_a_backfill_shuffles_readings_twice_and_sorts_no_priced_row(spark, fleet
     assert_same_rows(costs.read(), price_by_month(data))
     for write in of_priced_rows(writes):
         assert write.steps[: write.steps.index("FileScan")].count("Exchange") == 2 and not write.sorts_by_partition
+
+
+def test_forecast_predictors_are_computed_in_small_tasks(spark, fleet_dir, writes):
+    forecast_hub_load(spark, fleet_dir)
+    (predictors,) = writes
+    assert predictors.settings[TASK_BYTES] == predictors.settings["spark.sql.files.maxPartitionBytes"] == str(8 << 20)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.clock import DAY, HOUR, day_of, hour_of, is_weekend
 from wattledger.plans.curated import delivered_in_time, hourly_energy
 from wattledger.plans.models.common import fit_blend
-from wattledger.session import materialize
+from wattledger.session import materialize, small_tasks
 from wattledger.sources.inputs import Inputs
 
 MIN_TRAINING_HOURS = 72
@@ -62,7 +62,9 @@ def forecast_last_day(hours: DataFrame) -> DataFrame:
     """Forecast the last 24 hours of each hub from the hours before, beside the truth and a flat baseline."""
     rows = _with_predictors(hours).where(F.col("training_hours") >= MIN_TRAINING_HOURS)
     rows = rows.where(F.col("is_test") | (F.col("history") >= MIN_TRAINING_HOURS - 24))
-    rows = materialize(rows.select("loc_id", "hour_start", "kwh", "baseline_kwh", "is_test", *_PREDICTORS))
+    # One task sorts its hours once for each kind of window, and holds all those sorts at the same time.
+    with small_tasks(hours.sparkSession):
+        rows = materialize(rows.select("loc_id", "hour_start", "kwh", "baseline_kwh", "is_test", *_PREDICTORS))
     forecast = fit_blend(rows.where("NOT is_test"), _PREDICTORS, "kwh")
     return rows.where("is_test").select(
         "loc_id",
