@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows
 from wattledger.plans.models.forecast import forecast_hub_load
 from wattledger.plans.pricing import monthly
 from wattledger.plans.pricing.monthly import PRICED_VALUES, price_by_month
+from wattledger.plans.pricing.reports import report_preview
 from wattledger.plans.upkeep.corrections import backfill, reprice, store_prices
 from wattledger.plans.upkeep.retention import erase_departed_hubs
 from wattledger.sinks.versioned import VersionedTable
@@ -122,3 +123,9 @@ def test_forecast_predictors_are_computed_in_small_tasks(spark, fleet_dir, write
     forecast_hub_load(spark, fleet_dir)
     (predictors,) = writes
     assert predictors.settings[TASK_BYTES] == predictors.settings["spark.sql.files.maxPartitionBytes"] == str(8 << 20)
+
+
+def test_the_preview_publishes_in_tasks_sized_for_the_fan_out(spark, fleet_dir, writes):
+    assert report_preview(spark, fleet_dir).count() == 10
+    (published,) = of_priced_rows(writes)
+    assert published.settings[TASK_BYTES] == "4m"
