@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.builders import DAY, HUB, MORNING, frame, location, mapping, reading, rows, tariffs, write_inputs
+from tests.builders import DAY, HUB, MORNING, frame, lines, location, mapping, reading, rows, tariffs, write_inputs
 from tests.compare import assert_same_rows
 from wattledger.plans.models.forecast import forecast_hub_load
 from wattledger.plans.pricing import monthly
 from wattledger.plans.pricing.monthly import PRICED_VALUES, price_by_month
 from wattledger.plans.pricing.reports import report_preview
 from wattledger.plans.upkeep.corrections import backfill, reprice, store_prices
+from wattledger.plans.upkeep.merges import upsert_readings
 from wattledger.plans.upkeep.retention import erase_departed_hubs
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources.inputs import MeterData
@@ -43,14 +45,17 @@ class Write:
         return self.settings.get("spark.sql.maxConcurrentOutputFileWriters", "0") == "0"
 
 
+def executed_plan(found: DataFrame) -> str:
+    return found.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture
 def writes(monkeypatch) -> list[Write]:
     seen, write = [], DataFrameWriter.parquet
 
     def recorded(writer: DataFrameWriter, path: str, **options) -> None:
         found = writer._df
-        plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
-        seen.append(Write(path, found.columns, plan, found.sparkSession.conf.getAll))
+        seen.append(Write(path, found.columns, executed_plan(found), found.sparkSession.conf.getAll))
         write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
@@ -129,3 +134,14 @@ def test_the_preview_publishes_in_tasks_sized_for_the_fan_out(spark, fleet_dir,
     assert report_preview(spark, fleet_dir).count() == 10
     (published,) = of_priced_rows(writes)
     assert published.settings[TASK_BYTES] == "4m"
+
+
+def test_a_merge_joins_only_the_readings_near_its_changes(spark, tmp_path, writes):
+    sent = [json.dumps({"loc_id": HUB, "ts": ts, "data": {"s_01": 5.0}}) for ts in (MORNING, MORNING + 60)]
+    stored = [reading(ts, 1.0) for ts in (MORNING - 9 * 86_400, MORNING, MORNING + 30)]
+    folder = write_inputs(tmp_path / "inputs", hub_readings=stored, usage_lines=lines(sent, dt=DAY, landed_at=2**31))
+    merged = upsert_readings(spark, folder)
+    found = [(row.s_01, row.action) for row in merged.orderBy("ts").collect()]
+    assert found == [(1.0, "kept"), (5.0, "updated"), (1.0, "kept"), (5.0, "inserted")]
+    joined, passed_on = re.findall("FileScan.*s_01.*", executed_plan(merged))
+    assert f">= {MORNING}" in joined and f"< {MORNING}" in passed_on

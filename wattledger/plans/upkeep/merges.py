@@ -22,7 +22,7 @@ from wattledger.schemas import (
     TableSpec,
     columns,
 )
-from wattledger.session import materialize
+from wattledger.session import materialize, writing_in_bulk
 from wattledger.sinks.tables import Lake
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources.inputs import Inputs
@@ -85,28 +85,34 @@ def merge_newer(
         .where(is_new | (F.col("landed_at") > F.col("_landed")))
         .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
     )
-    vacated = changes.where(~is_new).select(F.col("_was_in").alias(partition))
-    touched = table.partitions_of(changes.select(partition).union(vacated))
+    # Only updates displace a stored row. By themselves their keys are mostly few enough for Spark to broadcast.
+    vacated = materialize(changes.where(~is_new).select(*keys, F.col("_was_in").alias(partition)))
+    touched = table.partitions_of(changes.select(partition).union(vacated.select(partition)))
     if touched:
-        unchanged = table.read(touched).join(changes, list(keys), "left_anti")
+        unchanged = table.read(touched).join(vacated, list(keys), "left_anti")
         table.replace(unchanged.unionByName(changes.select(*unchanged.columns)), touched)
     return changes.select(*keys, "action")
 
 
 def merge_readings(table: VersionedTable, incoming: DataFrame) -> DataFrame:
     """`merge_newer` for readings. Stored ones are looked up by instant, since any may be filed under another day."""
-    incoming = materialize(incoming)
-    return merge_newer(table, incoming, READING_KEY, near_instants(incoming))
+    with writing_in_bulk(table.folder.spark):
+        incoming = materialize(incoming)
+        return merge_newer(table, incoming, READING_KEY, near_instants(incoming))
 
 
 def _stored(lake: Lake, spec: TableSpec, history: DataFrame) -> VersionedTable:
     table = VersionedTable(spec, lake.root / spec.name, lake.database)
-    table.replace(history, version=0)
+    with writing_in_bulk(lake.spark):
+        table.replace(history, version=0)
     return table
 
 
-def _with_actions(table: VersionedTable, actions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    merged = lookup(table.read(), actions, keys, "left").fillna({"action": "kept"})
+def _with_actions(table: VersionedTable, actions: DataFrame, keys: Sequence[str], may_match: Column) -> DataFrame:
+    """The stored rows with their `action`. Only those that pass `may_match`, which is never null, are joined."""
+    stored = table.read()
+    joined = lookup(stored.where(may_match), actions, keys, "left")
+    merged = joined.unionByName(stored.where(~may_match), allowMissingColumns=True).fillna({"action": "kept"})
     return merged.select(*table.spec.schema.names, "action")
 
 
@@ -120,7 +126,8 @@ def upsert_readings(spark: SparkSession, data_dir: str, lake: Lake | None = None
     inputs = Inputs(spark, data_dir)
     incoming = parse_json_lines(inputs.table("usage_lines"), RAW_USAGE.file_schema).where("readable")
     table = _stored(lake or Lake.scratch(spark), CURRENT_READINGS, winning_readings(inputs.readings))
-    return _with_actions(table, merge_readings(table, winning_readings(incoming)), READING_KEY)
+    actions = merge_readings(table, winning_readings(incoming))
+    return _with_actions(table, actions, READING_KEY, near_instants(actions))
 
 
 def upsert_locations(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -128,4 +135,4 @@ def upsert_locations(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     inputs = Inputs(spark, data_dir)
     incoming = parse_csv_lines(inputs.table("location_lines"), RAW_LOCATIONS.file_schema)
     table = _stored(lake or Lake.scratch(spark), CURRENT_LOCATIONS, winning_locations(inputs.locations))
-    return _with_actions(table, merge_newer(table, winning_locations(incoming), ["hash"]), ["hash"])
+    return _with_actions(table, merge_newer(table, winning_locations(incoming), ["hash"]), ["hash"], F.lit(True))
