@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.builders import DAY, HUB, MORNING, frame, lines, location, mapping, reading, rows, tariffs, write_inputs
 from tests.compare import assert_same_rows
+from wattledger.plans.energy.appliances import standby_load
 from wattledger.plans.models.forecast import forecast_hub_load
 from wattledger.plans.pricing import monthly
 from wattledger.plans.pricing.monthly import PRICED_VALUES, price_by_month
@@ -18,6 +19,7 @@ from wattledger.plans.pricing.reports import report_preview
 from wattledger.plans.upkeep.corrections import backfill, reprice, store_prices
 from wattledger.plans.upkeep.merges import upsert_readings
 from wattledger.plans.upkeep.retention import erase_departed_hubs
+from wattledger.session import session_settings
 from wattledger.sinks.versioned import VersionedTable
 from wattledger.sources.inputs import MeterData
 from wattledger.streaming.totals import stream_price_usage
@@ -145,3 +147,9 @@ def test_a_merge_joins_only_the_readings_near_its_changes(spark, tmp_path, write
     assert found == [(1.0, "kept"), (5.0, "updated"), (1.0, "kept"), (5.0, "inserted")]
     joined, passed_on = re.findall("FileScan.*s_01.*", executed_plan(merged))
     assert f">= {MORNING}" in joined and f"< {MORNING}" in passed_on
+
+
+def test_one_shuffle_of_the_distinct_powers_serves_histogram_and_sort(spark, fleet_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
+        plan = executed_plan(standby_load(spark, fleet_dir))
+    assert re.search(r"ReusedExchange .*power.*hashpartitioning\(loc_id#\d+, slot#\d+, _band", plan)

@@ -11,8 +11,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.operators.keyed import lookup
-
 Position = Callable[[Column], Column]
 
 _BANDS_PER_E_FOLD = 64
@@ -72,23 +70,26 @@ def values_at(rows: DataFrame, keys: Sequence[str], value: str, positions: Mappi
         .groupBy(*keys, value)
         .agg(F.count("*").alias("_count"))
         .withColumn("_band", magnitude_band(F.col(value)))
+        .repartition(*keys, "_band")
     )
 
     def holds(position: Position) -> Column:
         wanted = position(F.col("n"))
         return (wanted > F.col("_through") - F.col("_count")) & (wanted <= F.col("_through"))
 
+    # Bands are ordered by their least value. The histogram then reads the same columns as the sort, and one
+    # shuffle of the distinct values serves both.
     by_key = Window.partitionBy(*keys)
     bands = (
         counts.groupBy(*keys, "_band")
-        .agg(F.sum("_count").alias("_count"))
-        .withColumns({"n": F.sum("_count").over(by_key), "_through": F.sum("_count").over(by_key.orderBy("_band"))})
+        .agg(F.sum("_count").alias("_count"), F.min(value).alias("_least"))
+        .withColumns({"n": F.sum("_count").over(by_key), "_through": F.sum("_count").over(by_key.orderBy("_least"))})
         .where(F.array_contains(F.array(*map(holds, positions.values())), True))
         .select(*keys, "_band", "n", (F.col("_through") - F.col("_count")).alias("_before"))
     )
     in_band = Window.partitionBy(*keys, "_band").orderBy(value)
     return (
-        lookup(counts, bands, [*keys, "_band"])
+        counts.join(bands, [*keys, "_band"])
         .withColumn("_through", F.col("_before") + F.sum("_count").over(in_band))
         .groupBy(*keys, "n")
         .agg(*(F.max(F.when(holds(at), F.col(value))).alias(name) for name, at in positions.items()))
