@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
 from dataclasses import replace
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -311,6 +313,25 @@ def test_merging_shuffles_no_row_and_spreads_a_large_partition(spark, lake, monk
     assert len(tasks) == sum(plan.count("FileScan") for plan in plans) + 1
 
 
+def test_a_slow_part_of_a_merge_does_not_hold_up_the_others(spark, lake, monkeypatch):
+    source, target = lake.table(SPEC), lake.table(replace(SPEC, name="merged"))
+    pairs = [(number, str(number)) for number in range(9)]
+    source.append(things(spark, *pairs))
+    turns, last_began, write = count(1), threading.Event(), ParquetTable.write
+
+    def first_waits_for_last(table, *arguments, **options):
+        if (turn := next(turns)) == len(pairs):
+            last_began.set()
+        assert turn > 1 or last_began.wait(120)
+        write(table, *arguments, **options)
+
+    monkeypatch.setattr(compaction, "_PACK_BYTES", 1)
+    monkeypatch.setattr(compaction, "_PACKS_PER_JOB", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(ParquetTable, "write", first_waits_for_last)
+    assert merge_files(source, target) and rows(target.read()) == pairs
+
+
 def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
