@@ -17,7 +17,7 @@ from tests.builders import data_files, plan_of, rows, write_files
 from tests.compare import assert_same_rows
 from wattledger.schemas import LONG, TEXT, TableSpec, columns
 from wattledger.session import CHECKPOINT_DIR, materialize, scratch_folder, session_settings, small_frame
-from wattledger.sinks import compaction
+from wattledger.sinks import compaction, tables
 from wattledger.sinks.changelog import ChangeLog
 from wattledger.sinks.compaction import compact, merge_files, packed_scans
 from wattledger.sinks.tables import Lake, ParquetTable, create_split
@@ -332,6 +332,22 @@ def test_a_slow_part_of_a_merge_does_not_hold_up_the_others(spark, lake, monkeyp
     assert merge_files(source, target) and rows(target.read()) == pairs
 
 
+def test_many_partitions_are_read_and_merged_in_scans_of_a_bounded_number(spark, lake, monkeypatch):
+    source, merged, compacted = (lake.table(replace(SPEC, name=name)) for name in ("source", "merged", "compacted"))
+    pairs = list(enumerate(["0012", "a b/c=%", "a}", "{a,b}*", "a", "é", None]))
+    for _ in range(2):
+        source.append(things(spark, *pairs))
+    whole = source.read()
+    monkeypatch.setattr(tables, "FOLDERS_PER_SCAN", 3)
+    assert plan_of(source.read()).count("FileScan") == 3 and source.files().count() == 2 * len(pairs)
+    assert_same_rows(source.read(), whole)
+    assert max(len(part.inputFiles()) for part in packed_scans(source)) == 2 * 3
+    assert merge_files(source, merged) and compact(source, compacted)
+    for target in (merged, compacted):
+        assert_same_rows(spark.table(target.name), whole)
+        assert len(data_files(target.folder)) == len(pairs)
+
+
 def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
