@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.builders import DAY, HUB, MORNING, frame, lines, location, mapping, reading, rows, tariffs, write_inputs
 from tests.compare import assert_same_rows
+from wattledger import session
 from wattledger.plans.energy.appliances import standby_load
 from wattledger.plans.models.forecast import forecast_hub_load
 from wattledger.plans.pricing import monthly
@@ -51,6 +52,10 @@ def executed_plan(found: DataFrame) -> str:
     return found.select("*")._jdf.queryExecution().executedPlan().toString()
 
 
+def partition_counts(plan: str) -> set[int]:
+    return set(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\), [A-Z]", plan)))
+
+
 @pytest.fixture
 def writes(monkeypatch) -> list[Write]:
     seen, write = [], DataFrameWriter.parquet
@@ -123,7 +128,17 @@ def test_a_backfill_shuffles_readings_twice_and_sorts_no_priced_row(spark, fleet
     backfill(costs, data, DAY, DAY)
     assert_same_rows(costs.read(), price_by_month(data))
     for write in of_priced_rows(writes):
-        assert write.steps[: write.steps.index("FileScan")].count("Exchange") == 2 and not write.sorts_by_partition
+        assert write.steps[: write.steps.index("FileScan")].count("Exchange") == 1 and not write.sorts_by_partition
+
+
+def test_the_last_delivery_is_stored_in_tasks_that_follow_the_input(spark, tmp_path, costs, writes, monkeypatch):
+    monkeypatch.setattr(session, "_INPUT_PER_TASK", 100)
+    resent = [reading(MORNING, kwh, landed_at=landed_at) for kwh, landed_at in ((1.0, 1), (2.0, 3), (2.0, 3), (4.0, 2))]
+    inputs = {"hub_locations": [location(HUB)], "sensor_mappings": [mapping()], "electricity_rates": tariffs()}
+    store_prices(costs, MeterData.load(spark, write_inputs(tmp_path / "inputs", hub_readings=resent, **inputs)))
+    assert rows(costs.read(), "epoch", "kwh") == [(MORNING, 2.0)]
+    (stored,) = of_priced_rows(writes)
+    assert min(partition_counts(stored.plan)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_forecast_predictors_are_computed_in_small_tasks(spark, fleet_dir, writes):
