@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.builders import DAY, HUB, MORNING, frame, lines, location, mapping, reading, rows, tariffs, write_inputs
 from tests.compare import assert_same_rows
 from wattledger import session
+from wattledger.plans.billing.ledger import cost_ledger
 from wattledger.plans.energy.appliances import standby_load
 from wattledger.plans.models.forecast import forecast_hub_load
 from wattledger.plans.pricing import monthly
@@ -168,3 +170,14 @@ def test_one_shuffle_of_the_distinct_powers_serves_histogram_and_sort(spark, fle
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
         plan = executed_plan(standby_load(spark, fleet_dir))
     assert re.search(r"ReusedExchange .*power.*hashpartitioning\(loc_id#\d+, slot#\d+, _band", plan)
+
+
+def test_the_ledger_prices_readings_once_and_joins_devices_to_days(spark, fleet_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
+        found = cost_ledger(spark, fleet_dir)
+        plan = executed_plan(found)
+    assert re.search(r"ReusedExchange .*cost_9.*hashpartitioning\(loc_id", plan)
+    assert len(re.findall("Join.*hour", plan)) == 1
+    own = found.where(found.loc_id == HUB).orderBy("position").collect()
+    assert [row.position for row in own] == [1, 2, 3, 4, 5, 6]
+    assert [float(row.running_cents) for row in own] == list(accumulate(row.cost for row in own))
