@@ -14,7 +14,7 @@ from tests.builders import DAY, HUB, MORNING, frame, lines, location, mapping, r
 from tests.compare import assert_same_rows
 from wattledger import session
 from wattledger.plans.billing.ledger import cost_ledger
-from wattledger.plans.energy.appliances import standby_load
+from wattledger.plans.energy.appliances import appliance_runs, standby_load
 from wattledger.plans.models.forecast import forecast_hub_load
 from wattledger.plans.pricing import monthly
 from wattledger.plans.pricing.monthly import PRICED_VALUES, price_by_month
@@ -181,3 +181,11 @@ def test_the_ledger_prices_readings_once_and_joins_devices_to_days(spark, fleet_
     own = found.where(found.loc_id == HUB).orderBy("position").collect()
     assert [row.position for row in own] == [1, 2, 3, 4, 5, 6]
     assert [float(row.running_cents) for row in own] == list(accumulate(row.cost for row in own))
+
+
+def test_runs_are_cut_in_small_tasks_whose_number_follows_the_input(spark, fleet_dir, monkeypatch):
+    monkeypatch.setattr(session, "_INPUT_PER_TASK", 100)
+    before, found = spark.conf.getAll, appliance_runs(spark, fleet_dir)
+    assert found.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == str(8 << 20)
+    assert min(partition_counts(executed_plan(found))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert found.count() == len(HUBS) * 3 * 2 and spark.conf.getAll == before

@@ -19,6 +19,7 @@ from wattledger.plans.curated import (
     with_device,
 )
 from wattledger.schemas import SENSORS
+from wattledger.session import separate_session, tasks_sized_for
 from wattledger.sources.inputs import Inputs
 
 ON_FROM_KWH = 0.02
@@ -119,8 +120,11 @@ def normal_ranges(readings: DataFrame, mappings: DataFrame) -> DataFrame:
 
 
 def appliance_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each sensor's readings into runs during which its appliance was on."""
-    inputs = Inputs(spark, data_dir)
+    """Cut each sensor's readings into runs during which its appliance was on.
+
+    The result has a session of its own, so that it is computed in small tasks whenever it is used.
+    """
+    inputs = Inputs(separate_session(spark, tasks_sized_for(Inputs(spark, data_dir).readings)), data_dir)
     found = runs(inputs.readings)
     return with_device(found, inputs.mappings).select(*found.columns, "device")
 
