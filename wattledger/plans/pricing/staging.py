@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.clock import clock_text, is_zone
 from wattledger.functions.money import cost_of
 from wattledger.functions.sensors import sensor_name, sensor_slot
+from wattledger.operators.fanout import after_computing
 from wattledger.operators.keyed import lookup
 from wattledger.plans.curated import at_home, hourly_rates, local_tariff_key, timed_readings
 from wattledger.schemas import COSTS, DATE, LONG, SENSORS, STAGED_COSTS, TEXT, TableSpec, columns
@@ -111,7 +112,7 @@ def cost_rows(matched: DataFrame, *carried: str) -> DataFrame:
         {"epoch": F.col("ts"), "ts": F.concat(clock_text(F.col("local")), F.lit(".000")), "_values": F.array(*SENSORS)}
     )
     return (
-        per_reading.select("*", F.inline("devices"))
+        per_reading.select("*", F.inline(after_computing(F.col("devices"), "ts", "_values")))
         .withColumn("kwh", F.get("_values", "slot"))
         .select("*", F.inline("tariffs"))
         .withColumns({"cents_per_kwh": F.col("rate"), "cost": cost_of(F.col("kwh"), F.col("rate"))})
