@@ -11,7 +11,7 @@ from wattledger.plans.adhoc import open_lake
 from wattledger.plans.ingest.conversion import CONVERTED
 from wattledger.plans.ingest.tariffs import renamed_tariffs
 from wattledger.schemas import FINAL_COSTS, RATES_TABLE, RAW_RATES, STAGED_COSTS, TableSpec
-from wattledger.session import materialize, scratch_folder, small_frame
+from wattledger.session import materialize, reading_many_files, scratch_folder, small_frame
 from wattledger.sinks.tables import conform
 
 # Under the name that a comparison is reported by: its source table, and its target as first declared.
@@ -59,4 +59,5 @@ def reconcile_lake(spark: SparkSession, root: object) -> DataFrame:
         return unpaired_rows(*sides, target.partition_by[0]).select(F.lit(name).alias("table_name"), "*")
 
     report = reduce(DataFrame.union, (compared(name, *tables) for name, tables in _DERIVED.items()))
-    return materialize(report, scratch_folder(spark, "reconciliation"))
+    with reading_many_files(session):
+        return materialize(report, scratch_folder(spark, "reconciliation"))
