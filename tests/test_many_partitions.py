@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.java_gateway import JavaMember
@@ -128,6 +129,65 @@ def test_all_folders_are_listed_before_the_first_part_is_merged(spark, lake, mon
     assert len(listed) == 6
 
 
+def test_publishing_copies_lone_files_and_opens_only_the_other_partitions(spark, lake, monkeypatch):
+    source, target, scanned, scan = lake.table(SPEC), lake.table(replace(SPEC, name="final")), [], ParquetTable.scan
+    keys = ["twice", None, "0012", "a b/c%", "é"]
+    source.append(small_frame(spark, [(n, 0.5, key) for n, key in enumerate(keys * 2)], SPEC.schema))
+    source.append(small_frame(spark, [(0, None, "twice")], SPEC.schema))
+    before = {path: path.read_bytes() for path in data_files(source.folder)}
+    monkeypatch.setattr(ParquetTable, "scan", lambda table, paths: scanned.extend(paths) or scan(table, paths))
+    assert publish(source, target) and scanned == [f"{source.folder}/key=twice"]
+    assert_same_rows(spark.table(target.name), spark.table(source.name))
+    files = data_files(target.folder)
+    assert [path.parent.name for path in files if path.read_bytes() not in before.values()] == ["key=twice"]
+    assert len(files) == len(keys) and all(path.stat().st_nlink == 1 for path in files)
+    assert {path: path.read_bytes() for path in data_files(source.folder)} == before
+
+
+def test_publishing_rewrites_a_lone_file_that_is_not_in_the_form_of_the_table(spark, lake, folder, tmp_path):
+    plain = pa.table({"n": [1], "x": [0.5]})
+    for name, stored, codec in [
+        ("key=gzip", plain, "gzip"),
+        ("key=narrow", plain.drop_columns("x"), "snappy"),
+        ("key=wide", plain.append_column("y", [[2]]), "snappy"),
+        ("key=empty", plain[:0], "snappy"),
+        ("key=%61", plain, "snappy"),
+    ]:
+        (tmp_path / name).mkdir()
+        pq.write_table(stored, tmp_path / name / "part.parquet", compression=codec)
+    source, target = ParquetTable(SPEC, folder), lake.table(SPEC)
+    assert publish(source, target) and target.folder.entries() == ["key=a", "key=gzip", "key=narrow", "key=wide"]
+    assert_same_rows(target.read(), source.read())
+    for footer in map(pq.read_metadata, data_files(target.folder)):
+        assert footer.schema.names == ["n", "x"] and footer.row_group(0).column(0).compression == "SNAPPY"
+
+
+def test_publishing_sorts_a_lone_file_for_a_sorted_table_and_takes_an_absent_source(spark, lake):
+    source, target = lake.table(SPEC), lake.table(replace(SPEC, name="sorted", sorted_by=("n",)))
+    empty = lake.table(replace(SPEC, name="empty"))
+    assert publish(source, empty) and rows(empty.read()) == []
+    append_in_order(source, small_frame(spark, [(n, None, "a") for n in (2, 0, 1)], SPEC.schema).coalesce(1))
+    assert publish(source, target)
+    assert [pq.ParquetFile(path).read()["n"].to_pylist() for path in data_files(target.folder)] == [[0, 1, 2]]
+
+
+def test_reconciling_shuffles_into_more_partitions_as_the_lake_grows(spark, lake, monkeypatch):
+    costs = spark.range(8).select(*(F.col("id").cast(kind.dataType).alias(kind.name) for kind in FINAL_COSTS.schema))
+    key, partitions = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", []
+    materialize = reconciliation.materialize
+
+    def counted(report, folder):
+        partitions.append(int(report.sparkSession.conf.get(key, None) or 0))
+        return materialize(report, folder)
+
+    monkeypatch.setattr(reconciliation, "materialize", counted)
+    monkeypatch.setattr("wattledger.session._INPUT_PER_TASK", 1_000)
+    for copies in (1, 2):
+        lake.table(FINAL_COSTS).append(costs)
+        assert rows(reconciliation.reconcile_lake(spark, lake.root), "extra_rows") == [(copies,)] * 8
+    assert partitions[1] >= 2 * partitions[0] - 1 > 8 and spark.conf.get(key, None) is None
+
+
 def test_reconciling_gives_a_task_more_small_files_than_a_plain_scan(spark, lake, monkeypatch):
     costs = spark.range(64).select(*(F.col("id").cast(kind.dataType).alias(kind.name) for kind in FINAL_COSTS.schema))
     lake.table(FINAL_COSTS).create(costs)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,17 @@ from wattledger.plans.adhoc import open_lake
 from wattledger.plans.ingest.conversion import CONVERTED
 from wattledger.plans.ingest.tariffs import renamed_tariffs
 from wattledger.schemas import FINAL_COSTS, RATES_TABLE, RAW_RATES, STAGED_COSTS, TableSpec
-from wattledger.session import materialize, reading_many_files, scratch_folder, small_frame
+from wattledger.session import (
+    materialize,
+    partitions_for,
+    reading_many_files,
+    run_together,
+    scratch_folder,
+    session_settings,
+    small_frame,
+)
 from wattledger.sinks.tables import conform
+from wattledger.storage import SharedPath
 
 # Under the name that a comparison is reported by: its source table, and its target as first declared.
 _DERIVED = {
@@ -40,13 +49,20 @@ def unpaired_rows(source: DataFrame, target: DataFrame, by: str) -> DataFrame:
     )
 
 
+def _stored_bytes(root: SharedPath) -> int:
+    """The size of the Parquet tables that are compared."""
+    names = {STAGED_COSTS.name, *(target.name for _, target in _DERIVED.values())}.intersection(root.entries())
+    return sum(run_together(root.spark, [(root / name).size for name in names]))
+
+
 def reconcile_lake(spark: SparkSession, root: object) -> DataFrame:
     """`unpaired_rows` per `table_name`: each raw table against its conversion, and staging against the final costs.
 
     Both sides are read by name, in the columns first declared, and sliced as the target is
     partitioned. A table that the lake lacks counts as empty.
     """
-    session = open_lake(spark, root).spark
+    lake, size = run_together(spark, [partial(open_lake, spark, root), partial(_stored_bytes, SharedPath(spark, root))])
+    session = lake.spark
 
     def declared_columns(table: str, spec: TableSpec) -> DataFrame:
         if not session.catalog.tableExists(table):
@@ -59,5 +75,5 @@ def reconcile_lake(spark: SparkSession, root: object) -> DataFrame:
         return unpaired_rows(*sides, target.partition_by[0]).select(F.lit(name).alias("table_name"), "*")
 
     report = reduce(DataFrame.union, (compared(name, *tables) for name, tables in _DERIVED.items()))
-    with reading_many_files(session):
+    with reading_many_files(session), session_settings(session, partitions_for(session, size)):
         return materialize(report, scratch_folder(spark, "reconciliation"))
